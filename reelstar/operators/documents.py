@@ -20,8 +20,10 @@ def with_json_object(rows: DataFrame, name: str, text: Column, layout: str) -> D
     envelope = F.try_variant_get(parsed, "$", f"struct<content:array<{layout}>,envelope_closed:boolean>")
     content = "CASE WHEN envelope.envelope_closed AND size(envelope.content) = 1 THEN envelope.content[0] END"
     # Filters cannot be pushed through a generator, so none of them gets its own copy of the parse.
+    # The parse itself stays outside the generator, where Spark's size estimate accounts for it.
     return (
-        rows.withColumn("envelope", F.explode(F.array(envelope)))
+        rows.withColumn("envelope", F.array(envelope))
+        .withColumn("envelope", F.explode_outer("envelope"))
         .withColumn(name, F.expr(content))
         .drop("envelope")
     )

@@ -18,10 +18,9 @@ from reelstar.operators.joins import lookup
 from reelstar.scratch import Scratch, stage
 
 NEIGHBOURS_PER_SHARD = 10_000
-RANK_STEPS_PER_WRITE = 8
+STEPS_PER_WRITE = 4
 # Enough for any graph to converge as far as floating-point sums allow.
 MAX_RANK_STEPS = 400
-HOPS_PER_WRITE = 6
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -101,74 +100,78 @@ def prepared_graph(links: DataFrame, shard_size: int = NEIGHBOURS_PER_SHARD) ->
 
 
 def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
-    """Each node's ``degree`` and PageRank ``score``, within ``tolerance`` of scores that average 1.
+    """Each node's ``degree`` and PageRank ``score``. Scores average 1, and none is off by over ``tolerance`` of itself.
 
     An undirected graph's walk has real eigenvalues, so Chebyshev extrapolation (Golub and Varga,
-    1961) applies and needs under a third of the steps of plain iteration. If no node's equation is
-    off by more than a share of its constant term, no score is off by more than that share.
+    1961) applies and needs under a third of the steps of plain iteration.
     """
-    weights = _chebyshev_weights(damping)
+    # Two bounds on the relative error: by the largest residual, and by the largest residual per link.
+    # The second does not grow with the size of hubs.
+    error = F.expr("least(max(abs(residual)), max(abs(residual) / degree) * max(try_divide(degree, abs(score))))")
     with Scratch(graph.degrees.sparkSession, "page_rank") as scratch:
-        state = graph.degrees.selectExpr("node", "degree", "1D AS score", "1D AS proposal")
-        for number in range(MAX_RANK_STEPS // RANK_STEPS_PER_WRITE):
-            for _ in range(RANK_STEPS_PER_WRITE):
-                state = _rank_step(graph, state, damping, next(weights))
+        state = graph.degrees.selectExpr("*", "1D AS score", "1D AS proposal", "CAST(NULL AS DOUBLE) AS weight")
+        for number in range(MAX_RANK_STEPS // STEPS_PER_WRITE):
+            for _ in range(STEPS_PER_WRITE):
+                state = _rank_step(graph, state, damping)
             state = scratch.stage(state, f"state_{number}")
-            if state.where(F.abs("residual") > tolerance * (1 - damping)).isEmpty():
+            if (state.agg(error).first()[0] or 0) <= tolerance * (1 - damping):
                 return stage(state.select("node", "degree", "score"), "scores")
     raise ArithmeticError(f"The scores did not come within {tolerance} in {MAX_RANK_STEPS} steps.")
 
 
-def _chebyshev_weights(damping: float) -> Iterator[float]:
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - damping**2 * weight / 4)
-        yield weight
+def _rank_step(graph: Graph, state: DataFrame, damping: float) -> DataFrame:
+    """Adopt each node's ``proposal`` as its score, measure its ``residual`` and make the next proposal.
 
-
-def _rank_step(graph: Graph, state: DataFrame, damping: float, weight: float) -> DataFrame:
-    """Adopt each node's ``proposal`` as its score, measure its ``residual`` and make the next proposal."""
+    The extrapolation ``weight`` is a column, null before the first step, so all steps run the same code.
+    """
     # A node's own values travel as a message to itself. Joining them back would double the plan each step.
-    messages = graph.with_neighbours(state).select(
-        "*", F.explode(F.expr("IF(shard = 0, array_append(neighbours, node), neighbours)")).alias("receiver")
+    messages = graph.with_neighbours(state).selectExpr(
+        "*", "explode(IF(shard = 0, concat(neighbours, array(node)), neighbours)) AS receiver"
     )
-    received = messages.groupBy(F.col("receiver").alias("node")).agg(
-        F.expr("max(degree) FILTER (WHERE receiver = node) AS degree"),
-        F.expr("max(score) FILTER (WHERE receiver = node) AS earlier"),
-        F.expr("max(proposal) FILTER (WHERE receiver = node) AS score"),
+    own = {"degree": "degree", "weight": "weight", "score": "earlier", "proposal": "score"}
+    received = messages.groupBy("receiver").agg(
+        *(F.expr(f"max({column}) FILTER (WHERE receiver = node) AS {name}") for column, name in own.items()),
         F.expr(f"{1 - damping}D + {damping}D * sum(proposal / degree) FILTER (WHERE receiver != node) AS due"),
     )
     return received.selectExpr(
-        "node", "degree", "score", "due - score AS residual", f"earlier + {weight}D * (due - earlier) AS proposal"
+        "receiver AS node",
+        "degree",
+        "score",
+        "due - score AS residual",
+        "earlier + coalesce(weight, 1) * (due - earlier) AS proposal",
+        f"1 / (1 - {damping**2 / 4}D * coalesce(weight, 2)) AS weight",
     )
 
 
 def distances(graph: Graph, origins: DataFrame) -> DataFrame:
     """Each node's least number of ``hops`` from ``origins``, and the smallest neighbour it is reached ``via``.
 
-    Both are null for a node that cannot be reached. A link never skips a level, so the search
-    carries only its newest levels along instead of everything that it has visited.
+    Both are null for a node that cannot be reached. A link never skips a level, so each leg of the
+    search starts from the two newest levels alone instead of everything visited so far.
     """
     spark = graph.degrees.sparkSession
     with Scratch(spark, "distances") as scratch:
-        start = origins.selectExpr("node", "0 AS hops", "CAST(NULL AS BIGINT) AS via")
-        recent = scratch.stage(start, "levels/reach=0")
-        for reach in count(0, HOPS_PER_WRITE):
-            if recent.where(F.col("hops") == reach).isEmpty():
+        # Within a leg, hops are counted from the leg's own start.
+        leg = origins.selectExpr("node", f"{STEPS_PER_WRITE} AS hops", "CAST(NULL AS BIGINT) AS via")
+        for start in count(-STEPS_PER_WRITE, STEPS_PER_WRITE):
+            leg = scratch.stage(leg, f"legs/start={start}")
+            leg = leg.selectExpr("node", f"hops - {STEPS_PER_WRITE} AS hops", "via").where("hops >= -1")
+            if leg.where("hops = 0").isEmpty():
                 break
-            recent = recent.where(F.col("hops") >= reach - 1)
-            for hops in range(reach, reach + HOPS_PER_WRITE):
-                recent = _hop(graph, recent, hops)
-            recent = scratch.stage(recent, f"levels/reach={reach + HOPS_PER_WRITE}")
-        levels = spark.read.parquet(f"{scratch}/levels").where(f"hops > reach - {HOPS_PER_WRITE}")
-        return stage(graph.degrees.join(levels, "node", "left").select("node", "hops", "via"), "distances")
+            for hops in range(STEPS_PER_WRITE):
+                leg = _hop(graph, leg, hops)
+        reached = spark.read.parquet(f"{scratch}/legs").where("hops > 0")
+        routes = graph.degrees.join(reached, "node", "left").selectExpr("node", "int(start) + hops AS hops", "via")
+        return stage(routes, "distances")
 
 
 def _hop(graph: Graph, reached: DataFrame, hops: int) -> DataFrame:
     """Add the unreached neighbours of the nodes that lie ``hops`` away."""
-    receivers = F.expr(f"IF(hops = {hops}, array_append(neighbours, node), array(node))")
-    messages = graph.with_neighbours(reached).select("node", "hops", "via", F.explode(receivers).alias("receiver"))
-    route = F.expr("IF(receiver = node, struct(hops, via), struct(hops + 1 AS hops, node AS via))")
-    shortest = messages.groupBy(F.col("receiver").alias("node")).agg(F.min(route).alias("route"))
-    return shortest.select("node", "route.*")
+    messages = graph.with_neighbours(reached).selectExpr(
+        "*", f"explode(IF(hops = {hops}, concat(neighbours, array(node)), array(node))) AS receiver"
+    )
+    # A node that sends itself a message was reached before, and keeps its route.
+    return messages.groupBy(F.col("receiver").alias("node")).agg(
+        F.expr("min(hops + int(receiver != node)) AS hops"),
+        F.expr("IF(bool_or(receiver = node), min(via) FILTER (WHERE receiver = node), min(node)) AS via"),
+    )

@@ -1,4 +1,4 @@
-"""Turn a small set of runs or days into a filter that reaches the scan of a large table."""
+"""Turn the runs or days of one frame into a filter that reaches the scan of a large table."""
 
 from __future__ import annotations
 
@@ -8,38 +8,61 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Up to this many runs or days are named one by one in a filter. More are covered by their range.
+MAX_NAMED = 400
+
 
 def time_literal(moment: date | datetime) -> Column:
     """A date, or a timestamp without time zone. ``F.lit`` would read the latter as local time."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz" if isinstance(moment, datetime) else "date")
+    return F.expr(_sql(moment))
 
 
 @dataclass(frozen=True)
 class Span:
-    """The least and greatest value of a date or timestamp column; false if there was none."""
+    """The range of a date or timestamp column, with its values ``named`` if few; false if there are none."""
 
     first: date | datetime | None
     last: date | datetime | None
+    named: frozenset[date | datetime] | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> Span:
+        few = frozenset(row[0] for row in rows.select(column).distinct().take(MAX_NAMED + 1))
+        if len(few) <= MAX_NAMED:
+            return cls(min(few, default=None), max(few, default=None), few)
         return cls(*rows.agg(F.min(column), F.max(column)).first())
 
+    @classmethod
+    def at(cls, moment: date | datetime | None) -> Span:
+        return cls(moment, moment)
+
     def __bool__(self) -> bool:
         return self.first is not None
 
     def days(self) -> Span:
-        """The days on which a span of timestamps starts and ends."""
-        return Span(self.first.date(), self.last.date()) if self else self
+        """The days of a span of timestamps."""
+        if not self:
+            return self
+        named = self.named and frozenset(moment.date() for moment in self.named)
+        return Span(self.first.date(), self.last.date(), named)
 
     def covers(self, column: str) -> Column:
-        """A literal range, which prunes folders and row groups and is pushed into databases."""
+        """A filter of literals, which prunes folders and row groups and is pushed into databases."""
         if not self:
             return F.lit(False)
-        return F.col(column).between(time_literal(self.first), time_literal(self.last))
+        if self.named:
+            return F.expr(f"{column} IN ({', '.join(map(_sql, sorted(self.named)))})")
+        return F.expr(f"{column} >= {_sql(self.first)} AND {column} <= {_sql(self.last)}")
 
 
 def restrict(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """The rows whose run or day occurs in ``wanted``, read from that span of the table only."""
-    in_span = rows.where(Span.of(wanted, column).covers(column))
+    """Exactly the rows whose run or day occurs in ``wanted``, read from that span of the table only."""
+    span = Span.of(wanted, column)
+    in_span = rows.where(span.covers(column))
+    if span.named is not None:
+        return in_span
     return in_span.join(wanted.select(column).distinct(), column, "left_semi").select(*rows.columns)
+
+
+def _sql(moment: date | datetime) -> str:
+    return f"{'TIMESTAMP_NTZ' if isinstance(moment, datetime) else 'DATE'} '{moment.isoformat()}'"

@@ -28,8 +28,14 @@ DETAIL_NUMBERS = {
 }
 
 
+def page_states(responses: DataFrame) -> DataFrame:
+    """One row per run and ``page``, saying whether any try ``answered`` it."""
+    pages = LISTING.parse(responses).groupBy("run_ts", F.col("request_key").alias("page"))
+    return pages.agg(F.bool_or("usable").alias("answered"))
+
+
 def listing_pages(responses: DataFrame) -> DataFrame:
-    """One row per run and ``page``, with the ``entries`` of its latest usable response or null."""
+    """As :func:`page_states`, with the ``entries`` of each page's latest usable response."""
     # Stating the not-null filter here keeps it equal in every plan branch, so they share one parse.
     parsed = LISTING.parse(responses.where("run_ts IS NOT NULL AND request_key IS NOT NULL"))
     tries = parsed.select(
@@ -38,12 +44,13 @@ def listing_pages(responses: DataFrame) -> DataFrame:
         LISTING.value("results").alias("entries"),
         F.when(F.col("usable"), F.struct(*RECENCY)).alias("recency"),
     )
-    return tries.groupBy("run_ts", "page").agg(F.max_by("entries", "recency").alias("entries"))
+    pages = tries.groupBy("run_ts", "page").agg(F.max_by("entries", "recency").alias("entries"))
+    return pages.withColumn("answered", F.isnotnull("entries"))
 
 
 def listed_entries(pages: DataFrame) -> DataFrame:
     """One row per entry, at ``pos`` from 0 on its page. The pages' other columns are kept."""
-    kept = [column for column in pages.columns if column != "entries"]
+    kept = [column for column in pages.columns if column not in ("entries", "answered")]
     entries = pages.select(*kept, F.posexplode("entries").alias("pos", "entry"))
     return entries.select(
         *kept,

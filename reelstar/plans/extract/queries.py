@@ -9,15 +9,17 @@ from reelstar.plans.extract.documents import (
     listing_pages,
     movie_documents,
     numbers_with_sentinels,
+    page_states,
     person_documents,
 )
 from reelstar.plans.extract.enrichment import ENTRY, enriched_entries
-from reelstar.plans.extract.runs import first_n_entries, valid_runs, validate_runs
-from reelstar.plans.extract.star import STAR_COLUMNS, side_by_side, staged_rows
+from reelstar.plans.extract.providers import current_offers
+from reelstar.plans.extract.runs import first_n_entries, loadable_runs, valid_runs, validate_runs
+from reelstar.plans.extract.star import STAR_COLUMNS, side_by_side, staged_rows, table_from_feed
 from reelstar.scratch import stage
 from reelstar.sources.landing import TableFolder
 from reelstar.sources.payloads import DETAIL, LISTING, PERSON
-from reelstar.tables import RUNS, STAR
+from reelstar.tables import DATES, DIRECTORS, FACTS, MOVIES, RUNS, STAR
 
 
 def listed_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +45,7 @@ def absent_field_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run may be loaded: it must have finished landing, with every page answered."""
     folder = TableFolder(spark, data_dir)
-    return validate_runs(folder.read(RUNS), listing_pages(folder.responses(LISTING)))
+    return validate_runs(folder.read(RUNS), page_states(folder.responses(LISTING)))
 
 
 def first_n_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +65,31 @@ def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct rows that each valid run stages for the four tables."""
     feed = TableFolder(spark, data_dir).feed()
     enriched = stage(enriched_entries(feed), "enriched")
-    runs = valid_runs(feed.runs, listing_pages(feed.listing))
+    runs = loadable_runs(feed)
     staged = side_by_side({table: staged_rows(table, enriched, runs) for table in STAR}, "run_ts")
     return staged.select("run_ts", "table_name", *STAR_COLUMNS)
+
+
+def dim_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movie dimension as the feed alone gives it: each movie as first listed."""
+    return table_from_feed(MOVIES, TableFolder(spark, data_dir).feed())
+
+
+def dim_directors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The director dimension as the feed alone gives it: each director as first seen."""
+    return table_from_feed(DIRECTORS, TableFolder(spark, data_dir).feed())
+
+
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date dimension as the feed alone gives it: each day with a valid run."""
+    return table_from_feed(DATES, TableFolder(spark, data_dir).feed())
+
+
+def fact_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts as the feed alone gives them: the first snapshot of each movie, director and day."""
+    return table_from_feed(FACTS, TableFolder(spark, data_dir).feed())
+
+
+def watch_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each movie can be watched, by country, kind of offer and provider, as last reported."""
+    return current_offers(TableFolder(spark, data_dir).responses(DETAIL))

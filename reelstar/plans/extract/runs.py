@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.operators.ranking import with_running_total
-from reelstar.plans.extract.documents import listed_entries
+from reelstar.plans.extract.documents import listed_entries, page_states
+from reelstar.sources.landing import Feed
 
 PAGES_PER_SLICE = 4096
 
@@ -14,7 +15,7 @@ PAGES_PER_SLICE = 4096
 def validate_runs(manifest: DataFrame, pages: DataFrame) -> DataFrame:
     """Count each run's pages and call it 'unfinished', 'bad_page' or 'valid'."""
     counts = pages.groupBy("run_ts").agg(
-        F.count("*").alias("pages"), F.count_if(F.isnull("entries")).alias("bad_pages")
+        F.count("*").alias("pages"), F.count_if(~F.col("answered")).alias("bad_pages")
     )
     return manifest.join(counts, "run_ts", "full").select(
         "run_ts",
@@ -29,10 +30,15 @@ def validate_runs(manifest: DataFrame, pages: DataFrame) -> DataFrame:
 
 def valid_runs(manifest: DataFrame, pages: DataFrame) -> DataFrame:
     """The manifest rows of runs whose pages were all answered. A lost page would shift the first n."""
-    broken = pages.where(F.isnull("entries")).select("run_ts").distinct()
+    broken = pages.where("NOT answered").select("run_ts").distinct()
     return manifest.join(broken, "run_ts", "left_anti")
 
 
+def loadable_runs(feed: Feed) -> DataFrame:
+    """The feed's valid runs, for callers that do not need their entries."""
+    return valid_runs(feed.runs, page_states(feed.listing))
+
+
 def ranked_entries(pages: DataFrame, runs: DataFrame) -> DataFrame:
     """The entries of ``runs``, numbered from 1 in the service's order as ``list_rank``.
 
@@ -40,7 +46,7 @@ def ranked_entries(pages: DataFrame, runs: DataFrame) -> DataFrame:
     it. Only page rows are sorted, a slice of page numbers at a time.
     """
     sized = pages.join(runs, "run_ts").withColumns(
-        {"size": F.size("entries"), "slice": F.expr(f"page DIV {PAGES_PER_SLICE}")}
+        {"size": F.array_size("entries"), "slice": F.expr(f"page DIV {PAGES_PER_SLICE}")}
     )
     placed = with_running_total(sized, ["run_ts"], order="page", weight="size")
     return (

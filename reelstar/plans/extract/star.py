@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from reelstar.functions.fields import date_parts, run_date
 from reelstar.operators.keys import first_per_key, last_per_key, union_all
-from reelstar.plans.extract.enrichment import ENTRY
+from reelstar.plans.extract.enrichment import ENTRY, enriched_entries
+from reelstar.plans.extract.runs import loadable_runs
+from reelstar.sources.landing import Feed
+from reelstar.sources.warehouse import Readable
 from reelstar.tables import DATES, FACTS, STAR, Table
 
 # Every column of the star once, for results that show rows of several tables side by side.
@@ -34,6 +37,11 @@ def first_offers(table: Table, enriched: DataFrame, runs: DataFrame, order: Sequ
     return first_per_key(offers(table, enriched, runs).select(*table.columns, *order), table.key, order)
 
 
+def table_from_feed(table: Table, feed: Feed) -> DataFrame:
+    """One table of the star on its own, with one row per key. Spark prunes the work of the other three."""
+    return first_offers(table, enriched_entries(feed), loadable_runs(feed)).select(*table.columns)
+
+
 def current_rows(table: Table, enriched: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
     """Each key's present values: those of its first entry in the newest run, with that ``run_ts``."""
     candidates = enriched.select(*table.columns, *ENTRY)
@@ -45,3 +53,8 @@ def side_by_side(rows_by_table: Mapping[Table, DataFrame], *extra: str) -> DataF
     """The four tables' rows in one frame: ``table_name``, and null in the other tables' columns."""
     named = (rows.withColumn("table_name", F.lit(table.name)) for table, rows in rows_by_table.items())
     return union_all(named).select("table_name", *STAR_COLUMNS, *extra)
+
+
+def star_rows(warehouse: Readable) -> DataFrame:
+    """All rows of a warehouse's four tables, side by side."""
+    return side_by_side({table: warehouse.read(table) for table in STAR})

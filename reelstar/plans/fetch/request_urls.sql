@@ -1,7 +1,8 @@
 -- uses: first_n_movies, movie_details
 SELECT *,
        CASE feed WHEN 'listing' THEN '/discover/movie?language=es&page=' || request_key
-                 WHEN 'detail' THEN '/movie/' || request_key || '?language=es&append_to_response=credits,watch/providers'
+                 WHEN 'detail' THEN '/movie/' || request_key
+                                    || '?language=es&append_to_response=credits,watch/providers'
                  ELSE '/person/' || request_key || '?language=es' END AS url
 FROM (
     SELECT 'listing' AS feed, run_ts, unnest(generate_series(1, (n - 1) // 20 + 1)) AS request_key

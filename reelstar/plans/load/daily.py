@@ -33,7 +33,7 @@ def fetch_and_load(
 
     def attempt() -> None:
         fetch_run(service, landing, run_ts, limit, retry_failed=True)
-        feed = landing.feed().where(Span(run_ts, run_ts).covers("run_ts"))
+        feed = landing.feed().where(Span.at(run_ts).covers("run_ts"))
         if newest_valid_run(feed) is None:
             raise ConnectionError(f"The service left a listing page of run {run_ts} unanswered.")
         load_run(feed, warehouse, run_ts, limit=limit, strict=strict)

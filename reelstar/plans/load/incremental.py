@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from reelstar.operators.keys import missing_from, union_all
 from reelstar.operators.pruning import Span
-from reelstar.plans.extract.documents import listing_pages
 from reelstar.plans.extract.enrichment import ENTRY, accepted, rejected, screened_entries
-from reelstar.plans.extract.runs import valid_runs
+from reelstar.plans.extract.runs import loadable_runs
 from reelstar.plans.extract.star import first_offers, side_by_side, staged_rows
 from reelstar.scratch import Scratch, stage
 from reelstar.sources.landing import Feed
@@ -88,7 +87,7 @@ def load_run(
     run_ts = run_ts or newest_valid_run(feed)
     if run_ts is None:
         return None
-    single = feed.where(Span(run_ts, run_ts).covers("run_ts")).with_limit(limit)
+    single = feed.where(Span.at(run_ts).covers("run_ts")).with_limit(limit)
     result = load_runs(single, warehouse, limited=limit is not None, strict=strict).first()
     if result is None:
         raise RunRefused(f"Run {run_ts} has not finished landing.")
@@ -102,8 +101,8 @@ def load_run(
 def newest_valid_run(feed: Feed) -> datetime | None:
     """The start of the newest valid run. Older listings are read only if the newest run is broken."""
     newest = Span.of(feed.runs, "run_ts").last
-    for candidates in (feed.where(Span(newest, newest).covers("run_ts")), feed):
-        valid = Span.of(valid_runs(candidates.runs, listing_pages(candidates.listing)), "run_ts")
+    for candidates in (feed.where(Span.at(newest).covers("run_ts")), feed):
+        valid = Span.of(loadable_runs(candidates), "run_ts")
         if valid:
             return valid.last
     return None
@@ -137,7 +136,7 @@ def keep_rejects(screened: DataFrame, span: Span, warehouse: Warehouse) -> None:
 
 
 def _outcomes(feed: Feed, screened: DataFrame, strict: bool) -> DataFrame:
-    valid = valid_runs(feed.runs, listing_pages(feed.listing)).select("run_ts", F.lit(True).alias("valid"))
+    valid = loadable_runs(feed).select("run_ts", F.lit(True).alias("valid"))
     rejects = rejected(screened).groupBy("run_ts").agg(F.count("*").alias("rejected"))
     runs = feed.runs.join(valid, "run_ts", "left").join(rejects, "run_ts", "left")
     return runs.select(

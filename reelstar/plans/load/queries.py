@@ -7,21 +7,24 @@ from pyspark.sql import functions as F
 
 from reelstar.operators.joins import lookup
 from reelstar.operators.pruning import Span
-from reelstar.plans.extract.documents import listing_pages
 from reelstar.plans.extract.enrichment import enriched_entries, screened_entries
-from reelstar.plans.extract.runs import valid_runs
-from reelstar.plans.extract.star import side_by_side
-from reelstar.plans.load.incremental import keep_rejects, load_run, load_runs, planned_inserts
+from reelstar.plans.extract.runs import loadable_runs
+from reelstar.plans.extract.star import star_rows, table_from_feed
+from reelstar.plans.load.daily import fetch_and_load
+from reelstar.plans.load.incremental import (
+    keep_rejects,
+    load_run,
+    load_runs,
+    new_rows,
+    newest_valid_run,
+    planned_inserts,
+)
 from reelstar.plans.load.recovery import rehearse_restarts
-from reelstar.scratch import stage
+from reelstar.scratch import Scratch, stage
 from reelstar.sources.landing import TableFolder
-from reelstar.sources.warehouse import Readable, copy_of, scratch_warehouse
-from reelstar.tables import AUDIT, DATES, DIRECTORS, FACTS, MOVIES, REJECTS, STAR
-
-
-def star_rows(warehouse: Readable) -> DataFrame:
-    """All rows of a warehouse's four tables, side by side."""
-    return side_by_side({table: warehouse.read(table) for table in STAR})
+from reelstar.sources.service import RecordedService
+from reelstar.sources.warehouse import copy_of, scratch_warehouse
+from reelstar.tables import AUDIT, DATES, DIRECTORS, FACTS, MOVIES, REJECTS, STAR, Table
 
 
 def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +85,7 @@ def preview_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = TableFolder(spark, data_dir)
     feed = folder.feed()
     enriched = stage(enriched_entries(feed), "enriched")
-    runs = valid_runs(feed.runs, listing_pages(feed.listing))
+    runs = loadable_runs(feed)
     return planned_inserts(enriched, runs, Span.of(feed.runs, "run_ts"), folder)
 
 
@@ -106,3 +109,36 @@ def replay_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop and restart a load between its appends, and return the table sizes after each attempt."""
     folder = TableFolder(spark, data_dir)
     return rehearse_restarts(folder.feed(), copy_of(folder))
+
+
+def crawl_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the scheduled job end to end on a recording of the newest valid run, and return the appended rows."""
+    folder = TableFolder(spark, data_dir)
+    recording = folder.feed()
+    warehouse = copy_of(folder)
+    run_ts = newest_valid_run(recording)
+    if run_ts:
+        service = RecordedService(recording.where(Span.at(run_ts).covers("run_ts")))
+        landing = TableFolder(spark, str(Scratch(spark, "landing")))
+        fetch_and_load(service, landing, warehouse, run_ts, limit=None, retries=0)
+    return star_rows(warehouse.changes)
+
+
+def new_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's movies whose id the warehouse lacks."""
+    return _unstored(MOVIES, TableFolder(spark, data_dir))
+
+
+def new_directors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's directors whose id the warehouse lacks."""
+    return _unstored(DIRECTORS, TableFolder(spark, data_dir))
+
+
+def new_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's facts whose movie, director and day the warehouse lacks."""
+    return _unstored(FACTS, TableFolder(spark, data_dir))
+
+
+def _unstored(table: Table, folder: TableFolder) -> DataFrame:
+    feed = folder.feed()
+    return new_rows(table, table_from_feed(table, feed), Span.of(feed.runs, "run_ts"), folder)

@@ -10,8 +10,9 @@ from reelstar.operators.pruning import Span
 from reelstar.plans.extract.documents import listing_pages, movie_documents, person_documents
 from reelstar.plans.extract.enrichment import enriched_entries
 from reelstar.plans.extract.runs import entries_to_load
-from reelstar.plans.extract.star import side_by_side
+from reelstar.plans.extract.star import side_by_side, star_rows
 from reelstar.plans.load.incremental import load_runs
+from reelstar.plans.maintain.chores import repair_links
 from reelstar.plans.maintain.dimensions import fill_directors, merge_movies
 from reelstar.plans.maintain.facts import daily_totals, move_facts, restate_days, stand_in_details
 from reelstar.plans.maintain.history import HISTORY, extend_history
@@ -47,7 +48,7 @@ def movie_history(spark: SparkSession, data_dir: str) -> DataFrame:
     enriched = stage(enriched_entries(TableFolder(spark, data_dir).feed()), "enriched")
     warehouse = scratch_warehouse(spark)
     newest = Span.of(enriched, "run_ts").last
-    extend_history(enriched.where(~Span(newest, newest).covers("run_ts")), warehouse)
+    extend_history(enriched.where(~Span.at(newest).covers("run_ts")), warehouse)
     extend_history(enriched, warehouse)
     return warehouse.read(HISTORY)
 
@@ -75,6 +76,14 @@ def repair_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return side_by_side(repaired, "removed").fillna({"removed": 0})
 
 
+def repair_missing_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the dimension rows that stored facts lack, from the feed where it knows them, and return these rows."""
+    folder = TableFolder(spark, data_dir)
+    warehouse = copy_of(folder)
+    repair_links(folder.feed(), warehouse)
+    return star_rows(warehouse.changes)
+
+
 def partition_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the facts into a table laid out by day, and return its control totals as a new session sees them."""
     warehouse = scratch_warehouse(spark)

@@ -1,14 +1,16 @@
-"""Make the declared keys hold in a warehouse that does not enforce them."""
+"""Make the declared keys and links hold in a warehouse that does not enforce them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstar.functions.fields import date_parts
+from reelstar.operators.keys import missing_from
 from reelstar.operators.pruning import restrict
 from reelstar.scratch import stage
-from reelstar.sources.warehouse import Rewritable
-from reelstar.tables import Table
+from reelstar.sources.warehouse import Rewritable, Warehouse
+from reelstar.tables import DATES, FACTS, Table
 
 
 def dropped_rows_table(table: Table) -> Table:
@@ -46,3 +48,14 @@ def _set_aside(table: Table, dropped: DataFrame, warehouse: Rewritable) -> None:
     aside = dropped_rows_table(table)
     warehouse.create(aside)
     warehouse.append(aside, aside.conform(dropped).subtract(warehouse.read(aside)))
+
+
+def add_missing_members(dimension: Table, warehouse: Warehouse, known: DataFrame) -> None:
+    """Append a row for each key that facts use and ``dimension`` lacks, so that no join loses a fact.
+
+    The row comes from ``known``, which has one row per key, where that has it. Otherwise a date is
+    spelled out from its key, and a movie or director gets a row of nulls for a refresh to fill.
+    """
+    used = warehouse.read(FACTS).select(*dimension.key).distinct()
+    members = missing_from(used, warehouse.read(dimension), dimension.key).join(known, list(dimension.key), "left")
+    warehouse.append(dimension, members.withColumns(date_parts()) if dimension is DATES else members)

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import calendar
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.functions.fields import month_start, run_date
 from reelstar.functions.measures import latest_known
-from reelstar.operators.pruning import Span
+from reelstar.operators.pruning import restrict
 from reelstar.plans.reports.series import movie_days
 from reelstar.sources.warehouse import Rewritable
 from reelstar.tables import FACTS, Table
@@ -49,10 +47,6 @@ def refresh_summary(warehouse: Rewritable, changed_days: DataFrame | None = None
     facts = warehouse.read(FACTS)
     if changed_days is not None:
         months = changed_days.select(month_start().alias("month_start")).distinct()
-        span = Span.of(months, "month_start")
-        if not span:
-            return
-        month_end = span.last.replace(day=calendar.monthrange(span.last.year, span.last.month)[1])
-        facts = facts.where(Span(span.first, month_end).covers("id_tiempo"))
-        facts = facts.join(months, month_start() == F.col("month_start"), "left_semi")
+        their_days = months.selectExpr("explode(sequence(month_start, last_day(month_start))) AS id_tiempo")
+        facts = restrict(facts, their_days, "id_tiempo")
     warehouse.replace(SUMMARY, summarise_months(facts))

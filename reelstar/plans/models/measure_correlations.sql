@@ -1,7 +1,8 @@
 -- uses: movie_days, merged_movies
 WITH numbers AS (
     SELECT id_pelicula,
-           unnest(['cant_votos', 'duracion', 'popularidad', 'presupuesto', 'prom_puntuacion', 'recaudacion']) AS measure,
+           unnest(['cant_votos', 'duracion', 'popularidad', 'presupuesto', 'prom_puntuacion', 'recaudacion'])
+               AS measure,
            unnest([cant_votos, duracion, popularidad, presupuesto, prom_puntuacion, recaudacion]) AS amount
     FROM (SELECT * FROM movie_days QUALIFY id_tiempo = max(id_tiempo) OVER (PARTITION BY id_pelicula))
     LEFT JOIN merged_movies USING (id_pelicula)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from reelstar.functions.measures import known
 from reelstar.operators.calendars import timeline
 from reelstar.operators.joins import lookup
-from reelstar.operators.pruning import Span
 from reelstar.plans.models.folder import ModelFolder
 from reelstar.plans.reports.series import day_by_day, movie_days
 from reelstar.scratch import stage
@@ -105,7 +104,8 @@ def dropout_risk(facts: DataFrame, folder: ModelFolder) -> DataFrame:
 
 
 def _cutoff(days: DataFrame) -> Column:
-    return F.date_sub(F.lit(Span.of(days, "id_tiempo").last).cast("date"), HELD_OUT_DAYS)
+    (last_day,) = days.agg(F.max("id_tiempo")).first()
+    return F.date_sub(F.lit(last_day).cast("date"), HELD_OUT_DAYS)
 
 
 def _growth_features(level: Column) -> dict[str, Column]:

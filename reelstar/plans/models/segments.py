@@ -16,7 +16,8 @@ from reelstar.tables import MEASURES
 def segment_movies(facts: DataFrame, folder: ModelFolder, segments: int = 8, seed: int = 1) -> DataFrame:
     """Assign each movie a ``segment`` by k-means on its standardised rating, votes, popularity and days.
 
-    The saved model holds both the scaling and the centres, so later movies can be placed alike.
+    The saved model holds both the scaling and the centres, so later movies can be placed alike. If no
+    two movies differ there is nothing to learn, and all share segment 0.
     """
     movies = facts.groupBy("id_pelicula").agg(
         F.count_distinct("id_tiempo").cast("int").alias("days_listed"),
@@ -29,7 +30,8 @@ def segment_movies(facts: DataFrame, folder: ModelFolder, segments: int = 8, see
         "log_days": log_size("days_listed"),
     }
     examples = stage(movies.withColumns(features).drop(*MEASURES), "segment_examples")
-    if examples.isEmpty():
+    (differ,) = examples.agg(F.min(F.struct(*features)) < F.max(F.struct(*features))).first()
+    if not differ:
         return examples.select("id_pelicula", "days_listed", F.lit(0).alias("segment"))
     folder.train(
         examples,

@@ -15,6 +15,7 @@ from reelstar.plans.monitor.responses import (
     fetch_statistics,
     field_census,
     quarantine_responses,
+    unreadable_value_counts,
 )
 from reelstar.plans.monitor.warehouse import (
     column_profile,
@@ -50,6 +51,12 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_census(all_responses({payload: folder.responses(payload) for payload in PAYLOADS}))
 
 
+def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the values sent in each run and field become null because they do not fit their column."""
+    folder = TableFolder(spark, data_dir)
+    return union_all(unreadable_value_counts(payload, folder.responses(payload)) for payload in PAYLOADS)
+
+
 def paging_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies that a run listed more than once, and whether their entries disagree."""
     return repeated_entries(listed_entries(listing_pages(TableFolder(spark, data_dir).responses(LISTING))))

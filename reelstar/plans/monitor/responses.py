@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructField
 
-from reelstar.functions.json_values import json_kind
+from reelstar.functions.fields import iso_date, release_year
+from reelstar.functions.json_values import json_kind, typed
 from reelstar.operators.documents import with_json_object
 from reelstar.operators.keys import union_all
 from reelstar.scratch import stage
-from reelstar.sources.payloads import REQUEST, Payload, succeeded
+from reelstar.sources.payloads import LISTED_MOVIE, LISTING, REQUEST, Payload, succeeded
 from reelstar.sources.warehouse import Warehouse, append_missing
 from reelstar.tables import RAW_LISTING, Table
 
@@ -19,6 +21,7 @@ QUARANTINE = Table(
     "payload_quarantine", f"feed string, {RAW_LISTING.ddl}, reason string", key=("feed", "response_id")
 )
 FIELD_KINDS = ("null", "number", "text", "other")
+DATE_READERS = {"release_date": release_year, "birthday": iso_date}
 
 
 def all_responses(responses: Mapping[Payload, DataFrame]) -> DataFrame:
@@ -88,3 +91,33 @@ def field_census(responses: DataFrame) -> DataFrame:
         .fillna(0)
         .selectExpr("feed", "run_ts", "field", f"documents - ({' + '.join(counts)}) AS n_absent", *counts)
     )
+
+
+def unreadable_value_counts(payload: Payload, responses: DataFrame) -> DataFrame:
+    """Per run and field, how many values were ``sent`` and how many of them the load turns into null.
+
+    These are values of another JSON type, numbers that do not fit, and dates that do not parse. They
+    reject no entry, so nothing else shows them.
+    """
+    documents = payload.parse(responses.where(succeeded())).where("usable")
+    if payload is LISTING:
+        documents = documents.select("run_ts", "response_id", F.posexplode("doc.results").alias("pos", "doc"))
+        scalars = LISTED_MOVIE.fields
+    else:
+        documents = documents.withColumn("pos", F.lit(0))
+        scalars = [field for field in payload.schema if isinstance(field.dataType, AtomicType)]
+    verdicts = documents.select("run_ts", "response_id", "pos", *(_is_lost(field) for field in scalars))
+    return (
+        verdicts.distinct()
+        .unpivot("run_ts", [field.name for field in scalars], "field", "lost")
+        .groupBy(F.lit(payload.feed).alias("feed"), "run_ts", "field")
+        .agg(F.count("lost").alias("sent"), F.count_if("lost").alias("unreadable"))
+    )
+
+
+def _is_lost(field: StructField) -> Column:
+    value = F.col(f"doc.{field.name}")
+    stored = typed(value, field.dataType)
+    if field.name in DATE_READERS:
+        stored = DATE_READERS[field.name](stored)
+    return F.when(value.isNotNull() & ~F.is_variant_null(value), stored.isNull()).alias(field.name)

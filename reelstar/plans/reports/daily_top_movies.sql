@@ -1,6 +1,7 @@
 -- uses: movie_days, merged_movies
 WITH chart AS (
-    SELECT *, CAST(row_number() OVER (PARTITION BY id_tiempo ORDER BY popularidad DESC, id_pelicula) AS INTEGER) AS place
+    SELECT *,
+           CAST(row_number() OVER (PARTITION BY id_tiempo ORDER BY popularidad DESC, id_pelicula) AS INTEGER) AS place
     FROM movie_days WHERE popularidad IS NOT NULL
     QUALIFY place <= 15
 )

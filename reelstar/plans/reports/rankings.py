@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstar.operators.joins import lookup
 from reelstar.operators.keys import greatest_per_key
 from reelstar.operators.ranking import rank_and_median
 from reelstar.plans.reports.series import day_by_day, movie_days

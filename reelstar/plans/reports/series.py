@@ -31,7 +31,7 @@ def movie_days(facts: DataFrame) -> DataFrame:
 
 def day_by_day() -> WindowSpec:
     """A movie's days in order. Frames given with ``rangeBetween`` count calendar days."""
-    return Window.partitionBy("id_pelicula").orderBy("id_tiempo")
+    return Window.partitionBy("id_pelicula").orderBy(F.unix_date("id_tiempo"))
 
 
 def latest_snapshots(facts: DataFrame, movies: DataFrame) -> DataFrame:
@@ -122,9 +122,11 @@ def director_movements(facts: DataFrame) -> DataFrame:
     """The directors 'added' to or 'removed' from a movie between two of its consecutive days.
 
     A day's directors are never gathered into a set, since there is no bound on their number. Each
-    credit's own neighbouring days are compared with the movie's instead.
+    credit's own neighbouring days are compared with the movie's instead, and only for the few
+    movies that ever had more than one director.
     """
-    credits = facts.select(*FACTS.key).distinct()
+    several = facts.groupBy("id_pelicula").agg((F.min("id_director") < F.max("id_director")).alias("several"))
+    credits = lookup(facts, several.where("several"), MOVIES.key, "inner").select(*FACTS.key).distinct()
     neighbours = (
         credits.select(*MOVIE_DAY)
         .distinct()

@@ -46,15 +46,21 @@ def distinct_keys_by_period(sketches: DataFrame) -> DataFrame:
 
 def monthly_quantiles(facts: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Estimate percentiles of each measure in each month. Every estimate is a value that occurs."""
-    values = facts.withColumn("month_start", month_start()).unpivot("month_start", MEASURES, "measure", "value")
-    quantiles = F.percentile_approx("value", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    months = (
-        values.where("value IS NOT NULL")
-        .groupBy("month_start", "measure")
-        .agg(F.count("*").alias("n_values"), quantiles.alias("quantiles"))
+    shares = [percent / 100 for percent in percents]
+    summaries = [
+        F.struct(
+            F.count(measure).alias("n_values"),
+            F.percentile_approx(F.col(measure).cast("double"), shares, QUANTILE_ACCURACY).alias("quantiles"),
+        ).alias(measure)
+        for measure in MEASURES
+    ]
+    months = facts.groupBy(month_start().alias("month_start")).agg(*summaries)
+    estimates = F.inline(F.arrays_zip(F.lit(list(percents)), "summary.quantiles")).alias("pct", "estimate")
+    return (
+        months.unpivot("month_start", MEASURES, "measure", "summary")
+        .select("*", estimates)
+        .select("month_start", "measure", "pct", "summary.n_values", "estimate")
     )
-    estimates = F.inline(F.arrays_zip(F.lit(list(percents)), "quantiles")).alias("pct", "estimate")
-    return months.select("*", estimates).select("month_start", "measure", "pct", "n_values", "estimate")
 
 
 def frequent_keys(rows: DataFrame, key: str, share: float) -> DataFrame:

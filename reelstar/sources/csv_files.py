@@ -16,6 +16,7 @@ DIALECT = {
     "encoding": "UTF-8",
     "lineSep": "\n",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.folders import Location
+from reelstar.operators.keys import union_all
 from reelstar.sources.payloads import PAYLOADS, Payload
+from reelstar.sources.revisions import Revisions, partition_folders
 from reelstar.tables import RUNS, Table
 
 # A lone file up to this size is read by very few tasks, and is cheap to deal out to all cores.
@@ -53,8 +55,20 @@ class TableFolder:
     def create(self, table: Table) -> None:
         Location(self.spark, self.path(table)).make_folder()
 
+    def revisions(self, table: Table) -> Revisions:
+        """Where rewrites of the table, or of some of its partitions, are kept."""
+        return Revisions(Location(self.spark, f"{self.root}/{table.name}.revisions"))
+
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(self.path(table)).select(*table.columns)
+        """The table's current rows. The files are listed now, so later writes do not show."""
+        reader = self.spark.read.schema(table.ddl)
+        layers = [Location(self.spark, self.path(table)), *self.revisions(table).complete()]
+        if len(layers) == 1 or not table.partition:
+            return reader.parquet(str(layers[-1])).select(*table.columns)
+        newest = {name: layer for layer in layers for name in partition_folders(layer)}
+        live = {layer: [f"{layer}/{name}" for name in newest if newest[name] is layer] for layer in layers}
+        scans = (reader.option("basePath", str(layer)).parquet(*folders) for layer, folders in live.items())
+        return union_all(scans).select(*table.columns)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Each task writes the rows that it holds; fetched bodies are not shuffled on their way here."""

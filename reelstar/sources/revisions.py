@@ -9,6 +9,11 @@ from reelstar.folders import Location
 COMPLETE = "_COMPLETE"
 
 
+def partition_folders(data_set: Location) -> list[str]:
+    """The ``column=value`` folders of a data set, without what an unfinished write left behind."""
+    return [name for name in data_set.folder_names() if "=" in name]
+
+
 class Revisions:
     """Numbered folders under ``root``. One counts only from the moment that it is marked complete."""
 

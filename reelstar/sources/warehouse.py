@@ -5,12 +5,12 @@ from __future__ import annotations
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelstar.folders import Location
 from reelstar.operators.keys import missing_from
 from reelstar.scratch import Scratch
-from reelstar.sources.revisions import Revisions
+from reelstar.sources.landing import TableFolder
+from reelstar.sources.revisions import partition_folders
 from reelstar.tables import STAR, Table
 
 
@@ -52,13 +52,14 @@ class CatalogWarehouse:
     No stored file is ever overwritten. A rewrite goes to the next numbered folder under
     ``<table>.revisions`` and is marked complete; only then is the table or partition pointed at it.
     A stop at any moment thus leaves all rows readable, and a new session finds the current state
-    from the folders alone.
+    from the folders alone, as does a :class:`TableFolder` on the same root.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark = spark
         self.root = Location(spark, root)
         self.schema = schema
+        self._files = TableFolder(spark, str(self.root))
         self._declared: set[Table] = set()
 
     def name(self, table: Table) -> str:
@@ -67,7 +68,7 @@ class CatalogWarehouse:
     def create(self, table: Table) -> None:
         if table in self._declared:
             return
-        home = self.root / table.name
+        home = Location(self.spark, self._files.path(table))
         home.make_folder()
         layout = f"PARTITIONED BY ({table.partition})" if table.partition else ""
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(self.schema)} LOCATION {_text(self.root)}")
@@ -75,9 +76,9 @@ class CatalogWarehouse:
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({table.ddl}) "
             f"USING parquet {layout} LOCATION {_text(home)}"
         )
-        if table.partition and home.folder_names():
+        if table.partition and partition_folders(home):
             self.spark.catalog.recoverPartitions(self.name(table))
-        self._point_at(table, self._revisions(table).complete())
+        self._point_at(table, self._files.revisions(table).complete())
         self._declared.add(table)
 
     def forget(self, table: Table) -> None:
@@ -102,14 +103,11 @@ class CatalogWarehouse:
         # Should the switch fail half way, the next use declares the table again and completes it.
         self._declared.discard(table)
         writer = table.arrange(rows).write
-        revision = self._revisions(table).add(lambda path: writer.parquet(path, partitionBy=table.partition))
+        revision = self._files.revisions(table).add(lambda path: writer.parquet(path, partitionBy=table.partition))
         partitions = self._point_at(table, [revision])
         self._declared.add(table)
         return partitions
 
-    def _revisions(self, table: Table) -> Revisions:
-        return Revisions(self.root / f"{table.name}.revisions")
-
     def _point_at(self, table: Table, revisions: list[Location]) -> list[str]:
         """Point the table, or each partition, at the last of ``revisions`` that holds it."""
         if not revisions:
@@ -121,7 +119,7 @@ class CatalogWarehouse:
         folders = {
             _partition_value(name): f"{revision}/{name}"
             for revision in revisions
-            for name in revision.folder_names()
+            for name in partition_folders(revision)
         }
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
         declared = {_partition_value(row.partition) for row in listed}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstar.plans.load.queries import star_rows
+from reelstar.plans.extract.star import star_rows
 from reelstar.plans.monitor.responses import all_responses
 from reelstar.scratch import Scratch
 from reelstar.sources.landing import TableFolder
