@@ -2,8 +2,28 @@
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+_COMMIT_ATTEMPT = "mapreduce.job.application.attempt.id"
+
+
+@contextmanager
+def isolated_commit(spark: SparkSession) -> Iterator[None]:
+    """Keep an append within the block from committing files that a killed application left behind.
+
+    Hadoop's committer publishes every finished task that it finds under ``_temporary/<attempt>``, and
+    every Spark application is attempt 0. A restart would deliver the old rows as well as its own.
+    """
+    spark.conf.set(_COMMIT_ATTEMPT, str(1 + secrets.randbelow(2**31 - 1)))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_COMMIT_ATTEMPT)
+
 
 class Location:
     """A path on HDFS, an object store or a mounted disk."""

@@ -72,8 +72,8 @@ def rehearse_restarts(feed: Feed, warehouse: Warehouse) -> DataFrame:
         finally:
             sizes.append(checkpoint(table_sizes(warehouse)))
 
-    with_retries(attempt, delay=0)
-    attempt()
+    while len(sizes) < len(DIMENSIONS) + 2:
+        with_retries(attempt, delay=0)
     return union_all(size.select(F.lit(number).alias("attempt"), "*") for number, size in enumerate(sizes, 1))
 
 

@@ -1,11 +1,15 @@
-"""Distinct counts, quantiles and frequent keys from mergeable sketches of fixed size."""
+"""Distinct counts, quantiles and frequent keys from mergeable sketches of fixed size.
+
+Every task makes its own sketches. These are merged in two steps, first within lanes of tasks, so
+that no reducer has to take in one sketch from each task of a very large scan.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.functions.fields import month_start
@@ -15,18 +19,20 @@ DAILY_SKETCHES = Table("daily_key_sketches", "id_tiempo date, movies binary, dir
 
 # 2^14 registers: at most 16 KB per sketch, for a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14
-# The rank of a quantile is off by at most the inverse of this.
-QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size takes about 25 KB, and is off by under 0.3% of the ranks in 99 of 100 cases.
+KLL_SIZE = 1024
 # A frequent-items sketch with m counters overcounts by at most this many rows in every m.
 FREQUENT_ITEMS_ERROR = 3.5
+MERGE_LANES = 128
 
 
 def sketch_days(facts: DataFrame) -> DataFrame:
     """One HyperLogLog sketch of the movies and one of the directors for each day."""
-    return facts.groupBy("id_tiempo").agg(
+    lanes = facts.groupBy("id_tiempo", _lane()).agg(
         F.hll_sketch_agg("id_pelicula", HLL_LOG_REGISTERS).alias("movies"),
         F.hll_sketch_agg("id_director", HLL_LOG_REGISTERS).alias("directors"),
     )
+    return lanes.groupBy("id_tiempo").agg(*(F.hll_union_agg(keys).alias(keys) for keys in DAILY_SKETCHES.values))
 
 
 def distinct_keys_by_period(sketches: DataFrame) -> DataFrame:
@@ -40,39 +46,45 @@ def distinct_keys_by_period(sketches: DataFrame) -> DataFrame:
             'all', 'all'
         ) AS (grain, period)""",
     )
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(keys)).alias(keys) for keys in ("movies", "directors")]
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(keys)).alias(keys) for keys in DAILY_SKETCHES.values]
     return periods.groupBy("grain", "period").agg(*estimates)
 
 
 def monthly_quantiles(facts: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Estimate percentiles of each measure in each month. Every estimate is a value that occurs."""
-    shares = [percent / 100 for percent in percents]
-    summaries = [
-        F.struct(
-            F.count(measure).alias("n_values"),
-            F.percentile_approx(F.col(measure).cast("double"), shares, QUANTILE_ACCURACY).alias("quantiles"),
-        ).alias(measure)
-        for measure in MEASURES
-    ]
-    months = facts.groupBy(month_start().alias("month_start")).agg(*summaries)
-    estimates = F.inline(F.arrays_zip(F.lit(list(percents)), "summary.quantiles")).alias("pct", "estimate")
-    return (
-        months.unpivot("month_start", MEASURES, "measure", "summary")
-        .select("*", estimates)
-        .select("month_start", "measure", "pct", "summary.n_values", "estimate")
+    lanes = facts.groupBy(month_start().alias("month_start"), _lane()).agg(
+        *(F.kll_sketch_agg_double(F.col(measure).cast("double"), KLL_SIZE).alias(measure) for measure in MEASURES)
+    )
+    months = (
+        lanes.unpivot("month_start", MEASURES, "measure", "sketch")
+        .groupBy("month_start", "measure")
+        .agg(F.kll_merge_agg_double("sketch", KLL_SIZE).alias("sketch"))
+        .withColumn("n_values", F.kll_sketch_get_n_double("sketch"))
+        .where("n_values > 0")
     )
+    quantiles = F.kll_sketch_get_quantile_double("sketch", F.lit([percent / 100 for percent in percents]))
+    estimates = F.inline(F.arrays_zip(F.lit(list(percents)), quantiles)).alias("pct", "estimate")
+    return months.select("*", estimates).select("month_start", "measure", "pct", "n_values", "estimate")
 
 
 def frequent_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     """Every key with at least ``share`` of the rows, and none with less than half of that.
 
     ``estimate`` is within a quarter of ``share`` of all rows from the key's true count, and ``total``
-    is the exact number of rows. Only one sketch per task is shuffled.
+    is the exact number of rows.
     """
     counters = math.ceil(4 * FREQUENT_ITEMS_ERROR / share)
-    sketched = rows.agg(
-        F.expr(f"approx_top_k({key}, {math.ceil(2 / share)}, {counters})").alias("top"),
-        F.count("*").alias("total"),
+    lanes = rows.groupBy(_lane()).agg(
+        F.expr(f"approx_top_k_accumulate({key}, {counters}) AS sketch"), F.count("*").alias("total")
+    )
+    # A constant group keeps empty tasks out of the merge, which cannot handle a buffer without a sketch.
+    sketched = lanes.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {math.ceil(2 / share)}) AS top"),
+        F.sum("total").alias("total"),
     )
     candidates = sketched.select(F.inline("top").alias(key, "estimate"), "total")
     return candidates.where(F.col("estimate") >= 0.75 * share * F.col("total"))
+
+
+def _lane() -> Column:
+    return (F.spark_partition_id() % MERGE_LANES).alias("lane")

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstar.folders import Location
 from reelstar.sources.payloads import HTTP_OK, LISTING
+from reelstar.sources.revisions import partition_folders
 from reelstar.sources.warehouse import Warehouse, append_missing
 from reelstar.tables import Table
 
-CORRUPT_LINES = Table("corrupt_lines", "run_ts timestamp_ntz, body string", key=("run_ts", "body"))
+LINE_DDL = "run_ts timestamp_ntz, body string"
+CORRUPT_LINES = Table("corrupt_lines", LINE_DDL, key=("run_ts", "body"))
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -18,8 +21,10 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
     The files are read as text because Spark's JSON reader takes an array for several records and
     drops a whole page over one entry of the wrong type.
     """
-    lines = spark.read.schema("body string, run_ts timestamp_ntz").text(root)
-    return lines.where(F.col("body").rlike(r"\S"))
+    folder = Location(spark, root)
+    if folder.exists() and not partition_folders(folder):
+        return spark.createDataFrame([], LINE_DDL)
+    return spark.read.schema(LINE_DDL).text(root).where(F.col("body").rlike(r"\S"))
 
 
 def ingest_listing_lines(lines: DataFrame, quarantine: Warehouse) -> DataFrame:

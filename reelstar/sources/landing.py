@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstar.folders import Location
+from reelstar.folders import Location, isolated_commit
 from reelstar.operators.keys import union_all
 from reelstar.sources.payloads import PAYLOADS, Payload
 from reelstar.sources.revisions import Revisions, partition_folders
@@ -72,7 +72,8 @@ class TableFolder:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Each task writes the rows that it holds; fetched bodies are not shuffled on their way here."""
-        table.conform(rows).write.parquet(self.path(table), mode="append", partitionBy=table.partition)
+        with isolated_commit(rows.sparkSession):
+            table.conform(rows).write.parquet(self.path(table), mode="append", partitionBy=table.partition)
 
     def responses(self, payload: Payload) -> DataFrame:
         """A table of responses, ready for parsing on all cores."""

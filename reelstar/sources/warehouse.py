@@ -6,7 +6,7 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from reelstar.folders import Location
+from reelstar.folders import Location, isolated_commit
 from reelstar.operators.keys import missing_from
 from reelstar.scratch import Scratch
 from reelstar.sources.landing import TableFolder
@@ -96,7 +96,8 @@ class CatalogWarehouse:
         # A micro-batch has a session of its own, which may remember an earlier location.
         rows.sparkSession.catalog.refreshTable(self.name(table))
         partition_last = sorted(table.columns, key=lambda column: column == table.partition)
-        table.arrange(rows).select(*partition_last).write.insertInto(self.name(table))
+        with isolated_commit(rows.sparkSession):
+            table.arrange(rows).select(*partition_last).write.insertInto(self.name(table))
 
     def replace(self, table: Table, rows: DataFrame) -> list[str]:
         self.create(table)

@@ -3,15 +3,16 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reelstar.scratch import Scratch, shared_root
 from reelstar.sources.landing import TableFolder
-from reelstar.sources.warehouse import CatalogWarehouse, copy_of
+from reelstar.sources.warehouse import CatalogWarehouse, append_missing, copy_of
 from reelstar.tables import DIRECTORS, FACTS
-from tests.support import day, frame, rows
+from tests.support import arrow_table, day, frame, rows
 
 
 def facts(spark, *movie_days):
@@ -92,3 +93,13 @@ def test_a_cluster_must_name_its_shared_folder():
     )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(cluster)
+
+
+@pytest.mark.parametrize("in_catalog", [True, False])
+def test_an_append_does_not_pick_up_the_files_of_a_killed_one(spark, warehouse, tmp_path, in_catalog):
+    tables = warehouse if in_catalog else TableFolder(spark, tmp_path / "warehouse")
+    finished_task = tmp_path / "warehouse/dim_directores.parquet/_temporary/0/task_202401010000_0001_m_000000"
+    finished_task.mkdir(parents=True)
+    pq.write_table(arrow_table(DIRECTORS.ddl, [(1, "A")]), finished_task / "part-00000.parquet")
+    append_missing(tables, DIRECTORS, frame(spark, DIRECTORS, [(1, "A")]))
+    assert rows(tables.read(DIRECTORS), "nombre") == [("A",)]
