@@ -13,9 +13,9 @@ from reelstar.plans.extract.documents import listing_pages, movie_documents
 from reelstar.plans.extract.runs import first_n_entries
 from reelstar.plans.fetch.requests import id_requests, page_requests, settled_requests
 from reelstar.scratch import Scratch
-from reelstar.sources.landing import TableFolder
+from reelstar.sources.landing import Feed, TableFolder
 from reelstar.sources.payloads import DETAIL, LISTING, PAYLOADS, PERSON, REQUEST, Payload
-from reelstar.sources.service import ANSWER, Service, utc_now
+from reelstar.sources.service import ANSWER, RecordedService, Service, utc_now
 from reelstar.sources.warehouse import append_missing
 from reelstar.tables import RUNS
 
@@ -60,3 +60,11 @@ def fetch_run(
     """Crawl the first ``limit`` entries of the listing as the run that started at ``run_ts``."""
     run = landing.spark.range(1).select(time_literal(run_ts).alias("run_ts"), F.lit(limit).cast("int").alias("n"))
     crawl(run, service, landing, retry_failed=retry_failed)
+
+
+def crawl_recording(recording: Feed) -> TableFolder:
+    """Crawl all entries of a landed feed's finished runs again, from its responses, into a scratch folder."""
+    spark = recording.runs.sparkSession
+    landing = TableFolder(spark, str(Scratch(spark, "landing")))
+    crawl(recording.with_limit(None).runs, RecordedService(recording), landing)
+    return landing

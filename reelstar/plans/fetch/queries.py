@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.operators.keys import union_all
-from reelstar.plans.fetch.crawl import crawl
+from reelstar.plans.fetch.crawl import crawl_recording
 from reelstar.plans.fetch.requests import planned_requests, unanswered_requests
-from reelstar.scratch import Scratch
 from reelstar.sources.landing import TableFolder
 from reelstar.sources.payloads import DETAIL, LISTING, PAYLOADS, REQUEST, succeeded
-from reelstar.sources.service import RecordedService
 from reelstar.tables import RUNS
 
 
@@ -29,9 +27,7 @@ def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_and_land(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl every finished run in full from its recorded responses, and return what was landed."""
-    recording = TableFolder(spark, data_dir).feed()
-    landing = TableFolder(spark, str(Scratch(spark, "landing")))
-    crawl(recording.with_limit(None).runs, RecordedService(recording), landing)
+    landing = crawl_recording(TableFolder(spark, data_dir).feed())
     return union_all(
         landing.read(payload.table).select(
             F.lit(payload.feed).alias("feed"), *REQUEST, succeeded().alias("answered"), "body"

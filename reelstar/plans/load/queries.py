@@ -10,19 +10,11 @@ from reelstar.operators.pruning import Span
 from reelstar.plans.extract.enrichment import enriched_entries, screened_entries
 from reelstar.plans.extract.runs import loadable_runs
 from reelstar.plans.extract.star import star_rows, table_from_feed
-from reelstar.plans.load.daily import fetch_and_load
-from reelstar.plans.load.incremental import (
-    keep_rejects,
-    load_run,
-    load_runs,
-    new_rows,
-    newest_valid_run,
-    planned_inserts,
-)
+from reelstar.plans.fetch.crawl import crawl_recording
+from reelstar.plans.load.incremental import keep_rejects, load_run, load_runs, new_rows, planned_inserts
 from reelstar.plans.load.recovery import rehearse_restarts
-from reelstar.scratch import Scratch, stage
+from reelstar.scratch import stage
 from reelstar.sources.landing import TableFolder
-from reelstar.sources.service import RecordedService
 from reelstar.sources.warehouse import copy_of, scratch_warehouse
 from reelstar.tables import AUDIT, DATES, DIRECTORS, FACTS, MOVIES, REJECTS, STAR, Table
 
@@ -112,15 +104,10 @@ def replay_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the scheduled job end to end on a recording of the newest valid run, and return the appended rows."""
+    """Crawl every finished run from its recording, load what landed, and return the appended rows."""
     folder = TableFolder(spark, data_dir)
-    recording = folder.feed()
     warehouse = copy_of(folder)
-    run_ts = newest_valid_run(recording)
-    if run_ts:
-        service = RecordedService(recording.where(Span.at(run_ts).covers("run_ts")))
-        landing = TableFolder(spark, str(Scratch(spark, "landing")))
-        fetch_and_load(service, landing, warehouse, run_ts, limit=None, retries=0)
+    load_runs(crawl_recording(folder.feed()).feed(), warehouse)
     return star_rows(warehouse.changes)
 
 

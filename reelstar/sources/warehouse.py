@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +16,8 @@ from reelstar.sources.landing import TableFolder
 from reelstar.sources.revisions import partition_folders
 from reelstar.tables import STAR, Table
 
+ROOT_PROPERTY = "reelstar.root"
+
 
 class Readable(Protocol):
     spark: SparkSession
@@ -60,31 +65,30 @@ class CatalogWarehouse:
         self.root = Location(spark, root)
         self.schema = schema
         self._files = TableFolder(spark, str(self.root))
-        self._declared: set[Table] = set()
+        self._in_step: set[Table] = set()
 
     def name(self, table: Table) -> str:
         return f"{_identifier(self.schema)}.{_identifier(table.name)}"
 
     def create(self, table: Table) -> None:
-        if table in self._declared:
+        """Declare the table if the catalog lacks it, and bring the catalog in line with the folders."""
+        if table in self._in_step:
             return
         home = Location(self.spark, self._files.path(table))
-        home.make_folder()
-        layout = f"PARTITIONED BY ({table.partition})" if table.partition else ""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(self.schema)} LOCATION {_text(self.root)}")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({table.ddl}) "
-            f"USING parquet {layout} LOCATION {_text(home)}"
-        )
+        if self.spark.catalog.tableExists(self.name(table)):
+            self._check_is_ours(table)
+        else:
+            self._declare(table, home)
         if table.partition and partition_folders(home):
             self.spark.catalog.recoverPartitions(self.name(table))
         self._point_at(table, self._files.revisions(table).complete())
-        self._declared.add(table)
+        self._in_step.add(table)
 
     def forget(self, table: Table) -> None:
         """Take the table out of the catalog. It is external, so its files stay."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self._declared.discard(table)
+        self.create(table)
+        self._in_step.remove(table)
+        self.spark.sql(f"DROP TABLE {self.name(table)}")
 
     def read(self, table: Table) -> DataFrame:
         self.create(table)
@@ -92,22 +96,38 @@ class CatalogWarehouse:
         return self.spark.table(self.name(table)).select(*table.columns)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self.create(table)
-        # A micro-batch has a session of its own, which may remember an earlier location.
-        rows.sparkSession.catalog.refreshTable(self.name(table))
         partition_last = sorted(table.columns, key=lambda column: column == table.partition)
-        with isolated_commit(rows.sparkSession):
+        with self._changing(table), isolated_commit(rows.sparkSession):
+            # A micro-batch has a session of its own, which may remember an earlier location.
+            rows.sparkSession.catalog.refreshTable(self.name(table))
             table.arrange(rows).select(*partition_last).write.insertInto(self.name(table))
 
     def replace(self, table: Table, rows: DataFrame) -> list[str]:
+        write = partial(table.arrange(rows).write.parquet, partitionBy=table.partition)
+        with self._changing(table):
+            return self._point_at(table, [self._files.revisions(table).add(write)])
+
+    @contextmanager
+    def _changing(self, table: Table) -> Iterator[None]:
+        """A change that fails may leave the catalog behind the folders, so the next use compares them again."""
         self.create(table)
-        # Should the switch fail half way, the next use declares the table again and completes it.
-        self._declared.discard(table)
-        writer = table.arrange(rows).write
-        revision = self._files.revisions(table).add(lambda path: writer.parquet(path, partitionBy=table.partition))
-        partitions = self._point_at(table, [revision])
-        self._declared.add(table)
-        return partitions
+        self._in_step.remove(table)
+        yield
+        self._in_step.add(table)
+
+    def _declare(self, table: Table, home: Location) -> None:
+        home.make_folder()
+        layout = f"PARTITIONED BY ({table.partition})" if table.partition else ""
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(self.schema)} LOCATION {_text(self.root)}")
+        self.spark.sql(
+            f"CREATE TABLE {self.name(table)} ({table.ddl}) USING parquet {layout} LOCATION {_text(home)} "
+            f"TBLPROPERTIES ({_text(ROOT_PROPERTY)} = {_text(self.root)})"
+        )
+
+    def _check_is_ours(self, table: Table) -> None:
+        root = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)} ({_text(ROOT_PROPERTY)})").first().value
+        if root != str(self.root):
+            raise ValueError(f"The catalog's table {self.name(table)} does not belong to the warehouse in {self.root}.")
 
     def _point_at(self, table: Table, revisions: list[Location]) -> list[str]:
         """Point the table, or each partition, at the last of ``revisions`` that holds it."""

@@ -9,6 +9,7 @@ its joins are ordinary ones that adaptive execution balances.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelstar.functions.fields import run_date
@@ -24,13 +25,13 @@ _MATCH_DDL = "run_ts timestamp_ntz, id_pelicula bigint, id_tiempo date"
 
 SEEN_ENTRIES = Table(
     "seen_entries",
-    f"listing_response_id bigint, pos int, {_MATCH_DDL}, puntuacion double",
+    f"listing_response_id bigint, pos int, {_MATCH_DDL}, puntuacion double, entry_batch bigint",
     key=("listing_response_id", "pos"),
     partition="id_tiempo",
 )
 SEEN_DETAILS = Table(
     "seen_details",
-    f"detail_response_id bigint, {_MATCH_DDL}, prom_puntuacion double, popularidad double",
+    f"detail_response_id bigint, {_MATCH_DDL}, prom_puntuacion double, popularidad double, detail_batch bigint",
     key=("detail_response_id",),
     partition="id_tiempo",
 )
@@ -47,24 +48,33 @@ def pair_entries_with_details(listing: DataFrame, detail: DataFrame, warehouse:
     """Append to ``PAIRS``, once, each entry with each document of the same run and movie."""
     entries = entries_of_every_response(listing).withColumnRenamed("response_id", "listing_response_id")
     details = measures_of_every_response(detail).withColumnRenamed("response_id", "detail_response_id")
-    sides = {SEEN_ENTRIES: entries, SEEN_DETAILS: details}
-    both = union_all(table.conform(rows.withColumn("id_tiempo", run_date())) for table, rows in sides.items())
-    return both.writeStream.foreachBatch(lambda batch, _batch_id: _pair_batch(batch, warehouse))
+    both = union_all([entries.drop("titulo", "anio"), details.drop("fetched_ts", "cant_votos", "recaudacion")])
+    return both.writeStream.foreachBatch(lambda batch, batch_id: _pair_batch(batch, batch_id, warehouse))
 
 
-def _pair_batch(batch: DataFrame, warehouse: Warehouse) -> None:
+def _pair_batch(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
+    """Store the rows not seen before, stamped with this batch, and append the pairs that they complete."""
+    stamps = {"id_tiempo": run_date(), "entry_batch": F.lit(batch_id), "detail_batch": F.lit(batch_id)}
+    is_new = {SEEN_ENTRIES: F.col("entry_batch") == batch_id, SEEN_DETAILS: F.col("detail_batch") == batch_id}
     with Scratch(warehouse.spark, "pairing") as scratch:
-        batch = scratch.stage(batch, "arrivals")
-        days = Span.of(batch, "id_tiempo").covers("id_tiempo")
-        arrived, seen = {}, {}
-        for table in (SEEN_ENTRIES, SEEN_DETAILS):
-            arrived[table] = table.conform(batch).dropna(subset=list(table.key)).distinct()
-            append_missing(warehouse, table, arrived[table], scope=days)
-            seen[table] = warehouse.read(table).where(days)
-        pairs = union_all(
-            [
-                arrived[SEEN_ENTRIES].join(seen[SEEN_DETAILS], MATCH),
-                seen[SEEN_ENTRIES].join(arrived[SEEN_DETAILS], MATCH),
-            ]
-        )
-        append_missing(warehouse, PAIRS, pairs.distinct(), scope=days)
+        arrivals = scratch.stage(batch.withColumns(stamps), "arrivals")
+        days = Span.of(arrivals, "id_tiempo").covers("id_tiempo")
+        for table in (*is_new, PAIRS):
+            warehouse.create(table)
+        replayed = any(not warehouse.read(table).where(days & new).isEmpty() for table, new in is_new.items())
+        for table in is_new:
+            own_rows = table.conform(arrivals).dropna(subset=list(table.key))
+            append_missing(warehouse, table, own_rows.distinct(), scope=days)
+
+    entries, details = (warehouse.read(table).where(days) for table in is_new)
+    pairs = union_all(
+        [
+            entries.where(is_new[SEEN_ENTRIES]).join(details, MATCH),
+            entries.where(~is_new[SEEN_ENTRIES]).join(details.where(is_new[SEEN_DETAILS]), MATCH),
+        ]
+    )
+    # The two joins never overlap, so only a batch that ran before can have stored any of these pairs.
+    if replayed:
+        append_missing(warehouse, PAIRS, pairs, scope=days)
+    else:
+        warehouse.append(PAIRS, pairs)

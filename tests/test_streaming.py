@@ -8,7 +8,7 @@ from reelstar.plans.monitor.responses import all_responses
 from reelstar.sources.payloads import PAYLOADS
 from reelstar.streaming.failures import FETCH_WINDOWS, count_failures
 from reelstar.streaming.movies import CURRENT_DETAILS, announce_new_movies, track_current_details
-from reelstar.streaming.pairing import PAIRS, SEEN_DETAILS, pair_entries_with_details
+from reelstar.streaming.pairing import PAIRS, SEEN_DETAILS, SEEN_ENTRIES, pair_entries_with_details
 from reelstar.streaming.running import catch_up, follow
 from reelstar.streaming.snapshots import load_as_landed
 from reelstar.streaming.upserts import UpsertTable
@@ -51,8 +51,9 @@ def test_pairs_appear_once_whichever_side_comes_first(landing, warehouse, checkp
     pair_into(warehouse)
     page = landing.page(at(1), 1, entry(1), entry(2), entry(None), entry(3), entry(1))
     alongside = landing.movie(at(1), 2)
-    with pytest.raises(StreamingQueryException):
-        pair_into(StoppingWarehouse(warehouse, SEEN_DETAILS))
+    for table in (SEEN_ENTRIES, SEEN_DETAILS, PAIRS):
+        with pytest.raises(StreamingQueryException):
+            pair_into(StoppingWarehouse(warehouse, table))
     late = landing.movie(at(1), 2, after=99_999)
     landing.add(RAW_LISTING, page)
     landing.add(RAW_DETAIL, early, late)

@@ -103,3 +103,9 @@ def test_an_append_does_not_pick_up_the_files_of_a_killed_one(spark, warehouse,
     pq.write_table(arrow_table(DIRECTORS.ddl, [(1, "A")]), finished_task / "part-00000.parquet")
     append_missing(tables, DIRECTORS, frame(spark, DIRECTORS, [(1, "A")]))
     assert rows(tables.read(DIRECTORS), "nombre") == [("A",)]
+
+
+def test_a_schema_name_that_stands_for_another_folder_is_refused(spark, warehouse, tmp_path):
+    warehouse.create(FACTS)
+    with pytest.raises(ValueError, match="does not belong"):
+        CatalogWarehouse(spark, str(tmp_path / "elsewhere"), warehouse.schema).forget(FACTS)
