@@ -82,7 +82,7 @@ def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the landed runs that the warehouse's audit does not show yet."""
     warehouse = _warehouse(spark, options)
-    feed = pending_runs(TableFolder(spark, options.data_dir).feed(), warehouse)
+    feed = pending_runs(TableFolder(spark, options.data_dir), warehouse)
     outcomes = load_runs(feed, warehouse, limited=not options.all_entries, strict=options.strict)
     outcomes.orderBy("run_ts", ascending=False).show(truncate=False)
 
@@ -102,8 +102,9 @@ def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = _warehouse(spark, options)
     if not isinstance(warehouse, CatalogWarehouse):
         raise SystemExit("A database warehouse is only ever appended to.")
-    feed = TableFolder(spark, options.data_dir).feed()
-    CHORES[options.chore](feed.where(F.col("run_ts") >= time_literal(options.since)), warehouse)
+    landing = TableFolder(spark, options.data_dir)
+    runs = landing.read(RUNS).where(F.col("run_ts") >= time_literal(options.since))
+    CHORES[options.chore](landing.feed(runs), warehouse)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -40,12 +40,16 @@ class Span:
         return self.first is not None
 
     def days(self) -> Span:
-        """The days of a span of timestamps."""
-        if not self:
+        """The same span in whole days."""
+        if not isinstance(self.first, datetime):
             return self
         named = self.named and frozenset(moment.date() for moment in self.named)
         return Span(self.first.date(), self.last.date(), named)
 
+    def has_day(self, day: date) -> bool:
+        days = self.days()
+        return bool(days) and (day in days.named if days.named else days.first <= day <= days.last)
+
     def covers(self, column: str) -> Column:
         """A filter of literals, which prunes folders and row groups and is pushed into databases."""
         if not self:

@@ -40,7 +40,7 @@ def crawl(runs: DataFrame, service: Service, landing: TableFolder, *, retry_fail
             return
 
         def landed(payload: Payload) -> DataFrame:
-            return landing.read(payload.table).where(span.covers("run_ts"))
+            return landing.read(payload.table, span)
 
         def fetch(payload: Payload, requests: DataFrame) -> DataFrame:
             done = settled_requests(payload, landed(payload)) if retry_failed else landed(payload)

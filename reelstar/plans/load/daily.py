@@ -6,11 +6,12 @@ from datetime import datetime
 
 from reelstar.operators.pruning import Span
 from reelstar.plans.fetch.crawl import fetch_run
-from reelstar.plans.load.incremental import DEFAULT_LIMIT, load_run, newest_valid_run
+from reelstar.plans.load.incremental import DEFAULT_LIMIT, load_run
 from reelstar.plans.load.recovery import RETRIES, RETRY_DELAY_SECONDS, with_retries
 from reelstar.sources.landing import TableFolder
 from reelstar.sources.service import Service, utc_now
 from reelstar.sources.warehouse import Warehouse
+from reelstar.tables import RUNS
 
 
 def fetch_and_load(
@@ -33,9 +34,7 @@ def fetch_and_load(
 
     def attempt() -> None:
         fetch_run(service, landing, run_ts, limit, retry_failed=True)
-        feed = landing.feed().where(Span.at(run_ts).covers("run_ts"))
-        if newest_valid_run(feed) is None:
-            raise ConnectionError(f"The service left a listing page of run {run_ts} unanswered.")
+        feed = landing.feed(landing.read(RUNS).where(Span.at(run_ts).covers("run_ts")))
         load_run(feed, warehouse, run_ts, limit=limit, strict=strict)
 
     with_retries(attempt, retries, delay)

@@ -14,15 +14,15 @@ from reelstar.plans.extract.enrichment import ENTRY, accepted, rejected, screene
 from reelstar.plans.extract.runs import loadable_runs
 from reelstar.plans.extract.star import first_offers, side_by_side, staged_rows
 from reelstar.scratch import Scratch, stage
-from reelstar.sources.landing import Feed
+from reelstar.sources.landing import Feed, TableFolder
 from reelstar.sources.warehouse import Readable, Warehouse, append_missing
-from reelstar.tables import AUDIT, FACTS, INTENTS, REJECTS, STAR, Table
+from reelstar.tables import AUDIT, FACTS, INTENTS, REJECTS, RUNS, STAR, Table
 
 DEFAULT_LIMIT = 15
 
 
 class RunRefused(ValueError):
-    """A run that was asked for by name cannot be loaded. Trying again would not help."""
+    """A run that was asked for by name cannot be loaded as it has landed."""
 
 
 def load_runs(
@@ -61,8 +61,7 @@ def load_runs(
         for table in STAR:
             warehouse.create(table)
         inserts = scratch.stage(planned_inserts(enriched, runs, span, warehouse, order), "inserts")
-        # A restart finds fewer rows missing, so the counts are noted now and the first note stands.
-        append_missing(warehouse, INTENTS, _row_counts(enriched, runs, inserts))
+        _note_intents(enriched, runs, inserts, warehouse)
 
         for table in STAR:
             warehouse.append(table, inserts.where(F.col("table_name") == table.name))
@@ -108,10 +107,10 @@ def newest_valid_run(feed: Feed) -> datetime | None:
     return None
 
 
-def pending_runs(feed: Feed, warehouse: Warehouse) -> Feed:
-    """The feed without the runs that the audit shows as loaded."""
+def pending_runs(landing: TableFolder, warehouse: Warehouse) -> Feed:
+    """The landed runs that the audit does not show as loaded."""
     warehouse.create(AUDIT)
-    return feed.with_runs(stage(missing_from(feed.runs, warehouse.read(AUDIT), ["run_ts"]), "pending_runs"))
+    return landing.feed(stage(missing_from(landing.read(RUNS), warehouse.read(AUDIT), RUNS.key), "pending_runs"))
 
 
 def new_rows(table: Table, offered: DataFrame, span: Span, warehouse: Readable) -> DataFrame:
@@ -149,15 +148,19 @@ def _outcomes(feed: Feed, screened: DataFrame, strict: bool) -> DataFrame:
     )
 
 
-def _row_counts(enriched: DataFrame, runs: DataFrame, inserts: DataFrame) -> DataFrame:
+def _note_intents(enriched: DataFrame, runs: DataFrame, inserts: DataFrame, warehouse: Warehouse) -> None:
+    """Store each run's row counts before the first append. A restart finds fewer rows missing, so they stand."""
+    warehouse.create(INTENTS)
+    every_table = runs.select("run_ts", F.explode(F.lit([table.name for table in STAR])).alias("table_name"))
+    if missing_from(every_table, warehouse.read(INTENTS), INTENTS.key).isEmpty():
+        return
     staged = [
         staged_rows(table, enriched, runs).selectExpr("run_ts", f"'{table.name}' AS table_name", "true AS staged")
         for table in STAR
     ]
-    inserted = inserts.selectExpr("run_ts", "table_name", "true AS inserted")
-    every_table = runs.select("run_ts", F.explode(F.lit([table.name for table in STAR])).alias("table_name"))
-    return (
-        union_all([every_table, *staged, inserted])
-        .groupBy(*AUDIT.key)
+    counts = (
+        union_all([every_table, *staged, inserts.selectExpr("run_ts", "table_name", "true AS inserted")])
+        .groupBy(*INTENTS.key)
         .agg(F.count("staged").alias("rows_staged"), F.count("inserted").alias("rows_inserted"))
     )
+    append_missing(warehouse, INTENTS, counts)

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.folders import Location, isolated_commit
 from reelstar.operators.keys import union_all
+from reelstar.operators.pruning import Span
 from reelstar.sources.payloads import PAYLOADS, Payload
-from reelstar.sources.revisions import Revisions, partition_folders
+from reelstar.sources.revisions import Revisions, newest_partitions, partition_value
 from reelstar.tables import RUNS, Table
 
 # A lone file up to this size is read by very few tasks, and is cheap to deal out to all cores.
@@ -33,13 +35,9 @@ class Feed:
         """Narrow all four tables by a condition on ``run_ts``."""
         return Feed(*(rows.where(condition) for rows in (self.runs, self.listing, self.detail, self.person)))
 
-    def with_runs(self, runs: DataFrame) -> Feed:
-        """The same responses under another manifest. Runs outside it count as unfinished."""
-        return replace(self, runs=runs)
-
     def with_limit(self, n: int | None) -> Feed:
         """The same feed with one row limit for every run; ``None`` means all entries."""
-        return self.with_runs(self.runs.withColumn("n", F.lit(n).cast("int")))
+        return replace(self, runs=self.runs.withColumn("n", F.lit(n).cast("int")))
 
 
 class TableFolder:
@@ -59,32 +57,41 @@ class TableFolder:
         """Where rewrites of the table, or of some of its partitions, are kept."""
         return Revisions(Location(self.spark, f"{self.root}/{table.name}.revisions"))
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's current rows. The files are listed now, so later writes do not show."""
+    def read(self, table: Table, span: Span | None = None) -> DataFrame:
+        """The table's current rows. The files are listed now, so later writes do not show.
+
+        With a ``span`` of the partition column, only those rows are returned and the folders of
+        other days are not even listed.
+        """
         reader = self.spark.read.schema(table.ddl)
         layers = [Location(self.spark, self.path(table)), *self.revisions(table).complete()]
-        if len(layers) == 1 or not table.partition:
-            return reader.parquet(str(layers[-1])).select(*table.columns)
-        newest = {name: layer for layer in layers for name in partition_folders(layer)}
-        live = {layer: [f"{layer}/{name}" for name in newest if newest[name] is layer] for layer in layers}
-        scans = (reader.option("basePath", str(layer)).parquet(*folders) for layer, folders in live.items())
-        return union_all(scans).select(*table.columns)
+        folders = newest_partitions(layers) if table.partition and (span is not None or layers[1:]) else {}
+        if folders:
+            wanted = [name for name in folders if span is None or span.has_day(_day_of(name))]
+            paths = {layer: [f"{layer}/{name}" for name in wanted if folders[name] is layer] for layer in layers}
+            rows = union_all(reader.option("basePath", str(layer)).parquet(*paths[layer]) for layer in layers)
+        else:
+            rows = reader.parquet(str(layers[-1]))
+        return (rows if span is None else rows.where(span.covers(table.partition))).select(*table.columns)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Each task writes the rows that it holds; fetched bodies are not shuffled on their way here."""
         with isolated_commit(rows.sparkSession):
             table.conform(rows).write.parquet(self.path(table), mode="append", partitionBy=table.partition)
 
-    def responses(self, payload: Payload) -> DataFrame:
-        """A table of responses, ready for parsing on all cores."""
-        rows = self.read(payload.table)
+    def responses(self, payload: Payload, span: Span | None = None) -> DataFrame:
+        """A table of responses, or those of the runs in ``span``, ready for parsing on all cores."""
+        rows = self.read(payload.table, span)
         location = Location(self.spark, self.path(payload.table))
         if location.is_file() and location.file_bytes() <= SMALL_FILE_BYTES:
             return rows.repartition(self.spark.sparkContext.defaultParallelism)
         return rows
 
-    def feed(self) -> Feed:
-        return Feed(self.read(RUNS), *(self.responses(payload) for payload in PAYLOADS))
+    def feed(self, runs: DataFrame | None = None) -> Feed:
+        """All that has landed, or only the given rows of the manifest with their responses."""
+        span = None if runs is None else Span.of(runs, "run_ts")
+        manifest = self.read(RUNS) if runs is None else runs
+        return Feed(manifest, *(self.responses(payload, span) for payload in PAYLOADS))
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream, in which each new file's rows arrive once."""
@@ -96,3 +103,8 @@ class TableFolder:
             # A stream takes a folder or a pattern, so a single file is named by a pattern.
             path = f"{self.root}/{{{table.name}.parquet}}"
         return reader.parquet(path).select(*table.columns)
+
+
+def _day_of(folder_name: str) -> date:
+    """The day of a folder named for a date or a timestamp."""
+    return date.fromisoformat(partition_value(folder_name)[: len("yyyy-mm-dd")])

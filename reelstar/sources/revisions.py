@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from reelstar.folders import Location
 
@@ -14,6 +14,15 @@ def partition_folders(data_set: Location) -> list[str]:
     return [name for name in data_set.folder_names() if "=" in name]
 
 
+def partition_value(folder_name: str) -> str:
+    return folder_name.partition("=")[2]
+
+
+def newest_partitions(layers: Sequence[Location]) -> dict[str, Location]:
+    """For each partition folder's name, the last of ``layers`` that holds it."""
+    return {name: layer for layer in layers for name in partition_folders(layer)}
+
+
 class Revisions:
     """Numbered folders under ``root``. One counts only from the moment that it is marked complete."""
 

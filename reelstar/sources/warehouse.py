@@ -13,7 +13,7 @@ from reelstar.folders import Location, isolated_commit
 from reelstar.operators.keys import missing_from
 from reelstar.scratch import Scratch
 from reelstar.sources.landing import TableFolder
-from reelstar.sources.revisions import partition_folders
+from reelstar.sources.revisions import newest_partitions, partition_folders, partition_value
 from reelstar.tables import STAR, Table
 
 ROOT_PROPERTY = "reelstar.root"
@@ -137,13 +137,9 @@ class CatalogWarehouse:
         if not table.partition:
             self.spark.sql(f"{alter} SET LOCATION {_text(revisions[-1])}")
             return []
-        folders = {
-            _partition_value(name): f"{revision}/{name}"
-            for revision in revisions
-            for name in partition_folders(revision)
-        }
+        folders = {partition_value(name): f"{layer}/{name}" for name, layer in newest_partitions(revisions).items()}
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
-        declared = {_partition_value(row.partition) for row in listed}
+        declared = {partition_value(row.partition) for row in listed}
         additions = []
         for value, folder in folders.items():
             partition = f"PARTITION ({table.partition} = {_text(value)})"
@@ -202,10 +198,6 @@ def copy_of(original: Readable) -> WarehouseCopy:
     return WarehouseCopy(original, scratch_warehouse(original.spark))
 
 
-def _partition_value(folder_name: str) -> str:
-    return folder_name.partition("=")[2]
-
-
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -25,7 +25,7 @@ def load_as_landed(
 
     def load_batch(arrived: DataFrame, _batch_id: int) -> None:
         with Scratch(landing.spark, "arrived_runs") as scratch:
-            feed = landing.feed().with_runs(scratch.stage(arrived, "runs"))
+            feed = landing.feed(scratch.stage(arrived, "runs"))
             load_runs(feed, warehouse, limited=limited, order=ARRIVAL_ORDER)
 
     return manifest.writeStream.foreachBatch(load_batch)

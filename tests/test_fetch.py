@@ -114,10 +114,10 @@ def test_calls_keep_to_the_request_rate(spark, tmp_path):
     assert (moments[-1] - moments[0]).total_seconds() >= 0.45
 
 
-def test_the_daily_job_retries_a_lost_page_within_the_same_run(tmp_path, folder, warehouse):
-    live = service(tmp_path, {"page/1": [503]}, tries=1)
-    assert fetch_and_load(live, folder, warehouse, at(1), limit=3, delay=0) == at(1)
-    assert live.transport.calls() == ["movie/100", "movie/101", "page/1", "page/1", "person/7", "person/8"]
+def test_the_daily_job_asks_again_for_a_lost_page_and_a_lost_movie_within_the_same_run(tmp_path, folder, warehouse):
+    live = service(tmp_path, {"page/1": [503], "movie/101": [503]}, tries=1)
+    assert fetch_and_load(live, folder, warehouse, at(1), limit=3, strict=True, delay=0) == at(1)
+    assert live.transport.calls() == ["movie/100", *["movie/101"] * 2, *["page/1"] * 2, "person/7", "person/8"]
     assert rows(warehouse.read(FACTS), *FACTS.key) == [(100, 7, day(1)), (101, 8, day(1))]
 
 

@@ -1,5 +1,6 @@
 """The insert-only load."""
 
+from contextlib import nullcontext
 from datetime import date
 from pathlib import Path
 
@@ -97,7 +98,7 @@ def test_runs_loaded_one_by_one_give_the_same_tables_as_all_at_once(landing, ope
     runs = [(at(1), {1: 7, 2: 7}, 5.0), (at(1, 23), {1: 7, 2: 8}, 6.0), (at(2), {1: 7, 3: 9}, 7.0)]
     for run, directors, rating in runs:
         landing.run(run, directors, rating)
-        outcomes = load_runs(pending_runs(landing.feed(), stepwise), stepwise)
+        outcomes = load_runs(pending_runs(landing.flush(), stepwise), stepwise)
         assert rows(outcomes, "run_ts") == [(run,)]
     load_runs(landing.feed(), at_once)
 
@@ -161,14 +162,15 @@ def test_only_the_keys_of_the_loaded_days_are_read_from_the_stored_facts(spark,
     assert "id_tiempo=2024-01-02" in plan and "id_tiempo=2024-01-01" not in plan
 
 
-@pytest.mark.parametrize(("error", "attempts"), [(OSError, 6), (RunRefused, 1)])
-def test_a_failure_is_retried_five_times_but_a_refusal_is_not(error, attempts):
+@pytest.mark.parametrize(("failures", "attempts"), [(0, 1), (5, 6), (9, 6)])
+def test_a_failed_job_is_retried_up_to_five_times(failures, attempts):
     calls = []
 
     def job():
         calls.append(1)
-        raise error
+        if len(calls) <= failures:
+            raise OSError
 
-    with pytest.raises(error):
+    with pytest.raises(OSError) if failures >= attempts else nullcontext():
         with_retries(job, delay=0)
     assert len(calls) == attempts

@@ -8,11 +8,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from reelstar.operators.pruning import Span
 from reelstar.scratch import Scratch, shared_root
 from reelstar.sources.landing import TableFolder
 from reelstar.sources.warehouse import CatalogWarehouse, append_missing, copy_of
-from reelstar.tables import DIRECTORS, FACTS
-from tests.support import arrow_table, day, frame, rows
+from reelstar.tables import DIRECTORS, FACTS, RAW_PERSON
+from tests.support import arrow_table, at, day, frame, rows
 
 
 def facts(spark, *movie_days):
@@ -109,3 +110,13 @@ def test_a_schema_name_that_stands_for_another_folder_is_refused(spark, warehous
     warehouse.create(FACTS)
     with pytest.raises(ValueError, match="does not belong"):
         CatalogWarehouse(spark, str(tmp_path / "elsewhere"), warehouse.schema).forget(FACTS)
+
+
+def test_a_span_of_runs_is_read_without_listing_other_days(spark, tmp_path):
+    folder = TableFolder(spark, tmp_path)
+    runs = [at(1), at(2), at(2, 20).replace(microsecond=5), at(3)]
+    folder.append(RAW_PERSON, frame(spark, RAW_PERSON, list(enumerate(runs))))
+    one_run = folder.read(RAW_PERSON, Span.at(runs[2]))
+    assert rows(one_run, "response_id", "run_ts") == [(2, runs[2])]
+    assert all("2024-01-02" in path for path in one_run.inputFiles())
+    assert folder.read(RAW_PERSON, Span.at(at(9))).isEmpty()
