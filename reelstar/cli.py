@@ -107,6 +107,12 @@ def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
     CHORES[options.chore](landing.feed(runs), warehouse)
 
 
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Name the folders that rewrites have made unnecessary. Nothing is removed."""
+    for folder in TableFolder(spark, options.data_dir).superseded():
+        print(folder)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query. It changes nothing in the data folder."""
     result = named_queries()[options.name](spark, options.data_dir)
@@ -142,12 +148,13 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, function: Callable[[SparkSession, argparse.Namespace], None]) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         added.set_defaults(command=function)
-        added.add_argument("--data-dir", required=True, help="folder of the landed tables")
+        added.add_argument("--data-dir", required=True, help="folder of the tables")
         added.add_argument("--master", help="Spark master, unless spark-submit names it")
         return added
 
     run, fetch, load = command("run", _run), command("fetch", _fetch), command("load", _load)
     stream, maintain, query = command("follow", _follow), command("maintain", _maintain), command("query", _query)
+    command("superseded", _superseded)
     for fetching in (run, fetch):
         fetching.add_argument("--base-url", required=True, help="address of the catalogue service")
         fetching.add_argument("--limit", type=int, default=DEFAULT_LIMIT, help="listed entries to take")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Entries on a full page of the listing.
 PAGE_SIZE = 20
 
 # Request paths by feed, without host or access key; %d is the page number, movie id or person id.
@@ -20,5 +21,5 @@ def request_path(feed: str, key: str = "request_key") -> Column:
 
 
 def page_count(limit: str = "n") -> Column:
-    """How many pages hold the first ``limit`` entries; null if the limit is null or below 1."""
-    return F.expr(f"CASE WHEN {limit} > 0 THEN ceil({limit} / {PAGE_SIZE}) END")
+    """How many pages hold the first ``limit`` entries."""
+    return F.ceil(F.col(limit) / PAGE_SIZE)

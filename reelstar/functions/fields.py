@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType
 from reelstar.functions.json_values import typed
 from reelstar.tables import MAX_TEXT_LENGTH, NO_COUNTRY, UNKNOWN
 
+# How the service names a director's job, and what it puts between the parts of a birthplace.
 DIRECTOR_JOB = "Director"
 PLACE_SEPARATOR = ", "
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.functions.addresses import page_count, request_path
+from reelstar.operators.copies import numbered_copies
 from reelstar.operators.keys import missing_from, union_all
 from reelstar.plans.extract.documents import listed_entries, listing_pages, movie_documents, person_documents
 from reelstar.plans.extract.runs import entries_to_load
@@ -16,16 +17,11 @@ from reelstar.sources.payloads import DETAIL, LISTING, PERSON, RECENCY, REQUEST,
 
 # One try and five retries.
 MAX_TRIES = 6
-PAGES_PER_TASK = 10_000
 
 
 def page_requests(runs: DataFrame) -> DataFrame:
-    """The pages that hold each run's first ``n`` entries. A long range is spelled out by many tasks."""
-    counted = runs.select("run_ts", page_count().alias("pages"))
-    blocks = counted.withColumn("start", F.explode(F.expr(f"sequence(1, pages, {PAGES_PER_TASK})")))
-    pages = F.expr(f"sequence(start, least(start + {PAGES_PER_TASK - 1}, pages))")
-    tasks = runs.sparkSession.sparkContext.defaultParallelism
-    return blocks.repartition(tasks).select("run_ts", F.explode(pages).alias("request_key"))
+    """The pages that hold each run's first ``n`` entries."""
+    return numbered_copies(runs.select("run_ts", page_count().alias("pages")), "pages", "request_key").drop("pages")
 
 
 def id_requests(rows: DataFrame, id_column: str) -> DataFrame:
@@ -70,7 +66,7 @@ def unanswered_requests(responses: Mapping[Payload, DataFrame]) -> DataFrame:
     pages = listing_pages(responses[LISTING])
     movies = stage(movie_documents(responses[DETAIL]).select("run_ts", "id_pelicula", "id_director"), "movies")
     lacking = {
-        LISTING: pages.where("entries IS NULL").select("run_ts", F.col("page").alias("request_key")),
+        LISTING: pages.where("NOT answered").select("run_ts", F.col("page").alias("request_key")),
         DETAIL: _without_answer(listed_entries(pages), movies, "id_pelicula"),
         PERSON: _without_answer(movies, person_documents(responses[PERSON]), "id_director"),
     }

@@ -18,6 +18,7 @@ from reelstar.sources.landing import Feed, TableFolder
 from reelstar.sources.warehouse import Readable, Warehouse, append_missing
 from reelstar.tables import AUDIT, FACTS, INTENTS, REJECTS, RUNS, STAR, Table
 
+# Listed entries that a single run takes unless told otherwise.
 DEFAULT_LIMIT = 15
 
 

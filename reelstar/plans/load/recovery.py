@@ -17,6 +17,7 @@ from reelstar.sources.landing import Feed
 from reelstar.sources.warehouse import Readable, Warehouse
 from reelstar.tables import DIMENSIONS, STAR, Table
 
+# The daily job is tried again five times, three minutes apart.
 RETRIES = 5
 RETRY_DELAY_SECONDS = 180
 

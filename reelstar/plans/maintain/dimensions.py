@@ -21,16 +21,19 @@ def merge_movies(enriched: DataFrame, warehouse: Rewritable) -> DataFrame:
     """
     stored = warehouse.read(MOVIES)
     values = F.struct(*MOVIES.values)
-    extremes = stored.groupBy(*MOVIES.key).agg(F.min(values).alias("least"), F.max(values).alias("greatest"))
+    extremes = stored.groupBy(*MOVIES.key).agg(
+        F.min(values).alias("least"), F.max(values).alias("greatest"), F.count("*").alias("stored_rows")
+    )
     action = (
         F.when(F.isnull("least"), "inserted")
         .when((F.col("least") == values) & (F.col("greatest") == values), "unchanged")
         .otherwise("updated")
     )
     compared = current_rows(MOVIES, enriched).join(extremes, list(MOVIES.key), "left")
-    current = stage(compared.select(*MOVIES.columns, action.alias("action")), "current_movies")
-    untouched = stored.join(current, list(MOVIES.key), "left_anti")
-    warehouse.replace(MOVIES, untouched.unionByName(current.drop("action")))
+    current = stage(compared.select(*MOVIES.columns, "stored_rows", action.alias("action")), "current_movies")
+    if not current.where("action != 'unchanged' OR stored_rows > 1").isEmpty():
+        untouched = stored.join(current, list(MOVIES.key), "left_anti")
+        warehouse.replace(MOVIES, untouched.unionByName(MOVIES.conform(current)))
     return current.select(*MOVIES.key, "action")
 
 
@@ -58,8 +61,10 @@ def fill_directors(people: DataFrame, warehouse: Rewritable) -> DataFrame:
         (gains_birthday | gains_country).alias("filled"),
     )
     completed = stage(completed, "completed_directors")
-    warehouse.replace(DIRECTORS, completed)
-    return completed.where("filled").drop("filled")
+    filled = completed.where("filled").drop("filled")
+    if not filled.isEmpty():
+        warehouse.replace(DIRECTORS, completed)
+    return filled
 
 
 def _is_country(column: str) -> Column:

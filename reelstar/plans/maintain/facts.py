@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstar.operators.copies import mark_matches
 from reelstar.operators.pruning import restrict
 from reelstar.plans.extract.star import current_rows
 from reelstar.scratch import Scratch, stage
@@ -49,7 +50,9 @@ def move_facts(facts: DataFrame, warehouse: Warehouse) -> None:
     """
     warehouse.create(FACTS)
     moved = warehouse.read(FACTS)
-    warehouse.append(FACTS, facts if moved.isEmpty() else FACTS.conform(facts).exceptAll(moved))
+    if not moved.isEmpty():
+        facts = mark_matches(FACTS.conform(facts), moved, "moved").where("NOT moved")
+    warehouse.append(FACTS, facts)
 
 
 def daily_totals(facts: DataFrame) -> DataFrame:

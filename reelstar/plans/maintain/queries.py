@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from reelstar.operators.copies import mark_matches
 from reelstar.operators.joins import lookup
 from reelstar.operators.pruning import Span
 from reelstar.plans.extract.documents import listing_pages, movie_documents, person_documents
@@ -38,9 +38,7 @@ def fill_director_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = TableFolder(spark, data_dir)
     warehouse = copy_of(folder)
     filled = fill_directors(person_documents(folder.responses(PERSON)), warehouse)
-    stored = warehouse.read(DIRECTORS)
-    changed = stored.intersectAll(filled).withColumn("filled", F.lit(True))
-    return changed.unionByName(stored.exceptAll(filled).withColumn("filled", F.lit(False)))
+    return mark_matches(warehouse.read(DIRECTORS), filled, "filled")
 
 
 def movie_history(spark: SparkSession, data_dir: str) -> DataFrame:

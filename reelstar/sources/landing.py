@@ -12,9 +12,13 @@ from reelstar.folders import Location, isolated_commit
 from reelstar.operators.keys import union_all
 from reelstar.operators.pruning import Span
 from reelstar.sources.payloads import PAYLOADS, Payload
-from reelstar.sources.revisions import Revisions, newest_partitions, partition_value
+from reelstar.sources.revisions import Revisions, newest_partitions, partition_folders, partition_value
 from reelstar.tables import RUNS, Table
 
+# What follows a table's name in the folder of its first files, and in that of its rewrites.
+FIRST_FILES = ".parquet"
+REVISIONS = ".revisions"
+
 # A lone file up to this size is read by very few tasks, and is cheap to deal out to all cores.
 SMALL_FILE_BYTES = 16 * 1024 * 1024
 
@@ -48,14 +52,14 @@ class TableFolder:
         self.root = str(root)
 
     def path(self, table: Table) -> str:
-        return f"{self.root}/{table.name}.parquet"
+        return f"{self.root}/{table.name}{FIRST_FILES}"
 
     def create(self, table: Table) -> None:
         Location(self.spark, self.path(table)).make_folder()
 
     def revisions(self, table: Table) -> Revisions:
         """Where rewrites of the table, or of some of its partitions, are kept."""
-        return Revisions(Location(self.spark, f"{self.root}/{table.name}.revisions"))
+        return Revisions(Location(self.spark, f"{self.root}/{table.name}{REVISIONS}"))
 
     def read(self, table: Table, span: Span | None = None) -> DataFrame:
         """The table's current rows. The files are listed now, so later writes do not show.
@@ -74,6 +78,17 @@ class TableFolder:
             rows = reader.parquet(str(layers[-1]))
         return (rows if span is None else rows.where(span.covers(table.partition))).select(*table.columns)
 
+    def superseded(self) -> list[str]:
+        """The folders whose rows have been replaced by a revision. No reader needs them any more."""
+        root, unused = Location(self.spark, self.root), []
+        for name in (name for name in root.folder_names() if name.endswith(REVISIONS)):
+            layers = [root / (name.removesuffix(REVISIONS) + FIRST_FILES), *Revisions(root / name).complete()]
+            if newest := newest_partitions(layers):
+                unused += [old / part for old in layers for part in partition_folders(old) if newest[part] is not old]
+            else:
+                unused += [old for old in layers[:-1] if old.exists()]
+        return [str(folder) for folder in unused]
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Each task writes the rows that it holds; fetched bodies are not shuffled on their way here."""
         with isolated_commit(rows.sparkSession):
@@ -101,7 +116,7 @@ class TableFolder:
         path = self.path(table)
         if Location(self.spark, path).is_file():
             # A stream takes a folder or a pattern, so a single file is named by a pattern.
-            path = f"{self.root}/{{{table.name}.parquet}}"
+            path = f"{self.root}/{{{table.name}{FIRST_FILES}}}"
         return reader.parquet(path).select(*table.columns)
 
 

@@ -155,8 +155,8 @@ class CatalogWarehouse:
 class WarehouseCopy:
     """A copy-on-write copy of a warehouse, for trying a job without touching the original.
 
-    Making the copy moves no data. It shares the original's rows until they are replaced, and
-    everything written to it goes to ``changes``.
+    Making the copy moves no data. It shares the rows of the original's four star tables until they
+    are replaced, and everything written to it goes to ``changes``.
     """
 
     def __init__(self, original: Readable, changes: Rewritable):

@@ -9,8 +9,9 @@ from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
+from reelstar.operators.copies import COPIES_PER_BLOCK
 from reelstar.plans.fetch.crawl import fetch_run
-from reelstar.plans.fetch.requests import PAGES_PER_TASK, page_requests, unanswered_requests
+from reelstar.plans.fetch.requests import page_requests, unanswered_requests
 from reelstar.plans.load.daily import fetch_and_load
 from reelstar.sources import service as service_module
 from reelstar.sources.landing import TableFolder
@@ -63,7 +64,7 @@ def service(tmp_path, failures=None, **options) -> HttpService:
 
 
 def test_row_limits_become_whole_pages(spark):
-    pages = {None: 0, -1: 0, 0: 0, 1: 1, 20: 1, 21: 2, 20 * PAGES_PER_TASK + 1: PAGES_PER_TASK + 1}
+    pages = {None: 0, -1: 0, 0: 0, 1: 1, 20: 1, 21: 2, 20 * COPIES_PER_BLOCK + 1: COPIES_PER_BLOCK + 1}
     runs = frame(spark, RUNS, [(at(number), n) for number, n in enumerate(pages)])
     expected = [(at(number), page) for number, last in enumerate(pages.values()) for page in range(1, last + 1)]
     assert rows(page_requests(runs)) == expected

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelstar.operators import pruning
 from reelstar.operators.calendars import every_day, timeline
+from reelstar.operators.copies import mark_matches
 from reelstar.operators.joins import lookup
 from reelstar.operators.keys import first_per_key, greatest_per_key, last_per_key
 from reelstar.operators.pruning import Span, restrict
@@ -87,3 +88,16 @@ def test_a_span_matches_a_time_that_the_session_zone_skips(spark):
     skipped = at(70, hour=2)
     runs = frame(spark, "run_ts timestamp_ntz", [(skipped,), (at(70, hour=3),)])
     assert rows(runs.where(Span.at(skipped).covers("run_ts"))) == [(skipped,)]
+
+
+def test_as_many_copies_are_marked_as_the_other_side_holds_and_no_task_gets_them_all(spark):
+    values = spark.range(100_003).selectExpr("IF(id < 100000, NULL, id) AS value")
+    marked = mark_matches(values, frame(spark, "value bigint", [(None,), (None,), (100_001,), (100_001,), (5,)]), "hit")
+    assert rows(marked.groupBy("value", "hit").count()) == [
+        (100_000, False, 1),
+        (100_001, True, 1),
+        (100_002, False, 1),
+        (None, False, 99_998),
+        (None, True, 2),
+    ]
+    assert max(rows(marked.groupBy(F.spark_partition_id()).count(), "count"))[0] < 50_000

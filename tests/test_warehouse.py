@@ -120,3 +120,16 @@ def test_a_span_of_runs_is_read_without_listing_other_days(spark, tmp_path):
     assert rows(one_run, "response_id", "run_ts") == [(2, runs[2])]
     assert all("2024-01-02" in path for path in one_run.inputFiles())
     assert folder.read(RAW_PERSON, Span.at(at(9))).isEmpty()
+
+
+def test_only_folders_that_a_later_revision_covers_are_superseded(spark, warehouse):
+    warehouse.append(FACTS, facts(spark, (1, 1), (1, 2)))
+    warehouse.replace(FACTS, facts(spark, (2, 2), (2, 3)))
+    warehouse.replace(FACTS, facts(spark, (3, 3)))
+    warehouse.replace(FACTS, facts(spark))
+    warehouse.replace(DIRECTORS, frame(spark, DIRECTORS, [(1, "A")]))
+    assert TableFolder(spark, warehouse.root).superseded() == [
+        f"{warehouse.root}/dim_directores.parquet",
+        f"{warehouse.root}/fact_table.parquet/id_tiempo=2024-01-02",
+        f"{warehouse.root}/fact_table.revisions/00000001/id_tiempo=2024-01-03",
+    ]
