@@ -21,6 +21,11 @@ def latest_known(value: str, order: str) -> Column:
     return F.expr(f"max_by({value}, {order}) FILTER (WHERE {value} IS NOT NULL)")
 
 
+def closing(measure: str) -> Column:
+    """Aggregate: the greatest value of ``measure`` on the group's last day, null if that day has none."""
+    return F.max(F.struct("id_tiempo", measure))[measure].alias(measure)
+
+
 def rating_weight() -> Column:
     """The votes behind a fact's rating; null if it has no rating or no votes."""
     return F.when(F.isnotnull("prom_puntuacion"), known("cant_votos"))

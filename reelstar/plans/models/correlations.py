@@ -7,9 +7,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstar.functions.measures import known
+from reelstar.functions.measures import closing, known
 from reelstar.operators.keys import greatest_per_key
-from reelstar.plans.reports.series import movie_days
 from reelstar.tables import MEASURES, MOVIES
 
 NUMBERS = sorted([*MEASURES, "duracion", "presupuesto"])
@@ -17,7 +16,7 @@ NUMBERS = sorted([*MEASURES, "duracion", "presupuesto"])
 
 def pairwise_correlations(facts: DataFrame, movies: DataFrame) -> DataFrame:
     """Pearson's coefficient for each pair of six numbers, over the movies for which both are known."""
-    latest = movie_days(facts).groupBy("id_pelicula").agg(*(F.max_by(m, "id_tiempo").alias(m) for m in MEASURES))
+    latest = facts.groupBy("id_pelicula").agg(*map(closing, MEASURES))
     described = latest.join(greatest_per_key(movies, MOVIES.key), "id_pelicula", "left")
     # A movie without any known number changes no figure, but lets every pair appear even if there are no facts.
     padded = described.unionByName(facts.sparkSession.range(1).toDF("id_pelicula"), allowMissingColumns=True)

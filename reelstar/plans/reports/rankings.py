@@ -5,21 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstar.functions.measures import closing
+from reelstar.operators.joins import lookup
 from reelstar.operators.keys import greatest_per_key
 from reelstar.operators.ranking import rank_and_median
 from reelstar.plans.reports.series import day_by_day, movie_days
 from reelstar.scratch import stage
 from reelstar.tables import MOVIES
 
+HEATS_PER_PLACE = 8
+
 
 def daily_chart(facts: DataFrame, movies: DataFrame, size: int = 15) -> DataFrame:
     """The ``size`` most popular movies of each day, with their place the day before.
 
-    Spark applies the limit on the place within each task first, so a day is never sorted whole.
+    Even if all of a day's movies are contenders, Spark applies the limit within each task first, so
+    a day is never sorted whole.
     """
     by_popularity = Window.partitionBy("id_tiempo").orderBy(F.desc("popularidad"), "id_pelicula")
     chart = (
-        movie_days(facts.where("popularidad IS NOT NULL"))
+        movie_days(_contenders(facts, size))
         .withColumn("place", F.row_number().over(by_popularity))
         .where(F.col("place") <= size)
         .join(greatest_per_key(movies, MOVIES.key), "id_pelicula", "left")
@@ -35,10 +40,24 @@ def daily_chart(facts: DataFrame, movies: DataFrame, size: int = 15) -> DataFram
     )
 
 
+def _contenders(facts: DataFrame, size: int) -> DataFrame:
+    """The facts popular enough to matter for their day's chart, found without shuffling the others.
+
+    Movies are hashed into heats. The winners of different heats are different movies, so no fact
+    below the last of a day's ``size`` best winners can give its movie a place.
+    """
+    rated = facts.where("popularidad IS NOT NULL")
+    heat = F.pmod(F.xxhash64("id_pelicula"), F.lit(HEATS_PER_PLACE * size))
+    winners = rated.groupBy("id_tiempo", heat).agg(F.max("popularidad").alias("best"))
+    cut = F.get(F.sort_array(F.collect_list("best"), asc=False), size - 1).alias("cut")
+    # Staging lets Spark see that this is one row per day before it decides how to join.
+    cuts = stage(winners.groupBy("id_tiempo").agg(cut), "chart_cuts")
+    return lookup(rated, cuts, ["id_tiempo"]).where("cut IS NULL OR popularidad >= cut")
+
+
 def budget_multiples(facts: DataFrame, movies: DataFrame) -> DataFrame:
     """Each movie's last known revenue over its budget, with its rank and the median in its release year."""
-    latest_revenue = F.max(F.struct("id_tiempo", "recaudacion"))["recaudacion"].alias("recaudacion")
-    revenues = facts.where("recaudacion > 0").groupBy("id_pelicula").agg(latest_revenue)
+    revenues = facts.where("recaudacion > 0").groupBy("id_pelicula").agg(closing("recaudacion"))
     budgets = greatest_per_key(movies.select("id_pelicula", "anio", "presupuesto"), MOVIES.key)
     returns = (
         budgets.where("presupuesto > 0")

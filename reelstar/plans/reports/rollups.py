@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstar.functions.measures import known, rating_weight
+from reelstar.functions.measures import closing, known, rating_weight
 from reelstar.operators.joins import lookup
 from reelstar.operators.keys import greatest_per_key, union_all
 from reelstar.plans.reports.series import movie_days
@@ -49,13 +49,9 @@ def calendar_totals(facts: DataFrame, dates: DataFrame) -> DataFrame:
 
 def director_totals(facts: DataFrame, directors: DataFrame) -> DataFrame:
     """Each director's movies, days, revenue and rating. Measures are running totals, so only the last counts."""
-    closing = (
-        greatest_per_key(facts, FACTS.key)
-        .groupBy(*CREDIT)
-        .agg(*(F.max_by(measure, "id_tiempo").alias(measure) for measure in MEASURES))
-    )
+    credits = facts.groupBy(*CREDIT).agg(*map(closing, MEASURES))
     earnings_order = F.when(F.col("recaudacion") > 0, F.struct(-F.col("recaudacion"), "id_pelicula"))
-    totals = closing.groupBy("id_director").agg(
+    totals = credits.groupBy("id_director").agg(
         F.count("*").alias("movies"),
         F.sum(known("recaudacion")).alias("revenue"),
         F.min_by("id_pelicula", earnings_order).alias("top_movie"),

@@ -13,6 +13,7 @@ from reelstar.functions.measures import known
 from reelstar.operators.calendars import timeline
 from reelstar.operators.joins import lookup
 from reelstar.operators.keys import greatest_per_key
+from reelstar.scratch import stage
 from reelstar.tables import FACTS, MEASURES, MOVIE_DAY, MOVIES
 
 # The column that reports each measure's change between two snapshots.
@@ -126,7 +127,8 @@ def director_movements(facts: DataFrame) -> DataFrame:
     movies that ever had more than one director.
     """
     several = facts.groupBy("id_pelicula").agg((F.min("id_director") < F.max("id_director")).alias("several"))
-    credits = lookup(facts, several.where("several"), MOVIES.key, "inner").select(*FACTS.key).distinct()
+    changing = lookup(facts, stage(several.where("several"), "changing_movies"), MOVIES.key, "inner")
+    credits = stage(changing.select(*FACTS.key).distinct(), "changing_credits")
     neighbours = (
         credits.select(*MOVIE_DAY)
         .distinct()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.folders import Location
+from reelstar.scratch import stage
 from reelstar.sources.payloads import HTTP_OK, LISTING
 from reelstar.sources.revisions import partition_folders
 from reelstar.sources.warehouse import Warehouse, append_missing
@@ -30,6 +31,7 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
 def ingest_listing_lines(lines: DataFrame, quarantine: Warehouse) -> DataFrame:
     """The entries of the lines that are listing pages. All other lines are stored in ``quarantine``."""
     parsed = LISTING.parse(lines.withColumn("status", F.lit(HTTP_OK)))
-    append_missing(quarantine, CORRUPT_LINES, parsed.where("NOT usable").select(*CORRUPT_LINES.key).distinct())
-    entries = parsed.select("run_ts", F.posexplode(LISTING.value("results")).alias("pos", "entry"))
-    return entries.select("run_ts", "pos", "entry.*")
+    corrupt = F.when(~F.col("usable"), F.col("body")).alias("body")
+    pages = stage(parsed.select("run_ts", LISTING.value("results").alias("entries"), corrupt), "listing_lines")
+    append_missing(quarantine, CORRUPT_LINES, CORRUPT_LINES.conform(pages).dropna().distinct())
+    return pages.select("run_ts", F.posexplode("entries").alias("pos", "entry")).select("run_ts", "pos", "entry.*")

@@ -27,16 +27,14 @@ def count_failures(
     Where delivery has a known ``max_lateness``, such as '7 days', older windows are closed and
     their state is released.
     """
-    windowed = responses.select("feed", "response_id", "status", F.window("fetched_ts", window))
-    groups = [F.col("feed"), F.col("window.start").alias("window_start")]
-    if max_lateness:
-        groups.append(F.col("window.end").cast("timestamp").alias("window_end"))
-    calls = windowed.select(*groups, "response_id", "status")
-    group_names = calls.columns[: len(groups)]
+    calls = responses.select("*", F.window("fetched_ts", window)).selectExpr(
+        "feed", "response_id", "status", "window.start AS window_start", "timestamp(window.end) AS window_end"
+    )
+    group = [*FETCH_WINDOWS.key, "window_end"]
     watermark = ("window_end", max_lateness) if max_lateness else None
     counts = (
-        first_arrivals(calls, [*group_names, "response_id"], watermark)
-        .groupBy(*group_names)
+        first_arrivals(calls, [*group, "response_id"], watermark)
+        .groupBy(*group)
         .agg(
             F.count("*").alias("responses"),
             F.count_if(~succeeded()).alias("failed"),

@@ -41,8 +41,7 @@ class Table:
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Conform rows for writing: few files per folder, with a large folder shared among many tasks."""
-        conformed = self.conform(rows)
-        return conformed.hint("rebalance", self.partition) if self.partition else conformed
+        return self.conform(rows).hint("rebalance", *([self.partition] if self.partition else []))
 
 
 RUNS = Table("feed_runs", "run_ts timestamp_ntz, n int, landed_ts timestamp_ntz", key=("run_ts",))

@@ -127,3 +127,14 @@ def test_the_quarantine_keeps_each_bad_body_unchanged_and_once(landing, warehous
         ("person", "http_error", '{"birthday":null}'),
         ("person", "missing_field", "{}"),
     ]
+
+
+def test_a_movie_with_many_high_rows_does_not_push_others_out_of_the_chart(spark):
+    values = [(0, 1, 1000.0 + copy) for copy in range(50)] + [(movie, 1, float(movie // 2)) for movie in range(1, 300)]
+    chart = rankings.daily_chart(popularity(spark, *values), frame(spark, MOVIES, []), size=4)
+    assert rows(chart, "place", "id_pelicula", "popularidad") == [
+        (1, 0, 1049.0),
+        (2, 298, 149.0),
+        (3, 299, 149.0),
+        (4, 296, 148.0),
+    ]
