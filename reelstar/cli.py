@@ -13,6 +13,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 import reelstar
 from reelstar.operators.pruning import time_literal
@@ -21,11 +22,13 @@ from reelstar.plans.load.daily import fetch_and_load
 from reelstar.plans.load.incremental import DEFAULT_LIMIT, RunRefused, load_runs, pending_runs
 from reelstar.plans.load.recovery import RETRIES, RETRY_DELAY_SECONDS
 from reelstar.plans.maintain.chores import CHORES
+from reelstar.plans.reports.export import export_star
 from reelstar.session import build_session
 from reelstar.sources.jdbc import JdbcWarehouse
 from reelstar.sources.landing import TableFolder
 from reelstar.sources.service import HttpService, utc_now
 from reelstar.sources.warehouse import CatalogWarehouse, Warehouse
+from reelstar.streaming.jobs import WATCHERS
 from reelstar.streaming.running import catch_up, follow
 from reelstar.streaming.snapshots import load_as_landed
 from reelstar.tables import RUNS
@@ -91,17 +94,23 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load each run as it lands."""
     landing = TableFolder(spark, options.data_dir)
     job = load_as_landed(landing.stream(RUNS), landing, _warehouse(spark, options), not options.all_entries)
-    if options.every:
-        follow(job, options.checkpoint, options.every).awaitTermination()
-    else:
-        catch_up(job, options.checkpoint)
+    _start(job, options)
+
+
+def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a table in a Parquet warehouse current while responses land."""
+    job = WATCHERS[options.subject](TableFolder(spark, options.data_dir), _parquet_warehouse(spark, options))
+    _start(job, options)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the star as one flat CSV data set, and print the folder that holds it."""
+    print(export_star(_warehouse(spark, options), options.output).folder())
 
 
 def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
     """Revise a Parquet warehouse in place."""
-    warehouse = _warehouse(spark, options)
-    if not isinstance(warehouse, CatalogWarehouse):
-        raise SystemExit("A database warehouse is only ever appended to.")
+    warehouse = _parquet_warehouse(spark, options)
     landing = TableFolder(spark, options.data_dir)
     runs = landing.read(RUNS).where(F.col("run_ts") >= time_literal(options.since))
     CHORES[options.chore](landing.feed(runs), warehouse)
@@ -136,6 +145,20 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return JdbcWarehouse(spark, place, options.schema, login)
 
 
+def _parquet_warehouse(spark: SparkSession, options: argparse.Namespace) -> CatalogWarehouse:
+    warehouse = _warehouse(spark, options)
+    if not isinstance(warehouse, CatalogWarehouse):
+        raise SystemExit("This command needs a warehouse in a folder; a database is only ever appended to.")
+    return warehouse
+
+
+def _start(job: DataStreamWriter, options: argparse.Namespace) -> None:
+    if options.every:
+        follow(job, options.checkpoint, options.every).awaitTermination()
+    else:
+        catch_up(job, options.checkpoint)
+
+
 def _utc(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
@@ -152,26 +175,36 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--master", help="Spark master, unless spark-submit names it")
         return added
 
-    run, fetch, load = command("run", _run), command("fetch", _fetch), command("load", _load)
-    stream, maintain, query = command("follow", _follow), command("maintain", _maintain), command("query", _query)
+    run = command("run", _run)
+    fetch = command("fetch", _fetch)
+    load = command("load", _load)
+    stream = command("follow", _follow)
+    watch = command("watch", _watch)
+    maintain = command("maintain", _maintain)
+    export = command("export", _export)
+    query = command("query", _query)
     command("superseded", _superseded)
+
     for fetching in (run, fetch):
         fetching.add_argument("--base-url", required=True, help="address of the catalogue service")
         fetching.add_argument("--limit", type=int, default=DEFAULT_LIMIT, help="listed entries to take")
         fetching.add_argument("--run-ts", type=_utc, help="start of a run to continue, in UTC")
         fetching.add_argument("--connections", type=int, default=HttpService.connections)
         fetching.add_argument("--rate", type=float, default=HttpService.requests_per_second, help="requests a second")
-    for writing in (run, load, stream, maintain):
+    for writing in (run, load, stream, watch, maintain, export):
         writing.add_argument("--warehouse", help="folder or JDBC URL; by default the data folder")
         writing.add_argument("--schema", default="movies", help="schema name of the warehouse's tables")
     for batch in (run, load):
         batch.add_argument("--strict", action="store_true", help="load no run that has a rejected entry")
     for landed in (load, stream):
         landed.add_argument("--all-entries", action="store_true", help="ignore the runs' row limits")
+    for streaming in (stream, watch):
+        streaming.add_argument("--checkpoint", required=True, help="shared folder that holds the stream's progress")
+        streaming.add_argument("--every", help="keep running, and look for new files this often, e.g. '5 minutes'")
     run.add_argument("--retries", type=int, default=RETRIES)
     run.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="in seconds")
-    stream.add_argument("--checkpoint", required=True, help="shared folder that holds the stream's progress")
-    stream.add_argument("--every", help="keep running, and look for new runs this often, e.g. '5 minutes'")
+    watch.add_argument("subject", choices=WATCHERS)
+    export.add_argument("--output", required=True, help="folder of the data set")
     maintain.add_argument("chore", choices=CHORES)
     maintain.add_argument("--since", type=_utc, default=datetime.min, help="read only the runs from this day on")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")

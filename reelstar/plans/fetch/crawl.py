@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,16 +41,7 @@ def crawl(runs: DataFrame, service: Service, landing: TableFolder, *, retry_fail
         span = Span.of(runs, "run_ts")
         if not span:
             return
-
-        def landed(payload: Payload) -> DataFrame:
-            return landing.read(payload.table, span)
-
-        def fetch(payload: Payload, requests: DataFrame) -> DataFrame:
-            done = settled_requests(payload, landed(payload)) if retry_failed else landed(payload)
-            answers = service.answer(payload, missing_from(requests, done, REQUEST))
-            landing.append(payload.table, answers.withColumn("response_id", F.xxhash64(*ANSWER.columns)))
-            return landed(payload)
-
+        fetch = partial(_fetch_stage, service, landing, span, retry_failed)
         pages = fetch(LISTING, page_requests(runs).unionByName(service.all_pages(runs.where("n IS NULL"))))
         details = fetch(DETAIL, id_requests(first_n_entries(listing_pages(pages), runs), "id_pelicula"))
         fetch(PERSON, id_requests(movie_documents(details).join(runs, "run_ts"), "id_director"))
@@ -68,3 +62,27 @@ def crawl_recording(recording: Feed) -> TableFolder:
     landing = TableFolder(spark, str(Scratch(spark, "landing")))
     crawl(recording.with_limit(None).runs, RecordedService(recording), landing)
     return landing
+
+
+def _fetch_stage(
+    service: Service, landing: TableFolder, span: Span, retry_failed: bool, payload: Payload, requests: DataFrame
+) -> DataFrame:
+    """Land answers to the requests that are still open, and return all that has landed for these runs."""
+    landed = landing.read(payload.table, span)
+    still_open = missing_from(requests, settled_requests(payload, landed) if retry_failed else landed, REQUEST)
+    with Scratch(landing.spark, "requests") as scratch:
+        for wave in _waves(still_open, service.requests_per_wave, scratch):
+            answers = service.answer(payload, wave)
+            landing.append(payload.table, answers.withColumn("response_id", F.xxhash64(*ANSWER.columns)))
+    return landing.read(payload.table, span)
+
+
+def _waves(requests: DataFrame, size: int | None, scratch: Scratch) -> Iterator[DataFrame]:
+    """All requests, in parts of about ``size``. A failure hours into a crawl then costs only one part."""
+    if size is None:
+        yield requests
+        return
+    requests = scratch.stage(requests, "open")
+    waves = math.ceil(requests.count() / size)
+    for wave in range(waves):
+        yield requests.where(F.pmod(F.xxhash64(*REQUEST), F.lit(waves)) == wave)

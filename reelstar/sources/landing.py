@@ -20,7 +20,9 @@ FIRST_FILES = ".parquet"
 REVISIONS = ".revisions"
 
 # A lone file up to this size is read by very few tasks, and is cheap to deal out to all cores.
-SMALL_FILE_BYTES = 16 * 1024 * 1024
+SMALL_FILE_BYTES = 16 * 2**20
+# A stream works off a backlog in micro-batches of about this size, so that a stop loses little work.
+BYTES_PER_BATCH = 256 * 2**30
 
 
 @dataclass(frozen=True)
@@ -108,11 +110,9 @@ class TableFolder:
         manifest = self.read(RUNS) if runs is None else runs
         return Feed(manifest, *(self.responses(payload, span) for payload in PAYLOADS))
 
-    def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, table: Table) -> DataFrame:
         """The table as a stream, in which each new file's rows arrive once."""
-        reader = self.spark.readStream.schema(table.ddl)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", BYTES_PER_BATCH)
         path = self.path(table)
         if Location(self.spark, path).is_file():
             # A stream takes a folder or a pattern, so a single file is named by a pattern.

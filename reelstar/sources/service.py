@@ -36,6 +36,9 @@ Transport = Callable[[str, float], tuple[int, str]]
 
 
 class Service(Protocol):
+    # About how many requests to send before landing their answers; ``None`` if asking again is cheap.
+    requests_per_wave: int | None
+
     def all_pages(self, runs: DataFrame) -> DataFrame:
         """A request (``run_ts``, ``request_key``) for every listing page of runs without a row limit."""
 
@@ -73,6 +76,7 @@ class HttpService:
     timeout_seconds: float = 30.0
     tries: int = 3
     backoff_seconds: float = 1.0
+    requests_per_wave: int = 25_000
     transport: Transport = http_get
 
     def __post_init__(self) -> None:
@@ -122,6 +126,7 @@ class RecordedService:
     """
 
     recording: Feed
+    requests_per_wave = None
 
     def all_pages(self, runs: DataFrame) -> DataFrame:
         return self.recording.listing.select(*REQUEST).join(runs, "run_ts", "left_semi").distinct()

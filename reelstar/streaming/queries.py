@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstar.plans.extract.star import star_rows
-from reelstar.plans.monitor.responses import all_responses
 from reelstar.scratch import Scratch
 from reelstar.sources.landing import TableFolder
-from reelstar.sources.payloads import PAYLOADS
 from reelstar.sources.warehouse import copy_of, scratch_warehouse
-from reelstar.streaming.failures import FETCH_WINDOWS, count_failures
-from reelstar.streaming.movies import ANNOUNCEMENTS, CURRENT_DETAILS, announce_new_movies, track_current_details
-from reelstar.streaming.pairing import PAIRS, pair_entries_with_details
+from reelstar.streaming.failures import FETCH_WINDOWS
+from reelstar.streaming.jobs import watch_details, watch_failures, watch_pairs
+from reelstar.streaming.movies import ANNOUNCEMENTS, CURRENT_DETAILS, announce_new_movies
+from reelstar.streaming.pairing import PAIRS
 from reelstar.streaming.running import catch_up
 from reelstar.streaming.snapshots import load_as_landed
 from reelstar.streaming.upserts import UpsertTable
-from reelstar.tables import MOVIES, RAW_DETAIL, RAW_LISTING, RUNS
+from reelstar.tables import MOVIES, RAW_LISTING, RUNS
 
 
 def daily_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,18 +28,16 @@ def daily_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_listing_detail_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a listed entry and a document of its movie from the same run, whichever came first."""
-    folder = TableFolder(spark, data_dir)
     warehouse = scratch_warehouse(spark)
-    job = pair_entries_with_details(folder.stream(RAW_LISTING), folder.stream(RAW_DETAIL), warehouse)
-    catch_up(job, _new_checkpoint(spark))
+    catch_up(watch_pairs(TableFolder(spark, data_dir), warehouse), _new_checkpoint(spark))
     return warehouse.read(PAIRS).drop("id_tiempo")
 
 
 def stream_current_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of each movie's newest measures, once all detail responses have arrived."""
-    table = UpsertTable(scratch_warehouse(spark), CURRENT_DETAILS)
-    catch_up(track_current_details(TableFolder(spark, data_dir).stream(RAW_DETAIL), table), _new_checkpoint(spark))
-    return table.read()
+    warehouse = scratch_warehouse(spark)
+    catch_up(watch_details(TableFolder(spark, data_dir), warehouse), _new_checkpoint(spark))
+    return UpsertTable(warehouse, CURRENT_DETAILS).read()
 
 
 def stream_new_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,11 +51,9 @@ def stream_new_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses, failures and throttled calls per feed in ten-minute windows, late rows included."""
-    folder = TableFolder(spark, data_dir)
-    table = UpsertTable(scratch_warehouse(spark), FETCH_WINDOWS)
-    responses = all_responses({payload: folder.stream(payload.table) for payload in PAYLOADS})
-    catch_up(count_failures(responses, table), _new_checkpoint(spark))
-    return table.read()
+    warehouse = scratch_warehouse(spark)
+    catch_up(watch_failures(TableFolder(spark, data_dir), warehouse), _new_checkpoint(spark))
+    return UpsertTable(warehouse, FETCH_WINDOWS).read()
 
 
 def _new_checkpoint(spark: SparkSession) -> str:

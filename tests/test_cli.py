@@ -1,27 +1,57 @@
 """The command line, on one folder that holds both the landed tables and the warehouse."""
 
+import uuid
+
 import pytest
 
 from reelstar.cli import API_KEY_VARIABLE, main
 from reelstar.tables import RAW_DETAIL, RAW_LISTING, RAW_PERSON, RUNS
-from tests.support import Landing, at, rows
+from tests.support import Landing, at, entry, rows
+
+
+@pytest.fixture
+def landing(spark, tmp_path) -> Landing:
+    return Landing(spark, tmp_path / "data", tables=(RUNS, RAW_LISTING, RAW_DETAIL, RAW_PERSON))
 
 
-def test_load_then_maintain_then_query(spark, tmp_path):
-    landing = Landing(spark, tmp_path / "data", tables=(RUNS, RAW_LISTING, RAW_DETAIL, RAW_PERSON))
+@pytest.fixture
+def schema() -> str:
+    return f"test_{uuid.uuid4().hex}"
+
+
+def test_load_then_maintain_then_query_and_export(spark, landing, schema, tmp_path, capsys):
     landing.run(at(1), {1: 7}, rating=5.0)
     landing.run(at(1, 20), {1: 7}, rating=6.5)
     data = ["--data-dir", landing.flush().root]
-    schema = ["--schema", "command_line_test"]
-    main(["load", *data, *schema])
-    main(["maintain", "restate-facts", "--since", "2024-01-01", *data, *schema])
-    main(["maintain", "update-summary", *data, *schema])
+    tables = [*data, "--schema", schema]
+    main(["load", *tables])
+    main(["maintain", "restate-facts", "--since", "2024-01-01", *tables])
+    main(["maintain", "update-summary", *tables])
+    assert rows(spark.table(f"{schema}.monthly_movie_summary"), "days_listed") == [(1,)]
+
     main(["query", "latest_movie_snapshot", *data, "--output", str(tmp_path / "result")])
     assert rows(spark.read.parquet(str(tmp_path / "result")), "id_pelicula", "rating_drift") == [(1, 1.5)]
-    assert rows(spark.table("command_line_test.monthly_movie_summary"), "days_listed") == [(1,)]
+
+    main(["export", *tables, "--output", str(tmp_path / "flat")])
+    main(["superseded", *data])
+    *_, exported, superseded = capsys.readouterr().out.splitlines()
+    assert rows(spark.read.csv(exported, header=True), "titulo", "prom_puntuacion") == [("Movie 1", "6.5")]
+    assert superseded.endswith("/fact_table.parquet/id_tiempo=2024-01-01")
+
+
+def test_watching_announces_movies_that_the_warehouse_lacks(spark, landing, schema, tmp_path):
+    landing.page(at(1), 1, entry(4))
+    root = landing.flush().root
+    main(["watch", "new-movies", "--data-dir", root, "--schema", schema, "--checkpoint", str(tmp_path / "progress")])
+    assert rows(spark.read.parquet(f"{root}/new_movies.parquet"), "id_pelicula") == [(4,)]
 
 
 def test_fetching_needs_the_access_key(spark, tmp_path, monkeypatch):
     monkeypatch.delenv(API_KEY_VARIABLE, raising=False)
     with pytest.raises(SystemExit, match=API_KEY_VARIABLE):
         main(["fetch", "--data-dir", str(tmp_path), "--base-url", "https://catalogue.invalid"])
+
+
+def test_a_database_is_never_rewritten(spark, tmp_path):
+    with pytest.raises(SystemExit, match="only ever appended to"):
+        main(["maintain", "repair-keys", "--data-dir", str(tmp_path), "--warehouse", "jdbc:derby:memory:unused"])

@@ -15,7 +15,7 @@ from reelstar.plans.fetch.requests import page_requests, unanswered_requests
 from reelstar.plans.load.daily import fetch_and_load
 from reelstar.sources import service as service_module
 from reelstar.sources.landing import TableFolder
-from reelstar.sources.payloads import DETAIL, PAYLOADS, PERSON
+from reelstar.sources.payloads import DETAIL, PAYLOADS
 from reelstar.sources.service import HttpService, http_get
 from reelstar.tables import FACTS, RAW_DETAIL, RAW_LISTING, RUNS
 from tests.support import at, day, entry, frame, member, rows
@@ -79,22 +79,26 @@ def test_a_crawl_asks_once_for_each_key_within_the_limit(tmp_path, folder):
     assert rows(folder.read(RUNS), "run_ts", "n") == [(at(1), 21)]
 
 
-def test_a_stopped_crawl_is_not_in_the_manifest_and_resumes_where_it_was(tmp_path, folder):
-    live = service(tmp_path)
+def test_a_stopped_crawl_is_not_in_the_manifest_and_resumes_after_its_last_wave(tmp_path, folder):
+    live = service(tmp_path, requests_per_wave=4)
+    answered = []
 
-    class StopsBeforePeople:
+    class StopsAmongTheMovies:
+        requests_per_wave = live.requests_per_wave
         all_pages = live.all_pages
 
         def answer(self, payload, requests):
-            if payload is PERSON:
+            if answered.count(DETAIL) == 2:
                 raise ConnectionError
+            answered.append(payload)
             return live.answer(payload, requests)
 
     with pytest.raises(ConnectionError):
-        fetch_run(StopsBeforePeople(), folder, at(1), limit=2)
-    assert folder.read(RUNS).isEmpty()
-    fetch_run(live, folder, at(1), limit=2)
-    assert live.transport.calls() == ["movie/100", "page/1", "person/7"]
+        fetch_run(StopsAmongTheMovies(), folder, at(1), limit=20)
+    assert folder.read(RUNS).isEmpty() and 0 < folder.read(RAW_DETAIL).count() < 10
+    fetch_run(live, folder, at(1), limit=20)
+    movies = [f"movie/{movie}" for movie in range(100, 110)]
+    assert live.transport.calls() == [*movies, "page/1", "person/7", "person/8"]
     assert folder.read(RUNS).count() == 1
 
 
