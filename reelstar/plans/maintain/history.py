@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstar.operators.keys import first_per_key, missing_from, union_all
-from reelstar.operators.pruning import Span
+from reelstar.operators.pruning import Span, time_literal
 from reelstar.scratch import Scratch
 from reelstar.sources.warehouse import Rewritable
 from reelstar.tables import MOVIES, Table
@@ -27,23 +29,23 @@ def sightings(enriched: DataFrame) -> DataFrame:
     return first_per_key(entries, ["id_pelicula", "run_ts"], ["page", "pos"]).drop("page", "pos")
 
 
+def history_before(history: DataFrame, moment: datetime) -> DataFrame:
+    """The history as it stood before the run that started at ``moment``."""
+    limit = time_literal(moment)
+    closed_by_then = F.when(F.col("valid_to") < limit, F.col("valid_to"))
+    return history.where(F.col("valid_from") < limit).withColumn("valid_to", closed_by_then)
+
+
 def with_sightings(history: DataFrame, seen: DataFrame) -> DataFrame:
     """The history after later sightings, each of which starts a version if its values are new.
 
     Closed versions pass through unshuffled. A movie's window holds its open version and at most
     one row per run.
     """
-    movie = Window.partitionBy("id_pelicula")
-    in_time = movie.orderBy("valid_from")
+    in_time = Window.partitionBy("id_pelicula").orderBy("valid_from")
     values = F.struct(*MOVIES.values)
     candidates = union_all([history.where("valid_to IS NULL"), seen.withColumnRenamed("run_ts", "valid_from")])
-    open_since = F.max(F.when(F.isnotnull("version_no"), F.col("valid_from"))).over(movie)
-    versions = (
-        candidates.withColumn("open_since", open_since)
-        .where("version_no IS NOT NULL OR open_since IS NULL OR valid_from > open_since")
-        .withColumn("differs", ~values.eqNullSafe(F.lag(values).over(in_time)))
-        .where("differs")
-    )
+    versions = candidates.withColumn("differs", ~values.eqNullSafe(F.lag(values).over(in_time))).where("differs")
     first_number = F.coalesce(F.first("version_no").over(in_time), F.lit(1))
     numbered = versions.withColumns(
         {
@@ -55,16 +57,23 @@ def with_sightings(history: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def extend_history(enriched: DataFrame, warehouse: Rewritable) -> None:
-    """Add the runs of ``enriched`` that the stored history lacks. They must be newer than those it has."""
+    """Add the runs of ``enriched`` that the stored history lacks.
+
+    For a run that landed late, the history is wound back to it and the later runs are applied
+    again, so ``enriched`` must then hold those too.
+    """
     for table in (HISTORY, HISTORY_RUNS):
         warehouse.create(table)
     recorded = warehouse.read(HISTORY_RUNS)
     with Scratch(warehouse.spark, "history") as scratch:
-        seen = scratch.stage(sightings(missing_from(enriched, recorded, HISTORY_RUNS.key)), "sightings")
-        new, old = Span.of(seen, "run_ts"), Span.of(recorded, "run_ts")
-        if not new:
+        seen = scratch.stage(sightings(enriched), "sightings")
+        new_runs = missing_from(seen.select("run_ts").distinct(), recorded, HISTORY_RUNS.key)
+        since = Span.of(new_runs, "run_ts").first
+        if since is None:
             return
-        if old and new.first < old.last:
-            raise ValueError(f"The history has reached {old.last}; rebuild it to take in run {new.first}.")
-        warehouse.replace(HISTORY, with_sightings(warehouse.read(HISTORY), seen))
-        warehouse.append(HISTORY_RUNS, seen.select("run_ts").distinct())
+        from_then = F.col("run_ts") >= time_literal(since)
+        if not missing_from(recorded.where(from_then), seen, HISTORY_RUNS.key).isEmpty():
+            raise ValueError(f"Run {since} is older than the history's newest; give all runs from then on.")
+        earlier = history_before(warehouse.read(HISTORY), since)
+        warehouse.replace(HISTORY, with_sightings(earlier, seen.where(from_then)))
+        warehouse.append(HISTORY_RUNS, new_runs)

@@ -16,14 +16,14 @@ class UpsertTable:
     """A table in which each key shows the row of the last micro-batch that wrote it.
 
     Rewriting Parquet for every batch would cost the whole table each time. A batch therefore only
-    appends its changed rows, readers take each key's newest, and every ``compact_every`` batches
-    the table is rewritten without superseded rows. A replayed batch changes nothing that is read.
+    appends its changed rows to ``<name>_updates``, :meth:`read` takes each key's newest, and every
+    ``compact_every`` batches the superseded rows are dropped. A replayed batch changes nothing that is read.
     """
 
     def __init__(self, warehouse: Rewritable, table: Table, compact_every: int = 100):
         self._warehouse = warehouse
         self._columns = table.columns
-        self._stored = replace(table, ddl=f"{table.ddl}, batch_id bigint")
+        self._stored = replace(table, name=f"{table.name}_updates", ddl=f"{table.ddl}, batch_id bigint")
         self._compact_every = compact_every
         warehouse.create(self._stored)
 

@@ -70,9 +70,27 @@ def test_history_grows_run_by_run_into_what_one_pass_gives(spark, open_warehouse
         (2, 1, None, at(1), None),
     ]
     assert rows(stepwise.read(HISTORY)) == rows(history)
-    assert rows(with_sightings(history, sightings(entries(spark, MOVIES, seen)))) == rows(history)
-    with pytest.raises(ValueError, match="rebuild"):
-        extend_history(entries(spark, MOVIES, [(at(3), 0, 1, "Late")]), at_once)
+
+
+def test_a_late_run_takes_its_place_in_the_history_if_the_later_runs_come_with_it(spark, warehouse):
+    on_time, late = [(at(1), 0, 1, "A"), (at(3), 0, 1, "A"), (at(4), 0, 1, "C")], [(at(2), 0, 1, "B")]
+    extend_history(entries(spark, MOVIES, on_time), warehouse)
+    with pytest.raises(ValueError, match="all runs from then on"):
+        extend_history(entries(spark, MOVIES, late), warehouse)
+    extend_history(entries(spark, MOVIES, late + on_time[1:]), warehouse)
+    assert rows(warehouse.read(HISTORY), "version_no", "titulo", "valid_from", "valid_to") == [
+        (1, "A", at(1), at(2)),
+        (2, "B", at(2), at(3)),
+        (3, "A", at(3), at(4)),
+        (4, "C", at(4), None),
+    ]
+
+
+def test_runs_that_were_applied_but_not_yet_noted_when_the_job_stopped_are_not_applied_twice(spark, warehouse):
+    seen = entries(spark, MOVIES, [(at(1), 0, 1, "A"), (at(2), 0, 1, "B")])
+    warehouse.replace(HISTORY, with_sightings(warehouse.read(HISTORY), sightings(seen)))
+    extend_history(seen, warehouse)
+    assert rows(warehouse.read(HISTORY), "version_no", "titulo") == [(1, "A"), (2, "B")]
 
 
 def test_a_restatement_rewrites_only_its_own_days(spark, warehouse):
