@@ -1,0 +1,67 @@
+"""Tokenize each distinct word once per task.
+
+Under ``SPLIT_PATTERN`` no pre-token reaches from other characters into the white space after them, and the
+pattern never looks back. A text's ids are therefore those of its words in a row, where a word is a run of other
+characters with the white space before it.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, pairwise
+
+import numpy as np
+
+# The pre-tokens of byte-level BPE: contractions, runs of letters, of digits and of other signs, and white space.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Unicode's White_Space characters. Python's own \s has four control characters more.
+WHITE_SPACE = "".join(
+    map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+)
+CACHE_BYTES = 80 << 20
+WINDOW = 1 << 18
+
+_WORD = re.compile(f"[{WHITE_SPACE}]*+[^{WHITE_SPACE}]++|[{WHITE_SPACE}]++")
+_WORD_END = re.compile(f"[^{WHITE_SPACE}](?=[{WHITE_SPACE}])")
+_BYTES_PER_ENTRY = 140
+
+
+class WordCache:
+    """Encodes texts through ``encode_words``, which gives the packed ids of each word that it is handed."""
+
+    def __init__(self, encode_words: Callable[[list[str]], dict[str, bytes]]):
+        self._encode_words = encode_words
+        self._known: dict[str, bytes] = {}
+        self._size = 0
+
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        """The packed ids of each text. Long texts are worked through in windows."""
+        if all(len(text) <= WINDOW for text in texts):
+            return self._encode_short(texts)
+        return [b"".join(self._encode_short([window])[0] for window in _windows(text)) for text in texts]
+
+    def _encode_short(self, texts: Sequence[str]) -> list[bytes]:
+        if self._size > CACHE_BYTES:
+            self._known, self._size = {}, 0
+        words = [_WORD.findall(text) for text in texts]
+        if missing := list(set(chain.from_iterable(words)).difference(self._known)):
+            learned = self._encode_words(missing)
+            self._known.update(learned)
+            self._size += _BYTES_PER_ENTRY * len(missing) + sum(map(len, chain(missing, learned.values())))
+        return [b"".join(map(self._known.__getitem__, own)) for own in words]
+
+
+def cut(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """The bytes of ``ids``, cut after each of the ascending positions ``ends``."""
+    packed = ids.tobytes()
+    return [packed[start:stop] for start, stop in pairwise([0, *(ends * ids.itemsize).tolist()])]
+
+
+def _windows(text: str) -> Iterator[str]:
+    start = 0
+    while start < len(text):
+        boundary = _WORD_END.search(text, start + WINDOW)
+        stop = boundary.end() if boundary else len(text)
+        yield text[start:stop]
+        start = stop
