@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-import reelstar
+from reelstar import plans
 from reelstar.operators.pruning import time_literal
 from reelstar.plans.fetch.crawl import fetch_run
 from reelstar.plans.load.daily import fetch_and_load
@@ -49,9 +49,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of every ``queries`` module in the package, by name."""
-    names = (module.name for module in pkgutil.walk_packages(reelstar.__path__, "reelstar."))
-    modules = [importlib.import_module(name) for name in names if name.endswith(".queries")]
+    """The public functions of the ``queries`` modules of the batch plans and the streams, by name."""
+    batch = (package.name for package in pkgutil.iter_modules(plans.__path__, "reelstar.plans."))
+    modules = [importlib.import_module(f"{package}.queries") for package in (*batch, "reelstar.streaming")]
     return {
         name: function
         for module in modules
