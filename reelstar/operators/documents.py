@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The envelope's two keys. No text can know them, so none can close the envelope early and pass for it.
+_CONTENT, _CLOSED = secrets.token_hex(12), secrets.token_hex(12)
+
 
 def with_json_object(rows: DataFrame, name: str, text: Column, layout: str) -> DataFrame:
     """Add column ``name``: ``text`` as the struct or map ``layout``, or null if it is no JSON object.
 
     Spark's parser stops at the end of the first value and overlooks whatever follows. The text is
-    therefore parsed inside an envelope, whose closing mark is reached only if the text is one value.
+    therefore parsed inside an envelope, which has its own two keys and no others only if the text
+    stays within it.
 
     Of a key repeated within an object the last counts. Spark has only a session setting for this,
     which is turned on here.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = F.try_parse_json(F.concat(F.lit('{"content":['), text, F.lit('],"envelope_closed":true}')))
-    envelope = F.try_variant_get(parsed, "$", f"struct<content:array<{layout}>,envelope_closed:boolean>")
-    content = "CASE WHEN envelope.envelope_closed AND size(envelope.content) = 1 THEN envelope.content[0] END"
+    parsed = F.try_parse_json(F.concat(F.lit(f'{{"{_CONTENT}":['), text, F.lit(f'],"{_CLOSED}":[]}}')))
+    envelope = F.try_variant_get(parsed, "$", f"map<string,array<{layout}>>")
+    intact = f"size(envelope) = 2 AND size(envelope['{_CLOSED}']) = 0 AND size(envelope['{_CONTENT}']) = 1"
+    content = f"CASE WHEN {intact} THEN envelope['{_CONTENT}'][0] END"
     # Filters cannot be pushed through a generator, so none of them gets its own copy of the parse.
     # The parse itself stays outside the generator, where Spark's size estimate accounts for it.
     return (

@@ -6,19 +6,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructField
+from pyspark.sql.types import AtomicType, DataType, LongType, StringType
 
-from reelstar.functions.fields import iso_date, release_year
+from reelstar.functions.fields import first_director, iso_date, release_year
 from reelstar.functions.json_values import json_kind, typed
 from reelstar.operators.documents import with_json_object
 from reelstar.operators.keys import union_all
 from reelstar.scratch import stage
-from reelstar.sources.payloads import LISTED_MOVIE, LISTING, REQUEST, Payload, succeeded
+from reelstar.sources.payloads import DETAIL, LISTED_MOVIE, LISTING, REQUEST, Payload, succeeded
 from reelstar.sources.warehouse import Warehouse, append_missing
 from reelstar.tables import RAW_LISTING, Table
 
 QUARANTINE = Table(
-    "payload_quarantine", f"feed string, {RAW_LISTING.ddl}, reason string", key=("feed", "response_id")
+    "payload_quarantine", f"feed string, {RAW_LISTING.ddl}, reason string", key=("feed", *REQUEST, "response_id")
 )
 FIELD_KINDS = ("null", "number", "text", "other")
 DATE_READERS = {"release_date": release_year, "birthday": iso_date}
@@ -97,7 +97,8 @@ def unreadable_value_counts(payload: Payload, responses: DataFrame) -> DataFrame
     """Per run and field, how many values were ``sent`` and how many of them the load turns into null.
 
     These are values of another JSON type, numbers that do not fit, and dates that do not parse. They
-    reject no entry, so nothing else shows them.
+    rarely reject an entry, so nothing else shows them. Of nested values, those that are loaded count:
+    the first director's id and name, and the first language's name.
     """
     documents = payload.parse(responses.where(succeeded())).where("usable")
     if payload is LISTING:
@@ -106,18 +107,25 @@ def unreadable_value_counts(payload: Payload, responses: DataFrame) -> DataFrame
     else:
         documents = documents.withColumn("pos", F.lit(0))
         scalars = [field for field in payload.schema if isinstance(field.dataType, AtomicType)]
-    verdicts = documents.select("run_ts", "response_id", "pos", *(_is_lost(field) for field in scalars))
+    values = {field.name: (F.col(f"doc.{field.name}"), field.dataType) for field in scalars}
+    if payload is DETAIL:
+        documents = documents.withColumn("director", first_director(F.col("doc.credits.crew")))
+        values |= {
+            "director_id": (F.col("director.id"), LongType()),
+            "director_name": (F.col("director.name"), StringType()),
+            "language_name": (F.get("doc.spoken_languages", 0)["name"], StringType()),
+        }
+    verdicts = documents.select("run_ts", "response_id", "pos", *(_is_lost(name, *values[name]) for name in values))
     return (
         verdicts.distinct()
-        .unpivot("run_ts", [field.name for field in scalars], "field", "lost")
+        .unpivot("run_ts", list(values), "field", "lost")
         .groupBy(F.lit(payload.feed).alias("feed"), "run_ts", "field")
         .agg(F.count("lost").alias("sent"), F.count_if("lost").alias("unreadable"))
     )
 
 
-def _is_lost(field: StructField) -> Column:
-    value = F.col(f"doc.{field.name}")
-    stored = typed(value, field.dataType)
-    if field.name in DATE_READERS:
-        stored = DATE_READERS[field.name](stored)
-    return F.when(value.isNotNull() & ~F.is_variant_null(value), stored.isNull()).alias(field.name)
+def _is_lost(name: str, value: Column, column_type: DataType) -> Column:
+    stored = typed(value, column_type)
+    if name in DATE_READERS:
+        stored = DATE_READERS[name](stored)
+    return F.when(value.isNotNull() & ~F.is_variant_null(value), stored.isNull()).alias(name)

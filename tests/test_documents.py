@@ -10,9 +10,14 @@ from reelstar.plans.extract.documents import (
     person_documents,
 )
 from reelstar.plans.extract.providers import current_offers
+from reelstar.plans.monitor.responses import unreadable_value_counts, unusable_responses
+from reelstar.sources.payloads import DETAIL
 from reelstar.tables import RAW_DETAIL, RAW_LISTING, RAW_PERSON
 from tests.support import at, entry, executed_plan, member, rows
 
+# Bodies that try to close the envelope in which they are parsed.
+ESCAPES = ['{"budget":1}],"x":[1', '1],"content":[{"budget":3}', '{"budget":2}],"envelope_closed":true} <html>']
+
 
 def movies_from(landing, *bodies):
     for movie, body in enumerate(bodies):
@@ -41,6 +46,7 @@ def test_only_a_whole_well_formed_object_is_usable(landing):
         '{"budget":1}{"budget":2}',
         '{"budget":1},{"budget":2}',
         '{"budget":1}]}',
+        *ESCAPES,
         "<html></html>",
     ]
     assert rows(movies_from(landing, *good, *bad), "id_pelicula", "presupuesto") == [
@@ -166,3 +172,22 @@ def test_a_body_is_parsed_once_and_never_shuffled(landing, settings):
         plan = executed_plan(movie_documents(landing.feed().detail).where("presupuesto > 1"))
     assert plan.count("parseJson") == 1
     assert "body#" not in plan[: plan.index("Generate")]
+
+
+def test_bodies_that_escape_the_envelope_are_quarantined(landing):
+    movies_from(landing, *ESCAPES, '{"budget":2}],"closed":[]} <html>')
+    assert rows(unusable_responses(DETAIL, landing.feed().detail), "reason") == [("not_object",)] * 4
+
+
+def test_nested_values_that_fit_no_column_are_counted(landing):
+    copied = landing.movie(at(1), 1, member("x", "Writer"), member("7", name=5), spoken_languages=[{"name": 3}])
+    landing.add(RAW_DETAIL, copied)
+    languages = [{"name": "A"}, {"name": 3}]
+    landing.movie(at(1), 2, member(8, name=None), member("9"), spoken_languages=languages, runtime=1.5)
+    counts = unreadable_value_counts(DETAIL, landing.feed().detail).where("sent > 0")
+    assert rows(counts, "field", "sent", "unreadable") == [
+        ("director_id", 2, 1),
+        ("director_name", 1, 1),
+        ("language_name", 2, 1),
+        ("runtime", 1, 1),
+    ]
