@@ -10,17 +10,22 @@ from reelstar.operators.keys import union_all
 COPIES_PER_BLOCK = 10_000
 
 
+def dealt_out(rows: DataFrame, *key: str) -> DataFrame:
+    """Spread rows that are about to multiply over as many tasks as any other shuffle of the session may use.
+
+    The number is stated, since adaptive execution would merge the partitions by their present size.
+    """
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *key)
+
+
 def numbered_copies(rows: DataFrame, count: str, name: str) -> DataFrame:
     """Repeat each row ``count`` times, numbered from 1 in column ``name``, in blocks dealt out to all tasks."""
     starts = F.explode(F.expr(f"sequence(1, {count}, {COPIES_PER_BLOCK})"))
     numbers = F.explode(F.expr(f"sequence(block_start, least(block_start + {COPIES_PER_BLOCK - 1}, {count}))"))
-    return (
-        rows.where(f"{count} > 0")
-        .withColumn("block_start", starts)
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
-        .withColumn(name, numbers)
-        .drop("block_start")
-    )
+    blocks = rows.where(f"{count} > 0").withColumn("block_start", starts)
+    return dealt_out(blocks).withColumn(name, numbers).drop("block_start")
 
 
 def mark_matches(rows: DataFrame, others: DataFrame, name: str) -> DataFrame:

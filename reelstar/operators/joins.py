@@ -1,4 +1,4 @@
-"""A many-to-one join that Spark can split when one key is hot."""
+"""Joins that stay balanced when one key is hot, and that leave wide rows where they are."""
 
 from __future__ import annotations
 
@@ -7,6 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstar.operators.copies import dealt_out
+from reelstar.operators.keys import union_all
+
+SCREEN_WORDS = 1 << 21
+TILE_SIDE = 256
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of ``table``, which has one row per key, to ``rows``. Null equals null.
@@ -20,3 +26,43 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     renamed = {column: f"lookup_{column}" for column in key}
     matches = F.expr(" AND ".join(f"{column} <=> {other}" for column, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def screened(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
+    """Every row whose key is in ``wanted``, and few others, without shuffling ``rows``.
+
+    Put it before an exact join of wide rows, or before costly work on them. The wanted keys, which must have the
+    same types, are hashed into a bitmap of at most ``SCREEN_WORDS`` words, so the broadcast is bounded. As the
+    bitmap fills, more rows pass.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(*key), 6), F.lit(SCREEN_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(*key), F.lit(64)).cast("int"))
+    bitmap = wanted.groupBy(word.alias("screen_word")).agg(F.bit_or(bit).alias("screen_bits"))
+    is_set = (word == F.col("screen_word")) & (bit.bitwiseAND(F.col("screen_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner many-to-many join in which no task makes more than its share of a hot key's pairs.
+
+    Adaptive execution splits by the bytes that go into a join and does not see the product that comes out. Here
+    both sides of each key are counted and cut into blocks of about ``TILE_SIDE`` rows, and every pair of blocks
+    is a join key of its own. A key with few rows is a single tile, so its rows are not copied.
+    """
+    sides = union_all([left.selectExpr(*key, "true AS is_left"), right.selectExpr(*key, "false AS is_left")])
+    grids = sides.groupBy(*key).agg(
+        F.ceil(F.count_if("is_left") / TILE_SIDE).alias("left_blocks"),
+        F.ceil(F.count_if(~F.col("is_left")) / TILE_SIDE).alias("right_blocks"),
+    )
+    tile = [*key, "left_block", "right_block"]
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = lookup(rows, grids.where("left_blocks > 0 AND right_blocks > 0"), key, "inner").select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), f"{own}_blocks").alias(f"{own}_block"),
+            F.explode(F.expr(f"sequence(0, {other}_blocks - 1)")).alias(f"{other}_block"),
+        )
+        return dealt_out(placed, *tile)
+
+    pairs = in_tiles(left, "left", "right").join(in_tiles(right, "right", "left"), tile)
+    return pairs.drop("left_block", "right_block")

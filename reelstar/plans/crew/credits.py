@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from reelstar.functions.fields import is_director
 from reelstar.functions.json_values import typed
-from reelstar.operators.keys import last_per_key
+from reelstar.operators.copies import dealt_out
+from reelstar.operators.keys import first_per_key, last_per_key
 from reelstar.sources.payloads import CREW_MEMBER, DETAIL, RECENCY, succeeded
 
 CREW = "doc.credits.crew"
@@ -19,13 +20,12 @@ def all_directors(responses: DataFrame) -> DataFrame:
     """Each movie's distinct directors, numbered from 1 in the crew's order and named as first credited."""
     credited = typed(F.filter(CREW, is_director), ArrayType(CREW_MEMBER))
     movies = _latest_crews(responses, F.filter(credited, lambda member: member["id"].isNotNull()).alias("credited"))
-    numbered = movies.select("*", F.posexplode(F.array_distinct("credited.id")).alias("index", "id_director"))
-    return numbered.selectExpr(
-        "id_pelicula",
-        "id_director",
-        "index + 1 AS director_no",
-        "element_at(credited, int(array_position(credited.id, id_director))).name AS nombre",
+    credits = movies.selectExpr("id_pelicula", "posexplode(credited) AS (place, credit)").selectExpr(
+        "id_pelicula", "credit.id AS id_director", "credit.name AS nombre", "place"
     )
+    number = F.row_number().over(Window.partitionBy("id_pelicula").orderBy("place"))
+    firsts = first_per_key(credits, ["id_pelicula", "id_director"], ["place"])
+    return firsts.select("id_pelicula", "id_director", number.alias("director_no"), "nombre")
 
 
 def crews(responses: DataFrame) -> DataFrame:
@@ -43,10 +43,8 @@ def collaborations(movie_crews: DataFrame) -> DataFrame:
     """
     starts = F.explode(F.expr(f"sequence(1, size(directors), {DIRECTORS_PER_TASK})"))
     shares = movie_crews.where("size(directors) > 0").withColumn("start", starts)
-    tasks = movie_crews.sparkSession.sparkContext.defaultParallelism
     return (
-        shares.select(F.slice("directors", F.col("start"), DIRECTORS_PER_TASK).alias("directors"), "members")
-        .repartition(tasks)
+        dealt_out(shares.select(F.slice("directors", F.col("start"), DIRECTORS_PER_TASK).alias("directors"), "members"))
         .select(F.explode("directors").alias("node"), "members")
         .select("node", F.explode("members").alias("neighbour"))
         .where("node != neighbour")

@@ -3,7 +3,7 @@
 Either side may come days after the other, so no watermark could ever release the state of a
 stream-to-stream join, and such a join cannot split a hot key. The rows seen so far are kept in
 tables with a folder per run date instead. A micro-batch reads only the days that it touches, and
-its joins are ordinary ones that adaptive execution balances.
+the pairs of a hot movie are made by many tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelstar.functions.fields import run_date
+from reelstar.operators.joins import tiled_join
 from reelstar.operators.keys import union_all
 from reelstar.operators.pruning import Span
 from reelstar.scratch import Scratch
@@ -26,20 +27,20 @@ _MATCH_DDL = "run_ts timestamp_ntz, id_pelicula bigint, id_tiempo date"
 SEEN_ENTRIES = Table(
     "seen_entries",
     f"listing_response_id bigint, pos int, {_MATCH_DDL}, puntuacion double, entry_batch bigint",
-    key=("listing_response_id", "pos"),
+    key=("listing_response_id", "pos", "run_ts", "id_pelicula"),
     partition="id_tiempo",
 )
 SEEN_DETAILS = Table(
     "seen_details",
     f"detail_response_id bigint, {_MATCH_DDL}, prom_puntuacion double, popularidad double, detail_batch bigint",
-    key=("detail_response_id",),
+    key=("detail_response_id", "run_ts", "id_pelicula"),
     partition="id_tiempo",
 )
 PAIRS = Table(
     "entry_detail_pairs",
     f"listing_response_id bigint, pos int, detail_response_id bigint, {_MATCH_DDL}, "
     "puntuacion double, prom_puntuacion double, popularidad double",
-    key=(*SEEN_ENTRIES.key, *SEEN_DETAILS.key),
+    key=(*SEEN_ENTRIES.key, "detail_response_id"),
     partition="id_tiempo",
 )
 
@@ -69,8 +70,8 @@ def _pair_batch(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
     entries, details = (warehouse.read(table).where(days) for table in is_new)
     pairs = union_all(
         [
-            entries.where(is_new[SEEN_ENTRIES]).join(details, MATCH),
-            entries.where(~is_new[SEEN_ENTRIES]).join(details.where(is_new[SEEN_DETAILS]), MATCH),
+            tiled_join(entries.where(is_new[SEEN_ENTRIES]), details, MATCH),
+            tiled_join(entries.where(~is_new[SEEN_ENTRIES]), details.where(is_new[SEEN_DETAILS]), MATCH),
         ]
     )
     # The two joins never overlap, so only a batch that ran before can have stored any of these pairs.
