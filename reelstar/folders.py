@@ -47,9 +47,6 @@ class Location:
     def is_file(self) -> bool:
         return self._storage.getFileStatus(self._path).isFile()
 
-    def file_bytes(self) -> int:
-        return self._storage.getFileStatus(self._path).getLen()
-
     def folder_names(self) -> list[str]:
         """The folders directly inside, sorted; none if this path does not exist."""
         if not self.exists():

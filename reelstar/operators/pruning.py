@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -27,10 +28,13 @@ class Span:
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> Span:
-        few = frozenset(row[0] for row in rows.select(column).distinct().take(MAX_NAMED + 1))
-        if len(few) <= MAX_NAMED:
-            return cls(min(few, default=None), max(few, default=None), few)
-        return cls(*rows.agg(F.min(column), F.max(column)).first())
+        few = [row[0] for row in rows.select(column).distinct().take(MAX_NAMED + 1)]
+        return cls.over(few) if len(few) <= MAX_NAMED else cls(*rows.agg(F.min(column), F.max(column)).first())
+
+    @classmethod
+    def over(cls, moments: Iterable[date | datetime]) -> Span:
+        named = frozenset(moments)
+        return cls(min(named, default=None), max(named, default=None), named if len(named) <= MAX_NAMED else None)
 
     @classmethod
     def at(cls, moment: date | datetime | None) -> Span:
@@ -51,7 +55,10 @@ class Span:
         return bool(days) and (day in days.named if days.named else days.first <= day <= days.last)
 
     def covers(self, column: str) -> Column:
-        """A filter of literals, which prunes folders and row groups and is pushed into databases."""
+        """A filter of literals, which prunes folders and row groups and is pushed into databases.
+
+        It may let other values within the range pass. Use :func:`restrict` where the result depends on that.
+        """
         if not self:
             return F.lit(False)
         if self.named:
@@ -59,14 +66,18 @@ class Span:
         return F.expr(f"{column} >= {_sql(self.first)} AND {column} <= {_sql(self.last)}")
 
 
-def restrict(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """Exactly the rows whose run or day occurs in ``wanted``, read from that span of the table only."""
-    span = Span.of(wanted, column)
+def restrict(rows: DataFrame, wanted: DataFrame, column: str, span: Span | None = None) -> DataFrame:
+    """Exactly the rows whose run or day occurs in ``wanted``, read only from its ``span`` of the table."""
+    span = Span.of(wanted, column) if span is None else span
     in_span = rows.where(span.covers(column))
-    if span.named is not None:
-        return in_span
     return in_span.join(wanted.select(column).distinct(), column, "left_semi").select(*rows.columns)
 
 
+def gathered(per_run: DataFrame) -> tuple[DataFrame, Span]:
+    """Compute a frame of a few rows per run once, with the span of its runs. Using either starts no further job."""
+    table = per_run.toArrow()
+    return per_run.sparkSession.createDataFrame(table, per_run.schema), Span.over(table["run_ts"].to_pylist())
+
+
 def _sql(moment: date | datetime) -> str:
     return f"{'TIMESTAMP_NTZ' if isinstance(moment, datetime) else 'DATE'} '{moment.isoformat()}'"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelstar.folders import Location, isolated_commit
 from reelstar.operators.keys import union_all
-from reelstar.operators.pruning import Span
+from reelstar.operators.pruning import Span, restrict
 from reelstar.sources.payloads import PAYLOADS, Payload
 from reelstar.sources.revisions import Revisions, newest_partitions, partition_folders, partition_value
 from reelstar.tables import RUNS, Table
@@ -19,8 +19,6 @@ from reelstar.tables import RUNS, Table
 FIRST_FILES = ".parquet"
 REVISIONS = ".revisions"
 
-# A lone file up to this size is read by very few tasks, and is cheap to deal out to all cores.
-SMALL_FILE_BYTES = 16 * 2**20
 # A stream works off a backlog in micro-batches of about this size, so that a stop loses little work.
 BYTES_PER_BATCH = 256 * 2**30
 
@@ -96,19 +94,15 @@ class TableFolder:
         with isolated_commit(rows.sparkSession):
             table.conform(rows).write.parquet(self.path(table), mode="append", partitionBy=table.partition)
 
-    def responses(self, payload: Payload, span: Span | None = None) -> DataFrame:
-        """A table of responses, or those of the runs in ``span``, ready for parsing on all cores."""
-        rows = self.read(payload.table, span)
-        location = Location(self.spark, self.path(payload.table))
-        if location.is_file() and location.file_bytes() <= SMALL_FILE_BYTES:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism)
-        return rows
+    def responses(self, payload: Payload) -> DataFrame:
+        return self.read(payload.table)
 
     def feed(self, runs: DataFrame | None = None) -> Feed:
-        """All that has landed, or only the given rows of the manifest with their responses."""
-        span = None if runs is None else Span.of(runs, "run_ts")
-        manifest = self.read(RUNS) if runs is None else runs
-        return Feed(manifest, *(self.responses(payload, span) for payload in PAYLOADS))
+        """All that has landed, or exactly the given rows of the manifest with their responses."""
+        if runs is None:
+            return Feed(self.read(RUNS), *map(self.responses, PAYLOADS))
+        span = Span.of(runs, "run_ts")
+        return Feed(runs, *(restrict(self.read(payload.table, span), runs, "run_ts", span) for payload in PAYLOADS))
 
     def stream(self, table: Table) -> DataFrame:
         """The table as a stream, in which each new file's rows arrive once."""
