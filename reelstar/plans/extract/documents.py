@@ -14,7 +14,8 @@ from reelstar.functions.fields import (
     release_year,
 )
 from reelstar.functions.json_values import typed
-from reelstar.sources.payloads import DETAIL, LISTING, PERSON, RECENCY
+from reelstar.operators.joins import screened
+from reelstar.sources.payloads import DETAIL, LISTING, PERSON, RECENCY, REQUEST
 from reelstar.tables import UNKNOWN, UNKNOWN_RUNTIME
 
 # The field of a movie document that each numeric warehouse column comes from.
@@ -62,6 +63,11 @@ def listed_entries(pages: DataFrame) -> DataFrame:
     )
 
 
+def asked_for(responses: DataFrame, asking: DataFrame, id_column: str) -> DataFrame:
+    """The responses for the runs and ids in ``asking``, and few others, picked before any body is parsed or moved."""
+    return screened(responses, asking.select("run_ts", F.col(id_column).alias("request_key")), *REQUEST)
+
+
 def detail_numbers(*columns: str) -> list[Column]:
     """The named warehouse columns, read from a parsed movie document."""
     return [DETAIL.value(DETAIL_NUMBERS[column]).alias(column) for column in columns]

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from reelstar.functions.fields import run_date, too_long
 from reelstar.operators.joins import lookup
-from reelstar.plans.extract.documents import listing_pages, movie_documents, person_documents
-from reelstar.plans.extract.runs import entries_to_load
+from reelstar.operators.pruning import Span, gathered
+from reelstar.plans.extract.documents import asked_for, listed_entries, listing_pages, movie_documents, person_documents
+from reelstar.plans.extract.runs import entries_to_load, first_n_entries, valid_runs
+from reelstar.scratch import Scratch
 from reelstar.sources.landing import Feed
 from reelstar.tables import DIRECTORS, FACTS, MOVIES
 
@@ -31,12 +33,31 @@ def enrich(entries: DataFrame, movies: DataFrame, people: DataFrame) -> DataFram
     return with_person.withColumns({"id_tiempo": run_date(), "reason": reason}).drop("has_detail", "has_person")
 
 
-def screened_entries(feed: Feed, limited: bool = False) -> DataFrame:
+def screened_entries(feed: Feed) -> DataFrame:
     """:func:`enrich` applied to the entries of the feed's valid runs."""
-    entries = entries_to_load(feed.runs, listing_pages(feed.listing), limited)
+    entries = entries_to_load(feed.runs, listing_pages(feed.listing))
     return enrich(entries, movie_documents(feed.detail), person_documents(feed.person))
 
 
+def stage_valid_runs(feed: Feed, scratch: Scratch, limited: bool = False) -> tuple[DataFrame, Span, DataFrame]:
+    """The feed's valid runs, their span, and their screened entries as written to ``scratch``.
+
+    The listing is parsed once, and the other responses only within that span. If ``limited``, each run gives its
+    first ``n`` entries, and the movies and people that these do not need are left unparsed.
+    """
+    pages = scratch.stage(listing_pages(feed.listing), "pages")
+    runs, span = gathered(valid_runs(feed.runs, pages))
+    feed = feed.where(span.covers("run_ts"))
+    if limited:
+        entries = scratch.stage(first_n_entries(pages, runs).drop("list_rank"), "first_entries")
+        movies = scratch.stage(movie_documents(asked_for(feed.detail, entries, "id_pelicula")), "movies")
+        people = person_documents(asked_for(feed.person, movies, "id_director"))
+    else:
+        entries = listed_entries(pages.join(runs, "run_ts"))
+        movies, people = movie_documents(feed.detail), person_documents(feed.person)
+    return runs, span, scratch.stage(enrich(entries, movies, people), "entries")
+
+
 def accepted(screened: DataFrame) -> DataFrame:
     return screened.where("reason IS NULL").drop("reason")
 

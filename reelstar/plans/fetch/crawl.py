@@ -18,6 +18,7 @@ from reelstar.plans.fetch.requests import id_requests, page_requests, settled_re
 from reelstar.scratch import Scratch
 from reelstar.sources.landing import Feed, TableFolder
 from reelstar.sources.payloads import DETAIL, LISTING, PAYLOADS, PERSON, REQUEST, Payload
+from reelstar.sources.revisions import partition_folders
 from reelstar.sources.service import ANSWER, RecordedService, Service, utc_now
 from reelstar.sources.warehouse import append_missing
 from reelstar.tables import RUNS
@@ -79,10 +80,13 @@ def _fetch_stage(
 
 def _waves(requests: DataFrame, size: int | None, scratch: Scratch) -> Iterator[DataFrame]:
     """All requests, in parts of about ``size``. A failure hours into a crawl then costs only one part."""
+    requests = scratch.stage(requests, "open")
     if size is None:
         yield requests
         return
-    requests = scratch.stage(requests, "open")
-    waves = math.ceil(requests.count() / size)
-    for wave in range(waves):
-        yield requests.where(F.pmod(F.xxhash64(*REQUEST), F.lit(waves)) == wave)
+    count = max(1, math.ceil(requests.count() / size))
+    waves = scratch / "waves"
+    numbered = requests.withColumn("wave", F.pmod(F.xxhash64(*REQUEST), F.lit(count)))
+    numbered.repartition("wave").write.parquet(str(waves), partitionBy="wave")
+    for name in partition_folders(waves):
+        yield requests.sparkSession.read.schema(requests.schema).parquet(str(waves / name))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelstar.functions.addresses import page_count, request_path
 from reelstar.operators.copies import numbered_copies
 from reelstar.operators.keys import missing_from, union_all
-from reelstar.plans.extract.documents import listed_entries, listing_pages, movie_documents, person_documents
+from reelstar.plans.extract.documents import asked_for, listed_entries, listing_pages, movie_documents, person_documents
 from reelstar.plans.extract.runs import entries_to_load
 from reelstar.scratch import stage
 from reelstar.sources.payloads import DETAIL, LISTING, PERSON, RECENCY, REQUEST, Payload
@@ -34,7 +34,8 @@ def planned_requests(manifest: DataFrame, listing: DataFrame, detail: DataFrame)
     unlimited = listing.select(*REQUEST).join(manifest.where("n IS NULL"), "run_ts", "left_semi").distinct()
     entries = entries_to_load(manifest, listing_pages(listing), limited=True)
     movies = stage(id_requests(entries, "id_pelicula"), "movie_requests")
-    answered = movie_documents(detail).withColumnRenamed("id_pelicula", "request_key")
+    documents = movie_documents(asked_for(detail, movies, "request_key"))
+    answered = documents.withColumnRenamed("id_pelicula", "request_key")
     requests = {
         LISTING: page_requests(manifest).unionByName(unlimited),
         DETAIL: movies,

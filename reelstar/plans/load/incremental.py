@@ -1,22 +1,24 @@
-"""Append to the warehouse the rows whose keys it lacks. Nothing stored is updated or removed."""
+"""Append to the warehouse the rows whose keys it lacks. No row of the star is ever updated or removed."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstar.operators.keys import missing_from, union_all
-from reelstar.operators.pruning import Span
-from reelstar.plans.extract.enrichment import ENTRY, accepted, rejected, screened_entries
+from reelstar.operators.keys import missing_from
+from reelstar.operators.pruning import Span, gathered
+from reelstar.plans.extract.enrichment import ENTRY, accepted, rejected, stage_valid_runs
 from reelstar.plans.extract.runs import loadable_runs
-from reelstar.plans.extract.star import first_offers, side_by_side, staged_rows
-from reelstar.scratch import Scratch, stage
+from reelstar.plans.extract.star import first_offers, side_by_side
+from reelstar.plans.load.audit import note_attempt, settled_runs, write_audit
+from reelstar.scratch import Scratch
 from reelstar.sources.landing import Feed, TableFolder
 from reelstar.sources.warehouse import Readable, Warehouse, append_missing
-from reelstar.tables import AUDIT, FACTS, INTENTS, REJECTS, RUNS, STAR, Table
+from reelstar.tables import FACTS, REJECTS, RUNS, STAR, Table
 
 # Listed entries that a single run takes unless told otherwise.
 DEFAULT_LIMIT = 15
@@ -36,7 +38,8 @@ def load_runs(
 ) -> DataFrame:
     """Load all valid runs of ``feed`` in one pass, as if they came one by one.
 
-    The load is safe to repeat, and a repeat completes one that stopped between its appends.
+    The load is safe to repeat. A repeat completes one that stopped between its appends, and loads
+    the entries whose responses have landed since.
 
     Args:
         limited: take only each run's first ``n`` entries, as its manifest row says.
@@ -47,27 +50,29 @@ def load_runs(
         The manifest with each run's ``outcome`` ('loaded', 'bad_page' or, if strict, 'rejected')
         and its number of ``rejected`` entries.
     """
-    feed = feed.where(Span.of(feed.runs, "run_ts").covers("run_ts"))
+    manifest, span = gathered(feed.runs)
+    feed = replace(feed, runs=manifest).where(span.covers("run_ts"))
     with Scratch(warehouse.spark, "load") as scratch:
-        screened = scratch.stage(screened_entries(feed, limited), "entries")
-        outcomes = stage(_outcomes(feed, screened, strict), "load_outcomes")
-        runs = outcomes.where("outcome = 'loaded'")
-        span = Span.of(runs, "run_ts")
-        if not span:
-            return outcomes
+        runs, span, screened = stage_valid_runs(feed, scratch, limited)
+        outcomes, _ = gathered(_outcomes(manifest, runs, screened, strict))
         if strict:
+            runs, span = gathered(outcomes.where("outcome = 'loaded'").select(*manifest.columns))
             screened = screened.join(runs, "run_ts", "left_semi")
+        if not span:
+            return outcomes
         enriched = accepted(screened)
 
         for table in STAR:
             warehouse.create(table)
         inserts = scratch.stage(planned_inserts(enriched, runs, span, warehouse, order), "inserts")
-        _note_intents(enriched, runs, inserts, warehouse)
+        tried_before = note_attempt(replace(feed, runs=runs), enriched, inserts, warehouse)
 
         for table in STAR:
             warehouse.append(table, inserts.where(F.col("table_name") == table.name))
+        if tried_before:
+            _retire_rejects(screened, span, warehouse)
         keep_rejects(screened, span, warehouse)
-        append_missing(warehouse, AUDIT, warehouse.read(INTENTS).join(runs, "run_ts", "left_semi"))
+        write_audit(runs, warehouse, tried_before)
     return outcomes
 
 
@@ -84,11 +89,16 @@ def load_run(
     Returns the run that was loaded, or ``None`` if none was named and none is valid.
     Raises :class:`RunRefused`, before anything is written, if the run cannot be loaded.
     """
-    run_ts = run_ts or newest_valid_run(feed)
+    named = run_ts is not None
+    run_ts = run_ts or gathered(feed.runs)[1].last
     if run_ts is None:
         return None
     single = feed.where(Span.at(run_ts).covers("run_ts")).with_limit(limit)
     result = load_runs(single, warehouse, limited=limit is not None, strict=strict).first()
+    if not named and result.outcome == "bad_page":
+        # Older listings are read only if the newest run is broken.
+        older = Span.of(loadable_runs(feed), "run_ts").last
+        return older and load_run(feed, warehouse, older, limit=limit, strict=strict)
     if result is None:
         raise RunRefused(f"Run {run_ts} has not finished landing.")
     if result.outcome == "bad_page":
@@ -98,20 +108,11 @@ def load_run(
     return run_ts
 
 
-def newest_valid_run(feed: Feed) -> datetime | None:
-    """The start of the newest valid run. Older listings are read only if the newest run is broken."""
-    newest = Span.of(feed.runs, "run_ts").last
-    for candidates in (feed.where(Span.at(newest).covers("run_ts")), feed):
-        valid = Span.of(loadable_runs(candidates), "run_ts")
-        if valid:
-            return valid.last
-    return None
-
-
 def pending_runs(landing: TableFolder, warehouse: Warehouse) -> Feed:
-    """The landed runs that the audit does not show as loaded."""
-    warehouse.create(AUDIT)
-    return landing.feed(stage(missing_from(landing.read(RUNS), warehouse.read(AUDIT), RUNS.key), "pending_runs"))
+    """The landed runs that were never loaded, whose last load stopped, or that have had responses since."""
+    landed = landing.feed()
+    runs, _ = gathered(missing_from(landed.runs, settled_runs(landed, warehouse), RUNS.key))
+    return landing.feed(runs)
 
 
 def new_rows(table: Table, offered: DataFrame, span: Span, warehouse: Readable) -> DataFrame:
@@ -135,33 +136,22 @@ def keep_rejects(screened: DataFrame, span: Span, warehouse: Warehouse) -> None:
     append_missing(warehouse, REJECTS, rejected(screened), scope=span.days().covers("id_tiempo"))
 
 
-def _outcomes(feed: Feed, screened: DataFrame, strict: bool) -> DataFrame:
-    valid = loadable_runs(feed).select("run_ts", F.lit(True).alias("valid"))
+def _retire_rejects(screened: DataFrame, span: Span, warehouse: Warehouse) -> None:
+    """Take out the stored rejects that have now been loaded, or that now fail for another reason."""
+    warehouse.create(REJECTS)
+    stored = warehouse.read(REJECTS).where(span.days().covers("id_tiempo"))
+    judged = stored.join(screened.select(*REJECTS.key, F.col("reason").alias("new_reason")), list(REJECTS.key))
+    warehouse.delete(REJECTS, judged.where("NOT reason <=> new_reason"))
+
+
+def _outcomes(manifest: DataFrame, valid: DataFrame, screened: DataFrame, strict: bool) -> DataFrame:
     rejects = rejected(screened).groupBy("run_ts").agg(F.count("*").alias("rejected"))
-    runs = feed.runs.join(valid, "run_ts", "left").join(rejects, "run_ts", "left")
+    runs = manifest.join(valid.selectExpr("run_ts", "true AS valid"), "run_ts", "left").join(rejects, "run_ts", "left")
     return runs.select(
-        *feed.runs.columns,
+        *manifest.columns,
         F.when(F.isnull("valid"), "bad_page")
         .when(F.lit(strict) & F.isnotnull("rejected"), "rejected")
         .otherwise("loaded")
         .alias("outcome"),
         F.coalesce("rejected", F.lit(0)).alias("rejected"),
     )
-
-
-def _note_intents(enriched: DataFrame, runs: DataFrame, inserts: DataFrame, warehouse: Warehouse) -> None:
-    """Store each run's row counts before the first append. A restart finds fewer rows missing, so they stand."""
-    warehouse.create(INTENTS)
-    every_table = runs.select("run_ts", F.explode(F.lit([table.name for table in STAR])).alias("table_name"))
-    if missing_from(every_table, warehouse.read(INTENTS), INTENTS.key).isEmpty():
-        return
-    staged = [
-        staged_rows(table, enriched, runs).selectExpr("run_ts", f"'{table.name}' AS table_name", "true AS staged")
-        for table in STAR
-    ]
-    counts = (
-        union_all([every_table, *staged, inserts.selectExpr("run_ts", "table_name", "true AS inserted")])
-        .groupBy(*INTENTS.key)
-        .agg(F.count("staged").alias("rows_staged"), F.count("inserted").alias("rows_inserted"))
-    )
-    append_missing(warehouse, INTENTS, counts)

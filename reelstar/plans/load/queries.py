@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from reelstar.operators.joins import lookup
 from reelstar.operators.pruning import Span
-from reelstar.plans.extract.enrichment import enriched_entries, screened_entries
-from reelstar.plans.extract.runs import loadable_runs
+from reelstar.plans.extract.enrichment import accepted, screened_entries, stage_valid_runs
 from reelstar.plans.extract.star import star_rows, table_from_feed
 from reelstar.plans.fetch.crawl import crawl_recording
 from reelstar.plans.load.incremental import keep_rejects, load_run, load_runs, new_rows, planned_inserts
 from reelstar.plans.load.recovery import rehearse_restarts
-from reelstar.scratch import stage
+from reelstar.scratch import Scratch
 from reelstar.sources.landing import TableFolder
 from reelstar.sources.warehouse import copy_of, scratch_warehouse
 from reelstar.tables import AUDIT, DATES, DIRECTORS, FACTS, MOVIES, REJECTS, STAR, Table
@@ -75,10 +74,8 @@ def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a load would append, with the entry behind each, leaving the warehouse as it is."""
     folder = TableFolder(spark, data_dir)
-    feed = folder.feed()
-    enriched = stage(enriched_entries(feed), "enriched")
-    runs = loadable_runs(feed)
-    return planned_inserts(enriched, runs, Span.of(feed.runs, "run_ts"), folder)
+    runs, span, screened = stage_valid_runs(folder.feed(), Scratch(spark, "preview"))
+    return planned_inserts(accepted(screened), runs, span, folder)
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,7 @@ class StoppingWarehouse:
         self.spark = warehouse.spark
         self.create = warehouse.create
         self.read = warehouse.read
+        self.delete = warehouse.delete
         self._warehouse = warehouse
         self._stop_after = stop_after
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.functions.addresses import request_path
+from reelstar.operators.joins import screened
 from reelstar.operators.pruning import time_literal
 from reelstar.sources.landing import Feed
 from reelstar.sources.payloads import HTTP_OK, HTTP_THROTTLED, REQUEST, Payload
@@ -132,7 +133,7 @@ class RecordedService:
         return self.recording.listing.select(*REQUEST).join(runs, "run_ts", "left_semi").distinct()
 
     def answer(self, payload: Payload, requests: DataFrame) -> DataFrame:
-        bodies = payload.answers(self.recording.responses(payload), "body")
+        bodies = payload.answers(screened(self.recording.responses(payload), requests, *REQUEST), "body")
         answered = requests.join(bodies, list(REQUEST), "left").withColumns(
             {"fetched_ts": time_literal(utc_now()), "status": F.when(F.isnotnull("body"), HTTP_OK)}
         )

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from reelstar.folders import Location, isolated_commit
 from reelstar.operators.keys import missing_from
+from reelstar.operators.pruning import restrict
 from reelstar.scratch import Scratch
 from reelstar.sources.landing import TableFolder
 from reelstar.sources.revisions import newest_partitions, partition_folders, partition_value
@@ -35,10 +35,18 @@ class Warehouse(Readable, Protocol):
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, taking the table's columns from them by name."""
 
+    def delete(self, table: Table, rows: DataFrame) -> None:
+        """Take out the given stored rows, by key. Loads do this only to their own records, never to the star."""
+
 
 class Rewritable(Warehouse, Protocol):
-    def replace(self, table: Table, rows: DataFrame) -> list[str]:
-        """Put ``rows`` in place of the table, or of just their partitions, and name those partitions."""
+    def replace(self, table: Table, rows: DataFrame, cleared: Collection[str] = ()) -> list[str]:
+        """Put ``rows`` in place of the table, or of their partitions and those ``cleared``, and name these."""
+
+
+def partitions_of(table: Table, rows: DataFrame) -> list[str]:
+    """The values of the table's partition column that occur in ``rows``."""
+    return [str(value) for (value,) in rows.select(table.partition).distinct().collect()]
 
 
 def append_missing(warehouse: Warehouse, table: Table, rows: DataFrame, scope: Column | None = None) -> None:
@@ -102,8 +110,15 @@ class CatalogWarehouse:
             rows.sparkSession.catalog.refreshTable(self.name(table))
             table.arrange(rows).select(*partition_last).write.insertInto(self.name(table))
 
-    def replace(self, table: Table, rows: DataFrame) -> list[str]:
-        write = partial(table.arrange(rows).write.parquet, partitionBy=table.partition)
+    def delete(self, table: Table, rows: DataFrame) -> None:
+        _delete_by_rewriting(self, table, rows)
+
+    def replace(self, table: Table, rows: DataFrame, cleared: Collection[str] = ()) -> list[str]:
+        def write(path: str) -> None:
+            table.arrange(rows).write.parquet(path, partitionBy=table.partition)
+            for value in cleared:
+                Location(self.spark, f"{path}/{table.partition}={value}").make_folder()
+
         with self._changing(table):
             return self._point_at(table, [self._files.revisions(table).add(write)])
 
@@ -181,8 +196,11 @@ class WarehouseCopy:
     def append(self, table: Table, rows: DataFrame) -> None:
         self.changes.append(table, rows)
 
-    def replace(self, table: Table, rows: DataFrame) -> list[str]:
-        partitions = self.changes.replace(table, rows)
+    def delete(self, table: Table, rows: DataFrame) -> None:
+        _delete_by_rewriting(self, table, rows)
+
+    def replace(self, table: Table, rows: DataFrame, cleared: Collection[str] = ()) -> list[str]:
+        partitions = self.changes.replace(table, rows, cleared)
         self._replaced.setdefault(table, set()).update(partitions)
         return partitions
 
@@ -198,6 +216,16 @@ def copy_of(original: Readable) -> WarehouseCopy:
     return WarehouseCopy(original, scratch_warehouse(original.spark))
 
 
+def _delete_by_rewriting(warehouse: Rewritable, table: Table, rows: DataFrame) -> None:
+    """Rewrite the partitions that hold any of ``rows``, or the table if it has none, without these rows."""
+    if rows.isEmpty():
+        return
+    stored, cleared = warehouse.read(table), []
+    if table.partition:
+        stored, cleared = restrict(stored, rows, table.partition), partitions_of(table, rows)
+    warehouse.replace(table, missing_from(stored, rows, table.key), cleared)
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

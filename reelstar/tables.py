@@ -91,8 +91,14 @@ AUDIT = Table(
     "run_ts timestamp_ntz, table_name string, rows_staged bigint, rows_inserted bigint",
     key=("run_ts", "table_name"),
 )
-# What a load set out to insert, noted before its first append and copied to the audit after its last.
-INTENTS = Table("load_intents", AUDIT.ddl, AUDIT.key)
+# What each attempt at a load saw and set out to insert, with one of its new keys, noted before its first append.
+# ``rows_cancelled`` takes back what the attempt before it planned and did not append.
+ATTEMPTS = Table(
+    "load_attempts",
+    "attempt int, run_ts timestamp_ntz, table_name string, responses bigint, rows_staged bigint, "
+    "rows_planned bigint, rows_cancelled bigint, id_pelicula bigint, id_director bigint, id_tiempo date",
+    key=("attempt", *AUDIT.key),
+)
 
 # Longest text, in code points, that a warehouse column accepts.
 MAX_TEXT_LENGTH = 255
