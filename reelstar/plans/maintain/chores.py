@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelstar.operators.keys import union_all
 from reelstar.plans.extract.documents import person_documents
 from reelstar.plans.extract.enrichment import enriched_entries
 from reelstar.plans.extract.star import first_offers
@@ -23,11 +27,15 @@ def repair_keys(_feed: Feed, warehouse: Rewritable) -> None:
         keep_one_row_per_key(table, warehouse)
 
 
-def repair_links(feed: Feed, warehouse: Rewritable) -> None:
+def repair_links(feed: Feed, warehouse: Rewritable) -> DataFrame:
+    """Add the dimension rows that the feed knows, and count the keys in each dimension that it does not."""
+    unknown = []
     with Scratch(warehouse.spark, "links") as scratch:
         enriched = scratch.stage(enriched_entries(feed), "enriched")
         for dimension in DIMENSIONS:
-            add_missing_members(dimension, warehouse, first_offers(dimension, enriched, feed.runs))
+            lacking = add_missing_members(dimension, warehouse, first_offers(dimension, enriched, feed.runs))
+            unknown.append(lacking.agg(F.lit(dimension.name).alias("table_name"), F.count("*").alias("unknown_keys")))
+    return union_all(unknown)
 
 
 def update_summary(feed: Feed, warehouse: Rewritable) -> None:

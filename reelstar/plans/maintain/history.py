@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from reelstar.operators.keys import first_per_key, missing_from, union_all
 from reelstar.operators.pruning import Span, time_literal
 from reelstar.scratch import Scratch
-from reelstar.sources.warehouse import Rewritable
+from reelstar.sources.warehouse import Rewritable, partitions_of
 from reelstar.tables import MOVIES, Table
 
 HISTORY = Table(
     "movie_history",
     f"id_pelicula bigint, version_no int, {MOVIES.values_ddl}, "
-    "valid_from timestamp_ntz, valid_to timestamp_ntz",
+    "valid_from timestamp_ntz, valid_to timestamp_ntz, closed_on date",
     key=("id_pelicula", "version_no"),
+    partition="closed_on",
 )
+# Versions lie in the folder of the day on which they were closed, and open ones in that of this day.
+STILL_OPEN = date.max
 # The runs that the history already reflects.
 HISTORY_RUNS = Table("movie_history_runs", "run_ts timestamp_ntz", key=("run_ts",))
 
@@ -39,8 +42,7 @@ def history_before(history: DataFrame, moment: datetime) -> DataFrame:
 def with_sightings(history: DataFrame, seen: DataFrame) -> DataFrame:
     """The history after later sightings, each of which starts a version if its values are new.
 
-    Closed versions pass through unshuffled. A movie's window holds its open version and at most
-    one row per run.
+    A movie's window holds its open version and at most one row per run.
     """
     in_time = Window.partitionBy("id_pelicula").orderBy("valid_from")
     values = F.struct(*MOVIES.values)
@@ -53,12 +55,14 @@ def with_sightings(history: DataFrame, seen: DataFrame) -> DataFrame:
             "valid_to": F.lead("valid_from").over(in_time),
         }
     )
-    return history.where("valid_to IS NOT NULL").unionByName(numbered.select(*HISTORY.columns))
+    extended = history.where("valid_to IS NOT NULL").unionByName(numbered.select(*HISTORY.columns))
+    return extended.withColumn("closed_on", F.coalesce(F.col("valid_to").cast("date"), time_literal(STILL_OPEN)))
 
 
 def extend_history(enriched: DataFrame, warehouse: Rewritable) -> None:
     """Add the runs of ``enriched`` that the stored history lacks.
 
+    Versions that were closed before the day of the first new run are neither read nor rewritten.
     For a run that landed late, the history is wound back to it and the later runs are applied
     again, so ``enriched`` must then hold those too.
     """
@@ -74,6 +78,7 @@ def extend_history(enriched: DataFrame, warehouse: Rewritable) -> None:
         from_then = F.col("run_ts") >= time_literal(since)
         if not missing_from(recorded.where(from_then), seen, HISTORY_RUNS.key).isEmpty():
             raise ValueError(f"Run {since} is older than the history's newest; give all runs from then on.")
-        earlier = history_before(warehouse.read(HISTORY), since)
-        warehouse.replace(HISTORY, with_sightings(earlier, seen.where(from_then)))
+        recent = warehouse.read(HISTORY).where(F.col("closed_on") >= time_literal(since.date()))
+        extended = with_sightings(history_before(recent, since), seen.where(from_then))
+        warehouse.replace(HISTORY, extended, cleared=partitions_of(HISTORY, recent))
         warehouse.append(HISTORY_RUNS, new_runs)

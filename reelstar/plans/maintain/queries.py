@@ -48,7 +48,7 @@ def movie_history(spark: SparkSession, data_dir: str) -> DataFrame:
     newest = Span.of(enriched, "run_ts").last
     extend_history(enriched.where(~Span.at(newest).covers("run_ts")), warehouse)
     extend_history(enriched, warehouse)
-    return warehouse.read(HISTORY)
+    return warehouse.read(HISTORY).drop(HISTORY.partition)
 
 
 def restate_daily_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def repair_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_missing_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the dimension rows that stored facts lack, from the feed where it knows them, and return these rows."""
+    """Add the dates that stored facts lack, and the movies and directors that the feed knows; return these rows."""
     folder = TableFolder(spark, data_dir)
     warehouse = copy_of(folder)
     repair_links(folder.feed(), warehouse)

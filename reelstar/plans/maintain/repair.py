@@ -50,12 +50,14 @@ def _set_aside(table: Table, dropped: DataFrame, warehouse: Rewritable) -> None:
     warehouse.append(aside, aside.conform(dropped).subtract(warehouse.read(aside)))
 
 
-def add_missing_members(dimension: Table, warehouse: Warehouse, known: DataFrame) -> None:
-    """Append a row for each key that facts use and ``dimension`` lacks, so that no join loses a fact.
+def add_missing_members(dimension: Table, warehouse: Warehouse, known: DataFrame) -> DataFrame:
+    """Append a row for each key that facts use and ``dimension`` lacks, and return the keys still lacking.
 
-    The row comes from ``known``, which has one row per key, where that has it. Otherwise a date is
-    spelled out from its key, and a movie or director gets a row of nulls for a refresh to fill.
+    A date is spelled out from its key. A movie or director comes from ``known``, which has one row per key. Where
+    that has none, nothing is stored: loads only insert, so a placeholder would keep the real row out for good.
     """
     used = warehouse.read(FACTS).select(*dimension.key).distinct()
-    members = missing_from(used, warehouse.read(dimension), dimension.key).join(known, list(dimension.key), "left")
-    warehouse.append(dimension, members.withColumns(date_parts()) if dimension is DATES else members)
+    lacking = missing_from(used, warehouse.read(dimension), dimension.key)
+    members = lacking.withColumns(date_parts()) if dimension is DATES else lacking.join(known, list(dimension.key))
+    warehouse.append(dimension, members)
+    return missing_from(used, warehouse.read(dimension), dimension.key)

@@ -8,4 +8,4 @@ FROM warehouse_integrity m
 LEFT JOIN first_offers o
     ON o.table_name = m.table_name
     AND coalesce(o.id_pelicula, o.id_director) = coalesce(m.id_pelicula, m.id_director)
-WHERE finding = 'missing_key'
+WHERE finding = 'missing_key' AND (m.table_name = 'dim_tiempo' OR o.table_name IS NOT NULL)

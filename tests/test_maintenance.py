@@ -5,6 +5,8 @@ from datetime import date
 import pytest
 
 from reelstar.plans.extract.documents import listed_entries, listing_pages, movie_documents
+from reelstar.plans.load.incremental import load_runs
+from reelstar.plans.maintain.chores import repair_links
 from reelstar.plans.maintain.dimensions import fill_directors, merge_movies
 from reelstar.plans.maintain.facts import move_facts, restate_days, stand_in_details
 from reelstar.plans.maintain.history import HISTORY, extend_history, sightings, with_sightings
@@ -137,10 +139,11 @@ def test_a_repair_keeps_the_most_complete_row_and_sets_the_rest_aside(spark, war
 def test_missing_dimension_rows_are_added_once(spark, warehouse):
     warehouse.append(FACTS, frame(spark, FACTS, [(1, 7, day(1)), (1, 8, day(1)), (1, 9, day(1)), (2, 9, day(1))]))
     warehouse.append(DIRECTORS, frame(spark, DIRECTORS, [(7, "Stored")]))
+    known = frame(spark, DIRECTORS, [(6, "Idle"), (7, "Fed"), (8, "Fed")])
     for _ in range(2):
-        add_missing_members(DIRECTORS, warehouse, frame(spark, DIRECTORS, [(6, "Idle"), (7, "Fed"), (8, "Fed")]))
+        assert rows(add_missing_members(DIRECTORS, warehouse, known)) == [(9,)]
     add_missing_members(DATES, warehouse, frame(spark, DATES, []))
-    assert rows(warehouse.read(DIRECTORS), "id_director", "nombre") == [(7, "Stored"), (8, "Fed"), (9, None)]
+    assert rows(warehouse.read(DIRECTORS), "id_director", "nombre") == [(7, "Stored"), (8, "Fed")]
     assert rows(warehouse.read(DATES)) == [(day(1), 2024, 1, 1)]
 
 
@@ -163,3 +166,24 @@ def test_a_refresh_rewrites_only_changed_months_and_equals_a_fresh_summary(spark
     assert summary == rows(summarise_months(warehouse.read(FACTS)))
     assert summary[0] == (1, day(1), 3, 12.0, 31.0, 31, 5.0)
     assert files_of(warehouse, SUMMARY, "2024-02-01") == untouched != set()
+
+
+def test_a_repair_leaves_room_for_the_real_rows(spark, landing, warehouse):
+    warehouse.append(FACTS, frame(spark, FACTS, [(5, 9, day(1))]))
+    unknown = repair_links(landing.feed(), warehouse)
+    assert rows(unknown) == [("dim_directores", 1), ("dim_peliculas", 1), ("dim_tiempo", 0)]
+    landing.run(at(2), {5: 9})
+    load_runs(landing.feed(), warehouse)
+    assert rows(warehouse.read(MOVIES), "titulo") == [("Movie 5",)]
+    assert rows(warehouse.read(DIRECTORS), "nombre") == [("Person 9",)]
+
+
+def test_closed_versions_stay_untouched_unless_a_late_run_moves_them(spark, warehouse):
+    seen = [(at(1), 0, 1, "A"), (at(2), 0, 1, "B"), (at(4), 0, 1, "C"), (at(3), 0, 1, "C")]
+    extend_history(entries(spark, MOVIES, seen[:2]), warehouse)
+    untouched = files_of(warehouse, HISTORY, "2024-01-02")
+    extend_history(entries(spark, MOVIES, seen[2:3]), warehouse)
+    extend_history(entries(spark, MOVIES, seen[2:]), warehouse)
+    assert files_of(warehouse, HISTORY, "2024-01-02") == untouched != set()
+    for reader in (warehouse, TableFolder(spark, warehouse.root)):
+        assert rows(reader.read(HISTORY), "titulo", "valid_to") == [("A", at(2)), ("B", at(3)), ("C", None)]
