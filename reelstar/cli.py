@@ -10,13 +10,14 @@ import os
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from reelstar import plans
-from reelstar.operators.pruning import time_literal
+import reelstar.plans
+from reelstar.operators.pruning import Span, time_literal
 from reelstar.plans.fetch.crawl import fetch_run
 from reelstar.plans.load.daily import fetch_and_load
 from reelstar.plans.load.incremental import DEFAULT_LIMIT, RunRefused, load_runs, pending_runs
@@ -28,10 +29,10 @@ from reelstar.sources.jdbc import JdbcWarehouse
 from reelstar.sources.landing import TableFolder
 from reelstar.sources.service import HttpService, utc_now
 from reelstar.sources.warehouse import CatalogWarehouse, Warehouse
-from reelstar.streaming.jobs import WATCHERS
+from reelstar.streaming.jobs import WATCHERS, watch_failures
 from reelstar.streaming.running import catch_up, follow
 from reelstar.streaming.snapshots import load_as_landed
-from reelstar.tables import RUNS
+from reelstar.tables import AUDIT, REJECTS, RUNS, STAR
 
 # Secrets come from the environment, since command lines show up in process lists and job histories.
 API_KEY_VARIABLE = "REELSTAR_API_KEY"
@@ -50,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the ``queries`` modules of the batch plans and the streams, by name."""
-    batch = (package.name for package in pkgutil.iter_modules(plans.__path__, "reelstar.plans."))
+    batch = (package.name for package in pkgutil.iter_modules(reelstar.plans.__path__, "reelstar.plans."))
     modules = [importlib.import_module(f"{package}.queries") for package in (*batch, "reelstar.streaming")]
     return {
         name: function
@@ -60,19 +61,31 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def load_notice(warehouse: Warehouse, run_ts: datetime) -> str:
+    """What a loaded run inserted into each table, and how many of its entries were rejected for which reason."""
+    run = Span.at(run_ts)
+    inserted = dict(warehouse.read(AUDIT).where(run.covers("run_ts")).select("table_name", "rows_inserted").collect())
+    rejects = warehouse.read(REJECTS).where(run.days().covers("id_tiempo") & run.covers("run_ts"))
+    tables = ", ".join(f"{inserted[table.name]} into {table.name}" for table in STAR)
+    rejected = sorted(rejects.groupBy("reason").count().collect())
+    reasons = ", ".join(f"{count} for {reason}" for reason, count in rejected)
+    return f"Loaded run {run_ts}. Inserted: {tables}. Rejected: {reasons or 'none'}."
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fetch a new run and load it, retrying on failure. This is the daily job."""
+    warehouse = _warehouse(spark, options)
     run_ts = fetch_and_load(
         _service(options),
         TableFolder(spark, options.data_dir),
-        _warehouse(spark, options),
+        warehouse,
         options.run_ts,
         limit=options.limit,
         strict=options.strict,
         retries=options.retries,
         delay=options.retry_delay,
     )
-    print(f"Loaded run {run_ts}.")
+    print(load_notice(warehouse, run_ts))
 
 
 def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -83,7 +96,7 @@ def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load the landed runs that the warehouse's audit does not show yet."""
+    """Load the landed runs that are new, were stopped, or have had responses since their last load."""
     warehouse = _warehouse(spark, options)
     feed = pending_runs(TableFolder(spark, options.data_dir), warehouse)
     outcomes = load_runs(feed, warehouse, limited=not options.all_entries, strict=options.strict)
@@ -99,8 +112,12 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table in a Parquet warehouse current while responses land."""
-    job = WATCHERS[options.subject](TableFolder(spark, options.data_dir), _parquet_warehouse(spark, options))
-    _start(job, options)
+    watcher = WATCHERS[options.subject]
+    if options.max_lateness:
+        if watcher is not watch_failures:
+            raise SystemExit("--max-lateness applies only to failures.")
+        watcher = partial(watch_failures, max_lateness=options.max_lateness)
+    _start(watcher(TableFolder(spark, options.data_dir), _parquet_warehouse(spark, options)), options)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -111,9 +128,10 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
     """Revise a Parquet warehouse in place."""
     warehouse = _parquet_warehouse(spark, options)
-    landing = TableFolder(spark, options.data_dir)
-    runs = landing.read(RUNS).where(F.col("run_ts") >= time_literal(options.since))
-    CHORES[options.chore](landing.feed(runs), warehouse)
+    feed = TableFolder(spark, options.data_dir).feed().where(F.col("run_ts") >= time_literal(options.since))
+    findings = CHORES[options.chore](feed, warehouse)
+    if options.chore == "repair-links":
+        findings.show()
 
 
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -204,6 +222,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--retries", type=int, default=RETRIES)
     run.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="in seconds")
     watch.add_argument("subject", choices=WATCHERS)
+    watch.add_argument("--max-lateness", help="for failures: release the state of older windows, e.g. '7 days'")
     export.add_argument("--output", required=True, help="folder of the data set")
     maintain.add_argument("chore", choices=CHORES)
     maintain.add_argument("--since", type=_utc, default=datetime.min, help="read only the runs from this day on")

@@ -30,9 +30,11 @@ def watch_new_movies(landing: TableFolder, warehouse: CatalogWarehouse) -> DataS
     return announce_new_movies(landing.stream(RAW_LISTING), warehouse.read(MOVIES), path)
 
 
-def watch_failures(landing: TableFolder, warehouse: CatalogWarehouse) -> DataStreamWriter:
+def watch_failures(
+    landing: TableFolder, warehouse: CatalogWarehouse, max_lateness: str | None = None
+) -> DataStreamWriter:
     responses = all_responses({payload: landing.stream(payload.table) for payload in PAYLOADS})
-    return count_failures(responses, UpsertTable(warehouse, FETCH_WINDOWS))
+    return count_failures(responses, UpsertTable(warehouse, FETCH_WINDOWS), max_lateness=max_lateness)
 
 
 WATCHERS: dict[str, Callable[[TableFolder, CatalogWarehouse], DataStreamWriter]] = {

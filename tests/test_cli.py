@@ -5,7 +5,7 @@ import uuid
 import pytest
 
 from reelstar.cli import API_KEY_VARIABLE, main
-from reelstar.tables import RAW_DETAIL, RAW_LISTING, RAW_PERSON, RUNS
+from reelstar.tables import DIRECTORS, RAW_DETAIL, RAW_LISTING, RAW_PERSON, RUNS
 from tests.support import Landing, at, entry, rows
 
 
@@ -55,3 +55,11 @@ def test_fetching_needs_the_access_key(spark, tmp_path, monkeypatch):
 def test_a_database_is_never_rewritten(spark, tmp_path):
     with pytest.raises(SystemExit, match="only ever appended to"):
         main(["maintain", "repair-keys", "--data-dir", str(tmp_path), "--warehouse", "jdbc:derby:memory:unused"])
+
+
+def test_directors_are_filled_from_unfinished_runs_too(spark, landing, schema):
+    landing.add(DIRECTORS, (7, "Person 7", None, "N/A"))
+    landing.finish(at(1))
+    landing.person(at(2), 7)
+    main(["maintain", "fill-directors", "--data-dir", landing.flush().root, "--schema", schema])
+    assert rows(spark.table(f"{schema}.dim_directores"), "nacionalidad") == [("France",)]
