@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 256
-SCREEN_WORDS = 1 << 21
 
 
 def with_group_totals(
@@ -26,19 +25,6 @@ def with_group_totals(
     return salted.join(wholes, [key, "salt"]).drop("salt")
 
 
-def screened(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Every row whose key is in ``wanted``, and few others, without shuffling ``rows``.
-
-    Put it before an exact join of wide rows. The wanted keys are hashed into a bitmap of at most
-    ``SCREEN_WORDS`` words, so the broadcast is bounded. As the bitmap fills, more rows pass.
-    """
-    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(SCREEN_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(key), F.lit(64)).cast("int"))
-    bitmap = wanted.groupBy(word.alias("screen_word")).agg(F.bit_or(bit).alias("screen_bits"))
-    is_set = (word == F.col("screen_word")) & (bit.bitwiseAND(F.col("screen_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
-
-
 def one_row_per_key(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """One whole row of ``docs`` for each value of the struct ``key`` in the single column of ``wanted``.
 

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from reelstar.llm.components import star_components
-from reelstar.llm.groups import one_row_per_key, screened
+from reelstar.llm.groups import one_row_per_key
 from reelstar.llm.minhash import SIGNATURE_TYPE, MinHash
 from reelstar.llm.texts import list_array, text_bytes
-from reelstar.operators.joins import lookup
+from reelstar.operators.joins import lookup, screened
 from reelstar.scratch import Scratch, stage
 
 _SKETCH = pa.struct([("size", pa.int64()), ("digest", pa.binary()), ("signature", pa.binary())])
