@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex, pre_tokenizers
 
-from reelstar.llm.texts import SLICE_BYTES, list_array, slices, text_bytes, text_lists
-from reelstar.llm.word_cache import SPLIT_PATTERN, WordCache, cut
+from reelstar.llm.texts import SLICE_BYTES, list_array, slices, text_bytes
+from reelstar.llm.words import SPLIT_PATTERN, encode_by_word
 
 # Visible ASCII stands for itself. Every other byte b is written as U+0100 + b, which nothing treats as space.
 _CHARACTERS = [byte if 0x21 <= byte <= 0x7E else 0x100 + byte for byte in range(256)]
@@ -70,10 +70,9 @@ def encode(docs: DataFrame, model: bytes, *, text_column: str = "text", output:
 
     @F.arrow_udf("array<int>")
     def bpe_ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache = WordCache(_Codec(shared.value).encode_words)
-        for texts in text_lists(columns):
-            packed = cache.encode(texts)
-            yield list_array(np.frombuffer(b"".join(packed), np.int32), (len(ids) // 4 for ids in packed))
+        codec = _Codec(shared.value)
+        for column in columns:
+            yield from encode_by_word(column, codec.encode_words)
 
     # Spark never copies a call marked as non-deterministic, so a text is encoded once however its ids are used.
     return docs.withColumn(output, bpe_ids.asNondeterministic()(text_bytes(text_column)))
@@ -108,14 +107,14 @@ class _Codec:
         self._ids = {piece: [number] for number, piece in enumerate(self._pieces)}
         self._split = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
 
-    def encode_words(self, words: list[str]) -> dict[str, bytes]:
+    def encode_words(self, words: list[str]) -> pa.ListArray:
         matches = [self._split(word) for word in words]
         pre_tokens = [_as_characters(match.encode()) for match, _ in chain.from_iterable(matches)]
         merged = self._processor.encode(pre_tokens, num_threads=1)
         # A pre-token that is in the vocabulary is that one token, even where no order of merges leads to it.
         ids = list(map(self._ids.get, pre_tokens, merged))
         word_ends = np.cumsum(list(map(len, ids)))[np.cumsum(list(map(len, matches))) - 1]
-        return dict(zip(words, cut(np.fromiter(chain.from_iterable(ids), np.int32), word_ends)))
+        return list_array(np.fromiter(chain.from_iterable(ids), np.int32), np.diff(word_ends, prepend=0))
 
     def token_bytes(self) -> pa.Array:
         """The bytes of each id by the inverse of the byte mapping; null for ids that are no token."""

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from reelstar.llm.files import in_file_order, new_folder, open_file, published, read_ranges
-from reelstar.llm.texts import text_bytes, text_slices
+from reelstar.llm.texts import text_bytes
 from reelstar.llm.token_index import ENTRY, IndexPart, index_bytes
 from reelstar.llm.tokenizer_files import largest_id, text_encoder
 from reelstar.scratch import Scratch
@@ -127,21 +127,20 @@ def write_token_store(
 
 def _write_shards(ordered: DataFrame, folder: str, definition: str, dtype: str, end_id: int) -> DataFrame:
     shared = ordered.sparkSession.sparkContext.broadcast(definition)
-    end = np.array([end_id], dtype).tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encode, shard, written = text_encoder(shared.value, dtype), TaskContext.get().partitionId(), 0
+        encode, shard, written = text_encoder(shared.value), TaskContext.get().partitionId(), 0
         with published(_shard_file(folder, shard)) as file:
             for batch in chain([first], batches):
-                sizes = np.empty(len(batch), np.int64)
-                for rows, texts in text_slices(batch["text"]):
-                    packed = encode(texts)
-                    file.write(end.join(packed) + end)
-                    sizes[rows] = [len(ids) // len(end) + 1 for ids in packed]
+                lengths = []
+                for ids in encode(batch["text"]):
+                    lengths.append(ids.value_lengths().to_numpy())
+                    file.write(np.insert(ids.flatten().to_numpy().astype(dtype), np.cumsum(lengths[-1]), end_id))
+                sizes = np.concatenate(lengths, dtype=np.int64) + 1
                 place = {"shard": np.full(len(batch), shard), "shard_start": written + np.cumsum(sizes) - sizes}
                 yield pa.record_batch({**{name: batch[name] for name in _HASHES}, **place, "n_tokens": sizes})
                 written += sizes.sum()

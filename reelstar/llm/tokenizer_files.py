@@ -1,47 +1,50 @@
-"""Turn texts into packed ids with a tokenizer in the JSON format of the tokenizers library."""
+"""Turn texts into ids with a tokenizer in the JSON format of the tokenizers library."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from itertools import batched, chain
+from collections.abc import Callable, Iterator
+from itertools import chain, pairwise
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from reelstar.llm.word_cache import WHITE_SPACE, WordCache, cut
+from reelstar.llm.texts import text_lists
+from reelstar.llm.words import IDS, STOPS, WHITE_SPACE, encode_by_word
 
 _WORDS_PER_CALL = 64
 
 
-def text_encoder(definition: str, dtype: str) -> Callable[[Sequence[str]], list[bytes]]:
-    """A function from texts to their ids as bytes of ``dtype``, with no token added, padded or cut off.
+def text_encoder(definition: str) -> Callable[[pa.Array], Iterator[pa.ListArray]]:
+    """A function from a ``text_bytes`` column to its rows' ids in batches, with no token added, padded or cut off.
 
-    Plain byte-level BPE is given each distinct word only once, which yields the same ids several times as fast.
-    Any other tokenizer is given whole texts.
+    Plain byte-level BPE is given each distinct word of a batch only once, which yields the same ids several times
+    as fast. Any other tokenizer is given whole texts.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_padding()
     tokenizer.no_truncation()
 
-    def ids_of(texts: Sequence[str]) -> list[list[int]]:
+    def ids_of(texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode_texts(texts: Sequence[str]) -> list[bytes]:
-        return [np.array(ids, dtype).tobytes() for ids in ids_of(texts)]
-
     if not _is_plain_byte_level(tokenizer):
-        return encode_texts
+        return lambda column: (pa.array(ids_of(texts), IDS) for texts in text_lists([column]))
     widths = _bytes_per_token(tokenizer)
 
-    def encode_words(words: list[str]) -> dict[str, bytes]:
-        # Words from inside a text keep their bounds when joined, and a call costs far more than a word.
-        inner = [word for word in words if word[0] in WHITE_SPACE and word[-1] not in WHITE_SPACE]
-        outer = list(set(words).difference(inner))
-        ids = np.fromiter(chain.from_iterable(ids_of(list(map("".join, batched(inner, _WORDS_PER_CALL))))), dtype)
-        ends = np.searchsorted(np.cumsum(widths[ids]), np.cumsum([len(word.encode()) for word in inner]), "right")
-        return dict(zip(inner + outer, cut(ids, ends) + encode_texts(outer)))
+    def encode_words(words: list[str]) -> pa.ListArray:
+        # A call costs far more than a word, so words are joined wherever a text could have been cut between them.
+        starts = [
+            at
+            for at, word in enumerate(words)
+            if at % _WORDS_PER_CALL == 0 or word[0] not in WHITE_SPACE or words[at - 1][-1] in WHITE_SPACE
+        ]
+        joined = ["".join(words[start:stop]) for start, stop in pairwise([*starts, len(words)])]
+        ids = np.fromiter(chain.from_iterable(ids_of(joined)), np.int32)
+        word_bounds = np.cumsum([0, *map(len, map(str.encode, words))])
+        return pa.ListArray.from_arrays(np.cumsum(widths[ids]).searchsorted(word_bounds, "right"), ids)
 
-    return WordCache(encode_words).encode
+    return lambda column: encode_by_word(column, encode_words)
 
 
 def largest_id(definition: str) -> int:
@@ -60,7 +63,7 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(model.token_to_id(character) is not None for character in splitter.alphabet())
         and not any(
-            token.lstrip or token.rstrip or set(token.content) & set(WHITE_SPACE)
+            token.lstrip or token.rstrip or token.single_word or set(token.content) & set(WHITE_SPACE + STOPS)
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )

@@ -1,12 +1,12 @@
-import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelstar.llm import bpe, word_cache
+from reelstar.llm import bpe, words
 from reelstar.llm.queries import bpe_round_trip
-from reelstar.llm.word_cache import SPLIT_PATTERN, WHITE_SPACE, WordCache
+from reelstar.llm.words import SPLIT_PATTERN, WHITE_SPACE, encode_by_word
 from tests.llm.plain import AWKWARD_TEXTS, documents, prose, sha256
 from tests.support import executed_plan, frame, rows
 
@@ -18,8 +18,8 @@ def by_tiktoken(ranks):
 
 
 def in_one_task(model):
-    cache = WordCache(bpe._Codec(model).encode_words)
-    return lambda text: np.frombuffer(cache.encode([text])[0], np.int32).tolist()
+    codec = bpe._Codec(model)
+    return lambda texts: pa.chunked_array(encode_by_word(pa.array(texts, pa.binary()), codec.encode_words)).to_pylist()
 
 
 @pytest.fixture(scope="module")
@@ -34,26 +34,27 @@ def model(ranks):
 
 def test_any_text_is_encoded_as_tiktoken_would(ranks, model):
     ours, theirs = in_one_task(model), by_tiktoken(ranks)
+    characters = st.sampled_from(WHITE_SPACE + "\x1c") | st.sampled_from("  'stre1.,") | st.characters(codec="utf-8")
 
     @settings(deadline=None, max_examples=400)
-    @given(st.text(st.sampled_from(WHITE_SPACE + "\x1c") | st.sampled_from("  'stre1.") | st.characters(codec="utf-8")))
-    def check(text):
-        assert ours(text) == theirs(text)
+    @given(st.lists(st.lists(characters, max_size=30).map("".join), min_size=1, max_size=4))
+    def check(texts):
+        assert ours(texts) == list(map(theirs, texts))
 
     check()
 
 
-def test_windows_and_a_full_cache_change_nothing(ranks, model, monkeypatch):
-    monkeypatch.setattr(word_cache, "WINDOW", 7)
-    monkeypatch.setattr(word_cache, "CACHE_BYTES", 500)
-    text = "  \n".join(filter(None, AWKWARD_TEXTS))
-    assert in_one_task(model)(text) == by_tiktoken(ranks)(text)
+@pytest.mark.parametrize("batch_bytes", [1, 40, 1 << 20])
+def test_the_batch_size_changes_nothing(ranks, model, monkeypatch, batch_bytes):
+    monkeypatch.setattr(words, "BATCH_BYTES", batch_bytes)
+    texts = [*AWKWARD_TEXTS[1:], *(f"a{space} \n  b{space}\n\n" for space in WHITE_SPACE)]
+    assert in_one_task(model)(texts) == list(map(by_tiktoken(ranks), texts))
 
 
 def test_gaps_in_the_ranks_and_tokens_that_no_merge_reaches():
     ranks = SINGLE_BYTES | {b"aa": 256, b"xyz": 300}
     text = "xyz,xyzw aaa"
-    assert in_one_task(bpe.sentencepiece_model(ranks))(text) == by_tiktoken(ranks)(text)
+    assert in_one_task(bpe.sentencepiece_model(ranks))([text]) == [by_tiktoken(ranks)(text)]
     with pytest.raises(ValueError, match="256 bytes"):
         bpe.sentencepiece_model({b"a": 0})
 

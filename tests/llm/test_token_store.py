@@ -12,7 +12,7 @@ from reelstar.llm.queries import stored_tokens
 from reelstar.llm.token_index import ENTRY, IndexPart, index_bytes
 from reelstar.llm.token_store import TokenStore, write_token_store
 from reelstar.llm.tokenizer_files import text_encoder
-from reelstar.llm.word_cache import WHITE_SPACE
+from reelstar.llm.words import WHITE_SPACE
 from tests.llm.plain import AWKWARD_TEXTS, documents, prose
 from tests.support import frame, in_order, rows
 
@@ -61,14 +61,14 @@ def test_a_key_costs_two_small_reads_and_strangers_are_turned_away():
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_any_text_gets_the_ids_that_the_library_gives_it_whole(tokenizer_dir, name):
-    encode = text_encoder((tokenizer_dir / name).read_text(), "<u2")
+    encode = text_encoder((tokenizer_dir / name).read_text())
     library = Tokenizer.from_file(str(tokenizer_dir / name))
-    pieces = st.sampled_from([*WHITE_SPACE, "\x1c"]) | st.sampled_from([*"  'stre1.", "<|endoftext|>"]) | st.text()
+    pieces = st.sampled_from([*WHITE_SPACE, "\x1c"]) | st.sampled_from([*"  'stre1.,", "<|endoftext|>"]) | st.text()
 
     @hypothesis.settings(deadline=None, max_examples=300)
     @hypothesis.given(st.lists(st.lists(pieces).map("".join), max_size=3))
     def check(texts):
-        found = [np.frombuffer(ids, "<u2").tolist() for ids in encode(texts)]
+        found = [ids.as_py() for batch in encode(pa.array(texts, pa.binary())) for ids in batch]
         assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
     check()
