@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import base64
 import struct
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -70,9 +71,7 @@ def encode(docs: DataFrame, model: bytes, *, text_column: str = "text", output:
 
     @F.arrow_udf("array<int>")
     def bpe_ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _Codec(shared.value)
-        for column in columns:
-            yield from encode_by_word(column, codec.encode_words)
+        yield from _Codec(shared.value).encode(columns)
 
     # Spark never copies a call marked as non-deterministic, so a text is encoded once however its ids are used.
     return docs.withColumn(output, bpe_ids.asNondeterministic()(text_bytes(text_column)))
@@ -87,19 +86,24 @@ def decode(docs: DataFrame, model: bytes, *, ids_column: str = "token_ids", outp
 
     @F.arrow_udf("binary")
     def bpe_bytes(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = _Codec(shared.value).token_bytes()
-        unknown = len(tokens) - 1
-        for column in columns:
-            lengths = column.value_lengths().fill_null(0).to_numpy()
-            for rows in slices(lengths, SLICE_BYTES):
-                ids = column[rows].flatten().fill_null(unknown).to_numpy()
-                found = tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-                joined = pc.binary_join(list_array(found, lengths[rows]), b"")
-                yield pc.if_else(column[rows].is_null(), None, joined)
+        yield from map(_Codec(shared.value).decode, columns)
 
     return docs.withColumn(output, bpe_bytes(F.col(ids_column)))
 
 
+def encode_and_decode(docs: DataFrame, model: bytes, *, text_column: str = "text", output: str = "bpe") -> DataFrame:
+    """``encode`` and then ``decode`` in one Python worker: the struct ``output`` has ``token_ids`` and ``decoded``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def bpe_round_trip(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _Codec(shared.value)
+        for ids in codec.encode(columns):
+            yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["token_ids", "decoded"])
+
+    return docs.withColumn(output, bpe_round_trip.asNondeterministic()(text_bytes(text_column)))
+
+
 class _Codec:
     def __init__(self, model: bytes):
         self._processor = SentencePieceProcessor(model_proto=model)
@@ -107,7 +111,18 @@ class _Codec:
         self._ids = {piece: [number] for number, piece in enumerate(self._pieces)}
         self._split = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
 
-    def encode_words(self, words: list[str]) -> pa.ListArray:
+    def encode(self, columns: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
+        return chain.from_iterable(encode_by_word(column, self._encode_words) for column in columns)
+
+    def decode(self, column: pa.ListArray) -> pa.Array:
+        unknown, lengths, texts = len(self._tokens) - 1, column.value_lengths().fill_null(0).to_numpy(), []
+        for rows in slices(lengths, SLICE_BYTES):
+            ids = column[rows].flatten().fill_null(unknown).to_numpy()
+            tokens = self._tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+            texts.append(pc.binary_join(list_array(tokens, lengths[rows]), b""))
+        return pc.if_else(column.is_null(), None, pa.chunked_array(texts, pa.binary()).combine_chunks())
+
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
         matches = [self._split(word) for word in words]
         pre_tokens = [_as_characters(match.encode()) for match, _ in chain.from_iterable(matches)]
         merged = self._processor.encode(pre_tokens, num_threads=1)
@@ -116,7 +131,8 @@ class _Codec:
         word_ends = np.cumsum(list(map(len, ids)))[np.cumsum(list(map(len, matches))) - 1]
         return list_array(np.fromiter(chain.from_iterable(ids), np.int32), np.diff(word_ends, prepend=0))
 
-    def token_bytes(self) -> pa.Array:
+    @cached_property
+    def _tokens(self) -> pa.Array:
         """The bytes of each id by the inverse of the byte mapping; null for ids that are no token."""
         return pa.array([None if piece.startswith(_RESERVED) else _as_bytes(piece) for piece in self._pieces])
 

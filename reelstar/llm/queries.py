@@ -126,7 +126,8 @@ def corpus_mix(docs: DataFrame) -> Mix:
 def encoded_and_decoded(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's ``token_ids`` in the multilingual vocabulary, with digests by which to verify them."""
     model = bpe.sentencepiece_model(bpe.read_ranks(_tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir)))
-    return bpe.decode(bpe.encode(docs.select("doc_id", "text"), model), model).select(
+    coded = bpe.encode_and_decode(docs, model).select("doc_id", "bpe.*")
+    return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from reelstar.llm import bpe, words
 from reelstar.llm.queries import bpe_round_trip
-from reelstar.llm.words import SPLIT_PATTERN, WHITE_SPACE, encode_by_word
+from reelstar.llm.words import SPLIT_PATTERN, WHITE_SPACE
 from tests.llm.plain import AWKWARD_TEXTS, documents, prose, sha256
 from tests.support import executed_plan, frame, rows
 
@@ -19,7 +19,7 @@ def by_tiktoken(ranks):
 
 def in_one_task(model):
     codec = bpe._Codec(model)
-    return lambda texts: pa.chunked_array(encode_by_word(pa.array(texts, pa.binary()), codec.encode_words)).to_pylist()
+    return lambda texts: pa.chunked_array(codec.encode([pa.array(texts, pa.binary())])).to_pylist()
 
 
 @pytest.fixture(scope="module")
@@ -79,4 +79,4 @@ def test_the_sample_documents_are_encoded_once_and_not_shuffled(spark, sample_di
     encoded = [(number, encode(text), text) for number, text in sample("documents", "doc_id", "text")]
     assert rows(result) == [(n, len(ids), sha256(",".join(map(str, ids))), sha256(text)) for n, ids, text in encoded]
     plan = executed_plan(result)
-    assert plan.count("bpe_ids(") == 1 and "Exchange" not in plan
+    assert plan.count("bpe_round_trip(") == 1 and "Exchange" not in plan
