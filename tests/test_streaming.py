@@ -59,7 +59,7 @@ def test_pairs_appear_once_whichever_side_comes_first(landing, warehouse, checkp
     landing.add(RAW_DETAIL, early, late)
     pair_into(warehouse)
     expected = [(page[0], pos, detail[0]) for pos, detail in ((0, early), (1, alongside), (1, late), (4, early))]
-    assert rows(warehouse.read(PAIRS), *PAIRS.key) == expected
+    assert rows(warehouse.read(PAIRS), "listing_response_id", "pos", "detail_response_id") == expected
 
 
 def test_a_late_older_response_never_overwrites_a_newer_one(landing, warehouse, checkpoint):
