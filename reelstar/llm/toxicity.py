@@ -24,7 +24,6 @@ from reelstar.llm.texts import list_array, text_bytes, text_lists, text_slices
 from reelstar.scratch import Scratch
 
 NGRAMS = NgramHasher(sizes=(3, 4, 5, 6), bits=22)
-EXAMPLES_PER_TASK = 4_000
 # The G statistic that chance exceeds once in a thousand n-grams.
 LEAST_EVIDENCE = 10.83
 # Added to an n-gram's count in the smaller class, and in proportion to that in the larger.
@@ -71,10 +70,8 @@ def train_toxicity(
     )
     texts = docs.select(F.col(id_column).alias("id"), text_bytes(text_column).alias("text"))
     with Scratch(docs.sparkSession, "toxicity") as scratch:
-        sample = scratch.stage(known.orderBy(F.xxhash64("id"), "id").limit(max_examples), "sample")
-        tasks = max(1, math.ceil(sample.count() / EXAMPLES_PER_TASK))
-        labelled = texts.join(F.broadcast(sample), "id").select("label", "text")
-        examples = scratch.stage(labelled.repartition(tasks, "text").distinct(), "examples")
+        sample = known.orderBy(F.xxhash64("id"), "id").limit(max_examples)
+        examples = scratch.stage(texts.join(F.broadcast(sample), "id").select("label", "text").distinct(), "examples")
         toxic, clean = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
         counts = scratch.stage(_document_counts(examples), "counts")
         buckets, ratios = _log_count_ratios(counts, toxic, clean, max_features)
