@@ -114,18 +114,18 @@ def star(warehouse) -> dict[str, list[tuple]]:
     return {table.name: rows(warehouse.read(table)) for table in STAR}
 
 
-def database(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB, with the tables of ``data_dir`` as views."""
+def database(data_dir: str, *more_tables: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB, with the feed, the warehouse and any further tables of ``data_dir`` as views."""
     connection = duckdb.connect()
-    for table in ALL_TABLES:
-        path = Path(data_dir) / f"{table.name}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
+    for name in (*(table.name for table in ALL_TABLES), *more_tables):
+        path = Path(data_dir) / f"{name}.parquet"
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str, *more_tables: str) -> None:
     """Equal columns and rows. Floats may differ by the order in which they were summed."""
-    relation = database(data_dir).sql(statement)
+    relation = database(data_dir, *more_tables).sql(statement)
     assert result.columns == relation.columns
     found = sorted(zip(*result.toArrow().to_pydict().values()), key=_exact_values_first)
     expected = sorted(relation.fetchall(), key=_exact_values_first)
