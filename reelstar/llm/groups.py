@@ -18,13 +18,20 @@ def with_group_totals(
     ``key`` must not be null. A group is dealt into ``SALTS`` parts by ``spread_by``. Only the parts' totals
     meet in one task, and the rows are joined back part by part.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    salted = _salted(rows, spread_by)
     parts = salted.groupBy(key, "salt").agg(*(total(column).alias(name) for name, (total, column) in totals.items()))
     group = Window.partitionBy(key)
     wholes = parts.withColumns({name: total(name).over(group) for name, (total, _) in totals.items()})
     return salted.join(wholes, [key, "salt"]).drop("salt")
 
 
+def with_group_values(rows: DataFrame, key: str, spread_by: str, values: DataFrame) -> DataFrame:
+    """Add to every row its group's one row of ``values``, or nulls if there is none, in ``SALTS`` parts a group."""
+    salted = _salted(rows, spread_by)
+    parts = salted.select(key, "salt").distinct().join(values, key)
+    return salted.join(parts, [key, "salt"], "left").drop("salt")
+
+
 def one_row_per_key(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """One whole row of ``docs`` for each value of the struct ``key`` in the single column of ``wanted``.
 
@@ -36,3 +43,7 @@ def one_row_per_key(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFram
     hashed = packed.withColumn("tie_break", F.xxhash64(*fields))
     firsts = hashed.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("tie_break")))
     return firsts.where("place = 1").join(wanted.toDF("key").distinct(), "key", "left_semi").select("row.*")
+
+
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))

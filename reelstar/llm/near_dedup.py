@@ -1,10 +1,11 @@
 """Group near copies: MinHash bands propose, signatures screen, full shingle sets confirm, and stars connect.
 
-1. Texts with the same set are linked at once, and only the smallest id of each set goes on.
-2. Every member of a band's bucket is compared with the bucket's smallest id. That takes linear work and already
+1. Each distinct shingle set gets a number and goes on with one of its texts, however many documents have it.
+2. Every member of a band's bucket is compared with the bucket's first set. That takes linear work and already
    connects a large group of near copies.
 3. Where a bucket still spans several components, all members outside its largest component are compared with all
    others. So every pair that shares a bucket is either connected or has been tested, and no bucket is capped.
+4. The documents take the components of their sets, so copies never pass through the star steps.
 
 Comparisons run in tiles of bounded size, each of which returns no more links than a spanning forest has.
 """
@@ -21,13 +22,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from reelstar.llm.components import star_components
-from reelstar.llm.groups import one_row_per_key
+from reelstar.llm.groups import one_row_per_key, with_group_totals, with_group_values
 from reelstar.llm.minhash import SIGNATURE_TYPE, MinHash
 from reelstar.llm.texts import list_array, text_bytes
 from reelstar.operators.joins import lookup, screened
 from reelstar.scratch import Scratch, stage
 
 _SKETCH = pa.struct([("size", pa.int64()), ("digest", pa.binary()), ("signature", pa.binary())])
+# The columns that name one text, even where a document's id repeats.
+_TEXT = ("document", "text_hash")
 # A text counts as one row of a tile for every so many shingles, which bounds the tile's memory.
 _SHINGLES_PER_ROW = 4096
 
@@ -46,25 +49,26 @@ def find_near_duplicates(
     any of their texts, and get the same component. A row without an id is linked with nothing, has no component
     and is kept. No rows give no rows, and other columns are ignored. ``tile_side`` sizes tasks, not results.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), text_bytes(text_column).alias("text"))
+    texts = docs.select(F.col(id_column).cast("long").alias("document"), text_bytes(text_column).alias("text"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
     with Scratch(docs.sparkSession, "near_dedup") as scratch:
         sketches = scratch.stage(_sketches(texts, minhash), "sketches")
-        linkable = sketches.where("size > 0 AND id IS NOT NULL")
-        sets = scratch.stage(linkable.groupBy("digest", "size", "signature").agg(F.min("id").alias("id")), "sets")
+        linkable = sketches.where("size > 0 AND document IS NOT NULL")
+        sets = scratch.stage(_numbered_sets(linkable), "sets")
         members = scratch.stage(_shared_buckets(sets, minhash), "members")
         tiles = _Tiles(scratch.stage(_candidates(members, sets, texts), "candidates"), minhash, tile_side)
+        owners = scratch.stage(_owners(linkable, sets), "owners")
 
         first = star_components(tiles.links(_around_pivots(members)), scratch, "first")
         further = tiles.links(_across_components(members, first, scratch))
-        leaders = sets.select("digest", F.col("id").alias("leader"))
-        copies = lookup(linkable.select("id", "digest"), leaders, ["digest"]).select("id", "leader")
-        components = star_components(first.union(further).union(copies), scratch, "final")
-
-        labelled = sketches.join(components, "id", "left").select(
-            "id",
-            F.col("size").alias("n_shingles"),
-            F.coalesce("component", "id").alias("component_id"),
-            F.col("component").isNull().alias("kept"),
+        same_owner = with_group_totals(owners, "document", "id", least=(F.min, "id")).select("id", "least")
+        components = star_components(first.union(further).union(same_owner), scratch, "final")
+
+        labelled = lookup(sketches, _smallest_documents(owners, components), ["document"]).selectExpr(
+            "document AS id",
+            "size AS n_shingles",
+            "coalesce(smallest, document) AS component_id",
+            "coalesce(smallest = document, true) AS kept",
         )
         return stage(labelled, "near_duplicates")
 
@@ -91,7 +95,28 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
         sets = (minhash.shingles(text.as_py()) for text in column)
         return pa.array([(len(own), xxh3_128_digest(own), minhash.signature(own)) for own in sets], _SKETCH)
 
-    return texts.select("id", sketch("text").alias("sketch")).select("id", "sketch.*")
+    return texts.withColumn("sketch", sketch("text")).select(*_TEXT, "sketch.*")
+
+
+def _numbered_sets(sketches: DataFrame) -> DataFrame:
+    """One row per distinct set, naming one text that has it. Its ``id`` is arbitrary, so write it before use."""
+    sets = sketches.groupBy("digest", "size", "signature").agg(
+        F.min("document").alias("document"), F.min_by("text_hash", "document").alias("text_hash")
+    )
+    return sets.withColumn("id", F.monotonically_increasing_id())
+
+
+def _owners(sketches: DataFrame, sets: DataFrame) -> DataFrame:
+    """One row per ``document`` and ``id`` of a set that it has."""
+    owned = sketches.select("document", "digest").distinct()
+    return with_group_values(owned, "digest", "document", sets.select("digest", "id")).drop("digest")
+
+
+def _smallest_documents(owners: DataFrame, components: DataFrame) -> DataFrame:
+    """For each ``document``, the ``smallest`` one of its component."""
+    placed = with_group_values(owners, "id", "document", components)
+    rooted = placed.select("document", F.coalesce("component", "id").alias("component")).distinct()
+    return with_group_totals(rooted, "component", "document", smallest=(F.min, "document")).drop("component")
 
 
 def _shared_buckets(sets: DataFrame, minhash: MinHash) -> DataFrame:
@@ -105,10 +130,11 @@ def _shared_buckets(sets: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _candidates(members: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """The signature and texts of each id that shares a bucket. Few other texts are shuffled."""
+    """The signature and one text of each set that shares a bucket. Few other texts are shuffled."""
     ids = members.select("id").distinct()
-    gathered = screened(texts, ids, "id").groupBy("id").agg(F.collect_set("text").alias("texts"))
-    return screened(sets.select("id", "signature"), ids, "id").join(ids, "id", "left_semi").join(gathered, "id")
+    wanted = screened(sets, ids, "id").join(ids, "id", "left_semi")
+    picked = screened(texts, wanted, *_TEXT).distinct()
+    return wanted.join(picked, list(_TEXT)).select("id", "signature", "text")
 
 
 def _around_pivots(members: DataFrame) -> DataFrame:
@@ -146,7 +172,7 @@ class _Tiles:
         likely = signed.groupBy("tile").applyInArrow(
             lambda tile: _likely_partners(tile, minhash), "tile long, id long, component long, partners array<long>"
         )
-        with_texts = likely.join(self.candidates.select("id", "texts"), "id")
+        with_texts = likely.join(self.candidates.select("id", "text"), "id")
         return with_texts.groupBy("tile").applyInArrow(lambda tile: _confirmed(tile, minhash), "one long, other long")
 
     def _dealt(self, groups: DataFrame) -> DataFrame:
@@ -200,14 +226,14 @@ def _confirmed(tile: pa.Table, minhash: MinHash) -> pa.Table:
     components = tile["component"].to_numpy().copy()
 
     @cache
-    def sets(row: int) -> list[np.ndarray]:
-        return [minhash.shingles(text) for text in tile["texts"][row].as_py()]
+    def shingles(row: int) -> np.ndarray:
+        return minhash.shingles(tile["text"][row].as_py())
 
     links = []
     for row, partners in enumerate(tile["partners"].to_pylist()):
         for other in map(row_of.get, partners):
             ends = components[row], components[other]
-            if ends[0] != ends[1] and any(minhash.are_alike(one, two) for one in sets(row) for two in sets(other)):
+            if ends[0] != ends[1] and minhash.are_alike(shingles(row), shingles(other)):
                 links.append(ends)
                 components[components == ends[1]] = ends[0]
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["one", "other"])

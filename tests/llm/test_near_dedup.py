@@ -35,6 +35,16 @@ def test_crowded_buckets_chains_and_odd_rows_equal_brute_force(spark):
     assert rows(find_near_duplicates(documents(spark, given), tile_side=16)) == plain.near_duplicates(given)
 
 
+def test_an_id_that_holds_a_third_of_the_texts_is_linked_by_each_of_them(spark):
+    texts = [prose(n, 100) for n in range(300)]
+    near_copies = [(n, edited(text, 1, n)) for n, text in enumerate(texts)]
+    unrelated = [(n, prose(n, 100)) for n in range(1000, 1300)]
+    given = [*((500, text) for text in texts), (500, None), *near_copies, *unrelated]
+    found = rows(find_near_duplicates(documents(spark, given), tile_side=16))
+    assert found == plain.near_duplicates(given)
+    assert {component for number, _, component, _ in found if number <= 500} == {0}
+
+
 def test_dropping_leaves_one_whole_row_per_component(spark):
     text = prose(1, 100)
     kept = [(1, text), (3, None), (4, ""), (5, prose(2, 100)), (None, text)]
