@@ -51,6 +51,7 @@ def train_toxicity(
     max_examples: int = 50_000,
     max_features: int = 20_000,
     penalty: float = 1.0,
+    class_balance: float = 0.5,
 ) -> ToxicityModel:
     """Fit the classifier to the documents that ``labels`` marks with 1 (toxic) or 0.
 
@@ -58,6 +59,9 @@ def train_toxicity(
     bound lets the labels be broadcast, so the corpus is not shuffled. The ``max_features`` n-grams whose
     counts differ most surely between the classes enter the regression.
 
+    A toxic example weighs ``(clean / toxic) ** class_balance`` times as much as a clean one. At 0 the rarer
+    class tends to be overlooked; at 1 both classes weigh the same, at the price of more false alarms.
+
     Null ids and labels other than 0 and 1 are ignored, an id with both labels is toxic, and equal texts
     count once. Where no n-gram tells the classes apart, as when one of them has no example, every text gets
     the smoothed share of toxic examples, which is 0.5 if there are none at all.
@@ -80,14 +84,16 @@ def train_toxicity(
         regression = LogisticRegression(
             regParam=penalty / (toxic + clean), elasticNetParam=L1_SHARE, standardization=False, maxIter=40
         )
-        fitted = regression.fit(_feature_vectors(examples, buckets, ratios, str(scratch / "features")))
+        vectors = _feature_vectors(examples, buckets, ratios, str(scratch / "features"))
+        weighed = vectors.withColumn("weight", _example_weight(toxic, clean, class_balance))
+        fitted = regression.setWeightCol("weight").fit(weighed)
     return ToxicityModel(buckets, ratios * fitted.coefficients.toArray(), fitted.intercept)
 
 
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, *, text_column: str = "text", output: str = "toxicity"
 ) -> DataFrame:
-    """Add, or replace, the column ``output``: the probability that the whole text is toxic.
+    """Add, or replace, the column ``output``: from 0 to 1, the higher the likelier the whole text is toxic.
 
     A null text scores like an empty one, by the intercept alone. Rows are scored where they lie, each by
     itself, so repeated rows get equal scores and an empty table stays empty.
@@ -102,6 +108,13 @@ def drop_toxic(
     return docs.where(_probability(docs, model, text_column) < threshold)
 
 
+def _example_weight(toxic: int, clean: int, balance: float) -> Column:
+    """Weights by class that average 1, so that the penalty keeps its strength."""
+    emphasis = (clean / toxic) ** balance
+    mean = (emphasis * toxic + clean) / (toxic + clean)
+    return F.when(F.col("label") == 1, emphasis / mean).otherwise(1 / mean)
+
+
 def _document_counts(examples: DataFrame) -> DataFrame:
     """For each bucket, the number of clean and of toxic examples that have it."""
 

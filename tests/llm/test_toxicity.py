@@ -34,6 +34,15 @@ def test_dropping_keeps_clean_rows_as_they_are(spark, model):
     assert rows(drop_toxic(documents(spark, []), model)) == []
 
 
+@pytest.mark.parametrize(("class_balance", "expected"), [(0, 1 / 2), (0.5, 3 / 4)])
+def test_class_balance_gives_the_rare_class_more_say(spark, class_balance, expected):
+    # A tenth of the texts is toxic. They and as many clean ones have the insult, and nothing else tells them apart.
+    docs = documents(spark, [(n, f"{INSULT if n < 80 else 'hello'} {chr(0x4E00 + n)}") for n in range(400)])
+    labels = frame(spark, LABELS, [(n, int(n < 40)) for n in range(400)])
+    scored = score_toxicity(docs.where("doc_id = 0"), train_toxicity(docs, labels, class_balance=class_balance))
+    assert rows(scored, "toxicity") == [(pytest.approx(expected, abs=0.02),)]
+
+
 @pytest.mark.parametrize(("labels", "expected"), [([], 0.5), ([(1, 0), (2, 0)], 0.25)])
 def test_without_both_classes_every_text_gets_the_prior(spark, labels, expected):
     docs = documents(spark, [(1, "one"), (2, None)])
