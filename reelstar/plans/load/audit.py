@@ -24,7 +24,9 @@ def note_attempt(feed: Feed, enriched: DataFrame, inserts: DataFrame, warehouse:
     for table in (ATTEMPTS, AUDIT):
         warehouse.create(table)
     own = feed.runs.select("run_ts", F.lit(True).alias("own"))
-    last, tried = warehouse.read(ATTEMPTS).join(own, "run_ts", "left").agg(F.max("attempt"), F.max("own")).first()
+    audited = warehouse.read(AUDIT)
+    recorded = union_all([warehouse.read(ATTEMPTS).select("run_ts", "attempt"), audited.select("run_ts")])
+    last, tried = recorded.join(own, "run_ts", "left").agg(F.max("attempt"), F.max("own")).first()
     staged = {table: offers(table, enriched, feed.runs).select("run_ts", *table.columns) for table in STAR}
     landed = union_all([feed.runs.select("run_ts", F.lit(0).alias("responses")), _response_counts(feed)])
     tallies = [
@@ -41,7 +43,8 @@ def note_attempt(feed: Feed, enriched: DataFrame, inserts: DataFrame, warehouse:
         F.coalesce(F.sum("cancelled"), F.lit(0)).alias("rows_cancelled"),
         F.min("new_key").alias("new_key"),
     )
-    warehouse.append(ATTEMPTS, notes.select("*", "new_key.*"))
+    inherited = [_opening_balance(audited)] if last is None else []
+    warehouse.append(ATTEMPTS, union_all([notes.select("*", "new_key.*"), *inherited]))
     return bool(tried)
 
 
@@ -72,6 +75,13 @@ def _totals(attempts: DataFrame) -> DataFrame:
     )
 
 
+def _opening_balance(audited: DataFrame) -> DataFrame:
+    """The audit of a warehouse that has no notes yet, as attempt 0, so that later attempts add to its counts."""
+    return audited.selectExpr(
+        *AUDIT.key, "0 AS attempt", "rows_staged", "rows_inserted AS rows_planned", "0 AS rows_cancelled"
+    )
+
+
 def _response_counts(feed: Feed) -> DataFrame:
     responses = union_all(feed.responses(payload).select("run_ts") for payload in PAYLOADS)
     return responses.groupBy("run_ts").agg(F.count("*").alias("responses")).join(feed.runs, "run_ts", "left_semi")

@@ -9,7 +9,7 @@ from reelstar.cli import load_notice
 from reelstar.plans.load.incremental import load_run, load_runs, pending_runs
 from reelstar.plans.load.recovery import LoadStopped, StoppingWarehouse
 from reelstar.sources.jdbc import JdbcWarehouse
-from reelstar.tables import AUDIT, MOVIES, REJECTS
+from reelstar.tables import ATTEMPTS, AUDIT, MOVIES, REJECTS
 from tests.support import at, entry, member, rows, star
 
 
@@ -52,3 +52,15 @@ def test_a_limited_load_followed_by_a_full_one(landing, warehouse):
     for limit in (15, None):
         load_run(landing.feed(), warehouse, at(1), limit=limit)
     assert rows(warehouse.read(AUDIT), "rows_staged", "rows_inserted") == [(1, 1), (1, 1), (20, 20), (20, 20)]
+
+
+def test_an_audit_without_notes_of_its_attempts_keeps_its_counts(landing, warehouse):
+    landing.run(at(1), {1: 7})
+    load_runs(landing.feed(), warehouse)
+    warehouse.delete(ATTEMPTS, warehouse.read(ATTEMPTS))
+
+    landing.page(at(1), 2, entry(2))
+    landing.movie(at(1), 2, member(7))
+    load_runs(pending_runs(landing.flush(), warehouse), warehouse)
+    assert rows(warehouse.read(AUDIT), "rows_staged", "rows_inserted") == [(1, 1), (1, 1), (2, 2), (2, 2)]
+    assert pending_runs(landing.folder, warehouse).runs.isEmpty()
