@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelstar.llm.exact_dedup import drop_exact_duplicates
 from reelstar.llm.near_dedup import drop_near_duplicates
 from reelstar.llm.queries import TOXICITY_THRESHOLD, corpus_mix, encoded_and_decoded, table, toxicity_model
+from reelstar.llm.texts import use_small_batches
 from reelstar.llm.toxicity import drop_toxic
 from reelstar.scratch import Scratch, stage
 from reelstar.session import build_session
@@ -22,6 +23,7 @@ from reelstar.session import build_session
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that a classifier rejects, which learns from the labelled documents in ``sf_dir``."""
+    use_small_batches(spark)
     return drop_toxic(docs, toxicity_model(spark, sf_dir), threshold=TOXICITY_THRESHOLD)
 
 
@@ -32,6 +34,7 @@ def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies, that with the smallest id. Texts without words all stay."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -42,6 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per given row, repeats included: its token ids, and digests of them and of their decoding."""
+    use_small_batches(spark)
     return encoded_and_decoded(docs)
 
 

@@ -16,6 +16,7 @@ from reelstar.llm.mixing import Mix, plan_mix, repeating_weights
 from reelstar.llm.near_dedup import find_near_duplicates
 from reelstar.llm.randomness import samples_from_corpus, train_randomness
 from reelstar.llm.secret_scan import KNOWN_SHAPES, find_secrets, random_strings
+from reelstar.llm.texts import use_small_batches
 from reelstar.llm.token_store import write_token_store
 from reelstar.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from reelstar.llm.web_archives import read_index, read_records, resolve_revisits, write_archives
@@ -26,6 +27,7 @@ TOXICITY_THRESHOLD = 0.7
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic. A third of the labels is held out, so the scores can be judged on it."""
+    use_small_batches(spark)
     scored = score_toxicity(table(spark, data_dir, "documents"), toxicity_model(spark, data_dir), output="score")
     predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int")
     return scored.select("doc_id", _in_fold(1, of=3).alias("held_out"), "score", predicted.alias("predicted"))

@@ -7,12 +7,24 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+ARROW_BYTES = 1 << 22
+ARROW_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SLICE_BYTES = 1 << 17
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send rows to Python about ``ARROW_BYTES`` at a time from now on, unless the session names a size of its own.
+
+    Texts fill Spark's default batch of 64 MB, and a task holds several copies of it outside the heap. A longer
+    row still travels whole. Spark reads the setting when a plan runs, so it has to outlast the call.
+    """
+    if spark.conf.get(ARROW_SETTING, None) is None:
+        spark.conf.set(ARROW_SETTING, ARROW_BYTES)
+
+
 def text_bytes(column: str) -> Column:
     """The UTF-8 bytes of a text column, with null as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
