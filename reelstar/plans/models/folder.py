@@ -22,10 +22,12 @@ class ModelFolder:
         self.spark = spark
         self.path = str(path)
 
-    def train(self, rows: DataFrame, features: Sequence[str], *stages: Estimator) -> None:
-        """Fit ``stages`` on the vector ``features`` made of the named columns, and save the result."""
+    def train(self, rows: DataFrame, features: Sequence[str], *stages: Estimator) -> PipelineModel:
+        """Fit ``stages`` on the vector ``features`` made of the named columns, and save and return the result."""
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        Pipeline(stages=[assembler, *stages]).fit(rows).save(f"{self.path}/model")
+        fitted = Pipeline(stages=[assembler, *stages]).fit(rows)
+        fitted.save(f"{self.path}/model")
+        return fitted
 
     def model(self) -> PipelineModel:
         return PipelineModel.load(f"{self.path}/model")

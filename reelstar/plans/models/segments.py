@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame
@@ -12,12 +14,17 @@ from reelstar.plans.models.folder import ModelFolder
 from reelstar.scratch import stage
 from reelstar.tables import MEASURES
 
+log = logging.getLogger(__name__)
+
 
-def segment_movies(facts: DataFrame, folder: ModelFolder, segments: int = 8, seed: int = 1) -> DataFrame:
+def segment_movies(
+    facts: DataFrame, folder: ModelFolder, segments: int = 8, seed: int = 1, max_iterations: int = 100
+) -> DataFrame:
     """Assign each movie a ``segment`` by k-means on its standardised rating, votes, popularity and days.
 
     The saved model holds both the scaling and the centres, so later movies can be placed alike. If no
-    two movies differ there is nothing to learn, and all share segment 0.
+    two movies differ there is nothing to learn, and all share segment 0. A warning is logged if the search
+    uses up its ``max_iterations``.
     """
     movies = facts.groupBy("id_pelicula").agg(
         F.count_distinct("id_tiempo").cast("int").alias("days_listed"),
@@ -33,10 +40,12 @@ def segment_movies(facts: DataFrame, folder: ModelFolder, segments: int = 8, see
     (differ,) = examples.agg(F.min(F.struct(*features)) < F.max(F.struct(*features))).first()
     if not differ:
         return examples.select("id_pelicula", "days_listed", F.lit(0).alias("segment"))
-    folder.train(
+    fitted = folder.train(
         examples,
         list(features),
         StandardScaler(inputCol="features", outputCol="scaled", withMean=True),
-        KMeans(featuresCol="scaled", predictionCol="segment", k=segments, seed=seed, maxIter=100, tol=0.01),
+        KMeans(featuresCol="scaled", predictionCol="segment", k=segments, seed=seed, maxIter=max_iterations, tol=0.01),
     )
+    if fitted.stages[-1].summary.numIter >= max_iterations:
+        log.warning("The segments in %s may not have converged within %d iterations.", folder.path, max_iterations)
     return folder.model().transform(examples).select("id_pelicula", "days_listed", "segment")

@@ -126,6 +126,13 @@ def test_segments_are_all_used_and_hold_the_movies_nearest_to_them(spark, new_fo
     assert np.mean(((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == segment) >= 0.98
 
 
+@pytest.mark.parametrize(("max_iterations", "warns"), [(1, True), (100, False)])
+def test_segments_warn_when_the_iterations_run_out(spark, new_folder, caplog, max_iterations, warns):
+    facts = frame(spark, FACTS, [(movie, 7, day(1), movie / 2, movie**2, 1.0, 1.0) for movie in range(20)])
+    segment_movies(facts, new_folder(), segments=2, max_iterations=max_iterations)
+    assert ("may not have converged" in caplog.text) == warns
+
+
 def test_models_fall_back_when_there_is_nothing_to_learn_from(spark, new_folder):
     facts = frame(spark, FACTS, [(5, 7, day(1), None, None, 1.0, 1.0)])
     assert rows(estimate_revenue(facts, frame(spark, MOVIES, []), new_folder("revenue"))) == [(5, "test", 0.0, None)]
