@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.llm import bpe
+from reelstar.llm.alignment import TokenizerPair, align_tokens, count_links, score_links
+from reelstar.llm.clustering import cluster_vectors
 from reelstar.llm.exact_dedup import find_exact_duplicates
 from reelstar.llm.inner_products import quantize, top_inner_products
 from reelstar.llm.language import identify_language, train_languages
@@ -35,9 +37,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product after rounding down to 1/256."""
-    vectors = table(spark, data_dir, "embeddings").select(
-        F.col("vec_id").alias("id"), quantize(F.col("embedding"), 256).alias("vector")
-    )
+    vectors = _quantized_embeddings(spark, data_dir)
     return top_inner_products(vectors.where("id % 50 = 0"), vectors, k=5).withColumnRenamed("item_id", "vec_id")
 
 
@@ -110,6 +110,29 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), F.col("found.language").alias("lang_pred"), "found.score")
 
 
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster out of forty after five iterations, with its distance and its cluster's inertia."""
+    found = cluster_vectors(_quantized_embeddings(spark, data_dir), 40, width=64, iterations=5, seed=2)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    clusters = found.clusters().withColumn("centroid_sha256", digest)
+    inertias = "inertia AS cluster_inertia", "total_inertia AS inertia"
+    members = found.members.join(F.broadcast(clusters), "cluster")
+    return members.selectExpr("id AS vec_id", "cluster", "distance", *inertias, "centroid_sha256")
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level and sentencepiece tokens line up, and how usual its links are in the corpus."""
+    use_small_batches(spark)
+    files = (_tokenizer_file(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    tokenizers = TokenizerPair.read(*files)
+    aligned = align_tokens(table(spark, data_dir, "documents"), tokenizers).select("doc_id", "alignment.*")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    with Scratch(spark, "alignment") as scratch:
+        aligned = scratch.stage(aligned.withColumn("groups_sha256", digest).drop("groups"), "links")
+        scored = score_links(aligned, count_links(aligned, tokenizers), tokenizers)
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "links.*", "groups_sha256")
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -138,6 +161,11 @@ def encoded_and_decoded(docs: DataFrame, tokenizer_dir: str | None = None) -> Da
     )
 
 
+def _quantized_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    embeddings = table(spark, data_dir, "embeddings")
+    return embeddings.select(F.col("vec_id").alias("id"), quantize(F.col("embedding"), 256).alias("vector"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """A split that depends on the id alone. A row without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

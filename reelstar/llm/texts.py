@@ -30,6 +30,12 @@ def text_bytes(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
+def with_leading_space(column: pa.Array) -> pa.Array:
+    """A ``text_bytes`` column with a space before every text that is not empty."""
+    spaced = pc.binary_replace_slice(column, 0, 0, b" ")
+    return pc.if_else(pc.equal(pc.binary_length(column), 0), column, spaced)
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive runs of rows whose sizes add up to at most ``limit``. A larger row is a run by itself."""
     ends = np.cumsum(sizes, dtype=np.int64)

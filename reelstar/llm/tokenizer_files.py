@@ -15,13 +15,14 @@ from reelstar.llm.words import IDS, STOPS, WHITE_SPACE, encode_by_word
 _WORDS_PER_CALL = 64
 
 
-def text_encoder(definition: str) -> Callable[[pa.Array], Iterator[pa.ListArray]]:
+def text_encoder(definition: str, *, special_tokens: bool = True) -> Callable[[pa.Array], Iterator[pa.ListArray]]:
     """A function from a ``text_bytes`` column to its rows' ids in batches, with no token added, padded or cut off.
 
     Plain byte-level BPE is given each distinct word of a batch only once, which yields the same ids several times
-    as fast. Any other tokenizer is given whole texts.
+    as fast. Any other tokenizer is given whole texts. Without ``special_tokens``, their strings are plain text.
     """
     tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = not special_tokens
     tokenizer.no_padding()
     tokenizer.no_truncation()
 
@@ -51,6 +52,19 @@ def largest_id(definition: str) -> int:
     return max(Tokenizer.from_str(definition).get_vocab().values())
 
 
+def token_bytes(definition: str) -> pa.BinaryArray:
+    """For each id of a byte-level tokenizer, the bytes that it stands for."""
+    tokenizer = Tokenizer.from_str(definition)
+    # In such a vocabulary a printable byte is its own character, and the others follow in order from U+0100.
+    printable = set(map(ord, pre_tokenizers.ByteLevel.alphabet()))
+    restored = dict(enumerate((byte for byte in range(256) if byte not in printable), 256))
+    spelled = {number: token.content.encode() for number, token in tokenizer.get_added_tokens_decoder().items()}
+    for token, number in tokenizer.get_vocab(with_added_tokens=False).items():
+        if number not in spelled:
+            spelled[number] = token.translate(restored).encode("latin-1")
+    return pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)], pa.binary())
+
+
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer splits by ``SPLIT_PATTERN`` alone and its tokens spell out exactly the text's bytes."""
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
