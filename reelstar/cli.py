@@ -9,6 +9,7 @@ import logging
 import os
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 
@@ -17,22 +18,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 import reelstar.plans
-from reelstar.operators.pruning import Span, time_literal
+from reelstar.operators.pruning import time_literal
+from reelstar.plans.extract.documents import listed_entries, listing_pages
+from reelstar.plans.fetch.archive import compact_feed
 from reelstar.plans.fetch.crawl import fetch_run
+from reelstar.plans.load.catch_up import lift_limit, load_pending, retry_rejects
 from reelstar.plans.load.daily import fetch_and_load
-from reelstar.plans.load.incremental import DEFAULT_LIMIT, RunRefused, load_runs, pending_runs
+from reelstar.plans.load.incremental import DEFAULT_LIMIT, RunRefused
+from reelstar.plans.load.journal import Journal
+from reelstar.plans.load.notices import announcements
 from reelstar.plans.load.recovery import RETRIES, RETRY_DELAY_SECONDS
+from reelstar.plans.load.retraction import withdraw_runs
+from reelstar.plans.load.verification import reconcile_facts, states_per_day
 from reelstar.plans.maintain.chores import CHORES
 from reelstar.plans.reports.export import export_star
+from reelstar.scratch import stage
 from reelstar.session import build_session
 from reelstar.sources.jdbc import JdbcWarehouse
-from reelstar.sources.landing import TableFolder
+from reelstar.sources.landing import Feed, TableFolder
+from reelstar.sources.paged_listing import scan_listing
 from reelstar.sources.service import HttpService, utc_now
 from reelstar.sources.warehouse import CatalogWarehouse, Warehouse
 from reelstar.streaming.jobs import WATCHERS, watch_failures
 from reelstar.streaming.running import catch_up, follow
 from reelstar.streaming.snapshots import load_as_landed
-from reelstar.tables import AUDIT, REJECTS, RUNS, STAR
+from reelstar.tables import RUNS
 
 # Secrets come from the environment, since command lines show up in process lists and job histories.
 API_KEY_VARIABLE = "REELSTAR_API_KEY"
@@ -61,17 +71,6 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def load_notice(warehouse: Warehouse, run_ts: datetime) -> str:
-    """What a loaded run inserted into each table, and how many of its entries were rejected for which reason."""
-    run = Span.at(run_ts)
-    inserted = dict(warehouse.read(AUDIT).where(run.covers("run_ts")).select("table_name", "rows_inserted").collect())
-    rejects = warehouse.read(REJECTS).where(run.days().covers("id_tiempo") & run.covers("run_ts"))
-    tables = ", ".join(f"{inserted[table.name]} into {table.name}" for table in STAR)
-    rejected = sorted(rejects.groupBy("reason").count().collect())
-    reasons = ", ".join(f"{count} for {reason}" for reason, count in rejected)
-    return f"Loaded run {run_ts}. Inserted: {tables}. Rejected: {reasons or 'none'}."
-
-
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fetch a new run and load it, retrying on failure. This is the daily job."""
     warehouse = _warehouse(spark, options)
@@ -85,7 +84,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         retries=options.retries,
         delay=options.retry_delay,
     )
-    print(load_notice(warehouse, run_ts))
+    _announce(spark.range(1).select(time_literal(run_ts).alias("run_ts")), warehouse)
 
 
 def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -95,12 +94,61 @@ def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"Landed run {run_ts}.")
 
 
+def _peek(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the first entries of the live listing, without looking them up or landing them."""
+    pages = stage(listing_pages(scan_listing(spark, _service(options), options.limit)), "peek")
+    if unanswered := pages.where("NOT answered").count():
+        raise SystemExit(f"Pages without a usable response: {unanswered}")
+    listed_entries(pages.drop("run_ts")).orderBy("page", "pos").show(options.limit, truncate=False)
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load the landed runs that are new, were stopped, or have had responses since their last load."""
+    """Load the landed runs that are new, were stopped, have entries left or have had responses since."""
+    landing, warehouse = TableFolder(spark, options.data_dir), _warehouse(spark, options)
+    _report(load_pending(landing, warehouse, limited=not options.all_entries, strict=options.strict), warehouse)
+
+
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Raise or lift the row limit of the runs that have been loaded, and append what they have left."""
     warehouse = _warehouse(spark, options)
-    feed = pending_runs(TableFolder(spark, options.data_dir), warehouse)
-    outcomes = load_runs(feed, warehouse, limited=not options.all_entries, strict=options.strict)
-    outcomes.orderBy("run_ts", ascending=False).show(truncate=False)
+    _report(lift_limit(TableFolder(spark, options.data_dir), warehouse, options.limit), warehouse)
+
+
+def _reprocess(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the rejected entries whose lookups have landed since, and show what became of the rejects."""
+    retried = retry_rejects(TableFolder(spark, options.data_dir), _warehouse(spark, options))
+    counts = F.count("*").alias("entries"), F.count_if("new_fact").alias("with_new_fact")
+    retried.fillna("accepted", "reason").groupBy("first_reason", "reason").agg(*counts).orderBy(1, 2).show(30)
+
+
+def _retract(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take loaded runs back out of the warehouse, and have later loads skip them."""
+    changes = withdraw_runs(options.runs, TableFolder(spark, options.data_dir), _warehouse(spark, options))
+    changes.groupBy("table_name", "action").count().orderBy("table_name", "action").show()
+
+
+def _status(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show where the newest runs stand, the pending ones first."""
+    feed = _recent_feed(spark, options)
+    status = Journal.of(_warehouse(spark, options)).status(feed.with_limit(None) if options.all_entries else feed)
+    status.orderBy("pending", "run_ts", ascending=False).show(truncate=False)
+
+
+def _verify(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compare the stored facts with the runs that were not withdrawn. Fails if any fact is missing or differs."""
+    feed, warehouse = _recent_feed(spark, options), _warehouse(spark, options)
+    standing = replace(feed, runs=Journal.of(warehouse).without_withdrawn(feed.runs))
+    reconciled = reconcile_facts(standing, warehouse, limited=not options.all_entries)
+    if options.output:
+        reconciled.write.parquet(options.output)
+    states_per_day(reconciled).orderBy("id_tiempo", ascending=False).show()
+    if faults := reconciled.where("state IN ('missing', 'differs')").count():
+        raise SystemExit(f"Facts that are missing or differ from the feed: {faults}")
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring an archive of one response per request up to date. Any load can be repeated from it."""
+    compact_feed(_recent_feed(spark, options), TableFolder(spark, options.archive))
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -128,8 +176,7 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
     """Revise a Parquet warehouse in place."""
     warehouse = _parquet_warehouse(spark, options)
-    feed = TableFolder(spark, options.data_dir).feed().where(F.col("run_ts") >= time_literal(options.since))
-    findings = CHORES[options.chore](feed, warehouse)
+    findings = CHORES[options.chore](_recent_feed(spark, options), warehouse)
     if options.chore == "repair-links":
         findings.show()
 
@@ -149,6 +196,20 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
+def _report(outcomes: DataFrame, warehouse: Warehouse) -> None:
+    outcomes.drop("notice").orderBy("run_ts", ascending=False).show(truncate=False)
+    _announce(outcomes.where("notice IS NOT NULL"), warehouse)
+
+
+def _announce(runs: DataFrame, warehouse: Warehouse) -> None:
+    for line in announcements(runs, warehouse):
+        print(line)
+
+
+def _recent_feed(spark: SparkSession, options: argparse.Namespace) -> Feed:
+    return TableFolder(spark, options.data_dir).feed().where(F.col("run_ts") >= time_literal(options.since))
+
+
 def _service(options: argparse.Namespace) -> HttpService:
     if API_KEY_VARIABLE not in os.environ:
         raise SystemExit(f"Set {API_KEY_VARIABLE} to the service's access key.")
@@ -189,13 +250,21 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, function: Callable[[SparkSession, argparse.Namespace], None]) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         added.set_defaults(command=function)
-        added.add_argument("--data-dir", required=True, help="folder of the tables")
+        if function is not _peek:
+            added.add_argument("--data-dir", required=True, help="folder of the tables")
         added.add_argument("--master", help="Spark master, unless spark-submit names it")
         return added
 
     run = command("run", _run)
     fetch = command("fetch", _fetch)
+    peek = command("peek", _peek)
     load = command("load", _load)
+    backfill = command("backfill", _backfill)
+    reprocess = command("reprocess", _reprocess)
+    retract = command("retract", _retract)
+    status = command("status", _status)
+    verify = command("verify", _verify)
+    compact = command("compact", _compact)
     stream = command("follow", _follow)
     watch = command("watch", _watch)
     maintain = command("maintain", _maintain)
@@ -203,29 +272,35 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query)
     command("superseded", _superseded)
 
-    for fetching in (run, fetch):
+    for landing in (run, fetch):
+        landing.add_argument("--run-ts", type=_utc, help="start of a run to continue, in UTC")
+    for fetching in (run, fetch, peek):
         fetching.add_argument("--base-url", required=True, help="address of the catalogue service")
         fetching.add_argument("--limit", type=int, default=DEFAULT_LIMIT, help="listed entries to take")
-        fetching.add_argument("--run-ts", type=_utc, help="start of a run to continue, in UTC")
         fetching.add_argument("--connections", type=int, default=HttpService.connections)
         fetching.add_argument("--rate", type=float, default=HttpService.requests_per_second, help="requests a second")
-    for writing in (run, load, stream, watch, maintain, export):
-        writing.add_argument("--warehouse", help="folder or JDBC URL; by default the data folder")
-        writing.add_argument("--schema", default="movies", help="schema name of the warehouse's tables")
+    for storing in (run, load, backfill, reprocess, retract, status, verify, stream, watch, maintain, export):
+        storing.add_argument("--warehouse", help="folder or JDBC URL; by default the data folder")
+        storing.add_argument("--schema", default="movies", help="schema name of the warehouse's tables")
     for batch in (run, load):
         batch.add_argument("--strict", action="store_true", help="load no run that has a rejected entry")
-    for landed in (load, stream):
+    for recent in (status, verify, compact, maintain):
+        recent.add_argument("--since", type=_utc, default=datetime.min, help="read only the runs from this day on")
+    for landed in (load, status, verify, stream):
         landed.add_argument("--all-entries", action="store_true", help="ignore the runs' row limits")
     for streaming in (stream, watch):
         streaming.add_argument("--checkpoint", required=True, help="shared folder that holds the stream's progress")
         streaming.add_argument("--every", help="keep running, and look for new files this often, e.g. '5 minutes'")
     run.add_argument("--retries", type=int, default=RETRIES)
     run.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="in seconds")
+    backfill.add_argument("--limit", type=int, help="listed entries to take of each run; by default all")
+    retract.add_argument("runs", nargs="+", type=_utc, metavar="run_ts", help="start of a loaded run, in UTC")
+    verify.add_argument("--output", help="new folder for the state of every key, as Parquet")
+    compact.add_argument("--archive", required=True, help="folder of the archive")
     watch.add_argument("subject", choices=WATCHERS)
     watch.add_argument("--max-lateness", help="for failures: release the state of older windows, e.g. '7 days'")
     export.add_argument("--output", required=True, help="folder of the data set")
     maintain.add_argument("chore", choices=CHORES)
-    maintain.add_argument("--since", type=_utc, default=datetime.min, help="read only the runs from this day on")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--output", help="new folder for the whole result as Parquet; else the first rows are shown")
     return parser

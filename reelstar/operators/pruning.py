@@ -31,6 +31,11 @@ class Span:
         few = [row[0] for row in rows.select(column).distinct().take(MAX_NAMED + 1)]
         return cls.over(few) if len(few) <= MAX_NAMED else cls(*rows.agg(F.min(column), F.max(column)).first())
 
+    @classmethod
+    def of_gathered(cls, per_run: DataFrame) -> Span:
+        """The runs of a :func:`gathered` frame, or of some of its rows. This starts no job."""
+        return cls.over(run_ts for (run_ts,) in per_run.select("run_ts").collect())
+
     @classmethod
     def over(cls, moments: Iterable[date | datetime]) -> Span:
         named = frozenset(moments)

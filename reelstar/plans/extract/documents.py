@@ -91,6 +91,13 @@ def movie_documents(responses: DataFrame) -> DataFrame:
     )
 
 
+def first_directors(responses: DataFrame) -> DataFrame:
+    """One row per run and answered movie, with its first director's id. Only the credits are taken from a body."""
+    director = typed(first_director(F.col("doc.credits.crew"))["id"], LongType())
+    answers = DETAIL.answers(responses, director.alias("id_director"), fields=["credits"])
+    return answers.withColumnRenamed("request_key", "id_pelicula")
+
+
 def person_documents(responses: DataFrame) -> DataFrame:
     """One row per run and answered person: birthday and country of birth."""
     answers = PERSON.answers(

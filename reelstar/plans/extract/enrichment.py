@@ -9,7 +9,7 @@ from reelstar.functions.fields import run_date, too_long
 from reelstar.operators.joins import lookup
 from reelstar.operators.pruning import Span, gathered
 from reelstar.plans.extract.documents import asked_for, listed_entries, listing_pages, movie_documents, person_documents
-from reelstar.plans.extract.runs import entries_to_load, first_n_entries, valid_runs
+from reelstar.plans.extract.runs import entries_to_load, first_n_entries, valid_runs_with_sizes
 from reelstar.scratch import Scratch
 from reelstar.sources.landing import Feed
 from reelstar.tables import DIRECTORS, FACTS, MOVIES
@@ -40,14 +40,14 @@ def screened_entries(feed: Feed) -> DataFrame:
 
 
 def stage_valid_runs(feed: Feed, scratch: Scratch, limited: bool = False) -> tuple[DataFrame, Span, DataFrame]:
-    """The feed's valid runs, their span, and their screened entries as written to ``scratch``.
+    """The valid runs with their numbers of ``listed`` entries, their span, and their entries screened into ``scratch``.
 
     The listing is parsed once, and the other responses only within that span. If ``limited``, each run gives its
     first ``n`` entries, and the movies and people that these do not need are left unparsed.
     """
     pages = scratch.stage(listing_pages(feed.listing), "pages")
-    runs, span = gathered(valid_runs(feed.runs, pages))
-    feed = feed.where(span.covers("run_ts"))
+    counted, span = gathered(valid_runs_with_sizes(feed.runs, pages))
+    runs, feed = counted.drop("listed"), feed.where(span.covers("run_ts"))
     if limited:
         entries = scratch.stage(first_n_entries(pages, runs).drop("list_rank"), "first_entries")
         movies = scratch.stage(movie_documents(asked_for(feed.detail, entries, "id_pelicula")), "movies")
@@ -55,7 +55,7 @@ def stage_valid_runs(feed: Feed, scratch: Scratch, limited: bool = False) -> tup
     else:
         entries = listed_entries(pages.join(runs, "run_ts"))
         movies, people = movie_documents(feed.detail), person_documents(feed.person)
-    return runs, span, scratch.stage(enrich(entries, movies, people), "entries")
+    return counted, span, scratch.stage(enrich(entries, movies, people), "entries")
 
 
 def accepted(screened: DataFrame) -> DataFrame:

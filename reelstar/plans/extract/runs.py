@@ -34,6 +34,14 @@ def valid_runs(manifest: DataFrame, pages: DataFrame) -> DataFrame:
     return manifest.join(broken, "run_ts", "left_anti")
 
 
+def valid_runs_with_sizes(manifest: DataFrame, pages: DataFrame) -> DataFrame:
+    """As :func:`valid_runs`, with the number of entries that each run has ``listed``."""
+    sizes = pages.groupBy("run_ts").agg(
+        F.sum(F.array_size("entries")).alias("listed"), F.bool_and("answered").alias("whole")
+    )
+    return manifest.join(sizes, "run_ts", "left").where("whole IS NOT FALSE").drop("whole").fillna(0, "listed")
+
+
 def loadable_runs(feed: Feed) -> DataFrame:
     """The feed's valid runs, for callers that do not need their entries."""
     return valid_runs(feed.runs, page_states(feed.listing))

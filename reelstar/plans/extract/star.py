@@ -55,6 +55,11 @@ def side_by_side(rows_by_table: Mapping[Table, DataFrame], *extra: str) -> DataF
     return union_all(named).select("table_name", *STAR_COLUMNS, *extra)
 
 
+def rows_of(table: Table, rows: DataFrame) -> DataFrame:
+    """One table's part of a frame that has a ``table_name``."""
+    return rows.where(F.col("table_name") == table.name)
+
+
 def star_rows(warehouse: Readable) -> DataFrame:
     """All rows of a warehouse's four tables, side by side."""
     return side_by_side({table: warehouse.read(table) for table in STAR})

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from reelstar.operators.keys import missing_from
 from reelstar.operators.pruning import Span, time_literal
-from reelstar.plans.extract.documents import listing_pages, movie_documents
+from reelstar.plans.extract.documents import first_directors, listing_pages
 from reelstar.plans.extract.runs import first_n_entries
 from reelstar.plans.fetch.requests import id_requests, page_requests, settled_requests
 from reelstar.scratch import Scratch
 from reelstar.sources.landing import Feed, TableFolder
 from reelstar.sources.payloads import DETAIL, LISTING, PAYLOADS, PERSON, REQUEST, Payload
 from reelstar.sources.revisions import partition_folders
-from reelstar.sources.service import ANSWER, RecordedService, Service, utc_now
+from reelstar.sources.service import RecordedService, Service, utc_now, with_response_ids
 from reelstar.sources.warehouse import append_missing
 from reelstar.tables import RUNS
 
@@ -45,7 +45,7 @@ def crawl(runs: DataFrame, service: Service, landing: TableFolder, *, retry_fail
         fetch = partial(_fetch_stage, service, landing, span, retry_failed)
         pages = fetch(LISTING, page_requests(runs).unionByName(service.all_pages(runs.where("n IS NULL"))))
         details = fetch(DETAIL, id_requests(first_n_entries(listing_pages(pages), runs), "id_pelicula"))
-        fetch(PERSON, id_requests(movie_documents(details).join(runs, "run_ts"), "id_director"))
+        fetch(PERSON, id_requests(first_directors(details).join(runs, "run_ts"), "id_director"))
         append_missing(landing, RUNS, runs.withColumn("landed_ts", time_literal(utc_now())))
 
 
@@ -73,8 +73,7 @@ def _fetch_stage(
     still_open = missing_from(requests, settled_requests(payload, landed) if retry_failed else landed, REQUEST)
     with Scratch(landing.spark, "requests") as scratch:
         for wave in _waves(still_open, service.requests_per_wave, scratch):
-            answers = service.answer(payload, wave)
-            landing.append(payload.table, answers.withColumn("response_id", F.xxhash64(*ANSWER.columns)))
+            landing.append(payload.table, with_response_ids(service.answer(payload, wave)))
     return landing.read(payload.table, span)
 
 

@@ -1,4 +1,4 @@
-"""Request planning and crawling for the feed in ``data_dir``."""
+"""Request planning, crawling and archiving for the feed in ``data_dir``."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.operators.keys import union_all
+from reelstar.plans.fetch.archive import archived_responses, compact_feed
 from reelstar.plans.fetch.crawl import crawl_recording
 from reelstar.plans.fetch.requests import planned_requests, unanswered_requests
+from reelstar.scratch import Scratch
 from reelstar.sources.landing import TableFolder
 from reelstar.sources.payloads import DETAIL, LISTING, PAYLOADS, REQUEST, succeeded
 from reelstar.tables import RUNS
@@ -34,3 +36,10 @@ def crawl_and_land(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for payload in PAYLOADS
     )
+
+
+def compact_landed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive one response per request, and return each with the number of landed rows that were dropped for it."""
+    archive = TableFolder(spark, str(Scratch(spark, "archive")))
+    compact_feed(TableFolder(spark, data_dir).feed(), archive)
+    return archived_responses(archive)

@@ -1,8 +1,7 @@
-"""Keep the audit true, however often and wherever loads stop.
+"""How many rows each loaded run staged for each table, and how many of them it inserted.
 
-No transaction spans the tables, so each attempt first notes what it is about to append, with one of the new keys.
-If it stops, the next attempt looks for that key before it writes anything, and cancels the counts of appends that
-never happened. A run's audit rows are the sums of these notes, written after its appends have succeeded.
+The inserted rows are counted in the ledger, key by key. They therefore add up to each table's growth however often
+and wherever loads have stopped.
 """
 
 from __future__ import annotations
@@ -10,94 +9,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstar.operators.keys import missing_from, union_all
+from reelstar.operators.keys import union_all
 from reelstar.operators.pruning import gathered
-from reelstar.plans.extract.star import offers, side_by_side
-from reelstar.sources.landing import Feed
-from reelstar.sources.payloads import PAYLOADS
-from reelstar.sources.warehouse import Warehouse, append_missing
-from reelstar.tables import ATTEMPTS, AUDIT, FACTS, STAR
+from reelstar.plans.extract.star import staged_rows
+from reelstar.sources.warehouse import Warehouse, bring_up_to_date, read_if_present
+from reelstar.tables import AUDIT, OPENING_AUDIT, STAR
 
 
-def note_attempt(feed: Feed, enriched: DataFrame, inserts: DataFrame, warehouse: Warehouse) -> bool:
-    """Note the counts of the feed's runs before the first append. Returns whether any of them was tried before."""
-    for table in (ATTEMPTS, AUDIT):
-        warehouse.create(table)
-    own = feed.runs.select("run_ts", F.lit(True).alias("own"))
-    audited = warehouse.read(AUDIT)
-    recorded = union_all([warehouse.read(ATTEMPTS).select("run_ts", "attempt"), audited.select("run_ts")])
-    last, tried = recorded.join(own, "run_ts", "left").agg(F.max("attempt"), F.max("own")).first()
-    staged = {table: offers(table, enriched, feed.runs).select("run_ts", *table.columns) for table in STAR}
-    landed = union_all([feed.runs.select("run_ts", F.lit(0).alias("responses")), _response_counts(feed)])
-    tallies = [
-        landed.withColumn("table_name", F.explode(F.lit([table.name for table in STAR]))),
-        side_by_side(staged, "run_ts").distinct().selectExpr(*AUDIT.key, "true AS staged", "0 AS cancelled"),
-        inserts.select(*AUDIT.key, F.struct(*FACTS.key).alias("new_key")),
-    ]
-    counts = union_all([*tallies, *_cancellations(warehouse, last)]).groupBy(*AUDIT.key)
-    notes = counts.agg(
-        F.lit((last or 0) + 1).alias("attempt"),
-        F.sum("responses").alias("responses"),
-        F.count("staged").alias("rows_staged"),
-        F.count("new_key").alias("rows_planned"),
-        F.coalesce(F.sum("cancelled"), F.lit(0)).alias("rows_cancelled"),
-        F.min("new_key").alias("new_key"),
+def staged_counts(enriched: DataFrame, runs: DataFrame) -> DataFrame:
+    """Rows whose ``rows_staged`` add up to each run's distinct offers to each table, even where that is 0."""
+    return union_all(
+        rows.select("run_ts", F.lit(table.name).alias("table_name"), F.lit(weight).alias("rows_staged"))
+        for table in STAR
+        for rows, weight in ((runs, 0), (staged_rows(table, enriched, runs), 1))
     )
-    inherited = [_opening_balance(audited)] if last is None else []
-    warehouse.append(ATTEMPTS, union_all([notes.select("*", "new_key.*"), *inherited]))
-    return bool(tried)
 
 
-def write_audit(runs: DataFrame, warehouse: Warehouse, tried_before: bool) -> None:
-    """Leave one current audit row per table for each of ``runs``, whose appends have all succeeded."""
-    current = AUDIT.conform(_totals(warehouse.read(ATTEMPTS).join(runs, "run_ts", "left_semi")))
-    if tried_before:
-        warehouse.delete(AUDIT, warehouse.read(AUDIT).join(runs, "run_ts", "left_semi").subtract(current))
-    append_missing(warehouse, AUDIT, current)
+def write_audit(runs: DataFrame, staged: DataFrame, keys: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the audit of ``runs`` by the sums of ``staged`` and the numbers of the ledger's ``keys``, and return it.
 
-
-def settled_runs(feed: Feed, warehouse: Warehouse) -> DataFrame:
-    """The runs whose last attempt went through, and for which no response has landed since."""
-    for table in (ATTEMPTS, AUDIT):
-        warehouse.create(table)
-    audited = _totals(warehouse.read(ATTEMPTS)).join(warehouse.read(AUDIT), AUDIT.columns, "left_semi")
-    landed = _response_counts(feed).withColumnRenamed("responses", "landed")
-    unchanged = audited.join(landed, "run_ts", "left").where("responses = coalesce(landed, 0)")
-    return unchanged.groupBy("run_ts").count().where(F.col("count") == len(STAR)).select("run_ts")
-
-
-def _totals(attempts: DataFrame) -> DataFrame:
-    inserted = F.sum(F.col("rows_planned") - F.col("rows_cancelled"))
-    return attempts.groupBy(*AUDIT.key).agg(
-        F.greatest(F.max("rows_staged"), inserted).alias("rows_staged"),
-        inserted.alias("rows_inserted"),
-        F.max_by("responses", "attempt").alias("responses"),
-    )
-
-
-def _opening_balance(audited: DataFrame) -> DataFrame:
-    """The audit of a warehouse that has no notes yet, as attempt 0, so that later attempts add to its counts."""
-    return audited.selectExpr(
-        *AUDIT.key, "0 AS attempt", "rows_staged", "rows_inserted AS rows_planned", "0 AS rows_cancelled"
+    A run without rows in ``staged`` is left without an audit.
+    """
+    opening, stored = (
+        read_if_present(warehouse, table).join(runs, "run_ts", "left_semi") for table in (OPENING_AUDIT, AUDIT)
     )
-
-
-def _response_counts(feed: Feed) -> DataFrame:
-    responses = union_all(feed.responses(payload).select("run_ts") for payload in PAYLOADS)
-    return responses.groupBy("run_ts").agg(F.count("*").alias("responses")).join(feed.runs, "run_ts", "left_semi")
-
-
-def _cancellations(warehouse: Warehouse, attempt: int | None) -> list[DataFrame]:
-    """What ``attempt`` planned but did not append. Earlier attempts were settled by those that followed them."""
-    if attempt is None:
-        return []
-    attempts = warehouse.read(ATTEMPTS)
-    unaudited = AUDIT.conform(_totals(attempts)).subtract(warehouse.read(AUDIT))
-    planned = attempts.where((F.col("attempt") == attempt) & (F.col("rows_planned") > 0))
-    doubtful, span = gathered(planned.join(unaudited, list(AUDIT.key), "left_semi"))
-    if not span:
-        return []
-    stored = {table: warehouse.read(table) for table in STAR}
-    stored[FACTS] = stored[FACTS].where(span.days().covers("id_tiempo"))
-    lost = (missing_from(doubtful.where(F.col("table_name") == table.name), stored[table], table.key) for table in STAR)
-    return [rows.select(*AUDIT.key, F.col("rows_planned").alias("cancelled")) for rows in lost]
+    parts = [staged, keys.selectExpr(*AUDIT.key, "1 AS rows_inserted"), opening.drop("rows_staged")]
+    sums = union_all(parts).groupBy(*AUDIT.key).agg(*(F.sum(column).alias(column) for column in AUDIT.values))
+    counted = sums.where("rows_staged IS NOT NULL").fillna(0)
+    # A later response can take an offer back after its row was inserted. That row was staged all the same.
+    audit, _ = gathered(counted.withColumn("rows_staged", F.greatest(*AUDIT.values)))
+    bring_up_to_date(warehouse, AUDIT, stored, audit)
+    return audit

@@ -8,6 +8,7 @@ from reelstar.operators.pruning import Span
 from reelstar.plans.fetch.crawl import fetch_run
 from reelstar.plans.load.incremental import DEFAULT_LIMIT, load_run
 from reelstar.plans.load.recovery import RETRIES, RETRY_DELAY_SECONDS, with_retries
+from reelstar.plans.load.retraction import finish_withdrawals
 from reelstar.sources.landing import TableFolder
 from reelstar.sources.service import Service, utc_now
 from reelstar.sources.warehouse import Warehouse
@@ -34,6 +35,7 @@ def fetch_and_load(
 
     def attempt() -> None:
         fetch_run(service, landing, run_ts, limit, retry_failed=True)
+        finish_withdrawals(landing, warehouse)
         feed = landing.feed(landing.read(RUNS).where(Span.at(run_ts).covers("run_ts")))
         load_run(feed, warehouse, run_ts, limit=limit, strict=strict)
 

@@ -9,23 +9,26 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstar.operators.keys import missing_from
-from reelstar.operators.pruning import Span, gathered
+from reelstar.operators.keys import missing_from, union_all
+from reelstar.operators.pruning import Span, gathered, restrict
 from reelstar.plans.extract.enrichment import ENTRY, accepted, rejected, stage_valid_runs
 from reelstar.plans.extract.runs import loadable_runs
-from reelstar.plans.extract.star import first_offers, side_by_side
-from reelstar.plans.load.audit import note_attempt, settled_runs, write_audit
+from reelstar.plans.extract.star import first_offers, rows_of, side_by_side
+from reelstar.plans.load.audit import staged_counts, write_audit
+from reelstar.plans.load.journal import WITHDRAWING, WITHDRAWN, Journal, landed_responses
+from reelstar.plans.load.ledger import enter_keys, settle_ledger, stored_in_span, supplied_keys
+from reelstar.plans.load.notices import with_notices
 from reelstar.scratch import Scratch
 from reelstar.sources.landing import Feed, TableFolder
-from reelstar.sources.warehouse import Readable, Warehouse, append_missing
-from reelstar.tables import FACTS, REJECTS, RUNS, STAR, Table
+from reelstar.sources.warehouse import Readable, Warehouse, bring_up_to_date, read_if_present
+from reelstar.tables import REJECTS, STAR, Table
 
 # Listed entries that a single run takes unless told otherwise.
 DEFAULT_LIMIT = 15
 
 
 class RunRefused(ValueError):
-    """A run that was asked for by name cannot be loaded as it has landed."""
+    """A run that was asked for cannot be loaded, or withdrawn, as things stand. Nothing has been written."""
 
 
 def load_runs(
@@ -38,8 +41,9 @@ def load_runs(
 ) -> DataFrame:
     """Load all valid runs of ``feed`` in one pass, as if they came one by one.
 
-    The load is safe to repeat. A repeat completes one that stopped between its appends, and loads
-    the entries whose responses have landed since.
+    The load is safe to repeat. A repeat completes one that stopped at any write, and loads the entries whose
+    responses have landed since. If there is nothing of either kind, it writes nothing. A run that was tried with a
+    higher row limit before keeps that limit, and a withdrawn run is skipped.
 
     Args:
         limited: take only each run's first ``n`` entries, as its manifest row says.
@@ -47,33 +51,30 @@ def load_runs(
         order: which offer of a new key wins; entry and manifest columns may be named.
 
     Returns:
-        The manifest with each run's ``outcome`` ('loaded', 'bad_page' or, if strict, 'rejected')
-        and its number of ``rejected`` entries.
+        The manifest with each run's ``outcome`` ('loaded', 'bad_page', 'withdrawn' or, if strict, 'rejected'), its
+        number of ``rejected`` entries, and the ``notice`` that this load stored for it, if any.
     """
-    manifest, span = gathered(feed.runs)
-    feed = replace(feed, runs=manifest).where(span.covers("run_ts"))
+    journal = Journal.of(warehouse)
+    if unfinished := journal.named(WITHDRAWING):
+        raise RunRefused(f"The withdrawal of run {unfinished[0]} has stopped, and must be finished before any load.")
+    manifest, span = gathered(journal.with_widest_limits((feed if limited else feed.with_limit(None)).runs))
+    offered = manifest.where(~F.col("state").eqNullSafe(WITHDRAWN)).drop("state")
+    feed = replace(feed, runs=offered).where(span.covers("run_ts"))
     with Scratch(warehouse.spark, "load") as scratch:
-        runs, span, screened = stage_valid_runs(feed, scratch, limited)
-        outcomes, _ = gathered(_outcomes(manifest, runs, screened, strict))
-        if strict:
-            runs, span = gathered(outcomes.where("outcome = 'loaded'").select(*manifest.columns))
-            screened = screened.join(runs, "run_ts", "left_semi")
+        valid, _, screened = stage_valid_runs(feed, scratch, limited)
+        outcomes, _ = gathered(_outcomes(manifest, valid, screened, landed_responses(feed), strict))
+        report = outcomes.select(*offered.columns, "outcome", "rejected")
+        runs = outcomes.where("outcome = 'loaded'")
+        if span := Span.of_gathered(runs):
+            for table in STAR:
+                warehouse.create(table)
+            inserts = scratch.stage(planned_inserts(accepted(screened), runs, span, warehouse, order), "inserts")
+            if journal.named(LOADED):
+                runs, span = gathered(journal.with_work_left(runs, inserts))
         if not span:
-            return outcomes
-        enriched = accepted(screened)
-
-        for table in STAR:
-            warehouse.create(table)
-        inserts = scratch.stage(planned_inserts(enriched, runs, span, warehouse, order), "inserts")
-        tried_before = note_attempt(replace(feed, runs=runs), enriched, inserts, warehouse)
-
-        for table in STAR:
-            warehouse.append(table, inserts.where(F.col("table_name") == table.name))
-        if tried_before:
-            _retire_rejects(screened, span, warehouse)
-        keep_rejects(screened, span, warehouse)
-        write_audit(runs, warehouse, tried_before)
-    return outcomes
+            return report.withColumn("notice", F.lit(None).cast("string"))
+        notices = _attempt(journal, runs, span, screened.join(runs, "run_ts", "left_semi"), inserts)
+    return report.join(notices.select("run_ts", F.col("message").alias("notice")), "run_ts", "left")
 
 
 def load_run(
@@ -95,32 +96,34 @@ def load_run(
         return None
     single = feed.where(Span.at(run_ts).covers("run_ts")).with_limit(limit)
     result = load_runs(single, warehouse, limited=limit is not None, strict=strict).first()
-    if not named and result.outcome == "bad_page":
-        # Older listings are read only if the newest run is broken.
-        older = Span.of(loadable_runs(feed), "run_ts").last
+    if not named and result.outcome in ("bad_page", WITHDRAWN):
+        # Older listings are read only if the newest run cannot be used.
+        older = Span.of(Journal.of(warehouse).without_withdrawn(loadable_runs(feed)), "run_ts").last
         return older and load_run(feed, warehouse, older, limit=limit, strict=strict)
     if result is None:
         raise RunRefused(f"Run {run_ts} has not finished landing.")
     if result.outcome == "bad_page":
         raise RunRefused(f"Run {run_ts} has a listing page without a usable response.")
+    if result.outcome == WITHDRAWN:
+        raise RunRefused(f"Run {run_ts} has been withdrawn.")
     if result.outcome == "rejected":
         raise RunRefused(f"Run {run_ts} has {result.rejected} entries that cannot be loaded.")
     return run_ts
 
 
-def pending_runs(landing: TableFolder, warehouse: Warehouse) -> Feed:
-    """The landed runs that were never loaded, whose last load stopped, or that have had responses since."""
-    landed = landing.feed()
-    runs, _ = gathered(missing_from(landed.runs, settled_runs(landed, warehouse), RUNS.key))
+def pending_runs(landing: TableFolder, warehouse: Warehouse, *, limited: bool = False) -> Feed:
+    """The landed runs that are new, whose last load stopped, or that have had responses or have entries left since.
+
+    If ``limited``, only the entries within a run's own row limit count as left.
+    """
+    landed = landing.feed() if limited else landing.feed().with_limit(None)
+    runs, _ = gathered(Journal.of(warehouse).status(landed).where("pending").select(*landed.runs.columns))
     return landing.feed(runs)
 
 
 def new_rows(table: Table, offered: DataFrame, span: Span, warehouse: Readable) -> DataFrame:
     """The offered rows whose key is not stored. Of the facts, only the days in ``span`` are read."""
-    stored = warehouse.read(table)
-    if table is FACTS:
-        stored = stored.where(span.days().covers("id_tiempo"))
-    return missing_from(offered, stored, table.key)
+    return missing_from(offered, stored_in_span(table, span, warehouse), table.key)
 
 
 def planned_inserts(
@@ -131,27 +134,44 @@ def planned_inserts(
     return side_by_side(inserts, *ENTRY)
 
 
-def keep_rejects(screened: DataFrame, span: Span, warehouse: Warehouse) -> None:
-    """Store each rejected entry of the runs in ``span`` once, with its reason."""
-    append_missing(warehouse, REJECTS, rejected(screened), scope=span.days().covers("id_tiempo"))
+def rejects_of(runs: DataFrame, span: Span, warehouse: Warehouse) -> DataFrame:
+    """The stored rejects of ``runs``, read from the days of their ``span`` alone."""
+    return restrict(read_if_present(warehouse, REJECTS).where(span.days().covers("id_tiempo")), runs, "run_ts", span)
 
 
-def _retire_rejects(screened: DataFrame, span: Span, warehouse: Warehouse) -> None:
-    """Take out the stored rejects that have now been loaded, or that now fail for another reason."""
-    warehouse.create(REJECTS)
-    stored = warehouse.read(REJECTS).where(span.days().covers("id_tiempo"))
-    judged = stored.join(screened.select(*REJECTS.key, F.col("reason").alias("new_reason")), list(REJECTS.key))
-    warehouse.delete(REJECTS, judged.where("NOT reason <=> new_reason"))
+def keep_rejects(screened: DataFrame, runs: DataFrame, span: Span, warehouse: Warehouse) -> None:
+    """Make the stored rejects of ``runs`` those of their ``screened`` entries: each once, with its present reason."""
+    bring_up_to_date(warehouse, REJECTS, rejects_of(runs, span, warehouse), rejected(screened))
 
 
-def _outcomes(manifest: DataFrame, valid: DataFrame, screened: DataFrame, strict: bool) -> DataFrame:
-    rejects = rejected(screened).groupBy("run_ts").agg(F.count("*").alias("rejected"))
-    runs = manifest.join(valid.selectExpr("run_ts", "true AS valid"), "run_ts", "left").join(rejects, "run_ts", "left")
-    return runs.select(
-        *manifest.columns,
-        F.when(F.isnull("valid"), "bad_page")
-        .when(F.lit(strict) & F.isnotnull("rejected"), "rejected")
+def _attempt(journal: Journal, runs: DataFrame, span: Span, screened: DataFrame, inserts: DataFrame) -> DataFrame:
+    """All writes of a load, in the order that lets the next one take over from a stop at any of them."""
+    warehouse = journal.warehouse
+    settle_ledger(journal)
+    journal.record_start(runs)
+    enter_keys(inserts, journal)
+    for table in STAR:
+        warehouse.append(table, rows_of(table, inserts))
+    keep_rejects(screened, runs, span, warehouse)
+    audit = write_audit(runs, staged_counts(accepted(screened), runs), supplied_keys(runs, span, warehouse), warehouse)
+    notices = with_notices(runs.withColumnRenamed("n", "row_limit"), audit)
+    journal.record_completion(notices)
+    return notices
+
+
+def _outcomes(manifest: DataFrame, valid: DataFrame, screened: DataFrame, landed: DataFrame, strict: bool) -> DataFrame:
+    """The manifest with each run's ``outcome``, and the counts that its completion record takes."""
+    seen = [manifest, valid.select("run_ts", "listed"), screened.select("run_ts", "pos", "reason"), landed]
+    runs = union_all(seen).groupBy("run_ts").agg(
+        *(F.max(column).alias(column) for column in (*manifest.drop("run_ts").columns, "listed")),
+        F.count("pos").alias("entries"),
+        F.count("reason").alias("rejected"),
+        F.count("response").alias("responses"),
+    )
+    outcome = (
+        F.when(F.col("state") == WITHDRAWN, WITHDRAWN)
+        .when(F.isnull("listed"), "bad_page")
+        .when(F.lit(strict) & (F.col("rejected") > 0), "rejected")
         .otherwise("loaded")
-        .alias("outcome"),
-        F.coalesce("rejected", F.lit(0)).alias("rejected"),
     )
+    return runs.where("landed_ts IS NOT NULL").withColumn("outcome", outcome).drop("state")

@@ -10,8 +10,14 @@ from reelstar.operators.pruning import Span
 from reelstar.plans.extract.enrichment import accepted, screened_entries, stage_valid_runs
 from reelstar.plans.extract.star import star_rows, table_from_feed
 from reelstar.plans.fetch.crawl import crawl_recording
+from reelstar.plans.load.catch_up import lift_limit
 from reelstar.plans.load.incremental import keep_rejects, load_run, load_runs, new_rows, planned_inserts
+from reelstar.plans.load.journal import Journal
+from reelstar.plans.load.ledger import keys_since, with_stored_values
+from reelstar.plans.load.notices import inserted_per_run, stored_notices
 from reelstar.plans.load.recovery import rehearse_restarts
+from reelstar.plans.load.retraction import withdraw_runs
+from reelstar.plans.load.verification import reconcile_facts
 from reelstar.scratch import Scratch
 from reelstar.sources.landing import TableFolder
 from reelstar.sources.warehouse import copy_of, scratch_warehouse
@@ -51,12 +57,7 @@ def strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = TableFolder(spark, data_dir)
     warehouse = copy_of(folder)
     outcomes = load_runs(folder.feed(), warehouse, strict=True)
-    tables = {"new_movies": MOVIES, "new_directors": DIRECTORS, "new_dates": DATES, "new_facts": FACTS}
-    counts = [
-        F.sum(F.when(F.col("table_name") == table.name, F.col("rows_inserted"))).alias(name)
-        for name, table in tables.items()
-    ]
-    appended = warehouse.read(AUDIT).groupBy("run_ts").agg(*counts)
+    appended = inserted_per_run(warehouse.read(AUDIT))
     return outcomes.select("run_ts", "outcome", "rejected").join(appended, "run_ts", "left").fillna(0)
 
 
@@ -86,11 +87,63 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(AUDIT)
 
 
+def load_notice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every valid run, and return the stored notices: what each run listed, rejected and inserted."""
+    folder = TableFolder(spark, data_dir)
+    warehouse = copy_of(folder)
+    load_runs(folder.feed(), warehouse)
+    return stored_notices(warehouse)
+
+
+def row_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every valid run, and return each appended row with the run that the ledger names as its source."""
+    folder = TableFolder(spark, data_dir)
+    warehouse = copy_of(folder)
+    first = Journal.of(warehouse).next_attempt
+    load_runs(folder.feed(), warehouse)
+    return with_stored_values(keys_since(first, warehouse), warehouse, "run_ts")
+
+
+def load_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each valid run up to its own row limit, and return what a full load would still have to do for each run."""
+    folder = TableFolder(spark, data_dir)
+    warehouse = copy_of(folder)
+    load_runs(folder.feed(), warehouse, limited=True)
+    return Journal.of(warehouse).status(folder.feed().with_limit(None)).drop("n", "landed_ts")
+
+
+def backfill_limited_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each valid run up to its own row limit, lift the limits, and return the rows that this appended."""
+    folder = TableFolder(spark, data_dir)
+    warehouse = copy_of(folder)
+    load_runs(folder.feed(), warehouse, limited=True)
+    second = Journal.of(warehouse).next_attempt
+    lift_limit(folder, warehouse, limit=None)
+    return with_stored_values(keys_since(second, warehouse), warehouse, "run_ts")
+
+
+def retract_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every valid run, withdraw the two oldest, and return what became of each row that they had appended."""
+    folder = TableFolder(spark, data_dir)
+    warehouse = copy_of(folder)
+    oldest = load_runs(folder.feed(), warehouse).where("outcome = 'loaded'").orderBy("run_ts").take(2)
+    changes = withdraw_runs([run.run_ts for run in oldest], folder, warehouse)
+    return with_stored_values(changes, warehouse, "action", "run_ts")
+
+
+def verify_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load only the newest valid run, and compare the stored facts of all valid runs' days with the feed."""
+    folder = TableFolder(spark, data_dir)
+    warehouse = copy_of(folder)
+    load_run(folder.feed(), warehouse, limit=None)
+    return reconcile_facts(folder.feed(), warehouse)
+
+
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid runs' entries that cannot be loaded, and return them with their reasons."""
     feed = TableFolder(spark, data_dir).feed()
     warehouse = scratch_warehouse(spark)
-    keep_rejects(screened_entries(feed), Span.of(feed.runs, "run_ts"), warehouse)
+    keep_rejects(screened_entries(feed), feed.runs, Span.of(feed.runs, "run_ts"), warehouse)
     return warehouse.read(REJECTS).drop("id_tiempo")
 
 

@@ -46,6 +46,7 @@ class StoppingWarehouse:
 
     def __init__(self, warehouse: Warehouse, stop_after: Table | None):
         self.spark = warehouse.spark
+        self.exists = warehouse.exists
         self.create = warehouse.create
         self.read = warehouse.read
         self.delete = warehouse.delete

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstar.functions.fields import run_date
 from reelstar.operators.keys import union_all
 from reelstar.plans.extract.documents import person_documents
 from reelstar.plans.extract.enrichment import enriched_entries
@@ -18,8 +19,8 @@ from reelstar.plans.maintain.repair import add_missing_members, keep_one_row_per
 from reelstar.plans.maintain.summary import SUMMARY, days_with_new_facts, refresh_summary
 from reelstar.scratch import Scratch
 from reelstar.sources.landing import Feed
-from reelstar.sources.warehouse import Rewritable
-from reelstar.tables import AUDIT, DIMENSIONS, STAR
+from reelstar.sources.warehouse import Rewritable, read_if_present
+from reelstar.tables import AUDIT, DIMENSIONS, STAR, WITHDRAWALS
 
 
 def repair_keys(_feed: Feed, warehouse: Rewritable) -> None:
@@ -39,10 +40,11 @@ def repair_links(feed: Feed, warehouse: Rewritable) -> DataFrame:
 
 
 def update_summary(feed: Feed, warehouse: Rewritable) -> None:
-    """Refresh the months to which the feed's runs added facts, or all months if there is no summary yet."""
+    """Refresh the months whose facts the feed's runs, or their withdrawal, changed; all if there is no summary yet."""
     warehouse.create(SUMMARY)
     grown = days_with_new_facts(warehouse.read(AUDIT).join(feed.runs, "run_ts", "left_semi"))
-    refresh_summary(warehouse, None if warehouse.read(SUMMARY).isEmpty() else grown)
+    withdrawn = read_if_present(warehouse, WITHDRAWALS).join(feed.runs, "run_ts", "left_semi").select(run_date())
+    refresh_summary(warehouse, None if warehouse.read(SUMMARY).isEmpty() else grown.union(withdrawn))
 
 
 CHORES: dict[str, Callable[[Feed, Rewritable], object]] = {

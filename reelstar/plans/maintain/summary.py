@@ -9,7 +9,7 @@ from reelstar.functions.fields import month_start, run_date
 from reelstar.functions.measures import latest_known
 from reelstar.operators.pruning import restrict
 from reelstar.plans.reports.series import movie_days
-from reelstar.sources.warehouse import Rewritable
+from reelstar.sources.warehouse import Rewritable, partitions_of
 from reelstar.tables import FACTS, Table
 
 SUMMARY = Table(
@@ -44,9 +44,9 @@ def days_with_new_facts(audit: DataFrame) -> DataFrame:
 
 def refresh_summary(warehouse: Rewritable, changed_days: DataFrame | None = None) -> None:
     """Summarise anew the months of ``changed_days``, or all months. No other month is touched."""
-    facts = warehouse.read(FACTS)
+    facts, cleared = warehouse.read(FACTS), []
     if changed_days is not None:
         months = changed_days.select(month_start().alias("month_start")).distinct()
         their_days = months.selectExpr("explode(sequence(month_start, last_day(month_start))) AS id_tiempo")
-        facts = restrict(facts, their_days, "id_tiempo")
-    warehouse.replace(SUMMARY, summarise_months(facts))
+        facts, cleared = restrict(facts, their_days, "id_tiempo"), partitions_of(SUMMARY, months)
+    warehouse.replace(SUMMARY, summarise_months(facts), cleared)

@@ -94,6 +94,10 @@ class TableFolder:
         with isolated_commit(rows.sparkSession):
             table.conform(rows).write.parquet(self.path(table), mode="append", partitionBy=table.partition)
 
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Put ``rows`` in place of the table, or of their partitions. Readers see all of them or none."""
+        self.revisions(table).add(lambda path: table.conform(rows).write.parquet(path, partitionBy=table.partition))
+
     def responses(self, payload: Payload) -> DataFrame:
         return self.read(payload.table)
 

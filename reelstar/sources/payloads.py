@@ -74,12 +74,12 @@ class Payload:
         """A top-level field of ``doc`` in its declared type; null if absent, null or of another type."""
         return typed(F.col(f"doc.{field}"), self.schema[field].dataType)
 
-    def answers(self, responses: DataFrame, *columns: Column | str) -> DataFrame:
-        """One row per answered request, with ``columns`` computed from its latest usable response.
+    def answers(self, responses: DataFrame, *columns: Column | str, fields: Collection[str] | None = None) -> DataFrame:
+        """One row per answered request, with ``columns`` computed from the ``fields`` of its latest usable response.
 
         The columns are computed before the shuffle, so bodies never leave the task that read them.
         """
-        usable = self.parse(responses.where(succeeded())).where("usable")
+        usable = self.parse(responses.where(succeeded()), fields).where("usable")
         return last_per_key(usable.select(*REQUEST, *RECENCY, *columns), REQUEST, RECENCY).drop(*RECENCY)
 
 

@@ -51,6 +51,11 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def with_response_ids(answers: DataFrame) -> DataFrame:
+    """Name each answer by its content, so that one which is landed twice is a copy of itself."""
+    return answers.withColumn("response_id", F.xxhash64(*ANSWER.columns))
+
+
 def http_get(url: str, timeout: float) -> tuple[int, str]:
     """The default transport. An error status is an answer like any other."""
     try:
@@ -98,12 +103,13 @@ class HttpService:
             (request.run_ts, request.request_key, *outcome)
             for batch in batches
             for request in batch.itertuples()
-            for outcome in self._tries(request.path)
+            for outcome in self.send(request.path)
         )
         for rows in batched(answers, BODIES_PER_BATCH):
             yield pd.DataFrame(rows, columns=ANSWER.columns).astype({"status": "Int32"})
 
-    def _tries(self, path: str) -> Iterator[tuple[datetime, int | None, str | None]]:
+    def send(self, path: str) -> Iterator[tuple[datetime, int | None, str | None]]:
+        """The end, status and body of each try at one request, at the pace of one connection."""
         url = f"{self.base_url.rstrip('/')}{path}&{urlencode({'api_key': self.api_key})}"
         for attempt in range(self.tries):
             if attempt:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelstar.folders import Location, isolated_commit
 from reelstar.operators.keys import missing_from
-from reelstar.operators.pruning import restrict
+from reelstar.operators.pruning import time_literal
 from reelstar.scratch import Scratch
 from reelstar.sources.landing import TableFolder
 from reelstar.sources.revisions import newest_partitions, partition_folders, partition_value
@@ -29,14 +31,17 @@ class Readable(Protocol):
 class Warehouse(Readable, Protocol):
     """Tables with a single writer, no enforced keys and no transaction across tables."""
 
+    def exists(self, table: Table) -> bool:
+        """Whether the table has been made. Asking changes nothing."""
+
     def create(self, table: Table) -> None:
         """Make the table if it is absent. Stored rows stay."""
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, taking the table's columns from them by name."""
 
-    def delete(self, table: Table, rows: DataFrame) -> None:
-        """Take out the given stored rows, by key. Loads do this only to their own records, never to the star."""
+    def delete(self, table: Table, rows: DataFrame, replacements: DataFrame | None = None) -> None:
+        """Take out the stored rows with the keys of ``rows`` and add the ``replacements``, all at once or not at all."""
 
 
 class Rewritable(Warehouse, Protocol):
@@ -59,6 +64,22 @@ def append_missing(warehouse: Warehouse, table: Table, rows: DataFrame, scope: C
     warehouse.append(table, missing_from(rows, stored if scope is None else stored.where(scope), table.key))
 
 
+def read_if_present(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The table's rows, or none if it has not been made, without making it."""
+    return warehouse.read(table) if warehouse.exists(table) else table.empty(warehouse.spark)
+
+
+def bring_up_to_date(warehouse: Warehouse, table: Table, stored: DataFrame, rows: DataFrame) -> None:
+    """Make ``stored``, a part of the table, equal ``rows`` in one write. That is an append unless a row has to go."""
+    stored, rows = table.conform(stored), table.conform(rows)
+    stale, fresh = stored.subtract(rows), rows.subtract(stored)
+    warehouse.create(table)
+    if stale.isEmpty():
+        warehouse.append(table, fresh)
+    else:
+        warehouse.delete(table, stale, fresh)
+
+
 class CatalogWarehouse:
     """External Parquet tables under ``root``, declared in the session's catalog as ``schema.table``.
 
@@ -78,6 +99,9 @@ class CatalogWarehouse:
     def name(self, table: Table) -> str:
         return f"{_identifier(self.schema)}.{_identifier(table.name)}"
 
+    def exists(self, table: Table) -> bool:
+        return Location(self.spark, self._files.path(table)).exists() or self._files.revisions(table).root.exists()
+
     def create(self, table: Table) -> None:
         """Declare the table if the catalog lacks it, and bring the catalog in line with the folders."""
         if table in self._in_step:
@@ -110,8 +134,8 @@ class CatalogWarehouse:
             rows.sparkSession.catalog.refreshTable(self.name(table))
             table.arrange(rows).select(*partition_last).write.insertInto(self.name(table))
 
-    def delete(self, table: Table, rows: DataFrame) -> None:
-        _delete_by_rewriting(self, table, rows)
+    def delete(self, table: Table, rows: DataFrame, replacements: DataFrame | None = None) -> None:
+        _delete_by_rewriting(self, table, rows, replacements)
 
     def replace(self, table: Table, rows: DataFrame, cleared: Collection[str] = ()) -> list[str]:
         def write(path: str) -> None:
@@ -180,6 +204,9 @@ class WarehouseCopy:
         self.changes = changes
         self._replaced: dict[Table, set[str]] = {}
 
+    def exists(self, table: Table) -> bool:
+        return table in STAR or self.changes.exists(table)
+
     def create(self, table: Table) -> None:
         self.changes.create(table)
 
@@ -196,8 +223,8 @@ class WarehouseCopy:
     def append(self, table: Table, rows: DataFrame) -> None:
         self.changes.append(table, rows)
 
-    def delete(self, table: Table, rows: DataFrame) -> None:
-        _delete_by_rewriting(self, table, rows)
+    def delete(self, table: Table, rows: DataFrame, replacements: DataFrame | None = None) -> None:
+        _delete_by_rewriting(self, table, rows, replacements)
 
     def replace(self, table: Table, rows: DataFrame, cleared: Collection[str] = ()) -> list[str]:
         partitions = self.changes.replace(table, rows, cleared)
@@ -216,14 +243,15 @@ def copy_of(original: Readable) -> WarehouseCopy:
     return WarehouseCopy(original, scratch_warehouse(original.spark))
 
 
-def _delete_by_rewriting(warehouse: Rewritable, table: Table, rows: DataFrame) -> None:
-    """Rewrite the partitions that hold any of ``rows``, or the table if it has none, without these rows."""
-    if rows.isEmpty():
-        return
-    stored, cleared = warehouse.read(table), []
+def _delete_by_rewriting(warehouse: Rewritable, table: Table, rows: DataFrame, replacements: DataFrame | None) -> None:
+    """Rewrite the days that lose or gain a row, or the whole table if it is not laid out by day."""
+    added = table.empty(warehouse.spark) if replacements is None else table.conform(replacements)
+    stored, days = warehouse.read(table), []
     if table.partition:
-        stored, cleared = restrict(stored, rows, table.partition), partitions_of(table, rows)
-    warehouse.replace(table, missing_from(stored, rows, table.key), cleared)
+        days = partitions_of(table, rows.select(table.partition).union(added.select(table.partition)))
+        stored = stored.where(F.col(table.partition).isin([time_literal(date.fromisoformat(day)) for day in days]))
+    if days or not (rows.isEmpty() and added.isEmpty()):
+        warehouse.replace(table, missing_from(stored, rows, table.key).unionByName(added), days)
 
 
 def _identifier(name: str) -> str:

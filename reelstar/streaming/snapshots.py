@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,6 +15,8 @@ from reelstar.sources.warehouse import Warehouse
 
 ARRIVAL_ORDER = ("landed_ts", *ENTRY)
 
+log = logging.getLogger(__name__)
+
 
 def load_as_landed(
     manifest: DataFrame, landing: TableFolder, warehouse: Warehouse, limited: bool = False
@@ -26,6 +30,8 @@ def load_as_landed(
     def load_batch(arrived: DataFrame, _batch_id: int) -> None:
         with Scratch(landing.spark, "arrived_runs") as scratch:
             feed = landing.feed(scratch.stage(arrived, "runs"))
-            load_runs(feed, warehouse, limited=limited, order=ARRIVAL_ORDER)
+            outcomes = load_runs(feed, warehouse, limited=limited, order=ARRIVAL_ORDER)
+        for run in outcomes.where("notice IS NOT NULL").collect():
+            log.info(run.notice)
 
     return manifest.writeStream.foreachBatch(load_batch)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,11 @@ class Table:
     def values_ddl(self) -> str:
         return ", ".join(f"{column} {self.types[column]}" for column in self.values)
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """No rows. Spark knows that while it plans, and leaves out the work of joining with them."""
+        columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.types.items())
+        return spark.sql(f"SELECT {columns} LIMIT 0")
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Take this table's columns from ``rows`` by name, in declared order and types."""
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items()))
@@ -91,14 +96,25 @@ AUDIT = Table(
     "run_ts timestamp_ntz, table_name string, rows_staged bigint, rows_inserted bigint",
     key=("run_ts", "table_name"),
 )
-# What each attempt at a load saw and set out to insert, with one of its new keys, noted before its first append.
-# ``rows_cancelled`` takes back what the attempt before it planned and did not append.
-ATTEMPTS = Table(
-    "load_attempts",
-    "attempt int, run_ts timestamp_ntz, table_name string, responses bigint, rows_staged bigint, "
-    "rows_planned bigint, rows_cancelled bigint, id_pelicula bigint, id_director bigint, id_tiempo date",
-    key=("attempt", *AUDIT.key),
+# The audit as it stood when the warehouse got its ledger. The rows that it counts are not in the ledger.
+OPENING_AUDIT = Table("load_audit_opening", AUDIT.ddl, AUDIT.key)
+# Which run supplied each appended key. ``id_tiempo`` is the run's day, and an id that the key lacks is 0.
+LEDGER = Table(
+    "load_ledger",
+    "run_ts timestamp_ntz, table_name string, id_pelicula bigint, id_director bigint, id_tiempo date, attempt int",
+    key=(*AUDIT.key, *FACTS.key, "attempt"),
+    partition="id_tiempo",
+)
+# The first and the last write of an attempt at loading a run. A null ``row_limit`` means all entries.
+STARTS = Table("load_starts", "run_ts timestamp_ntz, attempt int, row_limit int", key=("run_ts", "attempt"))
+COMPLETIONS = Table(
+    "load_completions",
+    f"{STARTS.ddl}, responses bigint, listed bigint, entries bigint, rejected bigint, "
+    "new_movies bigint, new_directors bigint, new_dates bigint, new_facts bigint, message string",
+    key=STARTS.key,
 )
+# The first and the last write of taking a run back out.
+WITHDRAWALS = Table("withdrawn_runs", "run_ts timestamp_ntz, state string", key=("run_ts", "state"))
 
 # Longest text, in code points, that a warehouse column accepts.
 MAX_TEXT_LENGTH = 255

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from reelstar.plans.load.recovery import LoadStopped
 from reelstar.sources.landing import Feed, TableFolder
-from reelstar.tables import RAW_DETAIL, RAW_LISTING, RAW_PERSON, RUNS, STAR, Table
+from reelstar.tables import AUDIT, RAW_DETAIL, RAW_LISTING, RAW_PERSON, RUNS, STAR, Table
 
 ALL_TABLES = (RUNS, RAW_LISTING, RAW_DETAIL, RAW_PERSON, *STAR)
 
@@ -101,6 +102,29 @@ class Landing:
         return self.flush().feed()
 
 
+class FailingWarehouse:
+    """Fails at its first write to one table. An append has committed half of its rows by then, a deletion nothing."""
+
+    def __init__(self, warehouse, table: Table):
+        self._warehouse = warehouse
+        self._table = table
+
+    def __getattr__(self, name: str):
+        return getattr(self._warehouse, name)
+
+    def append(self, table: Table, added: DataFrame) -> None:
+        if table == self._table:
+            ordered = rows(table.conform(added))
+            self._warehouse.append(table, frame(self.spark, table, ordered[: len(ordered) // 2]))
+            raise LoadStopped
+        self._warehouse.append(table, added)
+
+    def delete(self, table: Table, *change: DataFrame) -> None:
+        if table == self._table:
+            raise LoadStopped
+        self._warehouse.delete(table, *change)
+
+
 def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows of ``result``, or its named columns, in a fixed order with nulls last."""
     return in_order(tuple(row) for row in (result.select(*columns) if columns else result).collect())
@@ -114,6 +138,17 @@ def star(warehouse) -> dict[str, list[tuple]]:
     return {table.name: rows(warehouse.read(table)) for table in STAR}
 
 
+def assert_audit_adds_up(warehouse) -> None:
+    """The inserted rows of the audit are those of a warehouse that started empty."""
+    sums = warehouse.read(AUDIT).groupBy("table_name").sum("rows_inserted")
+    assert dict(rows(sums)) == {name: len(stored) for name, stored in star(warehouse).items()}
+
+
+def files(folder: Path) -> dict[Path, int]:
+    """Every file under ``folder``, with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def database(data_dir: str, *more_tables: str) -> duckdb.DuckDBPyConnection:
     """DuckDB, with the feed, the warehouse and any further tables of ``data_dir`` as views."""
     connection = duckdb.connect()

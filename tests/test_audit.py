@@ -3,19 +3,14 @@
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
-from reelstar.cli import load_notice
-from reelstar.plans.load.incremental import load_run, load_runs, pending_runs
+from reelstar.plans.load.incremental import RunRefused, load_run, load_runs, pending_runs
+from reelstar.plans.load.notices import announcements
 from reelstar.plans.load.recovery import LoadStopped, StoppingWarehouse
+from reelstar.plans.load.retraction import withdraw_runs
 from reelstar.sources.jdbc import JdbcWarehouse
-from reelstar.tables import ATTEMPTS, AUDIT, MOVIES, REJECTS
-from tests.support import at, entry, member, rows, star
-
-
-def assert_audit_adds_up(warehouse):
-    sums = warehouse.read(AUDIT).groupBy("table_name").agg(F.sum("rows_inserted"))
-    assert dict(rows(sums)) == {name: len(stored) for name, stored in star(warehouse).items()}
+from reelstar.tables import AUDIT, MOVIES, REJECTS, STAR
+from tests.support import assert_audit_adds_up, at, entry, member, rows
 
 
 def test_a_stopped_run_that_is_caught_up_after_a_later_one(landing, warehouse):
@@ -36,12 +31,12 @@ def test_responses_that_land_after_a_load_are_loaded_by_the_next(spark, landing,
         warehouse = JdbcWarehouse(spark, url, "star", connections=2)
     landing.run(at(1), {1: 7})
     landing.page(at(1), 2, entry(2))
-    load_runs(landing.feed(), warehouse)
-    assert load_notice(warehouse, at(1)).endswith("1 into fact_table. Rejected: 1 for no_detail.")
+    (notice,) = announcements(load_runs(landing.feed(), warehouse), warehouse)
+    assert notice.endswith("new facts 1 (rejected as no_detail 1)")
 
     landing.movie(at(1), 2, member(7), after=600)
-    load_runs(pending_runs(landing.flush(), warehouse), warehouse)
-    assert load_notice(warehouse, at(1)).endswith("2 into fact_table. Rejected: none.")
+    (notice,) = announcements(load_runs(pending_runs(landing.flush(), warehouse), warehouse), warehouse)
+    assert notice.endswith("entries 2, rejected 0, new movies 2, new directors 1, new dates 1, new facts 2")
     assert rows(warehouse.read(REJECTS)) == [] and warehouse.read(AUDIT).count() == 4
     assert_audit_adds_up(warehouse)
     assert pending_runs(landing.folder, warehouse).runs.isEmpty()
@@ -54,13 +49,17 @@ def test_a_limited_load_followed_by_a_full_one(landing, warehouse):
     assert rows(warehouse.read(AUDIT), "rows_staged", "rows_inserted") == [(1, 1), (1, 1), (20, 20), (20, 20)]
 
 
-def test_an_audit_without_notes_of_its_attempts_keeps_its_counts(landing, warehouse):
+def test_an_audit_that_is_older_than_the_ledger_keeps_its_counts(landing, warehouse, open_warehouse):
     landing.run(at(1), {1: 7})
-    load_runs(landing.feed(), warehouse)
-    warehouse.delete(ATTEMPTS, warehouse.read(ATTEMPTS))
+    earlier = open_warehouse("earlier")
+    load_runs(landing.feed(), earlier)
+    for table in (*STAR, AUDIT):
+        warehouse.append(table, earlier.read(table))
 
     landing.page(at(1), 2, entry(2))
     landing.movie(at(1), 2, member(7))
     load_runs(pending_runs(landing.flush(), warehouse), warehouse)
     assert rows(warehouse.read(AUDIT), "rows_staged", "rows_inserted") == [(1, 1), (1, 1), (2, 2), (2, 2)]
     assert pending_runs(landing.folder, warehouse).runs.isEmpty()
+    with pytest.raises(RunRefused, match="ledger does not say"):
+        withdraw_runs([at(1)], landing.folder, warehouse)

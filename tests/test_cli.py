@@ -39,6 +39,24 @@ def test_load_then_maintain_then_query_and_export(spark, landing, schema, tmp_pa
     assert superseded.endswith("/fact_table.parquet/id_tiempo=2024-01-01")
 
 
+def test_a_limited_load_fails_the_full_check_until_all_entries_are_loaded(spark, landing, schema, tmp_path, capsys):
+    landing.run(at(1), {1: 7, 2: 7, 3: 8}, n=1)
+    main(["compact", "--data-dir", landing.flush().root, "--archive", str(tmp_path / "archive")])
+    tables = ["--data-dir", str(tmp_path / "archive"), "--schema", schema]
+    main(["load", *tables])
+    assert "entries 1, rejected 0, new movies 1, new directors 1, new dates 1, new facts 1" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="from the feed: 2"):
+        main(["verify", "--all-entries", *tables])
+
+    main(["load", "--all-entries", *tables])
+    assert "entries 3, rejected 0, new movies 3, new directors 2, new dates 1, new facts 3" in capsys.readouterr().out
+    main(["verify", "--all-entries", *tables])
+
+    main(["retract", "2024-01-01T12:00", *tables])
+    main(["status", *tables])
+    assert spark.table(f"{schema}.fact_table").isEmpty() and "withdrawn" in capsys.readouterr().out
+
+
 def test_watching_announces_movies_that_the_warehouse_lacks(spark, landing, schema, tmp_path):
     landing.page(at(1), 1, entry(4))
     root = landing.flush().root

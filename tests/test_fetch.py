@@ -8,14 +8,17 @@ from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
+from pyspark.sql import functions as F
 
+from reelstar import cli
 from reelstar.operators.copies import COPIES_PER_BLOCK
 from reelstar.plans.fetch.crawl import fetch_run
 from reelstar.plans.fetch.requests import page_requests, unanswered_requests
 from reelstar.plans.load.daily import fetch_and_load
 from reelstar.sources import service as service_module
 from reelstar.sources.landing import TableFolder
-from reelstar.sources.payloads import DETAIL, PAYLOADS
+from reelstar.sources.paged_listing import FORMAT, register_listing, scan_listing
+from reelstar.sources.payloads import DETAIL, LISTING, PAYLOADS
 from reelstar.sources.service import HttpService, http_get
 from reelstar.tables import FACTS, RAW_DETAIL, RAW_LISTING, RUNS
 from tests.support import at, day, entry, frame, member, rows
@@ -70,6 +73,36 @@ def test_row_limits_become_whole_pages(spark):
     assert rows(page_requests(runs)) == expected
 
 
+def test_the_data_source_reads_ranges_of_pages_and_gives_the_rows_of_the_keyed_fetch(spark, tmp_path_factory):
+    failures = {"page/2": [429, None], "page/5": [404]}
+    scanning, fetching = (service(tmp_path_factory.mktemp("calls"), failures) for _ in range(2))
+    scanned = scan_listing(spark, scanning, limit=81, run_ts=at(1)).withColumn("task", F.spark_partition_id())
+    fetched = fetching.answer(LISTING, page_requests(frame(spark, RUNS, [(at(1), 81)])))
+    columns = ("run_ts", "request_key", "status", "body")
+    found = rows(scanned, *columns, "task")
+    assert [row[:-1] for row in found] == rows(fetched, *columns)
+    assert [(page, task) for _, page, *_, task in found] == [(1, 0), *[(2, 0)] * 3, (3, 1), (4, 1), (5, 1)]
+    assert "made-up" not in scanned._jdf.queryExecution().toString()
+
+
+def test_the_data_source_asks_only_for_the_pages_of_its_options(spark, tmp_path):
+    live = service(tmp_path)
+    register_listing(spark, live)
+    assert rows(spark.read.load(format=FORMAT, first_page=7, last_page=7), "request_key") == [(7,)]
+    assert rows(spark.read.load(format=FORMAT, last_page=0)) == []
+    assert live.transport.calls() == ["page/7"]
+
+
+def test_peeking_shows_the_first_entries_and_looks_nothing_up(spark, tmp_path, monkeypatch, capsys):
+    live = service(tmp_path)
+    monkeypatch.setattr(cli, "_service", lambda _options: live)
+    monkeypatch.setattr(cli, "build_session", lambda _master: spark)
+    cli.main(["peek", "--base-url", live.base_url, "--limit", "21"])
+    shown = capsys.readouterr().out
+    assert shown.count("Movie 100") == 2 and shown.count("Movie 200") == 1
+    assert live.transport.calls() == ["page/1", "page/2"]
+
+
 def test_a_crawl_asks_once_for_each_key_within_the_limit(tmp_path, folder):
     live = service(tmp_path)
     for _ in range(2):
