@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.operators.copies import dealt_out
@@ -35,11 +35,20 @@ def screened(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
     same types, are hashed into a bitmap of at most ``SCREEN_WORDS`` words, so the broadcast is bounded. As the
     bitmap fills, more rows pass.
     """
+    return rows.join(*_screen(wanted, key), "left_semi")
+
+
+def screened_out(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
+    """Exactly the rows that :func:`screened` leaves behind. None of their keys is in ``wanted``."""
+    return rows.join(*_screen(wanted, key), "left_anti")
+
+
+def _screen(wanted: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Column]:
     word = F.pmod(F.shiftright(F.xxhash64(*key), 6), F.lit(SCREEN_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(*key), F.lit(64)).cast("int"))
     bitmap = wanted.groupBy(word.alias("screen_word")).agg(F.bit_or(bit).alias("screen_bits"))
     is_set = (word == F.col("screen_word")) & (bit.bitwiseAND(F.col("screen_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return F.broadcast(bitmap), is_set
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:

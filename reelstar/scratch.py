@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstar.folders import Location
 
+_enclosing: ContextVar[Location | None] = ContextVar("enclosing_scratch", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -32,7 +37,7 @@ class Scratch(Location):
 
     def __init__(self, spark: SparkSession, label: str):
         self.name = f"{label}_{uuid.uuid4().hex}"
-        super().__init__(spark, f"{shared_root(spark)}/{self.name}")
+        super().__init__(spark, f"{_enclosing.get() or shared_root(spark)}/{self.name}")
 
     def __enter__(self) -> Scratch:
         return self
@@ -40,6 +45,15 @@ class Scratch(Location):
     def __exit__(self, *_error: object) -> None:
         self._storage.delete(self._path, True)
 
+    @contextmanager
+    def enclosing(self) -> Iterator[None]:
+        """Make the block's new scratch folders inside this one, so that the results in them are removed with it."""
+        before = _enclosing.set(self)
+        try:
+            yield
+        finally:
+            _enclosing.reset(before)
+
     def stage(self, rows: DataFrame, name: str) -> DataFrame:
         """Compute ``rows`` once into Parquet. Later plans prune its columns and know its true size."""
         path = f"{self}/{name}"

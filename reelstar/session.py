@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One load generates more classes than the default cache holds, and streams repeat them every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Long texts fill the default Arrow batch of 64 MB, and a task holds several copies of it outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
     # Streams keep a key per response or movie, which would outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
