@@ -10,14 +10,17 @@ from reelstar.operators.keys import union_all
 COPIES_PER_BLOCK = 10_000
 
 
+def task_count(spark: SparkSession) -> int:
+    """As many tasks as any shuffle of the session may use, and at least one per core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def dealt_out(rows: DataFrame, *key: str) -> DataFrame:
     """Spread rows that are about to multiply over as many tasks as any other shuffle of the session may use.
 
     The number is stated, since adaptive execution would merge the partitions by their present size.
     """
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *key)
+    return rows.repartition(task_count(rows.sparkSession), *key)
 
 
 def numbered_copies(rows: DataFrame, count: str, name: str) -> DataFrame:

@@ -22,7 +22,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        root = tempfile.mkdtemp(prefix="reelstar-")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="reelstar-"))
+        return context.getCheckpointDir()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root

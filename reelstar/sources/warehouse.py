@@ -41,7 +41,7 @@ class Warehouse(Readable, Protocol):
         """Add rows, taking the table's columns from them by name."""
 
     def delete(self, table: Table, rows: DataFrame, replacements: DataFrame | None = None) -> None:
-        """Take out the stored rows with the keys of ``rows`` and add the ``replacements``, all at once or not at all."""
+        """Take out the stored rows with the keys of ``rows`` and add the ``replacements``, as one atomic step."""
 
 
 class Rewritable(Warehouse, Protocol):
