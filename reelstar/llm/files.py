@@ -15,7 +15,7 @@ from itertools import groupby
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +42,13 @@ def open_file(uri: str) -> pa.NativeFile:
     return storage.open_input_file(path)
 
 
+def published_files(folder: str) -> list[str]:
+    """The complete files in a folder, in the order of their names."""
+    storage, path = _resolve(folder)
+    names = sorted(file.base_name for file in storage.get_file_info(FileSelector(path)))
+    return [f"{folder}/{name}" for name in names if not name.startswith(".")]
+
+
 @contextmanager
 def published(uri: str) -> Iterator[pa.NativeFile]:
     """A stream to a hidden file that takes the name ``uri`` once it is complete.

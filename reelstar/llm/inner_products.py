@@ -4,35 +4,51 @@ Items are taken in descending order of length, so a query is done as soon as its
 falls below its k-th score. Before that, a pair is judged in the basis of the items' singular vectors: the partial
 sum over the leading components, plus the Cauchy-Schwarz bound on the rest, must reach the k-th score. Only pairs
 that pass are multiplied out, in integers. See Li et al., "FEXIPRO" (2017).
+
+The items are rotated and written to shared storage once, in blocks. A task holds a batch of queries and streams
+the blocks past it, longest first, so no item is shuffled on behalf of a query.
 """
 
 from __future__ import annotations
 
-import json
+import io
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstar.llm.files import new_folder, open_file, published, published_files
+from reelstar.operators.copies import task_count
 from reelstar.scratch import Scratch, stage
 
-# No partial sum of two vectors below this length can overflow 64 bits.
-MAX_LENGTH = 3e9
 # Bounds are widened by this share of the product of lengths, far more than rounding can take from them.
 _SLACK = 1e-9
-_NO_FLOOR = -(2**63)
+# No partial sum can overflow 64 bits while the product of the two lengths is below this.
+_SAFE_PRODUCT = 2.0**62
+# Stands for any score that is too low for 64 bits. It is an error only if such a score is among the best.
+_TOO_LOW = -(2**63)
+_OVERFLOW = "One of the best scores does not fit 64 bits."
 _TILE = 1024
 _COMPONENTS_AT_ONCE = 1 << 20
 _HITS = pa.schema([("query_id", pa.int64()), ("item_id", pa.int64()), ("score", pa.int64())])
 
 
 def quantize(vector: Column, scale: float) -> Column:
-    """``floor(scale * x)`` of each component, in double precision. A component that is not finite becomes null."""
-    return F.transform(vector.cast("array<double>"), lambda x: F.when(F.abs(x) < math.inf, F.floor(scale * x)))
+    """``floor(scale * x)`` of each component, in double precision.
+
+    A component that is not finite becomes null. One whose result does not fit 64 bits fails the job.
+    """
+
+    def rounded(x: Column) -> Column:
+        too_large = F.when(F.abs(x) < math.inf, F.raise_error("A quantized component does not fit 64 bits."))
+        return F.when(F.abs(scale * x) < 2.0**63, F.floor(scale * x)).otherwise(too_large)
+
+    return F.transform(vector.cast("array<double>"), rounded)
 
 
 def top_inner_products(
@@ -48,14 +64,15 @@ def top_inner_products(
 ) -> DataFrame:
     """For each query its ``k`` best items, or all if fewer: ``query_id``, ``rank`` from 1, ``item_id``, ``score``.
 
-    Both sides are cut into blocks of about ``block_components`` numbers, and a task holds one block of each,
-    so neither side is broadcast. All queries first meet the longest items. The scores found there decide which
-    other blocks a query still has to visit. The partial sums cover the leading singular directions that hold
-    ``leading_energy`` of the items' squared length; this changes the speed, never the result.
+    Both sides are cut into blocks of about ``block_components`` numbers, and a task holds one block of each at a
+    time, so neither side is broadcast. If the queries fill fewer blocks than there are tasks, several tasks share
+    the item blocks of each. The partial sums cover the leading singular directions that hold ``leading_energy`` of
+    the items' squared length. None of this changes the result.
 
-    Equal scores rank by the smaller item id. Rows take no part if their id or vector is null, a component is
-    null, or their length reaches ``MAX_LENGTH``. A shorter vector counts as padded with zeros. Rows that share
-    an id count once, by their greatest vector. An empty side gives no rows, and other columns are ignored.
+    Equal scores rank by the smaller item id. Rows take no part if their id or vector is null or a component is
+    null. Vectors may be of any length, and the job fails only if a score that it has to return reaches 2**63 in
+    size. A vector with fewer components counts as padded with zeros. Rows that share an id count once, by their
+    greatest vector. An empty side gives no rows, and other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
@@ -70,16 +87,14 @@ def top_inner_products(
         width = max(query_width, item_width, 1)
         search = _Search(_leading_directions(items, width, leading_energy), k, exclude_same_id)
         batches, blocks = (max(1, math.ceil(count * width / block_components)) for count in (query_count, item_count))
-        queries = queries.withColumn("batch", F.pmod(F.xxhash64("id"), F.lit(batches)))
-        by_length = items.repartitionByRange(blocks, F.desc("length"), "id")
-        items = scratch.stage(by_length.withColumn("block", F.spark_partition_id()), "blocks")
+        folder = str(new_folder(items.sparkSession, str(scratch / "blocks")))
+        scratch.stage(search.write_blocks(items, blocks, folder), "block_sizes")
 
-        unbounded = queries.withColumns({"block": F.lit(0), "floor": F.lit(_NO_FLOOR)})
-        first_hits = scratch.stage(search.run(unbounded, items), "first_hits")
-        hits = first_hits.unionByName(search.run(_remaining_visits(queries, items, first_hits, k), items))
+        stripes = min(blocks, math.ceil(task_count(items.sparkSession) / batches))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "item_id"))
-        ranked = hits.select("query_id", rank.alias("rank"), "item_id", "score")
-        return stage(ranked.where(F.col("rank") <= k), "top_inner_products")
+        best = search.run(queries, batches, stripes, folder).withColumn("rank", rank).where(F.col("rank") <= k)
+        score = F.when(F.col("score") > _TOO_LOW, F.col("score")).otherwise(F.raise_error(_OVERFLOW))
+        return stage(best.select("query_id", "rank", "item_id", score.alias("score")), "top_inner_products")
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -87,7 +102,7 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
         F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<long>").alias("vector")
     )
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
-    sound = given.where(F.col("id").isNotNull() & (length < MAX_LENGTH))
+    sound = given.where(F.col("id").isNotNull() & length.isNotNull())
     return sound.groupBy("id").agg(F.max("vector").alias("vector")).withColumn("length", length)
 
 
@@ -114,36 +129,39 @@ def _leading_directions(items: DataFrame, width: int, energy: float) -> np.ndarr
     return directions[:, : 1 + np.searchsorted(np.cumsum(energies), energy * energies.sum())]
 
 
-def _remaining_visits(queries: DataFrame, items: DataFrame, first_hits: DataFrame, k: int) -> DataFrame:
-    """One row per query and later block whose longest item could still reach the query's k-th score."""
-    floors = first_hits.groupBy(F.col("query_id").alias("id")).agg(
-        F.when(F.count("*") == k, F.min("score")).alias("floor")
-    )
-    per_partition = items.where("block > 0").groupBy("block").agg(F.max("length").alias("longest")).collect()
-    blocks = F.from_json(
-        F.lit(json.dumps([row.asDict() for row in per_partition])), "array<struct<block: int, longest: double>>"
-    )
-    in_reach = F.filter(blocks, lambda block: block.longest * F.col("length") * (1 + _SLACK) >= F.col("floor"))
-    bounded = queries.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", F.lit(_NO_FLOOR)))
-    return bounded.withColumn("block", F.explode(in_reach["block"]))
-
-
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), width), np.int64)
     matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
     return matrix
 
 
+@dataclass(frozen=True)
 class _Block:
-    """Vectors with their outlines. The inner product of two outlines is an upper bound on that of the vectors."""
+    """Vectors, longest first, with outlines. The inner product of two outlines bounds that of their vectors."""
+
+    ids: np.ndarray
+    lengths: np.ndarray
+    vectors: np.ndarray
+    outlines: np.ndarray
 
-    def __init__(self, rows: pa.Table, directions: np.ndarray):
-        self.ids = rows["id"].to_numpy()
-        self.lengths = rows["length"].to_numpy()
-        self.vectors = _matrix(rows["vector"].combine_chunks(), len(directions))
-        leading = self.vectors @ directions
-        residual = np.linalg.norm(self.vectors - leading @ directions.T, axis=1)
-        self.outlines = np.column_stack([leading, residual, math.sqrt(_SLACK) * self.lengths])
+    @classmethod
+    def of(cls, rows: pa.Table, directions: np.ndarray) -> _Block:
+        rows = rows.sort_by([("length", "descending")])
+        lengths, vectors = rows["length"].to_numpy(), _matrix(rows["vector"].combine_chunks(), len(directions))
+        leading = vectors @ directions
+        residual = np.linalg.norm(vectors - leading @ directions.T, axis=1)
+        outlines = np.column_stack([leading, residual, math.sqrt(_SLACK) * lengths])
+        return cls(rows["id"].to_numpy(), lengths, vectors, outlines)
+
+    @classmethod
+    def read(cls, uri: str) -> _Block:
+        with open_file(uri) as file:
+            return cls(**np.load(io.BytesIO(file.read())))
+
+    def write(self, uri: str) -> None:
+        with io.BytesIO() as content, published(uri) as file:
+            np.savez(content, **vars(self))
+            file.write(content.getvalue())
 
 
 @dataclass(frozen=True)
@@ -152,52 +170,80 @@ class _Search:
     k: int
     exclude_same_id: bool
 
-    def run(self, visits: DataFrame, items: DataFrame) -> DataFrame:
-        """For each visit of a query to a block, the best items there that reach the query's floor."""
-
-        def meet(queries: pa.Table, block: pa.Table) -> pa.Table:
-            if not len(block):
-                return _HITS.empty_table()
-            longest_first = _Block(block.sort_by([("length", "descending")]), self.directions)
-            parts = (queries.slice(start, _TILE) for start in range(0, len(queries), _TILE))
-            return pa.concat_tables(self._scan(part, longest_first) for part in parts)
-
-        visited = items.join(visits.select(F.col("batch").alias("visitors"), "block").distinct(), "block")
-        pairs = visits.groupBy("batch", "block").cogroup(visited.groupBy("visitors", "block"))
-        return pairs.applyInArrow(meet, "query_id long, item_id long, score long")
-
-    def _scan(self, rows: pa.Table, items: _Block) -> pa.Table:
-        queries, floors = _Block(rows, self.directions), rows["floor"].to_numpy().copy()
-        best = np.empty((3, 0), np.int64)
-        # Tiles start small, since nothing can be pruned before a query has k scores.
-        start, size = 0, min(self.k + 1, _TILE)
-        while start < len(items.ids):
-            active = np.flatnonzero(queries.lengths * items.lengths[start] * (1 + _SLACK) >= floors)
+    def write_blocks(self, items: DataFrame, blocks: int, folder: str) -> DataFrame:
+        """When run, writes the items to files that are numbered by descending length, and returns their sizes."""
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if rows := list(batches):
+                block = _Block.of(pa.Table.from_batches(rows), self.directions)
+                block.write(f"{folder}/{TaskContext.get().partitionId():09d}.npz")
+                yield pa.record_batch({"items": [len(block.ids)]})
+
+        return items.repartitionByRange(blocks, F.desc("length"), "id").mapInArrow(write, "items long")
+
+    def run(self, queries: DataFrame, batches: int, stripes: int, folder: str) -> DataFrame:
+        """Each query's best items in each stripe. The blocks in ``folder`` belong to the stripes in turn."""
+
+        def stream(rows: pa.Table) -> pa.Table:
+            files = published_files(folder)[rows["stripe"][0].as_py() :: stripes]
+            return self.scan(_Block.of(rows, self.directions), map(_Block.read, files))
+
+        striped = queries.withColumn("stripe", F.explode(F.sequence(F.lit(0), F.lit(stripes - 1))))
+        task = F.pmod(F.xxhash64("id"), F.lit(batches)) * stripes + F.col("stripe")
+        tasks = striped.withColumn("task", task.cast("int")).repartitionById(batches * stripes, "task").groupBy("task")
+        return tasks.applyInArrow(stream, "query_id long, item_id long, score long")
+
+    def scan(self, queries: _Block, blocks: Iterable[_Block]) -> pa.Table:
+        """The queries' best items in ``blocks``, of which no more are taken once every query is done."""
+        floors, best = np.full(len(queries.ids), -math.inf), np.empty((3, 0), np.int64)
+        for items, tile in _tiles(blocks, self.k + 1):
+            active = np.flatnonzero(queries.lengths * items.lengths[tile.start] * (1 + _SLACK) >= floors)
             if not len(active):
                 break
-            bounds = queries.outlines[active] @ items.outlines[start : start + size].T
-            asking, offered = np.nonzero(bounds >= floors[active, None])
-            asking, offered = active[asking], start + offered
-            scores = _exact_products(queries.vectors, asking, items.vectors, offered)
-            good = scores >= floors[asking]
-            if self.exclude_same_id:
-                good &= queries.ids[asking] != items.ids[offered]
-            best, places = self._top(np.hstack([best, np.stack([asking, items.ids[offered], scores])[:, good]]))
+            parts = (active[start : start + _TILE] for start in range(0, len(active), _TILE))
+            found = [self._hits(queries, asking, floors, items, tile) for asking in parts]
+            best, places = self._top(np.hstack([best, *found]))
             full, _, kth_scores = best[:, places == self.k - 1]
             floors[full] = kth_scores
-            start, size = start + size, min(2 * size, _TILE)
         return pa.table([queries.ids[best[0]], best[1], best[2]], schema=_HITS)
 
+    def _hits(self, queries: _Block, active: np.ndarray, floors: np.ndarray, items: _Block, tile: slice) -> np.ndarray:
+        """Columns (query, item id, score) for the pairs whose bound, and then whose score, reaches the floor."""
+        asking, offered = np.nonzero(queries.outlines[active] @ items.outlines[tile].T >= floors[active, None])
+        asking, offered = active[asking], tile.start + offered
+        if self.exclude_same_id:
+            is_other = queries.ids[asking] != items.ids[offered]
+            asking, offered = asking[is_other], offered[is_other]
+        scores = _exact_products(queries, asking, items, offered)
+        return np.stack([asking, items.ids[offered], scores])[:, scores >= floors[asking]]
+
     def _top(self, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The k best columns (query, item id, score) of each query, and their places from 0."""
-        ordered = hits[:, np.lexsort((hits[1], -hits[2], hits[0]))]
+        ordered = hits[:, np.lexsort((hits[1], ~hits[2], hits[0]))]
         places = np.arange(ordered.shape[1]) - np.searchsorted(ordered[0], ordered[0])
         return ordered[:, places < self.k], places[places < self.k]
 
 
-def _exact_products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
+def _tiles(blocks: Iterable[_Block], size: int) -> Iterator[tuple[_Block, slice]]:
+    """Tiles start small, since nothing can be pruned before a query has k scores."""
+    for block in blocks:
+        start = 0
+        while start < len(block.ids):
+            size = min(size, _TILE)
+            yield block, slice(start, start + size)
+            start, size = start + size, 2 * size
+
+
+def _exact_products(left: _Block, left_rows: np.ndarray, right: _Block, right_rows: np.ndarray) -> np.ndarray:
+    """The pairs' scores. Those that might overflow are computed again in Python's own integers."""
     scores = np.empty(len(left_rows), np.int64)
-    step = max(1, _COMPONENTS_AT_ONCE // left.shape[1])
+    step = max(1, _COMPONENTS_AT_ONCE // left.vectors.shape[1])
     for part in (slice(start, start + step) for start in range(0, len(scores), step)):
-        scores[part] = np.einsum("ij,ij->i", left[left_rows[part]], right[right_rows[part]])
+        ones, others = left.vectors[left_rows[part]], right.vectors[right_rows[part]]
+        scores[part] = np.einsum("ij,ij->i", ones, others)
+        is_wide = left.lengths[left_rows[part]] * right.lengths[right_rows[part]] >= _SAFE_PRODUCT
+        wide = (ones[is_wide].astype(object) * others[is_wide]).sum(axis=1)
+        if (wide >= 2**63).any():
+            raise OverflowError(_OVERFLOW)
+        scores[part][is_wide] = np.maximum(wide, _TOO_LOW)
     return scores
