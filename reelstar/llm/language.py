@@ -14,7 +14,7 @@ from reelstar.llm.ngrams import NgramHasher, run_starts
 from reelstar.llm.texts import text_bytes, text_lists, text_slices
 
 UNDETERMINED = "und"
-# The model never has more cells than this: the more languages, the fewer buckets each one gets.
+# The matrix is broadcast, so a model with more cells than this is refused.
 MAX_CELLS = 1 << 24
 MAX_LANGUAGES = 1 << 12
 _CELLS_AT_ONCE = 1 << 22
@@ -42,7 +42,8 @@ def train_languages(
     """Count the n-grams of every whole text by its language. Tasks sum their own rows; only counts are shuffled.
 
     Rows without a language or a text teach nothing, and a repeated row counts each time. If no row is left,
-    the model has no language. More than ``MAX_LANGUAGES`` values cannot be languages and are refused.
+    the model has no language. More than ``MAX_LANGUAGES`` values cannot be languages and are refused. So are more
+    languages than fit ``MAX_CELLS`` with ``2**bits`` buckets each; the error names the ``bits`` that would do.
     """
     labelled = docs.select(
         F.col(language_column).cast("string").alias("language"), F.col(text_column).alias("text")
@@ -50,8 +51,10 @@ def train_languages(
     documents = dict(labelled.groupBy("language").count().limit(MAX_LANGUAGES + 1).collect())
     if len(documents) > MAX_LANGUAGES:
         raise ValueError(f"Column {language_column} has more than {MAX_LANGUAGES} different values.")
-    languages = tuple(sorted(documents))
-    ngrams = NgramHasher(sizes, min(bits, (MAX_CELLS // max(1, len(languages))).bit_length() - 1))
+    languages, ngrams = tuple(sorted(documents)), NgramHasher(sizes, bits)
+    if len(languages) * ngrams.buckets > MAX_CELLS:
+        most = (MAX_CELLS // len(languages)).bit_length() - 1
+        raise ValueError(f"A model of {len(languages)} languages is too large to broadcast unless bits <= {most}.")
     counts = _ngram_counts(labelled, languages, ngrams)
     seen = counts.any(axis=0)
     smoothed = counts[:, seen] + np.float32(smoothing)

@@ -49,6 +49,17 @@ def sha256(text: str | None) -> str:
     return hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def ngram_buckets(text: str | None, sizes: tuple[int, ...], bits: int) -> list[int]:
+    def bucket(gram: str) -> int:
+        value = 1
+        for character in gram:
+            value = (value + ord(character)) * 0x9E3779B1 % 2**32
+        return value >> 32 - bits
+
+    padded = f" {(text or '').lower()} "
+    return [bucket(padded[at : at + size]) for size in sizes for at in range(len(padded) - size + 1)]
+
+
 def exact_duplicates(docs: list[tuple]) -> list[tuple]:
     groups = defaultdict(list)
     for number, text in docs:

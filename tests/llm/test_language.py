@@ -1,11 +1,13 @@
+import math
 import zlib
+from collections import Counter
 
 import pytest
 
 from reelstar.llm import language
 from reelstar.llm.language import identify_language, train_languages
 from reelstar.llm.queries import document_languages
-from tests.llm.plain import documents, prose
+from tests.llm.plain import documents, ngram_buckets, prose
 from tests.support import rows
 
 LETTERS = {"aa": "abcdefg", "bb": "efghijk", "el": "αβγδεζη"}
@@ -31,6 +33,37 @@ def test_whole_texts_decide_and_letterless_ones_are_undetermined(spark):
     assert identified(documents(spark, []), model) == []
 
 
+def test_posteriors_equal_plain_naive_bayes(spark):
+    known = [(n, prose(n, 3, "abcd"), "xyz"[n % 5 % 3]) for n in range(30)]
+    texts = ["a", "bad", "Cab dab", "unseen qq", *(text for _, text, _ in known[:6])]
+    counts = {name: Counter() for name in "xyz"}
+    for _, text, name in known:
+        counts[name].update(ngram_buckets(text, (1, 2, 3), 18))
+    seen = set().union(*counts.values())
+
+    def likeliest(text: str) -> tuple:
+        buckets = [bucket for bucket in ngram_buckets(text, (1, 2, 3), 18) if bucket in seen]
+        joint = {
+            name: sum(row[2] == name for row in known)
+            * math.prod((own[bucket] + 0.01) / (own.total() + 0.01 * len(seen)) for bucket in buckets)
+            for name, own in counts.items()
+        }
+        return max(joint, key=joint.get), pytest.approx(max(joint.values()) / sum(joint.values()), abs=1e-4)
+
+    found = identified(documents(spark, enumerate(texts)), train_languages(documents(spark, known)))
+    assert found == list(map(likeliest, texts)) and min(score for _, score in found) < 0.8
+
+
+def test_held_out_labels_change_nothing(spark, tmp_path):
+    def predictions(held_out_label: str) -> list[tuple]:
+        own = [(n, list(LETTERS)[n % 3], zlib.crc32(b"%d" % n) % 4 == 2) for n in range(40)]
+        docs = [(n, prose(n, 2, LETTERS[name]), held_out_label if held_out else name) for n, name, held_out in own]
+        documents(spark, docs).write.parquet(f"{tmp_path}/{held_out_label}/documents.parquet")
+        return rows(document_languages(spark, f"{tmp_path}/{held_out_label}"))
+
+    assert predictions("aa") == predictions("zz")
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [(1, "same", "yy"), (2, "same", "xx")])
     assert identified(docs, train_languages(docs)) == [("xx", 0.5)] * 2
@@ -42,7 +75,9 @@ def test_a_model_without_languages_determines_nothing(spark):
 
 def test_the_broadcast_matrix_is_bounded(spark, monkeypatch):
     monkeypatch.setattr(language, "MAX_CELLS", 4096)
-    assert train_languages(training(spark)).log_likelihoods.shape == (3, 1024)
+    assert train_languages(training(spark), bits=10).log_likelihoods.shape == (3, 1024)
+    with pytest.raises(ValueError, match="bits <= 10"):
+        train_languages(training(spark), bits=11)
     monkeypatch.setattr(language, "MAX_LANGUAGES", 2)
     with pytest.raises(ValueError, match="more than 2"):
         train_languages(training(spark))

@@ -7,24 +7,14 @@ from hypothesis import strategies as st
 from reelstar.llm import ngrams
 from reelstar.llm.ngrams import NgramHasher
 from reelstar.llm.texts import slices
-from tests.llm.plain import prose
+from tests.llm.plain import ngram_buckets, prose
 
 HASHER = NgramHasher((1, 3, 4), 12)
 
 
 def plain_counts(texts: list[str]) -> Counter:
-    def bucket(gram: str) -> int:
-        value = 1
-        for character in gram:
-            value = (value + ord(character)) * 0x9E3779B1 % 2**32
-        return value >> 20
-
-    return Counter(
-        (row, bucket(padded[at : at + size]))
-        for row, padded in enumerate(f" {text.lower()} " for text in texts)
-        for size in HASHER.sizes
-        for at in range(len(padded) - size + 1)
-    )
+    buckets = (ngram_buckets(text, HASHER.sizes, HASHER.bits) for text in texts)
+    return Counter((row, bucket) for row, own in enumerate(buckets) for bucket in own)
 
 
 def check(texts: list[str]) -> None:

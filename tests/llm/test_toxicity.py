@@ -1,10 +1,13 @@
+import math
 import zlib
+from collections import Counter
 
 import pytest
 
+from reelstar.llm import toxicity
 from reelstar.llm.queries import toxicity_scores
 from reelstar.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
-from tests.llm.plain import documents, prose
+from tests.llm.plain import documents, ngram_buckets, prose
 from tests.support import frame, rows
 
 LABELS = "doc_id long, toxic int"
@@ -28,6 +31,54 @@ def test_the_whole_text_is_scored(spark, model):
     assert 0 < scores[2] == scores[3] == scores[4]
 
 
+def present(text: str | None) -> set[int]:
+    return set(ngram_buckets(text, (3, 4, 5, 6), 22))
+
+
+def test_scores_equal_plain_margins(spark, model):
+    texts = [None, "zyx", f"{INSULT} {INSULT}", f"x{INSULT[1:]}", f"{prose(7, 50)} {INSULT[:4]}", "É🙂"]
+    weights = dict(zip(model.buckets.tolist(), model.weights))
+    margins = [model.intercept + sum(weights.get(bucket, 0) for bucket in present(text)) for text in texts]
+    found = rows(score_toxicity(documents(spark, enumerate(texts)), model), "doc_id", "toxicity")
+    assert [score for _, score in found] == pytest.approx([1 / (1 + math.exp(-margin)) for margin in margins])
+    assert len(set(margins)) > 3
+
+
+def test_the_chosen_ngrams_and_their_ratios_equal_a_plain_count(spark):
+    texts = [f"{prose(n, 8, 'abc')} {INSULT if n % 8 in (0, 4, 5) else 'kind'}" for n in range(80)]
+    examples = [(int(n % 4 == 0), text) for n, text in enumerate(texts)]
+    sizes = Counter(label for label, _ in examples)
+    clean, toxic = (Counter(b for label, text in examples if label == own for b in present(text)) for own in (0, 1))
+
+    def evidence(bucket: int) -> float:
+        share = (clean[bucket] + toxic[bucket]) / len(examples)
+        having = [(own[bucket], sizes[label] * share) for label, own in enumerate((clean, toxic))]
+        lacking = [(sizes[label] - seen, sizes[label] - expected) for label, (seen, expected) in enumerate(having)]
+        return 2 * sum(seen * math.log(seen / expected) for seen, expected in having + lacking if seen)
+
+    def frequency(own: Counter, bucket: int) -> float:
+        return own[bucket] / own.total() + 2 / min(clean.total(), toxic.total())
+
+    chosen = sorted(bucket for bucket in clean + toxic if evidence(bucket) >= 10.83)
+    counts = toxicity._document_counts(frame(spark, "label int, text binary", examples))
+    buckets, ratios = toxicity._log_count_ratios(counts, sizes[1], sizes[0], limit=1000)
+    assert buckets.tolist() == chosen and ratios.min() < 0 < ratios.max()
+    assert ratios == pytest.approx([math.log(frequency(toxic, b) / frequency(clean, b)) for b in chosen])
+
+
+def test_held_out_labels_change_nothing(spark, tmp_path):
+    def scores(flipped: bool) -> list[float]:
+        folder, ids = tmp_path / str(flipped), range(90)
+        docs = documents(spark, [(n, f"{prose(n, 5)} {INSULT * (n % 4 == 0)}") for n in ids])
+        labels = [(n, int((n % 4 == 0) != (flipped and zlib.crc32(b"%d" % n) % 3 == 1))) for n in ids]
+        docs.coalesce(1).write.parquet(f"{folder}/documents.parquet")
+        frame(spark, LABELS, labels).write.parquet(f"{folder}/labels.parquet")
+        return [score for _, score in rows(toxicity_scores(spark, str(folder)), "doc_id", "score")]
+
+    truthful = scores(flipped=False)
+    assert scores(flipped=True) == pytest.approx(truthful) and max(truthful) > 0.9
+
+
 def test_dropping_keeps_clean_rows_as_they_are(spark, model):
     docs = documents(spark, [(1, prose(1001, 30)), (2, f"a {INSULT} b"), (3, None)])
     assert rows(drop_toxic(docs, model)) == rows(docs.where("doc_id <> 2"))
