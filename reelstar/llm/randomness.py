@@ -29,6 +29,16 @@ KEY_ALPHABETS = (
     string.ascii_letters + string.digits + "+/",
     string.ascii_letters + string.digits + "-_",
 )
+# Generated passwords may have letters only. They take far more characters to tell from words.
+LETTER_ALPHABETS = (string.ascii_lowercase, string.ascii_letters)
+# Words that identifiers are often made of. They join every sample, so that even a tiny corpus teaches what words are.
+_COMMON_WORDS = """
+    get set add remove create update delete read write open close start stop load save find check build copy merge
+    name value type size count index number length offset limit version status result error message event option
+    file folder path table column record field buffer stream queue cache block batch window view image format
+    user account group client server service request response session network address database query config default
+    manager handler builder provider context object function module package global local public private internal
+"""
 
 
 @dataclass(frozen=True)
@@ -38,11 +48,11 @@ class RandomnessModel:
     log_ratios: tuple[float, ...]
 
     def score(self, token: Column) -> Column:
-        """The log-likelihood ratio per character: above 0 where random is likelier. Null for a null string."""
+        """The log-likelihood ratio of the whole string: above 0 where random is likelier. Null for a null string."""
         # One string that the optimizer folds into an array, rather than thousands of separate literals.
         table = F.split(F.lit(",".join(f"{ratio:.3f}" for ratio in self.log_ratios)), ",").cast("array<double>")
         total = F.aggregate(_transitions(token), F.lit(0.0), lambda so_far, step: so_far + F.get(table, step))
-        return F.when(token == "", 0.0).otherwise(total / F.length(token))
+        return F.when(token == "", 0.0).otherwise(total)
 
 
 def train_randomness(
@@ -68,28 +78,38 @@ def samples_from_corpus(
 ) -> DataFrame:
     """Labelled samples (``sample``, ``is_random``) for a corpus that comes without any.
 
-    Ordinary identifiers are made from all words of at most ``max_texts`` different texts, those with the least
-    seeded hash, so that the model knows the corpus's languages. Random strings are drawn from ``KEY_ALPHABETS``.
+    Ordinary identifiers are made from a few common words and from all words of at most ``max_texts`` different
+    texts, those with the least seeded hash, so that the model knows the corpus's languages. Random strings are
+    drawn from ``KEY_ALPHABETS`` and ``LETTER_ALPHABETS``.
     """
     texts = docs.select(F.col(text_column).cast("string").alias("text")).where("text <> ''")
     drawn = texts.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
     chosen = drawn.select("draw").distinct().orderBy("draw").limit(max_texts)
     sample = drawn.join(F.broadcast(chosen), "draw").select("text").distinct()
-    three_words = r"[A-Za-z]++(?:[^A-Za-z0-9]++[A-Za-z]++){0,2}"
-    phrases = sample.select(F.explode(F.regexp_extract_all("text", F.lit(three_words), 0)).alias("phrase"))
-    ordinary = phrases.select(_identifier(F.col("phrase"), seed).alias("sample"), F.lit(False).alias("is_random"))
+    common = docs.sparkSession.range(1, numPartitions=1).select(F.lit(_COMMON_WORDS).alias("text"))
+    styles = _naming_styles(F.col("phrase"))
+    picked = F.pmod(F.hash(F.lit(seed), "phrase"), F.lit(len(styles))) + 1
+    in_one_style = _phrases(sample).select(F.elt(picked, *styles))
+    in_all_styles = _phrases(common).select(F.explode(F.array(*styles)))
+    ordinary = in_one_style.union(in_all_styles).toDF("sample").withColumn("is_random", F.lit(False))
 
     def character(place: Column) -> Column:
         choice = F.pmod(F.hash(F.lit(seed), "id", "alphabet", place), F.length("alphabet"))
         return F.substr("alphabet", choice + 1, F.lit(1))
 
-    keys = docs.sparkSession.range(keys_per_alphabet).withColumn("alphabet", F.explode(F.lit(list(KEY_ALPHABETS))))
+    alphabets = F.lit([*KEY_ALPHABETS, *LETTER_ALPHABETS])
+    keys = docs.sparkSession.range(keys_per_alphabet).withColumn("alphabet", F.explode(alphabets))
     key = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(32)), character), "")
     return ordinary.unionByName(keys.select(key.alias("sample"), F.lit(True).alias("is_random")))
 
 
-def _identifier(phrase: Column, seed: int) -> Column:
-    """The phrase in a naming style that its hash picks, now and then with a number in it."""
+def _phrases(texts: DataFrame) -> DataFrame:
+    three_words = r"[A-Za-z]++(?:[^A-Za-z0-9]++[A-Za-z]++){0,2}"
+    return texts.select(F.explode(F.regexp_extract_all("text", F.lit(three_words), 0)).alias("phrase"))
+
+
+def _naming_styles(phrase: Column) -> list[Column]:
+    """The phrase as an identifier of each style, some with a number in them."""
     words = F.regexp_replace(F.lower(phrase), "[^a-z]+", " ")
     title = F.replace(F.initcap(words), F.lit(" "))
     number = F.pmod(F.hash(phrase), F.lit(100_000)).cast("string")
@@ -98,8 +118,7 @@ def _identifier(phrase: Column, seed: int) -> Column:
     styles = [snake, kebab, path, plain, camel, title, F.upper(snake)]
     styles += [F.concat(camel, number), F.concat_ws("_", snake, number), F.concat_ws("-", kebab, number, number)]
     styles += [F.concat_ws("/", path, number, kebab), F.concat(F.lit("--"), kebab), F.concat(F.lit("__"), snake)]
-    styles += [F.concat(F.lit("//"), path)]
-    return F.elt(F.pmod(F.hash(F.lit(seed), phrase), F.lit(len(styles))) + 1, *styles)
+    return [*styles, F.concat(F.lit("//"), path)]
 
 
 def _transitions(text: Column) -> Column:

@@ -25,22 +25,25 @@ class Rule:
     accepts: Callable[[Column], Column] = F.isnotnull
 
 
+SHORTEST_SECRET = 12
 _ASSIGNMENT = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 KNOWN_SHAPES = (
     # A short value is matched and then refused, so that the search goes on behind it.
-    Rule("assign", _ASSIGNMENT, lambda match: F.length(F.regexp_extract(match, _ASSIGNMENT, 2)) >= 12),
+    Rule("assign", _ASSIGNMENT, lambda match: F.length(F.regexp_extract(match, _ASSIGNMENT, 2)) >= SHORTEST_SECRET),
     Rule("access", "AKIA[A-Z0-9]{14,}"),
     Rule("hex", "[0-9a-f]{16,}"),
 )
 
 
-def random_strings(model: RandomnessModel, *, min_length: int = 20, min_score: float = 0.5) -> Rule:
-    """The rule ``random``: whole runs of key characters whose log-likelihood ratio per character is high.
+def random_strings(model: RandomnessModel, *, min_length: int = SHORTEST_SECRET, min_evidence: float = 10.0) -> Rule:
+    """The rule ``random``: whole runs of key characters that are ``exp(min_evidence)`` times likelier to be random.
 
-    A run without a letter is a number or a ruled line, and is left alone.
+    Every run that is as long as the shortest secret of the known shapes is scored, or every run of ``min_length``.
+    The evidence adds up over a run, so a short one has to look more random than a long one. A run without a letter
+    is a number or a ruled line, and is left alone.
     """
     pattern = f"[{re.escape(ALPHABET)}]{{{min_length},}}"
-    return Rule("random", pattern, lambda match: match.rlike("[A-Za-z]") & (model.score(match) >= min_score))
+    return Rule("random", pattern, lambda match: match.rlike("[A-Za-z]") & (model.score(match) >= min_evidence))
 
 
 def find_secrets(
@@ -63,11 +66,13 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
     stretches = F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?)(?:{rule.pattern})"), 0)
     ends = running_sums(F.transform(stretches, lambda stretch: F.length(stretch)))
 
-    def span(match: Column, end: Column) -> Column:
-        fields = {"start": end - F.length(match), "order": F.lit(order), "end": end, "kind": F.lit(rule.kind)}
-        return F.when(rule.accepts(match), F.struct(*(value.alias(name) for name, value in fields.items())))
+    def span(length: Column, end: Column) -> Column:
+        fields = {"start": end - length, "order": F.lit(order), "end": end, "kind": F.lit(rule.kind)}
+        return F.when(F.isnotnull(length), F.struct(*(value.alias(name) for name, value in fields.items())))
 
-    def placed(matches: Column) -> Column:
-        return F.when(F.size(matches) > 0, F.array_compact(F.zip_with(matches, ends, span))).otherwise(F.array())
+    def placed(lengths: Column) -> Column:
+        spans = F.filter(F.zip_with(lengths, ends, span), F.isnotnull)
+        return F.when(F.exists(lengths, F.isnotnull), spans).otherwise(F.array())
 
-    return let(F.regexp_extract_all(text, F.lit(rule.pattern), 0), placed)
+    matches = F.regexp_extract_all(text, F.lit(rule.pattern), 0)
+    return let(F.transform(matches, lambda match: F.when(rule.accepts(match), F.length(match))), placed)

@@ -1,14 +1,19 @@
 """All credentials here are made up for the tests."""
 
+import math
 import random
+import re
+import string
+from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelstar.llm.queries import secret_spans
-from reelstar.llm.randomness import KEY_ALPHABETS, samples_from_corpus, train_randomness
+from reelstar.llm.randomness import ALPHABET, KEY_ALPHABETS, samples_from_corpus, train_randomness
 from reelstar.llm.secret_scan import KNOWN_SHAPES, find_secrets, random_strings
-from tests.llm.plain import AWKWARD_TEXTS, documents, known_secrets, sha256
+from tests.llm.plain import AWKWARD_TEXTS, documents, known_secrets, prose, sha256
 from tests.support import executed_plan, frame, rows
 
 IDENTIFIERS = [
@@ -29,6 +34,32 @@ def spans_of(spark, texts, rules) -> list[list[tuple]]:
     return [[tuple(span) for span in spans] for _, spans in found]
 
 
+def plain_random_spans(text: str, model) -> list[tuple]:
+    def evidence(run: str) -> float:
+        states = [0, *(1 + ALPHABET.index(character) for character in run)]
+        return sum(round(model.log_ratios[before * 67 + after], 3) for before, after in pairwise(states))
+
+    runs = re.finditer("[A-Za-z0-9+/_-]{12,}", text)
+    return [("random", *run.span()) for run in runs if re.search("[A-Za-z]", run[0]) and evidence(run[0]) >= 10]
+
+
+def plain_log_likelihood(token: str, samples: list[str]) -> float:
+    def kind(character: str) -> str:
+        kinds = string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-", "^"
+        return next(members for members in kinds if character in members)
+
+    def steps(text: str) -> list[tuple[str, str]]:
+        return list(pairwise("^" + re.sub("[^A-Za-z0-9+/_-]", "^", text)))
+
+    seen, total = [step for sample in samples for step in steps(sample)], 0.0
+    for before, after in steps(token):
+        kinds = Counter(kind(second) for first, second in seen if kind(first) == kind(before))
+        characters = Counter(second for first, second in seen if first == before)
+        by_kind = (kinds[kind(after)] / len(kind(after)) + 1) / (kinds.total() + 67)
+        total += math.log(0.3 * by_kind + 0.7 * (characters[after] + 67 * by_kind) / (characters.total() + 67))
+    return total
+
+
 @pytest.fixture(scope="module")
 def model(spark, sample_dir):
     return train_randomness(samples_from_corpus(spark.read.parquet(f"{sample_dir}/documents.parquet")))
@@ -58,6 +89,31 @@ def test_the_models_tell_unseen_keys_from_unseen_identifiers(spark, model):
     assert found.count([("random", 2, 42)]) >= 0.95 * len(keys)
 
 
+def test_keys_as_short_as_the_known_shapes_are_found(spark, model):
+    draw = random.Random(3)
+    keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=12 + n % 8)) for n in range(400)]
+    assert sum(map(len, spans_of(spark, keys, [random_strings(model)]))) >= 0.95 * len(keys)
+
+
+def test_the_score_is_the_log_likelihood_ratio_of_two_plain_markov_models(spark):
+    draw = random.Random(4)
+    keys, words = ["".join(draw.choices(ALPHABET, k=30)) for _ in range(40)], [*IDENTIFIERS, "naïve café"]
+    samples = [*((key, True) for key in keys), *((word, False) for word in words)]
+    score = train_randomness(frame(spark, "sample string, is_random boolean", samples)).score(F.col("token"))
+    tokens = sorted([keys[0], "getProxyName", "x", "Zq9+/-_é🙂 a"])
+    found = rows(frame(spark, "token string", zip(tokens)).select("token", score))
+    expected = [plain_log_likelihood(token, keys) - plain_log_likelihood(token, words) for token in tokens]
+    assert [value for _, value in found] == pytest.approx(expected, abs=0.01)
+
+
+def test_the_query_finds_a_key_of_no_known_shape_in_each_of_its_repeated_rows(spark, tmp_path):
+    planted = (1, "sign in with q7Zx2LmV9pKd4Rw please")
+    docs = [planted, planted, (2, None), *((n, prose(n, 200)) for n in range(3, 30))]
+    documents(spark, docs).write.parquet(str(tmp_path / "documents.parquet"))
+    found = secret_spans(spark, str(tmp_path)).where("spans <> ''")
+    assert rows(found) == [(1, 0, 0, 0, sha256(""), "random:13:28")] * 2
+
+
 def test_the_labels_decide_what_counts_as_random(spark):
     samples = [("abababab" * 50, True), ("cdcdcdcd" * 50, False), (None, True), ("", False), ("cdcd" * 999, None)]
     tokens = frame(spark, "token string", [("",), ("abab",), ("cdcd",), (None,)])
@@ -76,7 +132,7 @@ def test_an_empty_corpus_still_gives_a_model_that_leaves_words_alone(spark):
     assert spans_of(spark, [], rules) == []
 
 
-def test_the_sample_documents_are_scanned_without_python_or_shuffle(spark, sample_dir, sample):
+def test_the_sample_documents_are_scanned_without_python_or_shuffle(spark, sample_dir, sample, model):
     def listed(spans) -> str:
         return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
 
@@ -85,6 +141,5 @@ def test_the_sample_documents_are_scanned_without_python_or_shuffle(spark, sampl
         known = known_secrets(text)
         kinds = [kind for kind, _, _ in known]
         assert found == [number, *map(kinds.count, ("assign", "access", "hex")), sha256(listed(known))]
-        assert ",".join(span for span in spans.split(",") if not span.startswith("random")) == listed(known)
-        assert ("random" in spans) == any(kind == "hex" and end - start >= 20 for kind, start, end in known)
+        assert spans == listed(sorted(known + plain_random_spans(text, model), key=lambda span: span[1]))
     assert not any(node in executed_plan(result) for node in ("Python", "Exchange"))
