@@ -92,7 +92,11 @@ def decode(docs: DataFrame, model: bytes, *, ids_column: str = "token_ids", outp
 
 
 def encode_and_decode(docs: DataFrame, model: bytes, *, text_column: str = "text", output: str = "bpe") -> DataFrame:
-    """``encode`` and then ``decode`` in one Python worker: the struct ``output`` has ``token_ids`` and ``decoded``."""
+    """``encode`` and then ``decode`` in one Python worker: the struct ``output`` has ``token_ids`` and ``decoded``.
+
+    A null or empty text has no ids and decodes to no bytes, and a very long one is encoded whole. Nothing is
+    shuffled, so repeated rows stay repeated and an empty table stays empty. A column named ``output`` is replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("token_ids array<int>, decoded binary")

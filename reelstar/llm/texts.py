@@ -18,8 +18,9 @@ SLICE_BYTES = 1 << 17
 def use_small_batches(spark: SparkSession) -> None:
     """Send rows to Python about ``ARROW_BYTES`` at a time from now on, unless the session names a size of its own.
 
-    Texts fill Spark's default batch of 64 MB, and a task holds several copies of it outside the heap. A longer
-    row still travels whole. Spark reads the setting when a plan runs, so it has to outlast the call.
+    Sessions from ``build_session`` do, and are left as they are. In others, texts would fill Spark's default batch
+    of 64 MB, of which a task holds several copies outside the heap. A longer row still travels whole. Spark reads
+    the setting when a plan runs, so it has to outlast the call.
     """
     if spark.conf.get(ARROW_SETTING, None) is None:
         spark.conf.set(ARROW_SETTING, ARROW_BYTES)

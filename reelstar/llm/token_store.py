@@ -25,6 +25,7 @@ from reelstar.llm.files import in_file_order, new_folder, open_file, published,
 from reelstar.llm.texts import text_bytes
 from reelstar.llm.token_index import ENTRY, IndexPart, index_bytes
 from reelstar.llm.tokenizer_files import largest_id, text_encoder
+from reelstar.operators.copies import task_count
 from reelstar.scratch import Scratch
 
 # A key's two hashes are XXH64 of its text, seeded with the hash of one of these words, as Spark chains them.
@@ -95,6 +96,8 @@ def write_token_store(
     end_id: int,
     key_column: str = "doc_id",
     text_column: str = "text",
+    special_tokens: bool = True,
+    shard_text_bytes: int = 256 << 20,
     keys_per_part: int = 100_000,
 ) -> TokenStore:
     """Tokenize every whole text, append ``end_id``, and write the ids in ascending key order into the new ``folder``.
@@ -102,6 +105,9 @@ def write_token_store(
     The texts are shuffled once, by key range, and each task streams one shard. A null or empty text is the end id
     alone. Null keys come first. Rows that share a key follow each other in order of their texts, and the key finds
     them all. No rows give a store without shards, and other columns are ignored.
+
+    There are enough shards for each to take at most ``shard_text_bytes`` of text on average, which is what a lost
+    task costs. Without ``special_tokens`` their strings inside a text are plain text, so that none can fake an end.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     dtype = "<u2" if max(largest_id(definition), end_id) < 1 << 16 else "<u4"
@@ -109,9 +115,12 @@ def write_token_store(
     (target / "shards").make_folder()
     (target / "index").make_folder()
     texts = docs.select(F.col(key_column).alias("key"), text_bytes(text_column).alias("text"))
-    ordered = texts.repartitionByRange("key").sortWithinPartitions("key", "text").select(*_hashes(), "text")
+    needed = math.ceil((texts.agg(F.sum(F.length("text"))).first()[0] or 0) / shard_text_bytes)
+    ranged = texts.repartitionByRange(max(needed, task_count(docs.sparkSession)), "key")
+    ordered = ranged.sortWithinPartitions("key", "text").select(*_hashes(), "text")
     with Scratch(docs.sparkSession, "token_store") as scratch:
-        entries = scratch.stage(_write_shards(ordered, str(target), definition, dtype, end_id), "entries")
+        written = _write_shards(ordered, str(target), definition, special_tokens, dtype, end_id)
+        entries = scratch.stage(written, "entries")
         # One row per task that wrote a shard.
         shards = sorted(entries.groupBy("shard").agg(F.sum("n_tokens"), F.count("*")).collect())
         starts = list(accumulate((tokens for _, tokens, _ in shards), initial=0))
@@ -125,7 +134,9 @@ def write_token_store(
     return TokenStore(str(target))
 
 
-def _write_shards(ordered: DataFrame, folder: str, definition: str, dtype: str, end_id: int) -> DataFrame:
+def _write_shards(
+    ordered: DataFrame, folder: str, definition: str, special_tokens: bool, dtype: str, end_id: int
+) -> DataFrame:
     shared = ordered.sparkSession.sparkContext.broadcast(definition)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +144,8 @@ def _write_shards(ordered: DataFrame, folder: str, definition: str, dtype: str,
             return
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encode, shard, written = text_encoder(shared.value), TaskContext.get().partitionId(), 0
+        encode = text_encoder(shared.value, special_tokens=special_tokens)
+        shard, written = TaskContext.get().partitionId(), 0
         with published(_shard_file(folder, shard)) as file:
             for batch in chain([first], batches):
                 lengths = []

@@ -53,8 +53,8 @@ def write_archives(
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the smallest id is a response
     and the others revisit it. Rows that repeat the response's id and payload are responses too, and a null
     id counts as the largest. Null html is an empty payload. A page without an address gets ``urn:page:<id>``,
-    and spaces and control characters in an address are percent-encoded. No pages give no package, and other
-    columns are ignored.
+    and spaces and control characters in an address are percent-encoded. A very long page is still one whole
+    record. No pages give no package, and other columns are ignored.
     """
     target = new_folder(pages.sparkSession, folder)
     root, at = str(target), (captured_at or datetime.now(UTC)).astimezone(UTC)

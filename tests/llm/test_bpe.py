@@ -68,6 +68,15 @@ def test_odd_rows_make_the_round_trip(spark, ranks, model):
     assert rows(bpe.decode(bpe.encode(documents(spark, []), model), model)) == []
 
 
+def test_odd_rows_make_the_round_trip_in_one_worker(spark, ranks, model):
+    texts, expected = [*enumerate([*AWKWARD_TEXTS, prose(1, 80_000)]), (None, "x"), (None, "x")], by_tiktoken(ranks)
+    result = bpe.encode_and_decode(documents(spark, texts), model, output="score")
+    assert rows(result, "doc_id", "score.token_ids", "score.decoded", "size") == [
+        (number, expected(text or ""), (text or "").encode(), "own size") for number, text in texts
+    ]
+    assert rows(bpe.encode_and_decode(documents(spark, []), model)) == []
+
+
 def test_ids_outside_the_vocabulary_decode_to_null(spark):
     lists = frame(spark, "n int, token_ids array<int>", enumerate([[104, 255], [], None, [None], [-1], [256], [999]]))
     decoded = bpe.decode(lists, bpe.sentencepiece_model(SINGLE_BYTES))

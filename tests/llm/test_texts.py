@@ -10,6 +10,7 @@ def test_texts_reach_python_whole_and_in_small_batches(spark):
             yield pa.record_batch({"lengths": [pc.binary_length(batch["text"]).to_pylist()]})
 
     session, usual, longest = spark.newSession(), ARROW_BYTES // 4, 2 * ARROW_BYTES
+    session.conf.unset(ARROW_SETTING)
     use_small_batches(session)
     texts = session.range(20, numPartitions=1).selectExpr(f"repeat('a', if(id = 7, {longest}, {usual})) AS text")
     batches = [row.lengths for row in texts.mapInArrow(lengths, "lengths array<long>").collect()]

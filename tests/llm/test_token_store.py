@@ -107,3 +107,12 @@ def test_an_empty_store_finds_nothing(spark, tmp_path, tokenizer_dir):
 def test_the_sample_documents(spark, sample_dir, sample, tokenizer_dir):
     expected = plain_store(tokenizer_dir / "byte_bpe_50k.json", sorted(sample("documents", "doc_id", "text")), 0)
     assert rows(stored_tokens(spark, sample_dir)) == [(*place, zlib.crc32(ids)) for *place, ids in expected]
+
+
+def test_shards_follow_the_size_of_the_texts_and_no_text_can_fake_an_end(spark, tokenizer_dir, tmp_path):
+    docs = documents(spark, [(number, "a <|endoftext|> text") for number in range(60)])
+    options = {"end_id": 50256, "special_tokens": False, "shard_text_bytes": 200}
+    store = write_token_store(docs, str(tmp_path / "store"), tokenizer_dir / "byte_bpe_50k.json", **options)
+    assert len(list((tmp_path / "store" / "shards").glob("*.bin"))) == 6
+    (ids,) = store.get(7)
+    assert np.flatnonzero(ids == 50256).tolist() == [len(ids) - 1]
