@@ -2,8 +2,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Its result is written
 as Parquet and read again, so a lost executor never sets the job back by more than one stage. All stages but the
-last return the columns that they were given, whatever their names. A null text counts as empty, and no rows give
-no rows. Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
+last return the columns that they were given, whatever their names. A null text counts as empty, a very long one is
+judged and encoded whole, and no rows give no rows. Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from reelstar.llm.near_dedup import drop_near_duplicates
 from reelstar.llm.queries import TOXICITY_THRESHOLD, corpus_mix, encoded_and_decoded, table, toxicity_model
 from reelstar.llm.texts import use_small_batches
 from reelstar.llm.toxicity import drop_toxic
-from reelstar.scratch import Scratch, stage
+from reelstar.scratch import Scratch
 from reelstar.session import build_session
 
 
@@ -59,13 +59,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``sf_dir``. The earlier stages' outputs are removed at the end."""
+    """Apply all stages to the table ``documents`` in ``sf_dir``. Only the last one's output is left in the end."""
     docs = table(spark, sf_dir, "documents")
     *earlier, (last_name, last) = STAGES
-    with Scratch(spark, "corpus") as scratch:
+    result = Scratch(spark, last_name)
+    with Scratch(spark, "corpus") as scratch, scratch.enclosing():
         for name, function in earlier:
-            docs = scratch.stage(function(spark, docs, sf_dir), name)
-        return stage(last(spark, docs, sf_dir), last_name)
+            with Scratch(spark, name) as working, working.enclosing():
+                docs = scratch.stage(function(spark, docs, sf_dir), name)
+        return result.stage(last(spark, docs, sf_dir), "rows")
 
 
 if __name__ == "__main__":
