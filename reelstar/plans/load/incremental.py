@@ -15,7 +15,7 @@ from reelstar.plans.extract.enrichment import ENTRY, accepted, rejected, stage_v
 from reelstar.plans.extract.runs import loadable_runs
 from reelstar.plans.extract.star import first_offers, rows_of, side_by_side
 from reelstar.plans.load.audit import staged_counts, write_audit
-from reelstar.plans.load.journal import WITHDRAWING, WITHDRAWN, Journal, landed_responses
+from reelstar.plans.load.journal import LOADED, WITHDRAWING, WITHDRAWN, Journal, landed_responses
 from reelstar.plans.load.ledger import enter_keys, settle_ledger, stored_in_span, supplied_keys
 from reelstar.plans.load.notices import with_notices
 from reelstar.scratch import Scratch
