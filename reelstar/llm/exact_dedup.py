@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstar.llm.groups import one_row_per_key, with_group_totals
+from reelstar.llm.groups import thinned, with_group_totals
 from reelstar.llm.texts import text_bytes
 from reelstar.scratch import Scratch, stage
 
@@ -64,7 +64,7 @@ def drop_exact_duplicates(
     """Exactly one row per distinct text, that with the largest id, with all its columns unchanged."""
     found = find_exact_duplicates(docs, id_column=id_column, text_column=text_column, chunking=chunking)
     key = F.struct(F.col(id_column).alias("id"), F.sha2(text_bytes(text_column), 256).alias("text_sha256"))
-    return one_row_per_key(docs, key, found.where("kept").select(F.struct("id", "text_sha256")))
+    return thinned(docs, key, found.where("group_size > 1").select(F.struct("id", "text_sha256").alias("key"), "kept"))
 
 
 def _recipes(texts: DataFrame, chunking: Chunking) -> DataFrame:

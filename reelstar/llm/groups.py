@@ -7,6 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstar.operators.joins import screened, screened_out
+from reelstar.operators.keys import missing_from
+from reelstar.scratch import stage
+
 SALTS = 256
 
 
@@ -32,17 +36,23 @@ def with_group_values(rows: DataFrame, key: str, spread_by: str, values: DataFra
     return salted.join(parts, [key, "salt"], "left").drop("salt")
 
 
-def one_row_per_key(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for each value of the struct ``key`` in the single column of ``wanted``.
+def thinned(docs: DataFrame, key: Column, contested: DataFrame) -> DataFrame:
+    """One whole row of ``docs`` for each value of ``key``, a struct with a field ``id``, unless that is not kept.
+
+    ``contested`` has a ``key`` and whether it is ``kept``. It names every key that must go, and the id of every key
+    that repeats. The rows of other ids stay where they are, but for the few that a bounded bitmap mistakes for them.
 
     Null fields of the key equal each other. Of several rows with one key, that with the least hash stays, and
     each task drops the others before the shuffle. The columns of ``docs`` may have any names.
     """
-    packed = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    contested = stage(contested, "contested")
+    ids = contested.select("key.id")
+    packed = docs.select(key["id"].alias("id"), key.alias("key"), F.struct("*").alias("row"))
     fields = [F.col("row")[name] for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
-    hashed = packed.withColumn("tie_break", F.xxhash64(*fields))
+    hashed = screened(packed, ids, "id").withColumn("tie_break", F.xxhash64(*fields))
     firsts = hashed.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("tie_break")))
-    return firsts.where("place = 1").join(wanted.toDF("key").distinct(), "key", "left_semi").select("row.*")
+    survivors = missing_from(firsts.where("place = 1"), contested.where("NOT kept"), ["key"])
+    return screened_out(packed, ids, "id").select("row.*").union(survivors.select("row.*"))
 
 
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:

@@ -66,13 +66,6 @@ class MinHash:
         """Which of the other set sizes are near enough for the threshold to be reached at all."""
         return 100 * np.minimum(size, others) >= self.percent * np.maximum(size, others)
 
-    def are_alike(self, one: np.ndarray, other: np.ndarray) -> bool:
-        """The exact test, on two full sets."""
-        if not len(one) or not len(other):
-            return False
-        shared = np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other)
-        return 100 * shared >= self.percent * (len(one) + len(other) - shared)
-
     @cached_property
     def least_agreement(self) -> int:
         """The ``signature_risk`` quantile of the binomial number of places in which a borderline pair agrees."""

@@ -4,7 +4,9 @@
 2. Every member of a band's bucket is compared with the bucket's first set. That takes linear work and already
    connects a large group of near copies.
 3. Where a bucket still spans several components, all members outside its largest component are compared with all
-   others. So every pair that shares a bucket is either connected or has been tested, and no bucket is capped.
+   others. In a crowded bucket, such as that of pages made from one template, only those are compared that have few
+   enough shingles of their own to be the smaller set of a link. So every pair that shares a bucket is connected,
+   tested or proven unlike, and no bucket is capped.
 4. The documents take the components of their sets, so copies never pass through the star steps.
 
 Comparisons run in tiles of bounded size, each of which returns no more links than a spanning forest has.
@@ -13,7 +15,6 @@ Comparisons run in tiles of bounded size, each of which returns no more links th
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from reelstar.llm.components import star_components
-from reelstar.llm.groups import one_row_per_key, with_group_totals, with_group_values
+from reelstar.llm.groups import thinned, with_group_totals, with_group_values
 from reelstar.llm.minhash import SIGNATURE_TYPE, MinHash
+from reelstar.llm.overlaps import RankedSets
 from reelstar.llm.texts import list_array, text_bytes
 from reelstar.operators.joins import lookup, screened
 from reelstar.scratch import Scratch, stage
@@ -47,7 +49,8 @@ def find_near_duplicates(
 
     A text that is null or has no words is linked with nothing. Rows that share an id are one document, linked by
     any of their texts, and get the same component. A row without an id is linked with nothing, has no component
-    and is kept. No rows give no rows, and other columns are ignored. ``tile_side`` sizes tasks, not results.
+    and is kept. A very long text is compared whole, and counts as several rows of a tile. No rows give no rows, and
+    other columns are ignored. ``tile_side`` sizes tasks, not results.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("document"), text_bytes(text_column).alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
@@ -60,7 +63,7 @@ def find_near_duplicates(
         owners = scratch.stage(_owners(linkable, sets), "owners")
 
         first = star_components(tiles.links(_around_pivots(members)), scratch, "first")
-        further = tiles.links(_across_components(members, first, scratch))
+        further = tiles.links(tiles.with_fewer_probes(_across_components(members, first, scratch), scratch))
         same_owner = with_group_totals(owners, "document", "id", least=(F.min, "id")).select("id", "least")
         components = star_components(first.union(further).union(same_owner), scratch, "final")
 
@@ -83,8 +86,9 @@ def drop_near_duplicates(
     found = find_near_duplicates(docs, id_column=id_column, text_column=text_column, minhash=minhash)
     number = F.col(id_column).cast("long")
     key = F.struct(number.alias("id"), F.when(number.isNull(), F.sha2(text_bytes(text_column), 256)).alias("text"))
-    smallest = found.where("kept").select(F.struct("id", F.lit(None).cast("string").alias("text")))
-    return one_row_per_key(docs, key, smallest.union(docs.where(number.isNull()).select(key)))
+    ids = found.groupBy("id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
+    contested = ids.where("rows > 1 OR NOT kept").withColumn("text", F.lit(None).cast("string"))
+    return thinned(docs, key, contested.select(F.struct("id", "text").alias("key"), "kept"))
 
 
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -175,6 +179,40 @@ class _Tiles:
         with_texts = likely.join(self.candidates.select("id", "text"), "id")
         return with_texts.groupBy("tile").applyInArrow(lambda tile: _confirmed(tile, minhash), "one long, other long")
 
+    def with_fewer_probes(self, groups: DataFrame, scratch: Scratch) -> DataFrame:
+        """In groups with more probes than a tile takes, let the anchors be the probes if they are fewer.
+
+        An anchor has enough shingles in common with other members to be the smaller set of a link. As every link has
+        an anchor at one end, the same links are found.
+        """
+        probes = groups.where("is_probe").groupBy("group").agg(F.count("*").alias("probes"))
+        crowds = scratch.stage(probes.where(F.col("probes") > self.side), "crowds")
+        if crowds.isEmpty():
+            return groups
+        crowded = lookup(groups, crowds, ["group"], "inner")
+        anchors = scratch.stage(self._anchors(crowded.select("id", "size").distinct()), "anchors")
+        counted = crowded.join(anchors, "id").groupBy("group", "probes").agg(F.count_if("is_anchor").alias("anchors"))
+        eased = counted.where("anchors < probes").selectExpr("group", "true AS eased")
+        marked = lookup(groups.join(anchors, "id", "left"), eased, ["group"])
+        chosen = marked.withColumn("is_probe", F.expr("if(eased, is_anchor, is_probe)"))
+        return scratch.stage(chosen.select(*groups.columns), "eased")
+
+    def _anchors(self, sets: DataFrame) -> DataFrame:
+        """Whether each set ``is_anchor``. Tasks count their own shingles first, so a template's are no hot keys."""
+        minhash = self.minhash
+
+        @F.arrow_udf("array<long>")
+        def shingles(column: pa.Array) -> pa.Array:
+            hashes = [minhash.shingles(text.as_py()) for text in column]
+            return list_array(np.concatenate(hashes).view(np.int64), map(len, hashes))
+
+        texts = screened(self.candidates, sets, "id").select("id", "text").join(sets, "id", "left_semi")
+        holders = texts.select("id", F.explode(shingles("text")).alias("shingle")).groupBy("shingle")
+        sole = holders.agg(F.min("id").alias("id"), F.count("*").alias("holders")).where("holders = 1")
+        shared = F.col("size") - F.coalesce("count", F.lit(0))
+        is_anchor = 100 * shared >= minhash.percent * (2 * F.col("size") - shared)
+        return sets.join(sole.groupBy("id").count(), "id", "left").select("id", is_anchor.alias("is_anchor"))
+
     def _dealt(self, groups: DataFrame) -> DataFrame:
         """A group's tiles form a grid. A member lies in one column, and a probe in one row as well."""
         load = F.least(F.greatest(F.col("size") / _SHINGLES_PER_ROW, F.lit(1)).cast("long"), F.lit(self.side))
@@ -222,18 +260,15 @@ def _likely_partners(tile: pa.Table, minhash: MinHash) -> pa.Table:
 
 def _confirmed(tile: pa.Table, minhash: MinHash) -> pa.Table:
     """Test a tile's likely pairs on their full sets, except those that its earlier links already connect."""
-    row_of = {number: row for row, number in enumerate(tile["id"].to_pylist())}
-    components = tile["component"].to_numpy().copy()
-
-    @cache
-    def shingles(row: int) -> np.ndarray:
-        return minhash.shingles(tile["text"][row].as_py())
-
+    tile = tile.sort_by("id")
+    ids, components = tile["id"].to_numpy(), tile["component"].to_numpy().copy()
+    sets = RankedSets([minhash.shingles(text.as_py()) for text in tile["text"]], minhash.percent)
     links = []
-    for row, partners in enumerate(tile["partners"].to_pylist()):
-        for other in map(row_of.get, partners):
-            ends = components[row], components[other]
-            if ends[0] != ends[1] and minhash.are_alike(shingles(row), shingles(other)):
-                links.append(ends)
-                components[components == ends[1]] = ends[0]
+    for row, partners in enumerate(tile["partners"].to_numpy()):
+        others = ids.searchsorted(partners)
+        others = others[components[others] != components[row]]
+        if len(others):
+            for component in set(components[sets.alike(row, others)].tolist()):
+                links.append((components[row], component))
+                components[components == component] = components[row]
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["one", "other"])

@@ -1,6 +1,8 @@
 from collections import Counter
 
 from corpus_pipeline import STAGES, run
+from reelstar.folders import Location
+from reelstar.scratch import shared_root
 from tests.llm.plain import documents, prose, sha256
 from tests.support import frame, rows
 
@@ -37,7 +39,11 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert all(digest == sha256(texts[n]) for n, digest in rows(docs, "doc_id", "decoded_sha256"))
 
 
-def test_empty_tables_pass_through_all_stages(spark, tmp_path):
+def test_empty_tables_pass_through_all_stages_and_only_the_result_is_left_behind(spark, tmp_path):
+    shared = Location(spark, shared_root(spark))
+    before = set(shared.folder_names())
     result = run(spark, write_tables(spark, tmp_path, [], []))
     assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids"]
     assert rows(result) == []
+    (left,) = set(shared.folder_names()) - before
+    assert left.startswith("byte_bpe")

@@ -1,12 +1,16 @@
 import random
 from itertools import pairwise
 
+import hypothesis
 import numpy as np
 import pytest
+from hypothesis import strategies as st
 
+from reelstar.llm import near_dedup
 from reelstar.llm.components import star_components
 from reelstar.llm.minhash import SIGNATURE_TYPE, MinHash
 from reelstar.llm.near_dedup import drop_near_duplicates, find_near_duplicates
+from reelstar.llm.overlaps import RankedSets
 from reelstar.llm.queries import near_duplicates
 from reelstar.scratch import Scratch
 from tests.llm import plain
@@ -45,6 +49,46 @@ def test_an_id_that_holds_a_third_of_the_texts_is_linked_by_each_of_them(spark):
     assert {component for number, _, component, _ in found if number <= 500} == {0}
 
 
+def templated(count: int) -> list[str]:
+    """Texts that share a long passage and are 67% alike."""
+    return [f"{prose(0, 204)} {prose(seed, 50)}" for seed in range(1, count + 1)]
+
+
+@hypothesis.settings(deadline=None, database=None, max_examples=300)
+@hypothesis.given(st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=2), st.sampled_from([1, 50, 75, 100]))
+def test_the_prefix_and_position_filters_lose_no_pair(sets, percent):
+    ranked = RankedSets([np.array(sorted(own)) for own in sets], percent)
+    for number, own in enumerate(sets):
+        others = np.delete(np.arange(len(sets)), number)
+        expected = [n for n in others if 100 * len(own & sets[n]) >= percent * len(own | sets[n])]
+        assert ranked.alike(number, others).tolist() == expected
+
+
+def test_within_a_tile_templated_texts_need_no_test_of_full_sets(monkeypatch):
+    monkeypatch.delattr(RankedSets, "_shared")
+    sets = RankedSets([MinHash().shingles(text.encode()) for text in templated(200)], 75)
+    assert not any(len(sets.alike(number, np.arange(number))) for number in range(1, 200))
+
+
+def test_a_crowd_of_templated_texts_takes_near_linear_work_and_loses_no_link(spark, monkeypatch):
+    pairs, confirmed = spark.sparkContext.accumulator(0), near_dedup._confirmed
+
+    def counted(tile, minhash):
+        pairs.add(len(tile["partners"].combine_chunks().flatten()))
+        return confirmed(tile, minhash)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counted)
+    texts = templated(2000)
+    barely_linked = [" ".join([*text.split()[:219], prose(-seed, 35, "vwxyz")]) for seed, text in enumerate(texts[:8])]
+    found = rows(find_near_duplicates(documents(spark, enumerate(texts + barely_linked))), "id", "component_id")
+    assert found == [(number, number % 2000) for number in range(2008)]
+    assert 0 < pairs.value < 30 * len(texts)
+
+
+def test_an_empty_table_stays_empty(spark):
+    assert rows(drop_near_duplicates(documents(spark, []))) == []
+
+
 def test_dropping_leaves_one_whole_row_per_component(spark):
     text = prose(1, 100)
     kept = [(1, text), (3, None), (4, ""), (5, prose(2, 100)), (None, text)]
@@ -65,7 +109,8 @@ def test_signatures_agree_as_often_and_as_independently_as_the_bands_assume():
     for seed in range(400):
         words = prose(seed, 84).split()
         one, two = (minhash.shingles(" ".join(part).encode()) for part in (words[:74], words[10:]))
-        assert minhash.are_alike(one, two) and not minhash.are_alike(one, np.append(two, np.uint64(2**64 - 1)))
+        sets = RankedSets([one, two, np.append(two, np.uint64(2**64 - 1))], minhash.percent)
+        assert sets.alike(0, np.array([1, 2])).tolist() == [1]
         same = np.equal(*(np.frombuffer(minhash.signature(own), SIGNATURE_TYPE) for own in (one, two)))
         agreements.append(same.sum())
         bands.append(same.reshape(minhash.bands, -1).all(axis=1).sum())
