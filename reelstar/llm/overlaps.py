@@ -16,12 +16,12 @@ class RankedSets:
     """Non-empty sets of hashes, with every hash replaced by its rank in order of how many of the sets hold it."""
 
     def __init__(self, sets: Sequence[np.ndarray], percent: int):
-        _, numbers, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        hashes, holders = np.unique(np.concatenate(sets), return_counts=True)
         ranks = np.empty(len(holders), np.int32)
         ranks[np.argsort(holders, kind="stable")] = np.arange(len(holders))
         self._percent = percent
         self._sizes = np.array(list(map(len, sets)))
-        self._members = [np.sort(own) for own in np.split(ranks[numbers], np.cumsum(self._sizes)[:-1])]
+        self._members = [np.sort(ranks[hashes.searchsorted(own)]) for own in sets]
         # A set shares at least ``percent`` of itself with any partner. What it alone holds can match nothing.
         unshared = np.count_nonzero(holders == 1)
         prefixes = (own[: len(own) * (100 - percent) // 100 + 1] for own in self._members)
