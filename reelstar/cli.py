@@ -227,7 +227,7 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
 def _parquet_warehouse(spark: SparkSession, options: argparse.Namespace) -> CatalogWarehouse:
     warehouse = _warehouse(spark, options)
     if not isinstance(warehouse, CatalogWarehouse):
-        raise SystemExit("This command needs a warehouse in a folder; a database is only ever appended to.")
+        raise SystemExit("This command needs a folder. But for withdrawals, a database is only ever appended to.")
     return warehouse
 
 

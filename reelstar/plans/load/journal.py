@@ -78,8 +78,12 @@ class Journal:
         return known.withColumn("n", widest).drop("row_limit")
 
     def with_work_left(self, runs: DataFrame, inserts: DataFrame) -> DataFrame:
-        """``runs`` without those that have no ``inserts`` and were completed with the same responses and entries."""
-        unchanged = runs.join(self.in_state(LOADED), ["run_ts", "responses", "entries"], "left_semi")
+        """``runs`` without the loaded ones that have no ``inserts``, and no more responses or entries than before.
+
+        So a run keeps its rejects and counts even if its responses have since been cleared from the feed.
+        """
+        completed = self.in_state(LOADED).selectExpr("run_ts", "responses AS seen", "entries AS taken")
+        unchanged = runs.join(completed, "run_ts").where("responses <= seen AND entries <= taken")
         return missing_from(runs, missing_from(unchanged, inserts, RUNS.key), RUNS.key)
 
     def status(self, feed: Feed) -> DataFrame:
@@ -94,10 +98,10 @@ class Journal:
             *feed.runs.columns,
             "state",
             "row_limit",
-            F.expr("landed - coalesce(responses, 0)").alias("new_responses"),
+            F.expr("greatest(landed - coalesce(responses, 0), 0)").alias("new_responses"),
             F.expr("greatest(least(n, listed), entries) - entries").alias("entries_left"),
         )
-        outdated = (F.col("state") == LOADED) & F.expr("new_responses <> 0 OR entries_left > 0")
+        outdated = (F.col("state") == LOADED) & F.expr("new_responses > 0 OR entries_left > 0")
         return described.withColumn("pending", F.col("state").isin(NEW, STOPPED) | outdated)
 
     def record_start(self, runs: DataFrame) -> None:

@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstar.operators.keys import missing_from, union_all
 from reelstar.operators.pruning import gathered, time_literal
 from reelstar.plans.extract.enrichment import ENTRY, accepted, stage_valid_runs
 from reelstar.plans.extract.star import first_offers, rows_of, side_by_side
@@ -82,10 +83,11 @@ def finish_withdrawals(landing: TableFolder, warehouse: Warehouse) -> None:
 def _as_loaded(runs: DataFrame, landing: TableFolder) -> Feed:
     """The feed of the journal's ``runs``, each with the row limit that it was loaded with."""
     limits = runs.select("run_ts", F.col("row_limit").alias("n"))
-    manifest, _ = gathered(limits.join(landing.read(RUNS).drop("n"), "run_ts", "left"))
-    if gone := manifest.where("landed_ts IS NULL").first():
+    feed = landing.feed(gathered(limits.join(landing.read(RUNS).drop("n"), "run_ts"))[0])
+    lacking = missing_from(runs, feed.runs, RUNS.key), missing_from(runs.where("entries > 0"), feed.listing, RUNS.key)
+    if gone := union_all(lacking).first():
         raise RunRefused(f"Run {gone.run_ts} may offer the same keys, but is not in {landing.root}.")
-    return landing.feed(manifest)
+    return feed
 
 
 def _successors(keys: DataFrame, feed: Feed, order: Sequence[str], scratch: Scratch) -> DataFrame:

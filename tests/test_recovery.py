@@ -1,5 +1,7 @@
 """Loads that stop at a write, or in the middle of one, and the loads that follow them."""
 
+from dataclasses import replace
+
 import pytest
 
 from reelstar.plans.load.catch_up import load_pending
@@ -73,5 +75,7 @@ def test_a_limited_load_finishes_a_full_one_that_stopped_and_then_no_repeat_writ
     assert_audit_adds_up(warehouse)
 
     written = files(tmp_path / "warehouse")
-    assert rows(load_runs(landing.feed(), warehouse, limited=True), "outcome", "notice") == [("loaded", None)]
+    feed = landing.feed()
+    for repeated in (feed, replace(feed, listing=feed.listing.limit(0))):
+        assert rows(load_runs(repeated, warehouse, limited=True), "outcome", "notice") == [("loaded", None)]
     assert files(tmp_path / "warehouse") == written

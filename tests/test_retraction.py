@@ -12,7 +12,7 @@ from reelstar.plans.load.retraction import withdraw_runs
 from reelstar.plans.maintain.chores import update_summary
 from reelstar.plans.maintain.summary import SUMMARY
 from reelstar.sources.jdbc import JdbcWarehouse
-from reelstar.tables import AUDIT, COMPLETIONS, DIRECTORS, FACTS, LEDGER, MOVIES, REJECTS
+from reelstar.tables import AUDIT, COMPLETIONS, DIRECTORS, FACTS, LEDGER, MOVIES, REJECTS, RUNS
 from tests.support import FailingWarehouse, Landing, assert_audit_adds_up, at, day, entry, files, frame, rows, star
 
 BAD = [at(1), at(2)]
@@ -104,8 +104,10 @@ def test_in_a_database_a_key_passes_only_to_entries_that_were_loaded_and_can_pas
 
     with pytest.raises(RunRefused, match="ledger does not say"):
         withdraw_runs([at(0)], landing.flush(), warehouse)
+    purged = Landing(spark, tmp_path / "purged")
+    purged.add(RUNS, *rows(landing.folder.read(RUNS)))
     with pytest.raises(RunRefused, match="is not in"):
-        withdraw_runs([at(1)], Landing(spark, tmp_path / "purged").flush(), warehouse)
+        withdraw_runs([at(1)], purged.flush(), warehouse)
     for run, movies in ((at(1), [(1, 3.0), (2, 2.0)]), (at(3), [(2, 2.0)])):
         withdraw_runs([run], landing.folder, warehouse)
         assert rows(warehouse.read(MOVIES), "id_pelicula", "puntuacion") == movies
