@@ -28,7 +28,7 @@ from reelstar.plans.load.incremental import DEFAULT_LIMIT, RunRefused
 from reelstar.plans.load.journal import Journal
 from reelstar.plans.load.notices import announcements
 from reelstar.plans.load.recovery import RETRIES, RETRY_DELAY_SECONDS
-from reelstar.plans.load.retraction import withdraw_runs
+from reelstar.plans.load.retraction import readmit_runs, withdraw_runs
 from reelstar.plans.load.verification import reconcile_facts, states_per_day
 from reelstar.plans.maintain.chores import CHORES
 from reelstar.plans.reports.export import export_star
@@ -127,6 +127,12 @@ def _retract(spark: SparkSession, options: argparse.Namespace) -> None:
     changes.groupBy("table_name", "action").count().orderBy("table_name", "action").show()
 
 
+def _reinstate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load withdrawn runs again, from the responses that they have now."""
+    warehouse = _warehouse(spark, options)
+    _report(readmit_runs(options.runs, TableFolder(spark, options.data_dir), warehouse), warehouse)
+
+
 def _status(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show where the newest runs stand, the pending ones first."""
     feed = _recent_feed(spark, options)
@@ -262,6 +268,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill = command("backfill", _backfill)
     reprocess = command("reprocess", _reprocess)
     retract = command("retract", _retract)
+    reinstate = command("reinstate", _reinstate)
     status = command("status", _status)
     verify = command("verify", _verify)
     compact = command("compact", _compact)
@@ -279,7 +286,8 @@ def _parser() -> argparse.ArgumentParser:
         fetching.add_argument("--limit", type=int, default=DEFAULT_LIMIT, help="listed entries to take")
         fetching.add_argument("--connections", type=int, default=HttpService.connections)
         fetching.add_argument("--rate", type=float, default=HttpService.requests_per_second, help="requests a second")
-    for storing in (run, load, backfill, reprocess, retract, status, verify, stream, watch, maintain, export):
+    loading = (run, load, backfill, reprocess, reinstate, stream)
+    for storing in (*loading, retract, status, verify, watch, maintain, export):
         storing.add_argument("--warehouse", help="folder or JDBC URL; by default the data folder")
         storing.add_argument("--schema", default="movies", help="schema name of the warehouse's tables")
     for batch in (run, load):
@@ -291,10 +299,11 @@ def _parser() -> argparse.ArgumentParser:
     for streaming in (stream, watch):
         streaming.add_argument("--checkpoint", required=True, help="shared folder that holds the stream's progress")
         streaming.add_argument("--every", help="keep running, and look for new files this often, e.g. '5 minutes'")
+    for naming in (retract, reinstate):
+        naming.add_argument("runs", nargs="+", type=_utc, metavar="run_ts", help="start of a run, in UTC")
     run.add_argument("--retries", type=int, default=RETRIES)
     run.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="in seconds")
     backfill.add_argument("--limit", type=int, help="listed entries to take of each run; by default all")
-    retract.add_argument("runs", nargs="+", type=_utc, metavar="run_ts", help="start of a loaded run, in UTC")
     verify.add_argument("--output", help="new folder for the state of every key, as Parquet")
     compact.add_argument("--archive", required=True, help="folder of the archive")
     watch.add_argument("subject", choices=WATCHERS)

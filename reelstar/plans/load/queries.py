@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.operators.joins import lookup
-from reelstar.operators.pruning import Span
+from reelstar.operators.pruning import Span, gathered
 from reelstar.plans.extract.enrichment import accepted, screened_entries, stage_valid_runs
 from reelstar.plans.extract.star import star_rows, table_from_feed
 from reelstar.plans.fetch.crawl import crawl_recording
 from reelstar.plans.load.catch_up import lift_limit
 from reelstar.plans.load.incremental import keep_rejects, load_run, load_runs, new_rows, planned_inserts
 from reelstar.plans.load.journal import Journal
-from reelstar.plans.load.ledger import keys_since, with_stored_values
+from reelstar.plans.load.ledger import keys_since, supplied_keys, with_stored_values
 from reelstar.plans.load.notices import inserted_per_run, stored_notices
 from reelstar.plans.load.recovery import rehearse_restarts
-from reelstar.plans.load.retraction import withdraw_runs
+from reelstar.plans.load.retraction import readmit_runs, withdraw_runs
 from reelstar.plans.load.verification import reconcile_facts
 from reelstar.scratch import Scratch
 from reelstar.sources.landing import TableFolder
@@ -126,11 +128,20 @@ def retract_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every valid run, withdraw the two oldest, and return what became of each row that they had appended."""
     folder = TableFolder(spark, data_dir)
     warehouse = copy_of(folder)
-    oldest = load_runs(folder.feed(), warehouse).where("outcome = 'loaded'").orderBy("run_ts").take(2)
-    changes = withdraw_runs([run.run_ts for run in oldest], folder, warehouse)
+    changes = withdraw_runs(_two_oldest(load_runs(folder.feed(), warehouse)), folder, warehouse)
     return with_stored_values(changes, warehouse, "action", "run_ts")
 
 
+def reinstate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every valid run, withdraw the two oldest, load them again, and return the rows that came back."""
+    folder = TableFolder(spark, data_dir)
+    warehouse = copy_of(folder)
+    oldest = _two_oldest(load_runs(folder.feed(), warehouse))
+    withdraw_runs(oldest, folder, warehouse)
+    returned, span = gathered(readmit_runs(oldest, folder, warehouse))
+    return with_stored_values(supplied_keys(returned, span, warehouse), warehouse, "run_ts")
+
+
 def verify_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the newest valid run, and compare the stored facts of all valid runs' days with the feed."""
     folder = TableFolder(spark, data_dir)
@@ -179,3 +190,7 @@ def new_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _unstored(table: Table, folder: TableFolder) -> DataFrame:
     feed = folder.feed()
     return new_rows(table, table_from_feed(table, feed), Span.of(feed.runs, "run_ts"), folder)
+
+
+def _two_oldest(outcomes: DataFrame) -> list[datetime]:
+    return [run.run_ts for run in outcomes.where("outcome = 'loaded'").orderBy("run_ts").take(2)]

@@ -1,4 +1,4 @@
-"""Take loaded runs back out, leaving the warehouse as if they had never been loaded.
+"""Take loaded runs back out, leaving the warehouse as if they had never been loaded, and let them in again.
 
 The ledger says which keys they supplied. Each such key passes to the first offer of the runs that stay, or its row is
 removed. Every table changes in one step, the facts first, so that no fact outlives its dimension rows. The ledger
@@ -18,14 +18,14 @@ from reelstar.operators.pruning import gathered, time_literal
 from reelstar.plans.extract.enrichment import ENTRY, accepted, stage_valid_runs
 from reelstar.plans.extract.star import first_offers, rows_of, side_by_side
 from reelstar.plans.load.audit import write_audit
-from reelstar.plans.load.incremental import RunRefused, rejects_of
+from reelstar.plans.load.incremental import RunRefused, load_runs, rejects_of
 from reelstar.plans.load.journal import LOADED, STOPPED, WITHDRAWING, WITHDRAWN, Journal
 from reelstar.plans.load.ledger import as_entries, settle_ledger, supplied_keys
 from reelstar.plans.load.notices import with_notices
 from reelstar.scratch import Scratch, stage
 from reelstar.sources.landing import Feed, TableFolder
 from reelstar.sources.warehouse import Warehouse, read_if_present
-from reelstar.tables import AUDIT, FACTS, LEDGER, OPENING_AUDIT, REJECTS, RUNS, STAR
+from reelstar.tables import AUDIT, COMPLETIONS, FACTS, LEDGER, OPENING_AUDIT, REJECTS, RUNS, STAR, WITHDRAWALS
 
 
 def withdraw_runs(
@@ -80,13 +80,43 @@ def finish_withdrawals(landing: TableFolder, warehouse: Warehouse) -> None:
         withdraw_runs([], landing, warehouse)
 
 
+def readmit_runs(
+    runs: Collection[datetime], landing: TableFolder, warehouse: Warehouse, *, order: Sequence[str] = ENTRY
+) -> DataFrame:
+    """Load withdrawn ``runs`` again, from the responses that they have now and with the row limits that they had.
+
+    They are loaded as if they had just landed, so no stored row changes: a key that has passed to another run stays
+    with it. Their old completion records go first and their withdrawal next. From then on they count as stopped, so
+    a repeat or any later load finishes them. A run that is not withdrawn is only brought up to date.
+
+    Returns:
+        The runs' outcomes, as :func:`load_runs` gives them.
+
+    Raises:
+        RunRefused: if a run was never loaded, or ``landing`` lacks it.
+    """
+    journal = Journal.of(warehouse)
+    asked = journal.runs.where(F.col("run_ts").isin([time_literal(run) for run in runs]))
+    if never_tried := sorted(set(runs) - {run.run_ts for run in asked.collect()}):
+        raise RunRefused(f"Run {never_tried[0]} has never been loaded.")
+    feed = _as_loaded(asked, landing)
+
+    finish_withdrawals(landing, warehouse)
+    returning, span = gathered(asked.where(F.col("state").isin(WITHDRAWING, WITHDRAWN)))
+    if span:
+        for table in (COMPLETIONS, WITHDRAWALS):
+            warehouse.create(table)
+            warehouse.delete(table, warehouse.read(table).join(returning, "run_ts", "left_semi"))
+    return load_runs(feed, warehouse, limited=True, order=order)
+
+
 def _as_loaded(runs: DataFrame, landing: TableFolder) -> Feed:
     """The feed of the journal's ``runs``, each with the row limit that it was loaded with."""
     limits = runs.select("run_ts", F.col("row_limit").alias("n"))
     feed = landing.feed(gathered(limits.join(landing.read(RUNS).drop("n"), "run_ts"))[0])
     lacking = missing_from(runs, feed.runs, RUNS.key), missing_from(runs.where("entries > 0"), feed.listing, RUNS.key)
     if gone := union_all(lacking).first():
-        raise RunRefused(f"Run {gone.run_ts} may offer the same keys, but is not in {landing.root}.")
+        raise RunRefused(f"Run {gone.run_ts} has to be read again, but is not in {landing.root}.")
     return feed
 
 

@@ -56,6 +56,9 @@ def test_a_limited_load_fails_the_full_check_until_all_entries_are_loaded(spark,
     main(["status", *tables])
     assert spark.table(f"{schema}.fact_table").isEmpty() and "withdrawn" in capsys.readouterr().out
 
+    main(["reinstate", "2024-01-01T12:00", *tables])
+    assert "entries 3, rejected 0, new movies 3, new directors 2, new dates 1, new facts 3" in capsys.readouterr().out
+
 
 def test_watching_announces_movies_that_the_warehouse_lacks(spark, landing, schema, tmp_path):
     landing.page(at(1), 1, entry(4))

@@ -1,4 +1,4 @@
-"""Withdrawing loaded runs."""
+"""Withdrawing loaded runs, and letting them in again."""
 
 import uuid
 
@@ -8,11 +8,11 @@ from reelstar.plans.load.catch_up import load_pending
 from reelstar.plans.load.incremental import RunRefused, load_run, load_runs
 from reelstar.plans.load.notices import COUNTS, stored_notices
 from reelstar.plans.load.recovery import LoadStopped
-from reelstar.plans.load.retraction import withdraw_runs
+from reelstar.plans.load.retraction import readmit_runs, withdraw_runs
 from reelstar.plans.maintain.chores import update_summary
 from reelstar.plans.maintain.summary import SUMMARY
 from reelstar.sources.jdbc import JdbcWarehouse
-from reelstar.tables import AUDIT, COMPLETIONS, DIRECTORS, FACTS, LEDGER, MOVIES, REJECTS, RUNS
+from reelstar.tables import AUDIT, COMPLETIONS, DIRECTORS, FACTS, LEDGER, MOVIES, REJECTS, RUNS, STARTS, WITHDRAWALS
 from tests.support import FailingWarehouse, Landing, assert_audit_adds_up, at, day, entry, files, frame, rows, star
 
 BAD = [at(1), at(2)]
@@ -113,6 +113,10 @@ def test_in_a_database_a_key_passes_only_to_entries_that_were_loaded_and_can_pas
         assert rows(warehouse.read(MOVIES), "id_pelicula", "puntuacion") == movies
     assert_audit_adds_up(warehouse)
 
+    readmit_runs([at(1)], landing.folder, warehouse)
+    assert rows(warehouse.read(MOVIES), "id_pelicula", "puntuacion") == [(1, 1.0), (2, 2.0)]
+    assert_audit_adds_up(warehouse)
+
 
 def test_a_half_loaded_newest_run_is_withdrawn_without_the_older_feed(spark, landing, warehouse, tmp_path):
     landing.run(at(1), {1: 7})
@@ -128,3 +132,29 @@ def test_a_half_loaded_newest_run_is_withdrawn_without_the_older_feed(spark, lan
     assert star(warehouse) == before
     update_summary(landing.feed(), warehouse)
     assert rows(warehouse.read(SUMMARY), "month_start") == [(day(1),)]
+
+
+def test_a_readmitted_run_gets_its_free_keys_back_with_new_values_despite_stops(spark, landing, warehouse, tmp_path):
+    landing.run(at(1), {1: 7, 2: 8, 3: 9}, rating=0.5, n=2)
+    landing.run(at(2), {1: 7}, rating=6.0)
+    load_runs(landing.feed(), warehouse, limited=True)
+    withdraw_runs([at(1)], landing.folder, warehouse)
+    landing.page(at(1), 1, *(entry(movie, vote_average=9.0) for movie in (1, 2, 3)), after=5)
+
+    with pytest.raises(RunRefused, match="never been loaded"):
+        readmit_runs([at(1), at(3)], landing.flush(), warehouse)
+    with pytest.raises(RunRefused, match="is not in"):
+        readmit_runs([at(1)], Landing(spark, tmp_path / "purged").flush(), warehouse)
+    for table in (COMPLETIONS, WITHDRAWALS, STARTS):
+        with pytest.raises(LoadStopped):
+            readmit_runs([at(1)], landing.folder, FailingWarehouse(warehouse, table))
+        assert rows(stored_notices(warehouse), "run_ts") == [(at(2),)]
+    assert rows(load_pending(landing.folder, warehouse, limited=True), "run_ts", "outcome") == [(at(1), "loaded")]
+
+    assert rows(warehouse.read(MOVIES), "id_pelicula", "puntuacion") == [(1, 6.0), (2, 9.0)]
+    assert rows(warehouse.read(FACTS), *FACTS.key) == [(1, 7, day(1)), (1, 7, day(2)), (2, 8, day(1))]
+    assert rows(stored_notices(warehouse), "run_ts", *COUNTS) == [(at(1), 2, 0, 1, 1, 1, 2), (at(2), 1, 0, 1, 1, 1, 1)]
+    assert_audit_adds_up(warehouse)
+    written = files(tmp_path / "warehouse")
+    readmit_runs([at(1)], landing.folder, warehouse)
+    assert files(tmp_path / "warehouse") == written
