@@ -143,7 +143,7 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> None:
 def _verify(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compare the stored facts with the runs that were not withdrawn. Fails if any fact is missing or differs."""
     feed, warehouse = _recent_feed(spark, options), _warehouse(spark, options)
-    standing = replace(feed, runs=Journal.of(warehouse).without_withdrawn(feed.runs))
+    standing = replace(feed, runs=Journal.of(warehouse).standing(feed.runs))
     reconciled = reconcile_facts(standing, warehouse, limited=not options.all_entries)
     if options.output:
         reconciled.write.parquet(options.output)

@@ -77,6 +77,10 @@ class Journal:
         widest = F.when(F.isnull("state") | both_limited, F.greatest("n", "row_limit"))
         return known.withColumn("n", widest).drop("row_limit")
 
+    def standing(self, manifest: DataFrame) -> DataFrame:
+        """The runs that stored rows can stem from, each with an ``n`` that covers all entries that were loaded."""
+        return self.with_widest_limits(self.without_withdrawn(manifest)).drop("state")
+
     def with_work_left(self, runs: DataFrame, inserts: DataFrame) -> DataFrame:
         """``runs`` without the loaded ones that have no ``inserts``, and no more responses or entries than before.
 

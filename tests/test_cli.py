@@ -5,6 +5,7 @@ import uuid
 import pytest
 
 from reelstar.cli import API_KEY_VARIABLE, main
+from reelstar.plans.load.verification import reconcile_facts
 from reelstar.tables import DIRECTORS, RAW_DETAIL, RAW_LISTING, RAW_PERSON, RUNS
 from tests.support import Landing, at, entry, rows
 
@@ -60,6 +61,18 @@ def test_a_limited_load_fails_the_full_check_until_all_entries_are_loaded(spark,
     assert "entries 3, rejected 0, new movies 3, new directors 2, new dates 1, new facts 3" in capsys.readouterr().out
 
 
+def test_the_check_knows_that_a_fact_came_from_beyond_a_lifted_limit(spark, landing, schema, tmp_path):
+    landing.run(at(1), {1: 7, 2: 7}, rating=5.0, n=1)
+    landing.run(at(1, 20), {2: 7}, rating=6.0, n=1)
+    tables = ["--data-dir", landing.flush().root, "--schema", schema]
+    main(["load", "--all-entries", *tables])
+    by_manifest = reconcile_facts(landing.feed(), landing.folder, limited=True)
+    assert rows(by_manifest, "id_pelicula", "state") == [(1, "confirmed"), (2, "differs")]
+
+    main(["verify", "--output", str(tmp_path / "states"), *tables])
+    assert rows(spark.read.parquet(str(tmp_path / "states")), "offers", "state") == [(1, "confirmed"), (2, "confirmed")]
+
+
 def test_watching_announces_movies_that_the_warehouse_lacks(spark, landing, schema, tmp_path):
     landing.page(at(1), 1, entry(4))
     root = landing.flush().root
