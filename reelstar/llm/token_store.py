@@ -24,7 +24,7 @@ from xxhash import xxh64_intdigest
 from reelstar.llm.files import in_file_order, new_folder, open_file, published, read_ranges
 from reelstar.llm.texts import text_bytes
 from reelstar.llm.token_index import ENTRY, IndexPart, index_bytes
-from reelstar.llm.tokenizer_files import largest_id, text_encoder
+from reelstar.llm.tokenizer_files import largest_id, lasting_encoder
 from reelstar.operators.copies import task_count
 from reelstar.scratch import Scratch
 
@@ -144,7 +144,7 @@ def _write_shards(
             return
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encode = text_encoder(shared.value, special_tokens=special_tokens)
+        encode = lasting_encoder(shared.value, special_tokens)
         shard, written = TaskContext.get().partitionId(), 0
         with published(_shard_file(folder, shard)) as file:
             for batch in chain([first], batches):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -10,12 +11,15 @@ import pyarrow as pa
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from reelstar.llm.texts import text_lists
-from reelstar.llm.words import IDS, STOPS, WHITE_SPACE, encode_by_word
+from reelstar.llm.words import IDS, STOPS, WHITE_SPACE, KnownWords, encode_by_word
 
 _WORDS_PER_CALL = 64
+_KNOWN_BYTES = 16 << 20
 
 
-def text_encoder(definition: str, *, special_tokens: bool = True) -> Callable[[pa.Array], Iterator[pa.ListArray]]:
+def text_encoder(
+    definition: str, *, special_tokens: bool = True, known: KnownWords | None = None
+) -> Callable[[pa.Array], Iterator[pa.ListArray]]:
     """A function from a ``text_bytes`` column to its rows' ids in batches, with no token added, padded or cut off.
 
     Plain byte-level BPE is given each distinct word of a batch only once, which yields the same ids several times
@@ -45,7 +49,13 @@ def text_encoder(definition: str, *, special_tokens: bool = True) -> Callable[[p
         word_bounds = np.cumsum([0, *map(len, map(str.encode, words))])
         return pa.ListArray.from_arrays(np.cumsum(widths[ids]).searchsorted(word_bounds, "right"), ids)
 
-    return lambda column: encode_by_word(column, encode_words)
+    return lambda column: encode_by_word(column, encode_words, known)
+
+
+@lru_cache(maxsize=1)
+def lasting_encoder(definition: str, special_tokens: bool) -> Callable[[pa.Array], Iterator[pa.ListArray]]:
+    """A :func:`text_encoder` that a worker keeps from task to task, with the ids of a bounded number of words."""
+    return text_encoder(definition, special_tokens=special_tokens, known=KnownWords(_KNOWN_BYTES))
 
 
 def largest_id(definition: str) -> int:

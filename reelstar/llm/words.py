@@ -29,9 +29,32 @@ IDS = pa.list_(pa.int32())
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _WIDE_SPACE_ENDS = [int.from_bytes(space.encode()[-2:]) for space in WHITE_SPACE if not space.isascii()]
 
+WordEncoder = Callable[[list[str]], pa.ListArray]
 
-def encode_by_word(texts: pa.Array, encode_words: Callable[[list[str]], pa.ListArray]) -> Iterator[pa.ListArray]:
+
+class KnownWords:
+    """The ids of earlier batches' words, in at most ``limit`` bytes. Once it is full, other words are encoded anew."""
+
+    def __init__(self, limit: int = 0):
+        self._limit = limit
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], IDS)
+
+    def ids_of(self, words: pa.BinaryArray, encode_words: WordEncoder) -> pa.ListArray:
+        """The ids of each of the distinct ``words``. Only the unknown ones are given to ``encode_words``."""
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy()
+        unknown = words.filter(places < 0)
+        places = np.where(places < 0, len(self._words) + np.cumsum(places < 0) - 1, places)
+        ids = pa.chunked_array([self._ids, *map(encode_words, text_lists([unknown]))], IDS).combine_chunks()
+        if self._words.nbytes + unknown.nbytes + ids.nbytes <= self._limit:
+            self._words, self._ids = pa.concat_arrays([self._words, unknown]), ids
+        return ids.take(places)
+
+
+def encode_by_word(
+    texts: pa.Array, encode_words: WordEncoder, known: KnownWords | None = None
+) -> Iterator[pa.ListArray]:
     """The ids of each row of a ``text_bytes`` column, batch by batch. ``encode_words`` gives those of each word."""
+    known = known or KnownWords()
     sizes = pc.binary_length(texts).to_numpy()
     for rows in slices(sizes, BATCH_BYTES):
         content = b"".join(texts[rows].to_pylist())
@@ -39,8 +62,7 @@ def encode_by_word(texts: pa.Array, encode_words: Callable[[list[str]], pa.ListA
         bounds = _word_bounds(np.frombuffer(content, np.uint8), text_bounds)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
         words = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers).dictionary_encode()
-        known = pa.chunked_array(map(encode_words, text_lists([words.dictionary])), IDS).combine_chunks()
-        ids = known.take(words.indices)
+        ids = known.ids_of(words.dictionary, encode_words).take(words.indices)
         yield pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(bounds, text_bounds)), ids.values)
 
 
