@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstar.llm.intervals import Coalesced, coalesce
-from reelstar.llm.piece_models import piece_bytes, piece_encoder
+from reelstar.llm.piece_models import lasting_piece_encoder, piece_bytes
 from reelstar.llm.texts import ARROW_BYTES, SLICE_BYTES, list_array, slices, text_bytes, with_leading_space
-from reelstar.llm.tokenizer_files import text_encoder, token_bytes
+from reelstar.llm.tokenizer_files import lasting_encoder, token_bytes
 from reelstar.llm.words import BATCH_BYTES
 from reelstar.scratch import Scratch, stage
 
@@ -163,8 +163,8 @@ class _Aligner:
 
     def __init__(self, tokenizers: TokenizerPair):
         self._tokenizers = tokenizers
-        self._encode_a = text_encoder(tokenizers.definition, special_tokens=False)
-        self._encode_b = piece_encoder(tokenizers.model)
+        self._encode_a = lasting_encoder(tokenizers.definition, special_tokens=False)
+        self._encode_b = lasting_piece_encoder(tokenizers.model)
         ids = range(max(len(tokenizers.a_bytes), len(tokenizers.b_bytes)))
         self._numerals = pa.array([f"{number}{separator}" for number in ids for separator in _SEPARATORS])
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
 from reelstar.llm.texts import text_lists, with_leading_space
-from reelstar.llm.words import IDS, STOPS, encode_by_word
+from reelstar.llm.words import IDS, KNOWN_BYTES, STOPS, KnownWords, encode_by_word
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # What a piece would have to hold to reach over a place where ``encode_by_word`` may cut a text.
@@ -18,7 +19,7 @@ _ACROSS_WORDS = re.compile(rf"[^\x00-\x20][ \n]|[A-Za-z][{STOPS}]".encode())
 _NO_ADDED_SPACE = b"\x1a\x02\x18\x00"
 
 
-def piece_encoder(model: bytes) -> Callable[[pa.Array], Iterator[pa.ListArray]]:
+def piece_encoder(model: bytes, *, known: KnownWords | None = None) -> Callable[[pa.Array], Iterator[pa.ListArray]]:
     """A function from a ``text_bytes`` column to its rows' ids in batches, as the model encodes each whole text.
 
     A model that adds a space, keeps all others and has no piece that spans words is given each distinct word of a
@@ -33,7 +34,13 @@ def piece_encoder(model: bytes) -> Callable[[pa.Array], Iterator[pa.ListArray]]:
     if not keeps_spaces or any(map(_ACROSS_WORDS.search, _spellings(processor))):
         return lambda column: map(ids_of, text_lists([column]))
     processor = SentencePieceProcessor(model_proto=model + _NO_ADDED_SPACE)
-    return lambda column: encode_by_word(with_leading_space(column), ids_of)
+    return lambda column: encode_by_word(with_leading_space(column), ids_of, known)
+
+
+@lru_cache(maxsize=1)
+def lasting_piece_encoder(model: bytes) -> Callable[[pa.Array], Iterator[pa.ListArray]]:
+    """A :func:`piece_encoder` that a worker keeps from task to task, with the ids of a bounded number of words."""
+    return piece_encoder(model, known=KnownWords(KNOWN_BYTES))
 
 
 def piece_bytes(model: bytes) -> pa.BinaryArray:

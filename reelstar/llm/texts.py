@@ -50,7 +50,7 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 def text_slices(column: pa.Array) -> Iterator[tuple[slice, list[str]]]:
     """The rows of a ``text_bytes`` column as strings, slice by slice. Invalid UTF-8 becomes U+FFFD."""
     for rows in slices(pc.binary_length(column).to_numpy(), SLICE_BYTES):
-        yield rows, [text.decode(errors="replace") for text in column[rows].to_pylist()]
+        yield rows, [text.decode(errors="replace") for text in column[rows].to_numpy(zero_copy_only=False)]
 
 
 def text_lists(columns: Iterable[pa.Array]) -> Iterator[list[str]]:

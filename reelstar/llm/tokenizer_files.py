@@ -11,10 +11,9 @@ import pyarrow as pa
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from reelstar.llm.texts import text_lists
-from reelstar.llm.words import IDS, STOPS, WHITE_SPACE, KnownWords, encode_by_word
+from reelstar.llm.words import IDS, KNOWN_BYTES, STOPS, WHITE_SPACE, KnownWords, encode_by_word
 
 _WORDS_PER_CALL = 64
-_KNOWN_BYTES = 16 << 20
 
 
 def text_encoder(
@@ -55,7 +54,7 @@ def text_encoder(
 @lru_cache(maxsize=1)
 def lasting_encoder(definition: str, special_tokens: bool) -> Callable[[pa.Array], Iterator[pa.ListArray]]:
     """A :func:`text_encoder` that a worker keeps from task to task, with the ids of a bounded number of words."""
-    return text_encoder(definition, special_tokens=special_tokens, known=KnownWords(_KNOWN_BYTES))
+    return text_encoder(definition, special_tokens=special_tokens, known=KnownWords(KNOWN_BYTES))
 
 
 def largest_id(definition: str) -> int:

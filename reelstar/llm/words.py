@@ -24,6 +24,8 @@ WHITE_SPACE = "".join(
 )
 STOPS = ".,"
 BATCH_BYTES = 8 << 20
+# What a worker may keep of one tokenizer's words and their ids.
+KNOWN_BYTES = 16 << 20
 IDS = pa.list_(pa.int32())
 
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))

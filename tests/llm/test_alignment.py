@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from reelstar.llm.alignment import TokenizerPair, align_tokens, count_links, score_links
 from reelstar.llm.intervals import coalesce
-from reelstar.llm.piece_models import piece_encoder
+from reelstar.llm.piece_models import lasting_piece_encoder, piece_encoder
 from reelstar.llm.queries import token_alignment
 from reelstar.scratch import stage
 from tests.llm.plain import AWKWARD_TEXTS, documents, prose, sha256, with_clashing_columns
@@ -99,6 +99,13 @@ def test_encoding_word_by_word_equals_sentencepiece_on_whole_texts(tokenizers, p
     assert found.to_pylist() == plain.b.encode(texts)
 
 
+def test_a_lasting_encoder_gives_the_same_ids_whatever_it_has_seen_before(tokenizers, plain):
+    texts = scrambled_texts(900)
+    for batch in (texts[:600], [""], texts[300:], texts[::-1]):
+        found = lasting_piece_encoder(tokenizers.model)(pa.array(batch, pa.binary()))
+        assert pa.concat_arrays(found).to_pylist() == plain.b.encode(batch)
+
+
 def test_awkward_long_and_repeated_texts_are_aligned_in_place(spark, tokenizers, plain):
     texts = [*AWKWARD_TEXTS * 2, *scrambled_texts(200), prose(1, 60_000), "語🙂" * 500, "a</s><s>b", "▁"]
     aligned = align_tokens(documents(spark, enumerate(texts)), tokenizers, output="score")
