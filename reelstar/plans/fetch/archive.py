@@ -2,44 +2,38 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.operators.keys import union_all
 from reelstar.operators.pruning import Span, gathered, restrict
-from reelstar.sources.landing import Feed, TableFolder
-from reelstar.sources.payloads import PAYLOADS, RECENCY, REQUEST, Payload
+from reelstar.sources.landing import ARCHIVED, Feed, TableFolder
+from reelstar.sources.payloads import RECENCY, REQUEST, Payload
 from reelstar.sources.warehouse import append_missing
 from reelstar.tables import RUNS
 
-# A raw table's columns, then whether the response is usable and how many other rows its request had.
-ARCHIVED = {
-    payload: replace(payload.table, ddl=f"{payload.table.ddl}, usable boolean, dropped bigint", key=REQUEST)
-    for payload in PAYLOADS
-}
-
 
 def deciding_responses(payload: Payload, responses: DataFrame) -> DataFrame:
     """Each request's latest usable response, or its latest of all if none is usable, so a bad page stays bad.
 
     Bodies are judged where they are read, and each task passes on only one per request.
     """
-    others = [column for column in (*payload.table.columns, "usable") if column not in REQUEST]
     requests = payload.parse(responses, fields=()).groupBy(*REQUEST)
     chosen = requests.agg(
-        F.max_by(F.struct(*others), F.struct("usable", *RECENCY)).alias("chosen"), (F.count("*") - 1).alias("dropped")
+        _deciding(payload), (F.count("*") - 1).alias("dropped"), F.sum(F.hash("response_id")).alias("checksum")
     )
-    return chosen.select(*REQUEST, "chosen.*", "dropped")
+    return chosen.select(*REQUEST, "chosen.*", "dropped", "checksum")
 
 
 def compact_feed(feed: Feed, archive: TableFolder) -> None:
     """Bring ``archive`` up to date with all runs of ``feed``, finished or not. The feed is only read.
 
-    The archive knows how many landed rows each of its own stands for. A run is compacted only if more than that have
-    landed, so a repeat writes no response, and a run that has left the feed stays in the archive. A run that is there
-    in part, after a stop or before late responses, is replaced in one step. The manifest is written last.
+    A run is compacted only if its landed rows have another checksum than the archive remembers, so a repeat writes no
+    response. A run that is there in part, after a stop or before late responses, is merged with what has landed and
+    replaced in one step. The manifest is written last.
+
+    Archived responses may be cleared from the feed: they stay until a better one lands. For a request that has lost
+    rows in this way and gained others, ``dropped`` is a lower bound.
     """
     for payload, table in ARCHIVED.items():
         archive.create(table)
@@ -47,27 +41,41 @@ def compact_feed(feed: Feed, archive: TableFolder) -> None:
         tallies, _ = gathered(_tallies(responses, archive.read(table)))
         if tallies.where("foreign_rows > 0").first():
             raise ValueError(f"{archive.root} holds landed responses, so it cannot be an archive.")
-        behind = tallies.where("landed > archived")
-        for condition, write in (("archived = 0", archive.append), ("archived > 0", archive.replace)):
-            runs = behind.where(condition)
-            if span := Span.of_gathered(runs):
-                write(table, deciding_responses(payload, restrict(responses, runs, "run_ts", span)))
+        new, behind = tallies.where("archived IS NULL"), tallies.where("landed != archived")
+        if span := Span.of_gathered(new):
+            archive.append(table, deciding_responses(payload, restrict(responses, new, "run_ts", span)))
+        if span := Span.of_gathered(behind):
+            landed, kept = (restrict(rows, behind, "run_ts", span) for rows in (responses, archive.read(table, span)))
+            archive.replace(table, _merged(payload, deciding_responses(payload, landed), kept))
+    archive.archive_mark.make_folder()
     append_missing(archive, RUNS, feed.runs)
 
 
 def archived_responses(archive: TableFolder) -> DataFrame:
     """The rows of the archive's three tables of responses, each with the name of its ``feed``."""
     return union_all(
-        archive.read(table).select(F.lit(payload.feed).alias("feed"), *table.key, *table.values)
+        archive.read(table).select(F.lit(payload.feed).alias("feed"), *table.key, *table.values).drop("checksum")
         for payload, table in ARCHIVED.items()
     )
 
 
+def _deciding(payload: Payload) -> Column:
+    others = [column for column in (*payload.table.columns, "usable") if column not in REQUEST]
+    return F.max_by(F.struct(*others), F.struct("usable", *RECENCY)).alias("chosen")
+
+
+def _merged(payload: Payload, landed: DataFrame, kept: DataFrame) -> DataFrame:
+    """The better of each request's two deciding responses. Both may stand for the same rows, so counts do not add."""
+    requests = union_all([landed, kept.withColumn("checksum", F.lit(0))]).groupBy(*REQUEST)
+    sides = F.collect_list(F.struct("response_id", "dropped")).alias("sides")
+    chosen = requests.agg(_deciding(payload), sides, F.sum("checksum").alias("checksum"))
+    beaten = F.expr("transform(sides, side -> side.dropped + int(side.response_id != chosen.response_id))")
+    return chosen.select(*REQUEST, "chosen.*", F.array_max(beaten).alias("dropped"), "checksum")
+
+
 def _tallies(responses: DataFrame, archived: DataFrame) -> DataFrame:
-    """Per run, how many rows have ``landed`` and how many of them the ``archived`` ones stand for."""
-    rows = union_all([responses.selectExpr("run_ts", "true AS is_landed"), archived.select("run_ts", "dropped")])
-    return rows.groupBy("run_ts").agg(
-        F.count("is_landed").alias("landed"),
-        F.expr("coalesce(sum(1 + dropped), 0)").alias("archived"),
-        F.count_if(F.isnull("is_landed") & F.isnull("dropped")).alias("foreign_rows"),
-    )
+    """Per run, the checksums of its ``landed`` and of its ``archived`` rows, each null if there are none."""
+    remembered = archived.selectExpr("run_ts", "coalesce(checksum, 0) AS archived", "dropped IS NULL AS is_foreign")
+    rows = union_all([responses.select("run_ts", F.hash("response_id").alias("landed")), remembered])
+    sums = (F.sum(side).alias(side) for side in ("landed", "archived"))
+    return rows.groupBy("run_ts").agg(*sums, F.count_if("is_foreign").alias("foreign_rows"))

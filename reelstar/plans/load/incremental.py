@@ -166,7 +166,7 @@ def _outcomes(manifest: DataFrame, valid: DataFrame, screened: DataFrame, landed
         *(F.max(column).alias(column) for column in (*manifest.drop("run_ts").columns, "listed")),
         F.count("pos").alias("entries"),
         F.count("reason").alias("rejected"),
-        F.count("response").alias("responses"),
+        F.expr("coalesce(sum(responses), 0)").alias("responses"),
     )
     outcome = (
         F.when(F.col("state") == WITHDRAWN, WITHDRAWN)

@@ -96,7 +96,7 @@ class Journal:
         That is its ``state``, the ``row_limit`` of its last attempt, the ``new_responses`` since its last completion,
         the ``entries_left`` that this did not take, and whether it is ``pending`` for any of these reasons.
         """
-        landed = landed_responses(feed).groupBy("run_ts").agg(F.count("*").alias("landed"))
+        landed = landed_responses(feed).groupBy("run_ts").agg(F.sum("responses").alias("landed"))
         runs = feed.runs.join(self.runs, "run_ts", "left").join(landed, "run_ts", "left")
         described = runs.fillna({"state": NEW, "landed": 0}).select(
             *feed.runs.columns,
@@ -123,5 +123,10 @@ class Journal:
 
 
 def landed_responses(feed: Feed) -> DataFrame:
-    """The ``run_ts`` of every landed ``response``, for counting them."""
-    return union_all(feed.responses(payload).selectExpr("run_ts", "true AS response") for payload in PAYLOADS)
+    """Rows whose ``responses`` add up to the number that have landed for each ``run_ts``.
+
+    Those that an archive has dropped count too. So the number grows even where a retry takes the place of a failure,
+    and loads can pass between a feed and its archive.
+    """
+    kept = union_all(feed.responses(payload).selectExpr("run_ts", "1L AS responses") for payload in PAYLOADS)
+    return kept if feed.dropped is None else kept.union(feed.dropped)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelstar.folders import Location, isolated_commit
 from reelstar.operators.keys import union_all
 from reelstar.operators.pruning import Span, restrict
-from reelstar.sources.payloads import PAYLOADS, Payload
+from reelstar.sources.payloads import PAYLOADS, REQUEST, Payload
 from reelstar.sources.revisions import Revisions, newest_partitions, partition_folders, partition_value
 from reelstar.tables import RUNS, Table
 
@@ -22,22 +22,36 @@ REVISIONS = ".revisions"
 # A stream works off a backlog in micro-batches of about this size, so that a stop loses little work.
 BYTES_PER_BATCH = 256 * 2**30
 
+# An archive has one row per request: a raw table's columns, whether the response is usable, how many other rows the
+# request had, and a checksum of the ids of those that were in the feed when the row was written.
+ARCHIVED = {
+    payload: replace(
+        payload.table, ddl=f"{payload.table.ddl}, usable boolean, dropped bigint, checksum bigint", key=REQUEST
+    )
+    for payload in PAYLOADS
+}
+
 
 @dataclass(frozen=True)
 class Feed:
-    """What has landed: the manifest of finished runs and the three tables of responses."""
+    """What has landed: the manifest of finished runs and the three tables of responses.
+
+    The feed of an archive also has the ``run_ts`` of each response with the number of others ``dropped`` for it.
+    """
 
     runs: DataFrame
     listing: DataFrame
     detail: DataFrame
     person: DataFrame
+    dropped: DataFrame | None = None
 
     def responses(self, payload: Payload) -> DataFrame:
         return getattr(self, payload.feed)
 
     def where(self, condition: Column) -> Feed:
-        """Narrow all four tables by a condition on ``run_ts``."""
-        return Feed(*(rows.where(condition) for rows in (self.runs, self.listing, self.detail, self.person)))
+        """Narrow all tables by a condition on ``run_ts``."""
+        tables = (self.runs, self.listing, self.detail, self.person, self.dropped)
+        return Feed(*(rows.where(condition) for rows in tables if rows is not None))
 
     def with_limit(self, n: int | None) -> Feed:
         """The same feed with one row limit for every run; ``None`` means all entries."""
@@ -57,6 +71,11 @@ class TableFolder:
     def create(self, table: Table) -> None:
         Location(self.spark, self.path(table)).make_folder()
 
+    @property
+    def archive_mark(self) -> Location:
+        """An empty folder that exists if these tables are an archive."""
+        return Location(self.spark, f"{self.root}/_ARCHIVE")
+
     def revisions(self, table: Table) -> Revisions:
         """Where rewrites of the table, or of some of its partitions, are kept."""
         return Revisions(Location(self.spark, f"{self.root}/{table.name}{REVISIONS}"))
@@ -103,10 +122,15 @@ class TableFolder:
 
     def feed(self, runs: DataFrame | None = None) -> Feed:
         """All that has landed, or exactly the given rows of the manifest with their responses."""
-        if runs is None:
-            return Feed(self.read(RUNS), *map(self.responses, PAYLOADS))
-        span = Span.of(runs, "run_ts")
-        return Feed(runs, *(restrict(self.read(payload.table, span), runs, "run_ts", span) for payload in PAYLOADS))
+        span = None if runs is None else Span.of(runs, "run_ts")
+
+        def landed(table: Table) -> DataFrame:
+            return self.read(table) if runs is None else restrict(self.read(table, span), runs, "run_ts", span)
+
+        feed = Feed(self.read(RUNS) if runs is None else runs, *(landed(payload.table) for payload in PAYLOADS))
+        if not self.archive_mark.exists():
+            return feed
+        return replace(feed, dropped=union_all(map(landed, ARCHIVED.values())).select("run_ts", "dropped"))
 
     def stream(self, table: Table) -> DataFrame:
         """The table as a stream, in which each new file's rows arrive once."""

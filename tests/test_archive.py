@@ -4,9 +4,11 @@ import pytest
 
 from reelstar.plans.extract.enrichment import screened_entries
 from reelstar.plans.fetch.archive import archived_responses, compact_feed
+from reelstar.plans.load.catch_up import load_pending
+from reelstar.plans.load.incremental import pending_runs
 from reelstar.sources.landing import TableFolder
-from reelstar.tables import RAW_DETAIL, RAW_LISTING, RAW_PERSON, RUNS
-from tests.support import at, entry, files, member, rows
+from reelstar.tables import FACTS, RAW_DETAIL, RAW_LISTING, RAW_PERSON, REJECTS, RUNS
+from tests.support import Landing, at, entry, files, member, rows
 
 SHOWN = ("feed", "run_ts", "request_key", "status", "usable", "dropped")
 COMPACTED = [
@@ -79,3 +81,41 @@ def test_a_stop_late_responses_and_a_repeat_leave_one_row_per_request(spark, ret
             *COMPACTED[4:],
         ]
     assert rows(archive.read(RUNS)) == rows(retried.folder.read(RUNS))
+
+
+def test_responses_that_land_after_the_feed_was_cleared_join_the_archived_ones(spark, retried, archive, tmp_path):
+    compact_feed(retried.feed(), archive)
+    cleared = Landing(spark, tmp_path / "cleared")
+    cleared.add(RAW_DETAIL, retried.movie(at(1), 2, member(8), after=600))
+    cleared.add(RAW_DETAIL, retried.respond(RAW_DETAIL, at(1), 1, {}, status=503, after=600))
+    cleared.add(RAW_PERSON, retried.person(at(1), 8), retried.person(at(1), 9))
+    compact_feed(cleared.feed(), archive)
+    assert rows(archived_responses(archive), *SHOWN) == [
+        COMPACTED[0],
+        ("detail", at(1), 2, 200, True, 2),
+        *COMPACTED[2:5],
+        ("person", at(1), 8, 200, True, 0),
+        ("person", at(1), 9, 200, True, 0),
+        COMPACTED[5],
+    ]
+
+    superseded = archive.superseded()
+    compact_feed(cleared.feed(), archive)
+    assert archive.superseded() == superseded
+
+
+def test_a_load_from_the_archive_sees_a_retry_that_took_the_place_of_a_failure(landing, archive, warehouse):
+    landing.run(at(1), {1: 7})
+    landing.page(at(1), 2, entry(2))
+    landing.add(RAW_DETAIL, landing.respond(RAW_DETAIL, at(1), 2, {}, status=500))
+    compact_feed(landing.feed(), archive)
+    load_pending(archive, warehouse)
+    assert rows(warehouse.read(REJECTS), "id_pelicula") == [(2,)]
+    assert pending_runs(landing.folder, warehouse).runs.isEmpty()
+
+    landing.movie(at(1), 2, member(7), after=600)
+    compact_feed(landing.feed(), archive)
+    load_pending(archive, warehouse)
+    assert rows(warehouse.read(FACTS), "id_pelicula") == [(1,), (2,)]
+    assert rows(warehouse.read(REJECTS)) == []
+    assert pending_runs(archive, warehouse).runs.isEmpty()
