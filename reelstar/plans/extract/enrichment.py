@@ -9,6 +9,7 @@ from reelstar.functions.fields import run_date, too_long
 from reelstar.operators.joins import lookup
 from reelstar.operators.pruning import Span, gathered
 from reelstar.plans.extract.documents import asked_for, listed_entries, listing_pages, movie_documents, person_documents
+from reelstar.plans.extract.resumption import KeptStages
 from reelstar.plans.extract.runs import entries_to_load, first_n_entries, valid_runs_with_sizes
 from reelstar.scratch import Scratch
 from reelstar.sources.landing import Feed
@@ -39,7 +40,9 @@ def screened_entries(feed: Feed) -> DataFrame:
     return enrich(entries, movie_documents(feed.detail), person_documents(feed.person))
 
 
-def stage_valid_runs(feed: Feed, scratch: Scratch, limited: bool = False) -> tuple[DataFrame, Span, DataFrame]:
+def stage_valid_runs(
+    feed: Feed, scratch: Scratch | KeptStages, limited: bool = False
+) -> tuple[DataFrame, Span, DataFrame]:
     """The valid runs with their numbers of ``listed`` entries, their span, and their entries screened into ``scratch``.
 
     The listing is parsed once, and the other responses only within that span. If ``limited``, each run gives its

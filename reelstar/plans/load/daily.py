@@ -9,6 +9,7 @@ from reelstar.plans.fetch.crawl import fetch_run
 from reelstar.plans.load.incremental import DEFAULT_LIMIT, load_run
 from reelstar.plans.load.recovery import RETRIES, RETRY_DELAY_SECONDS, with_retries
 from reelstar.plans.load.retraction import finish_withdrawals
+from reelstar.scratch import Scratch
 from reelstar.sources.landing import TableFolder
 from reelstar.sources.service import Service, utc_now
 from reelstar.sources.warehouse import Warehouse
@@ -33,11 +34,12 @@ def fetch_and_load(
     """
     run_ts = run_ts or utc_now()
 
-    def attempt() -> None:
+    def attempt(workspace: Scratch) -> None:
         fetch_run(service, landing, run_ts, limit, retry_failed=True)
         finish_withdrawals(landing, warehouse)
         feed = landing.feed(landing.read(RUNS).where(Span.at(run_ts).covers("run_ts")))
-        load_run(feed, warehouse, run_ts, limit=limit, strict=strict)
+        load_run(feed, warehouse, run_ts, limit=limit, strict=strict, workspace=workspace)
 
-    with_retries(attempt, retries, delay)
+    with Scratch(warehouse.spark, "attempts") as workspace:
+        with_retries(lambda: attempt(workspace), retries, delay)
     return run_ts

@@ -9,9 +9,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstar.folders import Location
 from reelstar.operators.keys import missing_from, union_all
 from reelstar.operators.pruning import Span, gathered, restrict
 from reelstar.plans.extract.enrichment import ENTRY, accepted, rejected, stage_valid_runs
+from reelstar.plans.extract.resumption import KeptStages
 from reelstar.plans.extract.runs import loadable_runs
 from reelstar.plans.extract.star import first_offers, rows_of, side_by_side
 from reelstar.plans.load.audit import staged_counts, write_audit
@@ -38,6 +40,7 @@ def load_runs(
     limited: bool = False,
     strict: bool = False,
     order: Sequence[str] = ENTRY,
+    workspace: Location | None = None,
 ) -> DataFrame:
     """Load all valid runs of ``feed`` in one pass, as if they came one by one.
 
@@ -49,6 +52,8 @@ def load_runs(
         limited: take only each run's first ``n`` entries, as its manifest row says.
         strict: write nothing of a run that has any rejected entry.
         order: which offer of a new key wins; entry and manifest columns may be named.
+        workspace: a shared folder for all attempts at loading this feed. The parsed entries are left there, and the
+            next attempt takes them over unless the runs, their limits or their responses have changed.
 
     Returns:
         The manifest with each run's ``outcome`` ('loaded', 'bad_page', 'withdrawn' or, if strict, 'rejected'), its
@@ -61,7 +66,8 @@ def load_runs(
     offered = manifest.where(~F.col("state").eqNullSafe(WITHDRAWN)).drop("state")
     feed = replace(feed, runs=offered).where(span.covers("run_ts"))
     with Scratch(warehouse.spark, "load") as scratch:
-        valid, _, screened = stage_valid_runs(feed, scratch, limited)
+        stages = scratch if workspace is None else KeptStages(workspace, feed)
+        valid, _, screened = stage_valid_runs(feed, stages, limited)
         outcomes, _ = gathered(_outcomes(manifest, valid, screened, landed_responses(feed), strict))
         report = outcomes.select(*offered.columns, "outcome", "rejected")
         runs = outcomes.where("outcome = 'loaded'")
@@ -84,6 +90,7 @@ def load_run(
     *,
     limit: int | None = DEFAULT_LIMIT,
     strict: bool = False,
+    workspace: Location | None = None,
 ) -> datetime | None:
     """Load the first ``limit`` entries of one run, by default the newest valid one.
 
@@ -95,11 +102,11 @@ def load_run(
     if run_ts is None:
         return None
     single = feed.where(Span.at(run_ts).covers("run_ts")).with_limit(limit)
-    result = load_runs(single, warehouse, limited=limit is not None, strict=strict).first()
+    result = load_runs(single, warehouse, limited=limit is not None, strict=strict, workspace=workspace).first()
     if not named and result.outcome in ("bad_page", WITHDRAWN):
         # Older listings are read only if the newest run cannot be used.
         older = Span.of(Journal.of(warehouse).without_withdrawn(loadable_runs(feed)), "run_ts").last
-        return older and load_run(feed, warehouse, older, limit=limit, strict=strict)
+        return older and load_run(feed, warehouse, older, limit=limit, strict=strict, workspace=workspace)
     if result is None:
         raise RunRefused(f"Run {run_ts} has not finished landing.")
     if result.outcome == "bad_page":
@@ -161,12 +168,11 @@ def _attempt(journal: Journal, runs: DataFrame, span: Span, screened: DataFrame,
 
 def _outcomes(manifest: DataFrame, valid: DataFrame, screened: DataFrame, landed: DataFrame, strict: bool) -> DataFrame:
     """The manifest with each run's ``outcome``, and the counts that its completion record takes."""
-    seen = [manifest, valid.select("run_ts", "listed"), screened.select("run_ts", "pos", "reason"), landed]
-    runs = union_all(seen).groupBy("run_ts").agg(
+    entries = screened.groupBy("run_ts").agg(F.count("pos").alias("entries"), F.count("reason").alias("rejected"))
+    responses = landed.groupBy("run_ts").agg(F.sum("responses").alias("responses"))
+    runs = union_all([manifest, valid.select("run_ts", "listed"), entries, responses]).groupBy("run_ts").agg(
         *(F.max(column).alias(column) for column in (*manifest.drop("run_ts").columns, "listed")),
-        F.count("pos").alias("entries"),
-        F.count("reason").alias("rejected"),
-        F.expr("coalesce(sum(responses), 0)").alias("responses"),
+        *(F.expr(f"coalesce(sum({count}), 0)").alias(count) for count in ("entries", "rejected", "responses")),
     )
     outcome = (
         F.when(F.col("state") == WITHDRAWN, WITHDRAWN)

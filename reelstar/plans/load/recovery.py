@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelstar.operators.keys import union_all
 from reelstar.plans.load.incremental import load_runs
-from reelstar.scratch import checkpoint
+from reelstar.scratch import Scratch, checkpoint
 from reelstar.sources.landing import Feed
 from reelstar.sources.warehouse import Readable, Warehouse
 from reelstar.tables import DIMENSIONS, STAR, Table
@@ -62,29 +62,43 @@ class StoppingWarehouse:
 def rehearse_restarts(feed: Feed, warehouse: Warehouse) -> DataFrame:
     """Stop a load after each dimension in turn, let the retries finish it, then load once more.
 
-    Returns the size of each table after each ``attempt``.
+    An attempt has only the feed and the files that earlier ones wrote: the tables, the load's records and the parsed
+    entries. Returns the size of each table after each ``attempt``.
     """
     stops = iter(DIMENSIONS)
     sizes: list[DataFrame] = []
 
-    def attempt() -> None:
+    def attempt(workspace: Scratch) -> None:
         try:
-            load_runs(feed, StoppingWarehouse(warehouse, next(stops, None)))
+            load_runs(feed, StoppingWarehouse(warehouse, next(stops, None)), workspace=workspace)
         finally:
             sizes.append(checkpoint(table_sizes(warehouse)))
 
-    while len(sizes) < len(DIMENSIONS) + 2:
-        with_retries(attempt, delay=0)
+    with Scratch(warehouse.spark, "attempts") as workspace:
+        while len(sizes) < len(DIMENSIONS) + 2:
+            with_retries(lambda: attempt(workspace), delay=0)
     return union_all(size.select(F.lit(number).alias("attempt"), "*") for number, size in enumerate(sizes, 1))
 
 
 def table_sizes(warehouse: Readable) -> DataFrame:
     """The number of rows and of distinct keys in each table of the star."""
-    return union_all(
-        warehouse.read(table).agg(
-            F.lit(table.name).alias("table_name"),
-            F.count("*").alias("n_rows"),
-            F.count_distinct(*table.key).alias("n_keys"),
-        )
-        for table in STAR
+    return union_all(_size(table, warehouse.read(table)) for table in STAR)
+
+
+def _size(table: Table, rows: DataFrame) -> DataFrame:
+    """Count exactly, with one bit per key: up to 64 days of a movie's facts are shuffled as a single word.
+
+    A key with a null in it is not counted.
+    """
+    *leading, last = table.key
+    number = f"unix_date({last})" if table.types[last] == "date" else last
+    is_whole = " AND ".join(f"{column} IS NOT NULL" for column in table.key)
+    words = rows.groupBy(*leading, F.expr(f"shiftright({number}, 6)")).agg(
+        F.count("*").alias("n_rows"),
+        F.expr(f"bit_or(IF({is_whole}, shiftleft(1L, int({number} & 63)), 0))").alias("bits"),
+    )
+    return words.agg(
+        F.lit(table.name).alias("table_name"),
+        F.expr("coalesce(sum(n_rows), 0)").alias("n_rows"),
+        F.expr("coalesce(sum(bit_count(bits)), 0)").alias("n_keys"),
     )
