@@ -22,8 +22,9 @@ ENRICHED_COLUMNS = (*ENTRY, *FACTS.key, *MOVIES.values, *DIRECTORS.values, *FACT
 
 def enrich(entries: DataFrame, movies: DataFrame, people: DataFrame) -> DataFrame:
     """Every entry with what its own run found out, and the first ``reason`` not to load it, if any."""
-    with_movie = lookup(entries, movies.withColumn("has_detail", F.lit(True)), ["run_ts", "id_pelicula"])
-    with_person = lookup(with_movie, people.withColumn("has_person", F.lit(True)), ["run_ts", "id_director"])
+    # The ids lead the join keys: sorting by the few runs first would compare nearly all rows in full.
+    with_movie = lookup(entries, movies.withColumn("has_detail", F.lit(True)), ["id_pelicula", "run_ts"])
+    with_person = lookup(with_movie, people.withColumn("has_person", F.lit(True)), ["id_director", "run_ts"])
     reason = (
         F.when(F.isnull("id_pelicula"), "bad_key")
         .when(F.isnull("has_detail"), "no_detail")
@@ -51,7 +52,7 @@ def stage_valid_runs(
     pages = scratch.stage(listing_pages(feed.listing), "pages")
     counted, span = gathered(valid_runs_with_sizes(feed.runs, pages))
     runs, feed = counted.drop("listed"), feed.where(span.covers("run_ts"))
-    if limited:
+    if limited and any(run.n is not None for run in runs.select("n").collect()):
         entries = scratch.stage(first_n_entries(pages, runs).drop("list_rank"), "first_entries")
         movies = scratch.stage(movie_documents(asked_for(feed.detail, entries, "id_pelicula")), "movies")
         people = person_documents(asked_for(feed.person, movies, "id_director"))

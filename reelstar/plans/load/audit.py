@@ -11,18 +11,28 @@ from pyspark.sql import functions as F
 
 from reelstar.operators.keys import union_all
 from reelstar.operators.pruning import gathered
-from reelstar.plans.extract.star import staged_rows
+from reelstar.plans.extract.star import offers
 from reelstar.sources.warehouse import Warehouse, bring_up_to_date, read_if_present
-from reelstar.tables import AUDIT, OPENING_AUDIT, STAR
+from reelstar.tables import AUDIT, DATES, DIRECTORS, FACTS, MOVIES, OPENING_AUDIT, STAR, Table
+
+# What tells one run's offers apart. A run has one document per movie and person, which fixes all other columns.
+_DISTINGUISHING = {
+    MOVIES: ("id_pelicula", "titulo", "anio", "puntuacion"),
+    DIRECTORS: ("id_director", "nombre"),
+    DATES: (),
+    FACTS: ("id_pelicula",),
+}
 
 
 def staged_counts(enriched: DataFrame, runs: DataFrame) -> DataFrame:
     """Rows whose ``rows_staged`` add up to each run's distinct offers to each table, even where that is 0."""
-    return union_all(
-        rows.select("run_ts", F.lit(table.name).alias("table_name"), F.lit(weight).alias("rows_staged"))
-        for table in STAR
-        for rows, weight in ((runs, 0), (staged_rows(table, enriched, runs), 1))
-    )
+
+    def counted(table: Table) -> DataFrame:
+        distinct = offers(table, enriched, runs).select("run_ts", *_DISTINGUISHING[table]).distinct()
+        return distinct.groupBy("run_ts").agg(F.lit(table.name).alias("table_name"), F.count("*").alias("rows_staged"))
+
+    names = F.explode(F.lit([table.name for table in STAR])).alias("table_name")
+    return union_all([runs.select("run_ts", names, F.lit(0).alias("rows_staged")), *map(counted, STAR)])
 
 
 def write_audit(runs: DataFrame, staged: DataFrame, keys: DataFrame, warehouse: Warehouse) -> DataFrame:

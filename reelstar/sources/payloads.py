@@ -20,6 +20,8 @@ HTTP_THROTTLED = 429
 # The columns that name a request, and those that order its responses from oldest to newest.
 REQUEST = ("run_ts", "request_key")
 RECENCY = ("fetched_ts", "response_id")
+# The order in which to group by request. A sort is fast where its first column tells most rows apart.
+REQUEST_BY_KEY = REQUEST[::-1]
 
 LISTED_MOVIE = (
     StructType()
@@ -80,7 +82,8 @@ class Payload:
         The columns are computed before the shuffle, so bodies never leave the task that read them.
         """
         usable = self.parse(responses.where(succeeded()), fields).where("usable")
-        return last_per_key(usable.select(*REQUEST, *RECENCY, *columns), REQUEST, RECENCY).drop(*RECENCY)
+        tries = usable.select(*REQUEST, *RECENCY, *columns)
+        return last_per_key(tries, REQUEST_BY_KEY, RECENCY).select(*tries.columns).drop(*RECENCY)
 
 
 LISTING = Payload("listing", RAW_LISTING, LISTING_SCHEMA, required="results")

@@ -1,5 +1,6 @@
 """Plans that must not change their result with the size of the data, nor pile it up in one task."""
 
+import re
 from dataclasses import replace
 
 import pytest
@@ -7,10 +8,12 @@ from pyspark.sql import functions as F
 
 from reelstar.operators.joins import tiled_join
 from reelstar.operators.pruning import MAX_NAMED
-from reelstar.plans.extract.enrichment import stage_valid_runs
+from reelstar.plans.extract.enrichment import accepted, screened_entries, stage_valid_runs
+from reelstar.plans.extract.star import staged_rows
+from reelstar.plans.load.audit import staged_counts
 from reelstar.scratch import Scratch
-from reelstar.tables import RUNS
-from tests.support import at, frame, rows
+from reelstar.tables import RUNS, STAR
+from tests.support import at, entry, executed_plan, frame, member, rows
 
 
 @pytest.mark.parametrize("count", [MAX_NAMED, MAX_NAMED + 1])
@@ -42,3 +45,32 @@ def test_a_limited_load_touches_only_the_bodies_that_it_needs(spark, landing):
     with Scratch(spark, "test") as scratch:
         _, _, entries = stage_valid_runs(feed, scratch, limited=True)
         assert rows(entries, "id_pelicula", "id_director", "reason") == [(1, 11, None)]
+
+
+def test_runs_without_a_row_limit_are_not_ranked_and_staged_as_if_they_had_one(spark, landing):
+    landing.run(at(1), {1: 11, 2: 12})
+    with Scratch(spark, "test") as scratch:
+        _, _, entries = stage_valid_runs(landing.feed(), scratch, limited=True)
+        assert rows(entries, "id_pelicula", "id_director", "reason") == [(1, 11, None), (2, 12, None)]
+        assert scratch.folder_names() == ["entries", "pages"]
+
+
+def test_lookups_and_their_answers_are_sorted_by_id_before_run(landing, settings):
+    landing.run(at(1), {1: 11})
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(screened_entries(landing.feed()))
+    leading = set(re.findall(r"Sort \[(?:coalesce\()?(\w+)", plan))
+    assert {"request_key", "id_pelicula", "id_director"} <= leading
+
+
+def test_staged_rows_are_counted_without_the_columns_that_their_documents_fix(spark, landing):
+    landing.run(at(1), {1: 11, 2: 11})
+    landing.page(at(1), 2, entry(1), entry(1, title=None), entry(1, vote_average=1), entry(2, release_date=""))
+    landing.page(at(1), 3, entry(3))
+    landing.movie(at(1), 3, member(11, name="Spelled otherwise"))
+    with Scratch(spark, "test") as scratch:
+        runs, _, entries = stage_valid_runs(landing.feed(), scratch)
+        counts = staged_counts(accepted(entries), runs).groupBy("table_name").sum("rows_staged")
+        whole_rows = {table.name: staged_rows(table, accepted(entries), runs).count() for table in STAR}
+        assert dict(rows(counts)) == whole_rows and list(whole_rows.values()) == [6, 2, 1, 3]
+        assert not re.search("presupuesto|nacionalidad|popularidad", executed_plan(counts))
