@@ -74,7 +74,8 @@ def load_runs(
         if span := Span.of_gathered(runs):
             for table in STAR:
                 warehouse.create(table)
-            inserts = scratch.stage(planned_inserts(accepted(screened), runs, span, warehouse, order), "inserts")
+            loadable = accepted(restrict(screened, runs, "run_ts", span) if strict else screened)
+            inserts = scratch.stage(planned_inserts(loadable, runs, span, warehouse, order), "inserts")
             if journal.named(LOADED):
                 runs, span = gathered(journal.with_work_left(runs, inserts))
         if not span:

@@ -141,6 +141,16 @@ def test_a_refused_run_says_why_and_writes_nothing(awkward_run, warehouse, tmp_p
     assert not Path(tmp_path / "warehouse").exists()
 
 
+def test_a_strict_load_appends_nothing_of_a_rejected_run_beside_a_clean_one(landing, warehouse):
+    landing.run(at(1), {1: 7, 2: 8}, rating=5.0)
+    landing.page(at(1), 2, entry(None))
+    landing.run(at(2), {1: 7}, rating=6.0)
+    assert rows(load_runs(landing.feed(), warehouse, strict=True), "outcome") == [("loaded",), ("rejected",)]
+    assert rows(warehouse.read(MOVIES), "id_pelicula", "puntuacion") == [(1, 6.0)]
+    assert rows(warehouse.read(DIRECTORS), "id_director") == [(7,)]
+    assert rows(warehouse.read(FACTS), *FACTS.key) == [(1, 7, day(2))]
+
+
 def test_stored_rows_stay_as_they_are_even_if_repeated(spark, landing, warehouse):
     stored = [(7, "Old", None, None), (7, "Old", None, None), (7, "Other", None, "Chile")]
     warehouse.append(DIRECTORS, frame(spark, DIRECTORS, stored))
